@@ -1,0 +1,23 @@
+"""Strict parsing of JSON text against a declared schema."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+
+def with_document(rows: DataFrame, schema: str, text: str = "body") -> DataFrame:
+    """Add `document`: the text parsed as `schema`, or null unless it is one JSON value with that nesting.
+
+    On its own `from_json` ignores trailing text, takes an object for a list of one, and returns what it could
+    salvage from a cut body. Parsing the text inside an envelope exposes all three.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
+        f"values array<{schema}>, closed boolean, corrupt string",
+        _STRICT,
+    )
+    sound = F.col("document.closed") & F.col("document.corrupt").isNull() & (F.size("document.values") == 1)
+    # Filters can't be pushed through the explode, so each of them doesn't parse the text again.
+    parsed = rows.withColumn("document", F.explode_outer(F.array(envelope)))
+    return parsed.withColumn("document", F.when(sound, F.get("document.values", 0)))
