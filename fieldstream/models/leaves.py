@@ -1,7 +1,6 @@
 """Scoring leaf photos with a model, and training one from an agronomist's diagnoses."""
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -12,32 +11,22 @@ from pyspark.sql import functions as F
 from fieldstream.models.leaf_models import LEAF_CLASSES, LinearLeafModel, Model, colour_features, typical_colour_model
 from fieldstream.scratch import staged
 from fieldstream.sources.photos import decode_photo, model_input
-from fieldstream.sources.tasks import map_records, schema_of
+from fieldstream.sources.tasks import decode_files
 
 INPUT_SIDE = 224
-# A resized picture takes over a megabyte, so only a few are held at a time.
-PICTURES_PER_CALL = 8
 
 
 def _apply(photos: DataFrame, model: Model) -> DataFrame:
     """Replace `file_bytes` by the model's `scores`, or by an `error` that says why the file is unreadable."""
-    carried = photos.drop("file_bytes")
 
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        while batch := list(islice(rows, PICTURES_PER_CALL)):
-            readable, pictures = [], []
-            for *others, data in batch:
-                try:
-                    pictures.append(model_input(decode_photo(data), INPUT_SIDE))
-                    readable.append(others)
-                except ValueError as error:
-                    yield (*others, None, str(error))
-            if pictures:
-                for others, scores in zip(readable, model(np.stack(pictures)).tolist(), strict=True):
-                    yield (*others, scores, None)
+    def run(data: bytes | None) -> list[tuple]:
+        try:
+            picture = model_input(decode_photo(data), INPUT_SIDE)
+        except ValueError as error:
+            return [(None, str(error))]
+        return [(model(picture[np.newaxis])[0].tolist(), None)]
 
-    schema = f"{schema_of(carried)}, scores array<double>, error string"
-    return map_records(photos.select(*carried.columns, "file_bytes"), run, schema)
+    return decode_files(photos, "file_bytes", run, "scores array<double>, error string")
 
 
 def score_photos(
@@ -50,7 +39,7 @@ def score_photos(
     best = F.array_max("scores")
     prediction = F.when(
         F.array_size("scores") != len(classes), F.raise_error(f"the model must give {len(classes)} scores per picture")
-    ).otherwise(F.element_at(F.lit(list(classes)), F.array_position("scores", best).cast("int")))
+    ).otherwise(F.get(F.lit(list(classes)), F.array_position("scores", best).cast("int") - 1))
     scored = _apply(photos, model)
     return scored.select(
         *photos.drop("file_bytes").columns,

@@ -55,7 +55,7 @@ def parcel_pages(
 
 def geojson_features(parcels: DataFrame) -> DataFrame:
     """Each active parcel as a GeoJSON `feature`, with its place among its area's `feature_count` features."""
-    geometry = F.when(F.col("ring").isNotNull(), F.expr("struct('Polygon' AS type, ring AS coordinates)"))
+    geometry = F.when(F.col("ring").isNotNull(), F.expr("struct('Polygon' AS type, array(ring) AS coordinates)"))
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.col("parcel_id").alias("id"),

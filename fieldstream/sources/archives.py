@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fieldstream.scratch import checkpointed
 from fieldstream.sources.shared_folder import new_folder
-from fieldstream.sources.tasks import OutputFolder, map_records, schema_of
+from fieldstream.sources.tasks import OutputFolder, decode_files, map_records
 
 # What `zipfile` raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
@@ -27,24 +27,18 @@ def unpack_archives(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
     Adds `member_pos` from 1, `member_name`, `size_bytes`, `content_md5` and, if asked for, `file_bytes`. An archive
     that can't be unpacked completely gives a single row instead, with position 0.
     """
-    carried = archives.drop("zip_bytes")
-
-    def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *others, zip_bytes in rows:
-            try:
-                members = _sound_members(zip_bytes)
-            except _DAMAGE:
-                yield (*others, 0, None, None, None, None)
-                continue
-            for position, (name, data) in enumerate(members, start=1):
-                yield (*others, position, name, len(data), hashlib.md5(data).hexdigest(), data if with_bytes else None)
-
-    members = map_records(
-        archives.select(*carried.columns, "zip_bytes"),
-        unpack,
-        f"{schema_of(carried)}, member_pos int, member_name string, size_bytes bigint, content_md5 string, "
-        "file_bytes binary",
-    )
+
+    def unpack(zip_bytes: bytes) -> Iterator[tuple]:
+        try:
+            members = _sound_members(zip_bytes)
+        except _DAMAGE:
+            yield 0, None, None, None, None
+            return
+        for position, (name, data) in enumerate(members, start=1):
+            yield position, name, len(data), hashlib.md5(data).hexdigest(), data if with_bytes else None
+
+    schema = "member_pos int, member_name string, size_bytes bigint, content_md5 string, file_bytes binary"
+    members = decode_files(archives, "zip_bytes", unpack, schema)
     return members if with_bytes else members.drop("file_bytes")
 
 
@@ -82,8 +76,6 @@ def write_archives(members: DataFrame, folder: str, path: Sequence[str]) -> Data
             yield (*names, len(packed), total_bytes, packed[0].filename, packed[-1].filename, digest.hexdigest())
 
     arranged = members.select(*path, "member_name", "file_bytes").repartition(*path)
-    schema = (
-        f"{schema_of(members.select(*path))}, members bigint, total_bytes bigint, first_member string, "
-        "last_member string, content_md5 string"
-    )
+    schema = "".join(f"{name} string, " for name in path)
+    schema += "members bigint, total_bytes bigint, first_member string, last_member string, content_md5 string"
     return checkpointed(map_records(arranged.sortWithinPartitions(*path, "member_name"), pack, schema))

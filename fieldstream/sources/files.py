@@ -12,9 +12,16 @@ from fieldstream.sources.shared_folder import SharedFolder, new_folder
 from fieldstream.sources.tasks import OutputFolder, map_records
 
 
-def percent_decoded(text: ColumnOrName) -> Column:
-    """Undo the percent-encoding of a path, as in Spark's file metadata. A plus sign is not a space there."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def scan_folder(spark: SparkSession, folder: str, file_format: str, names: str = "*", **options: object) -> DataFrame:
+    """The files with matching names in a folder and its subfolders, with `file_name` as their path inside it.
+
+    Spark skips empty files, and names that start with a dot or an underscore.
+    """
+    root = SharedFolder(spark, folder).uri.rstrip("/") + "/"
+    files = spark.read.load(root, file_format, recursiveFileLookup=True, pathGlobFilter=names, **options)
+    # The metadata's path is percent-encoded, but a plus sign is not a space there.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return files.withColumn("file_name", F.substr(path, F.lit(len(root) + 1)))
 
 
 def _upload_id() -> Column:
@@ -25,7 +32,7 @@ def _upload_id() -> Column:
 
 def read_uploaded_documents(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """A folder of JSON files, `<payload_id>.json`, as payloads of a kind. A document may span any number of lines."""
-    return spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.json").select(
+    return scan_folder(spark, folder, "text", "*.json", wholetext=True).select(
         _upload_id().alias("payload_id"),
         F.lit(kind).alias("kind"),
         F.lit(None).cast("bigint").alias("area_id"),
@@ -36,8 +43,8 @@ def read_uploaded_documents(spark: SparkSession, folder: str, kind: str) -> Data
 
 
 def read_photo_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of photos, `<photo_id>.<extension>`, as `photo_id` and `file_bytes`. Spark skips empty files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    """A folder of photos, `<photo_id>.<extension>`, as `photo_id` and `file_bytes`."""
+    files = scan_folder(spark, folder, "binaryFile")
     return files.select(_upload_id().alias("photo_id"), F.col("content").alias("file_bytes"))
 
 
@@ -48,17 +55,11 @@ def read_object_buckets(spark: SparkSession, buckets: Mapping[str, str]) -> Data
     """
 
     def read(tier: str, bucket: str) -> DataFrame:
-        root = SharedFolder(spark, bucket).uri.rstrip("/") + "/"
-        return (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load(root)
-            .select(
-                F.substr("path", F.lit(len(root) + 1)).alias("object_key"),
-                F.lit(tier).alias("tier"),
-                F.col("modificationTime").alias("modified_at"),
-                F.col("content").alias("file_bytes"),
-            )
+        return scan_folder(spark, bucket, "binaryFile").select(
+            F.col("file_name").alias("object_key"),
+            F.lit(tier).alias("tier"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("content").alias("file_bytes"),
         )
 
     return reduce(DataFrame.union, (read(tier, bucket) for tier, bucket in buckets.items()))

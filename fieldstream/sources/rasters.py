@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fieldstream.sources.tasks import map_records, schema_of
+from fieldstream.sources.tasks import decode_files
 
 # TIFF field types, and the TIFF and GeoTIFF tags in use.
 ASCII, SHORT, LONG, DOUBLE = 2, 3, 4, 12
@@ -37,17 +37,14 @@ class Grid(NamedTuple):
 
 def decode_rasters(objects: DataFrame) -> DataFrame:
     """Replace `file_bytes` by the raster's `grid` and `pixels`, or by an `error` that says why it is unreadable."""
-    carried = objects.drop("file_bytes")
 
-    def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *others, data in rows:
-            try:
-                yield (*others, *decode_geotiff(data), None)
-            except ValueError as error:
-                yield (*others, None, None, str(error))
+    def decode(data: bytes) -> list[tuple]:
+        try:
+            return [(*decode_geotiff(data), None)]
+        except ValueError as error:
+            return [(None, None, str(error))]
 
-    schema = f"{schema_of(carried)}, grid {GRID_TYPE}, pixels binary, error string"
-    return map_records(objects.select(*carried.columns, "file_bytes"), decode, schema)
+    return decode_files(objects, "file_bytes", decode, f"grid {GRID_TYPE}, pixels binary, error string")
 
 
 def decode_geotiff(data: bytes) -> tuple[Grid, bytes]:

@@ -4,16 +4,14 @@ A report's first line names its columns, in any order; case is ignored and a spa
 type is inferred: a column of whole numbers in one file would clash with decimals in the next.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import parse_integer
 from fieldstream.scratch import staged
 from fieldstream.sources.exports import CSV_OPTIONS
-from fieldstream.sources.files import percent_decoded
-from fieldstream.sources.tasks import map_records
+from fieldstream.sources.files import scan_folder
+from fieldstream.sources.tasks import decode_files
 from fieldstream.sources.workbooks import read_first_sheet
 from fieldstream.tables import REPORT_ROWS
 
@@ -31,8 +29,8 @@ def read_report_csv(spark: SparkSession, folder: str, max_columns: int = len(REP
     fields = [f"field_{position}" for position in range(max_columns)]
     parsed = F.from_csv("value", ", ".join(f"{field} string" for field in fields), {"escape": '"', "nullValue": "\0"})
     lines = staged(
-        spark.read.text(str(folder), pathGlobFilter="*.csv").select(
-            F.col("_metadata.file_name").alias("file"),
+        scan_folder(spark, folder, "text", "*.csv").select(
+            F.col("file_name").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             (F.col("value") == "").alias("blank"),
@@ -47,7 +45,7 @@ def read_report_csv(spark: SparkSession, folder: str, max_columns: int = len(REP
         return F.get("fields", F.col(f"positions.{name}"))
 
     return numbered.where("line > 1 AND NOT blank").select(
-        F.coalesce(field("file_name"), percent_decoded("file")).alias("file_name"),
+        F.coalesce(field("file_name"), "file").alias("file_name"),
         F.coalesce(parse_integer(field("line_no")), "line").alias("line_no"),
         *(field(name).alias(name) for name in TEXT_COLUMNS),
     )
@@ -83,19 +81,16 @@ def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     A workbook that can't be read gives one row, with line 0 and the error, which a load puts into quarantine.
     """
 
-    def decode(files: Iterator[tuple]) -> Iterator[tuple]:
-        for file_name, content in files:
-            try:
-                rows = sorted(read_first_sheet(content).items())
-            except ValueError as error:
-                yield (file_name, 0, *[None] * len(TEXT_COLUMNS), str(error))
-                continue
-            header = rows[0][1] if rows else {}
-            columns = {name.strip().lower().replace(" ", "_"): column for column, name in header.items()}
-            wanted = [columns.get(name) for name in TEXT_COLUMNS]
-            for row, cells in rows[1:]:
-                yield (file_name, row + 1, *map(cells.get, wanted), None)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xls").load(str(folder))
-    named = files.select(percent_decoded("_metadata.file_name").alias("file_name"), "content")
-    return map_records(named, decode, f"{REPORT_ROWS.schema}, error string")
+    def decode(content: bytes) -> list[tuple]:
+        try:
+            rows = sorted(read_first_sheet(content).items())
+        except ValueError as error:
+            return [(0, *[None] * len(TEXT_COLUMNS), str(error))]
+        header = rows[0][1] if rows else {}
+        columns = {name.strip().lower().replace(" ", "_"): column for column, name in header.items()}
+        wanted = [columns.get(name) for name in TEXT_COLUMNS]
+        return [(row + 1, *map(cells.get, wanted), None) for row, cells in rows[1:]]
+
+    files = scan_folder(spark, folder, "binaryFile", "*.xls").select("file_name", "content")
+    cells = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
+    return decode_files(files, "content", decode, f"line_no bigint, {cells}, error string")

@@ -26,28 +26,39 @@ def map_records(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def as_batch(records: list[tuple]) -> pa.RecordBatch:
-        arrays = [pa.array(values, field.type) for values, field in zip(zip(*records), arrow_schema, strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*(array.to_pylist() for array in batch.columns)))
-        pending, size = [], 0
-        for record in transform(records):
-            pending.append(record)
-            size += sum(len(value) for value in record if isinstance(value, bytes))
-            if len(pending) >= BATCH_ROWS or size >= BATCH_BYTES:
-                yield as_batch(pending)
-                pending, size = [], 0
-        if pending:
-            yield as_batch(pending)
+        return _as_batches(transform(records), arrow_schema)
 
     return rows.mapInArrow(run, struct)
 
 
-def schema_of(rows: DataFrame) -> str:
-    """The columns as schema text, for those that a codec carries along unchanged."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+def decode_files(rows: DataFrame, content: str, decode: Callable[[bytes], Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace the `content` column by the columns in `schema`, with one row per tuple that `decode` makes of it."""
+    carried, decoded = rows.drop(content).schema, StructType.fromDDL(schema)
+    names, numbered = carried.names + decoded.names, to_arrow_schema(decoded).insert(0, pa.field("row", pa.int32()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *others, files = batch.columns
+            records = ((row, *record) for row, file in enumerate(files) for record in decode(file.as_py()))
+            for result in _as_batches(records, numbered):
+                source_rows, *values = result.columns
+                yield pa.record_batch([array.take(source_rows) for array in others] + values, names=names)
+
+    return rows.select(*carried.names, content).mapInArrow(run, StructType(carried.fields + decoded.fields))
+
+
+def _as_batches(records: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for record in records:
+        pending.append(record)
+        size += sum(len(value) for value in record if isinstance(value, bytes))
+        if len(pending) >= BATCH_ROWS or size >= BATCH_BYTES:
+            yield pa.record_batch(list(zip(*pending)), schema=schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.record_batch(list(zip(*pending)), schema=schema)
 
 
 def safe_name(name: str) -> str:

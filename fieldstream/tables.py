@@ -253,3 +253,11 @@ TEXT_LIMITS = {
     PRODUCTS: {"product_name": 256},
     PARCELS: {"code": 100, "unit": 128, "variety": 50},
 }
+
+
+def table_named(name: str) -> Table:
+    """The table that this module defines under a name."""
+    known = {table.name: table for table in [*globals().values(), *RECORDS_BY_KIND.values()] if isinstance(table, Table)}
+    if name not in known:
+        raise ValueError(f"there is no table {name!r}; choose from {', '.join(sorted(known))}")
+    return known[name]

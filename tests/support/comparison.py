@@ -43,3 +43,9 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
         if not all(map(_same, got.values(), wanted.values())):
             return f"{sizes}\n     got {got}\nexpected {wanted}"
     return sizes if len(actual_rows) != len(expected_rows) else ""
+
+
+def differences_from_rows(actual: pa.Table, expected: list[tuple]) -> str:
+    """Like `differences`, for expected rows given as tuples in the result's column order."""
+    rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    return differences(actual, pa.Table.from_pylist(rows, actual.schema))
