@@ -99,16 +99,17 @@ def parse_yearless_time(text: ColumnOrName, seen_at: ColumnOrName) -> Column:
     """
     text = column(text)
     day, month, hour, minute = (
-        F.substring_index(F.substring_index(text, " ", half), separator, side).try_cast("int")
+        F.substring_index(F.substring_index(text, " ", half), separator, side)
         for half, separator in ((1, "-"), (-1, ":"))
         for side in (1, -1)
     )
+    clock = hour.try_cast("int") * HOUR + minute.try_cast("int") * MINUTE
     year = F.year(utc_day(seen_at))
     this_year, last_year = (
-        F.try_make_timestamp(candidate, month, day, hour, minute, F.lit(0), F.lit("UTC"))
+        F.timestamp_seconds(_epoch_seconds(F.concat_ws("-", candidate, month, day).try_cast("date")) + clock)
         for candidate in (year, year - 1)
     )
     return F.when(
-        text.rlike(r"^\d\d?-\d\d? \d\d?:\d\d?\z"),
+        text.rlike(r"^\d\d?-\d\d? (?:[01]?\d|2[0-3]):[0-5]?\d\z"),
         F.when(this_year > column(seen_at), last_year).otherwise(this_year),
     )

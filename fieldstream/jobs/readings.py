@@ -81,5 +81,5 @@ def volume_study(
         if transaction.has(READINGS):
             raise ValueError("the study needs a warehouse without readings")
         replayed = growth.replay_sample(readings, station_id, first_day, sample_days, repeats, stations)
-        written = transaction.append(READINGS, replayed)
+        written = transaction.append(READINGS, replayed, in_ranges=True)
     return growth.volume_lines(growth.describe_days(written), first_day, sample_days * repeats)

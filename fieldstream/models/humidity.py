@@ -2,21 +2,20 @@
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.functions.measures import is_plausible, plausible
 from fieldstream.functions.numbers import zero_if_null
 from fieldstream.functions.times import DAY, Moment, as_utc
+from fieldstream.models.ridge import fit_ridge
 from fieldstream.scratch import staged
 
 
 def _features() -> list[Column]:
     """The heat index is left out: a station derives it from humidity, so it fails with the same sensor."""
     time_of_day = F.unix_seconds("date_time") % DAY * (2 * math.pi / DAY)
-    features = [F.col("temperature") - F.col("usual_temperature"), F.sin(time_of_day), F.cos(time_of_day)]
+    features = [F.lit(1.0), F.col("temperature") - F.col("usual_temperature"), F.sin(time_of_day), F.cos(time_of_day)]
     optional = [F.col("usual_humidity"), plausible("radiation"), plausible("wetness"), F.signum(plausible("precipitation"))]
     for value in optional:
         features += [zero_if_null(value), value.isNull().cast("double")]
@@ -39,13 +38,9 @@ def estimate_humidity(readings: DataFrame, cutoff: Moment) -> DataFrame:
         )
     )
     rows, features = readings.join(usual, "station_id"), _features()
-
+    weights = fit_ridge(rows.where(trainable), features, F.col("relative_humidity"))
     estimate = F.lit(None).cast("double")
-    if not usual.where("usual_humidity IS NOT NULL").isEmpty():
-        training = rows.where(trainable).select(
-            F.col("relative_humidity").alias("label"), array_to_vector(F.array(features)).alias("features")
-        )
-        fitted = LinearRegression(solver="normal", regParam=0.01).fit(training)
-        linear = sum((feature * float(weight) for feature, weight in zip(features, fitted.coefficients)), fitted.intercept)
+    if weights is not None:
+        linear = sum(feature * weight for feature, weight in zip(features, weights))
         estimate = F.when(is_plausible("temperature"), F.least(F.greatest(linear, F.lit(0.0)), F.lit(100.0)))
     return rows.where(~earlier).select(*readings.columns, estimate.alias("estimated_humidity"))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from fieldstream.functions.geo import coordinates
 from fieldstream.functions.legends import LOW_TO_HIGH, PRODUCT_LEGENDS, Legend
 from fieldstream.operators.parcels import active_outlines
-from fieldstream.sources.rasters import Grid, encode_geotiff, encode_png, world_file
+from fieldstream.scratch import staged
+from fieldstream.session import task_count
+from fieldstream.sources.rasters import GRID_TYPE, Grid, encode_geotiff, encode_png, world_file
 from fieldstream.sources.tasks import map_records
 
 # Rasters with the same values in these columns share their spans.
@@ -30,7 +32,8 @@ def parcel_spans(rasters: DataFrame, areas: DataFrame, parcels: DataFrame) -> Da
     A row's centre line is cut wherever it meets the outline. A stretch between two cuts is inside if an odd number
     of edges cross the line to its west, and it doesn't run along an edge.
     """
-    outlines = active_outlines(parcels).join(areas, "area_id")
+    dealt_out = parcels.repartition(task_count(parcels.sparkSession), "parcel_id")
+    outlines = active_outlines(dealt_out).join(areas, "area_id")
     longitudes, latitudes = coordinates("ring", 0), coordinates("ring", 1)
     edges = F.transform(
         F.slice("ring", 2, F.size("ring") - 1),
@@ -138,26 +141,31 @@ def _summarise_spans(spans: pa.Array) -> pa.Array:
 
 
 def with_parcel_mask(rasters: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rasters that show any parcel, with the `mask` of pixel ranges to keep.
+    """The rasters that show any parcel, with a `mask` that has one bit for each pixel to keep.
 
-    Spans that start at the same pixel are merged first, so the raster's size bounds its mask however many parcels
-    overlap there.
+    A mask is drawn once per grid. Spans that start at the same pixel are merged first, so the raster's size bounds
+    their list however many parcels overlap there.
     """
-    start = (F.col("row") * F.col("grid.width") + F.col("first")).alias("start")
-    masks = (
-        spans.groupBy(*FRAME, start)
+
+    def draw(frames: Iterator[tuple]) -> Iterator[tuple]:
+        for area_name, grid, ranges in frames:
+            inside = np.zeros(grid["width"] * grid["height"], bool)
+            for start, length in ranges:
+                inside[start : start + length] = True
+            yield area_name, grid, np.packbits(inside).tobytes()
+
+    per_frame = (
+        spans.groupBy(*FRAME, (F.col("row") * F.col("grid.width") + F.col("first")).alias("start"))
         .agg(F.max("length").alias("length"))
         .groupBy(FRAME)
-        .agg(F.collect_list(F.array("start", "length")).alias("mask"))
+        .agg(F.collect_list(F.array("start", "length")).alias("ranges"))
     )
-    return rasters.join(masks, FRAME)
+    return rasters.join(staged(map_records(per_frame, draw, f"area_name string, grid {GRID_TYPE}, mask binary")), FRAME)
 
 
-def _clip(pixels: bytes, mask: list[list[int]]) -> bytes:
-    kept = bytearray(len(pixels))
-    for start, length in mask:
-        kept[start : start + length] = pixels[start : start + length]
-    return bytes(kept)
+def _clip(pixels: bytes, mask: bytes) -> bytes:
+    inside = np.unpackbits(np.frombuffer(mask, np.uint8), count=len(pixels))
+    return (np.frombuffer(pixels, np.uint8) * inside).tobytes()
 
 
 def clipped_geotiffs(masked: DataFrame) -> DataFrame:

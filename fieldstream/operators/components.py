@@ -1,7 +1,5 @@
 """Connected components by repeated contraction."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,33 +9,28 @@ from fieldstream.scratch import checkpointed
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add `component` to `nodes`: the same value for all whose `node` ids are joined by a chain of links.
 
-    `links` has the columns `node` and `other`, and holds every link in both directions. In each step every node
-    merges into the neighbour, or itself, with the lowest hash. Fresh hashes shrink even a long chain by a steady
-    factor, so the number of steps grows only with the logarithm of the largest component.
+    `links` has the columns `node` and `other`. In each step every node merges into the neighbour, or itself, with
+    the lowest hash. Fresh hashes shrink even a long chain by a steady factor, so the number of steps grows only
+    with the logarithm of the largest component.
     """
-    links = links.select("node", "other").where("node != other")
-    merges = []
-    for step in itertools.count():
-        if links.isEmpty():
-            break
-        lowest_hash = F.min(F.xxhash64("other", F.lit(step)))
-        chosen = F.min_by("other", F.xxhash64("other", F.lit(step)))
-        into = F.when(lowest_hash < F.xxhash64("node", F.lit(step)), chosen).otherwise(F.col("node"))
-        merge = checkpointed(links.groupBy("node").agg(into.alias("into")))
+    links = links.select("node", "other").union(links.select("other", "node")).where("node != other")
+    merges = [nodes.withColumn("component", F.col("node"))]
+    while not links.isEmpty():
+        own_hash, other_hash = (F.xxhash64(name, F.lit(len(merges))) for name in ("node", "other"))
+        target = F.when(F.min(other_hash) < own_hash, F.min_by("other", other_hash)).otherwise(F.col("node"))
+        merge = checkpointed(links.groupBy("node").agg(target.alias("component")))
         merges.append(merge)
         links = checkpointed(
             links.join(merge.toDF("node", "new_node"), "node")
             .join(merge.toDF("other", "new_other"), "other")
-            .select(F.col("new_node").alias("node"), F.col("new_other").alias("other"))
+            .selectExpr("new_node AS node", "new_other AS other")
             .where("node != other")
             .distinct()
         )
 
     # Going backwards joins the small late steps first, and the full list of nodes only once.
-    resolved = None
-    for merge in reversed([nodes.withColumn("into", F.col("node")), *merges]):
-        if resolved is not None:
-            merge = merge.join(resolved.select(F.col("node").alias("into"), F.col("into").alias("final")), "into", "left")
-            merge = merge.withColumn("into", F.coalesce("final", "into")).drop("final")
-        resolved = merge
-    return resolved.withColumnRenamed("into", "component")
+    resolved = merges.pop()
+    for merge in reversed(merges):
+        onwards = merge.join(resolved.toDF("component", "final"), "component", "left")
+        resolved = onwards.withColumn("component", F.coalesce("final", "component")).select(merge.columns)
+    return resolved

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fieldstream.functions.numbers import zero_if_null
 from fieldstream.functions.times import DAY, utc_day
 from fieldstream.operators.periods import in_days
-from fieldstream.tables import MEASURES
+from fieldstream.scratch import checkpointed
+from fieldstream.session import task_count
+from fieldstream.tables import MEASURES, READINGS
 
 
 def _line(y: str, x: str, slope: str, intercept: str) -> dict[str, Column]:
@@ -40,17 +42,20 @@ def growth_fit(readings: DataFrame) -> DataFrame:
 def replay_sample(
     readings: DataFrame, station_id: int, first_day: date, sample_days: int, repeats: int, stations: int
 ) -> DataFrame:
-    """One station's sample days, played `repeats` times back to back by each of the stations 1 to `stations`."""
-    sample = in_days(readings, first_day, first_day + timedelta(days=sample_days - 1))
+    """One station's sample days, played `repeats` times back to back by each of the stations 1 to `stations`.
+
+    The rows are dealt out in ranges of time before they are multiplied, so the copies are made by all tasks and can
+    be written by day without a shuffle.
+    """
+    period = in_days(readings, first_day, first_day + timedelta(days=sample_days - 1))
+    sample = checkpointed(period.where(F.col("station_id") == station_id).select("date_time", *MEASURES))
     shift = F.col("repeat").cast("bigint") * (sample_days * DAY * 1_000_000)
     return (
-        sample.where(F.col("station_id") == station_id)
-        .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-        .select(
-            F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(stations))).alias("station_id"),
-            F.timestamp_micros(F.unix_micros("date_time") + shift).alias("date_time"),
-            *MEASURES,
-        )
+        sample.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+        .withColumn("date_time", F.timestamp_micros(F.unix_micros("date_time") + shift))
+        .repartitionByRange(task_count(readings.sparkSession), "date_time")
+        .withColumn("station_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(stations))))
+        .select(*READINGS.columns, utc_day("date_time").alias("day"))
     )
 
 

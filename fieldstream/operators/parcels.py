@@ -9,6 +9,7 @@ from fieldstream.functions.rules import broken_rule
 from fieldstream.functions.times import parse_iso_date
 from fieldstream.operators.keys import first_per_key, flag_matches, flag_repeats, last_per_key
 from fieldstream.operators.numbering import number_rows
+from fieldstream.parsing import with_parsed
 from fieldstream.sources.payloads import ENTRY_ORDER, documents, entries, explode_entries, readable_lists
 from fieldstream.tables import PARCELS
 
@@ -18,8 +19,7 @@ ATTRIBUTES = ("unit", "variety", "hectares")
 
 def with_ring(parcels: DataFrame) -> DataFrame:
     """Add `ring`: the outline's points as [longitude, latitude], or null if it isn't a closed polygon."""
-    # The explode keeps later filters from parsing the outline again.
-    parsed = parcels.withColumn("ring", F.explode_outer(F.array(outline_points("outline"))))
+    parsed = with_parsed(parcels, {"ring": outline_points("outline")})
     return parsed.withColumn("ring", F.when(is_ring("ring"), F.col("ring")))
 
 

@@ -4,15 +4,13 @@ An answer looks like `{"fecha": "31-12 23:45", "lecturas": {"temperatura": "21.4
 often than they measure, so most answers repeat the one before.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import parse_decimal
 from fieldstream.functions.times import HOUR, bucket_number, parse_yearless_time
 from fieldstream.operators.keys import first_per_key, flag_matches
+from fieldstream.parsing import with_parsed
 from fieldstream.scratch import checkpointed
 from fieldstream.sources.documents import with_document
 from fieldstream.sources.payloads import OK
@@ -30,13 +28,12 @@ def as_messages(polls: DataFrame) -> DataFrame:
 
 
 def _with_answer(rows: DataFrame) -> DataFrame:
-    """Add the parsed `document`, its `reading_time`, and its measures as the text map `cells` if they are an object."""
-    fields = F.struct(
-        parse_yearless_time("document.fecha", "polled_at").alias("reading_time"),
-        F.col("document.lecturas").try_cast("map<string, string>").alias("cells"),
-    )
-    # As with the document itself, the generator has these computed once instead of once per filter.
-    return with_document(rows, ANSWER_SCHEMA).select("*", F.inline(F.array(fields)))
+    """Add the parsed `document`, its `reading_time`, and its measures as the map `cells` if they are an object."""
+    fields = {
+        "reading_time": parse_yearless_time("document.fecha", "polled_at"),
+        "cells": F.col("document.lecturas").try_cast("map<string, variant>"),
+    }
+    return with_parsed(with_document(rows, ANSWER_SCHEMA), fields)
 
 
 def _is_usable() -> Column:
@@ -75,20 +72,22 @@ def check_messages(messages: DataFrame, stations: DataFrame) -> DataFrame:
     An absent measure is 0.0, as stations leave out the sensors that they lack. One that is present but no number
     rejects the whole message.
     """
-    measures = {
-        measure: F.when(F.map_contains_key("cells", key), parse_decimal(F.col("cells")[key])).otherwise(0.0)
-        for measure, key in MEASURES.items()
-    }
+    cells = F.col("cells")
+    texts = F.transform(
+        F.lit(list(MEASURES.values())),
+        lambda name: F.when(cells[name].isNull(), "0").otherwise(cells[name].try_cast("string")),
+    )
+    measures = [F.col("numbers")[position].alias(measure) for position, measure in enumerate(MEASURES)]
     reason = (
         F.when(F.col("document").isNull(), "bad_json")
         .when(F.col("reading_time").isNull(), "bad_time")
         .when(F.col("document.lecturas").isNotNull() & F.col("cells").isNull(), "bad_readings")
-        .when(reduce(or_, map(F.isnull, MEASURES)), "bad_measure")
+        .when(F.exists("numbers", F.isnull), "bad_measure")
         .when(~F.col("known_station"), "unknown_station")
     )
-    parsed = _with_answer(messages).withColumns(measures)
+    parsed = with_parsed(_with_answer(messages), {"numbers": F.transform(texts, parse_decimal)})
     return flag_matches(parsed, stations, ["station_id"], "known_station").select(
-        *messages.columns, F.col("reading_time").alias("date_time"), *MEASURES, reason.alias("reason")
+        *messages.columns, F.col("reading_time").alias("date_time"), *measures, reason.alias("reason")
     )
 
 

@@ -1,21 +1,27 @@
 """Exact distance searches on the globe, as equi-joins on grid cells.
 
-Both searches work on sites: distinct positions, however many stations share one. A crowd at one spot therefore
-costs no more than a single station.
+The searches work on sites: distinct positions, however many stations share one. Where sites are crowded, cells are
+compared with cells and split only as far as needed, so the sites of a crowd are never all paired with each other.
 """
 
+import math
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstream.functions.geo import EARTH_RADIUS_KM, great_circle_km, on_globe, position_km
+from fieldstream.scratch import checkpointed
 
 AXES = ("x", "y", "z")
 
-# Cell edges for the nearest-site search, each a quarter of the one before: from the whole earth to about a metre.
-CELL_SIZES_KM = tuple(2.0**exponent for exponent in range(14, -11, -2))
-# The search stops refining when no cell holds more sites than this.
-SITES_PER_CELL = 16
-# It starts from the finest grid in which at most this many cells hold a site.
+# A cube with this edge holds the whole earth. Each finer grid quarters the edge, down to about a metre.
+LARGEST_CELL_KM = 2.0**14
+SMALLEST_CELL_KM = 2.0**-10
+# Cells are split until none holds more sites than this.
+SITES_PER_CELL = 32
+# The nearest-site search starts from the finest grid in which at most this many cells hold a site.
 STARTING_CELLS = 64
 # Rounding must never rule out a site that ties for nearest, or lies exactly at the radius.
 SLACK_KM = 1e-6
@@ -38,27 +44,113 @@ def _positioned(places: DataFrame) -> DataFrame:
     return places.withColumns(position_km("longitude", "latitude"))
 
 
+def _grids(positioned: DataFrame, largest_km: float) -> dict[float, int]:
+    """The cell sizes from `largest_km` down to the first without crowded cells, and how many cells each occupies."""
+    sizes = [largest_km / 4**level for level in range(max(int(math.log(largest_km / SMALLEST_CELL_KM, 4)), 0) + 1)]
+    # One row per size.
+    counted = (
+        positioned.withColumn("size", F.explode(F.lit(sizes)))
+        .groupBy("size", _cell(F.col("size")))
+        .count()
+        .groupBy("size")
+        .agg(F.count("*"), F.max("count"))
+        .collect()
+    )
+    grids = {largest_km: 0}
+    for size, cells, fullest in sorted(counted, reverse=True):
+        grids[size] = cells
+        if fullest <= SITES_PER_CELL:
+            break
+    return grids
+
+
+def _in_reach(positioned: DataFrame, cell_km: float) -> DataFrame:
+    """Add `other_cell` for each cell within half a cell's width of the position: two along each axis."""
+    for axis in AXES:
+        first, last = (F.floor((F.col(axis) + EARTH_RADIUS_KM) / cell_km + side) for side in (-0.5, 0.5))
+        positioned = positioned.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    return positioned.withColumn("other_cell", F.struct(*(F.col(f"cell_{axis}").alias(axis) for axis in AXES)))
+
+
+def _as_others(sites: DataFrame, cell_km: float) -> DataFrame:
+    """The sites with their cell, and with every column prefixed by `other_`."""
+    located = _positioned(sites).select(_cell(cell_km).alias("cell"), *sites.columns)
+    return located.toDF(*(f"other_{name}" for name in located.columns))
+
+
+def _distance_km() -> Column:
+    return great_circle_km("longitude", "latitude", "other_longitude", "other_latitude")
+
+
+def _split(pairs: DataFrame, own: DataFrame, others: DataFrame, parent_km: float, cell_km: float) -> DataFrame:
+    """Split both cells of each pair, and bound the straight line between their positions: `at_least`, `at_most`."""
+
+    def balls(positioned: DataFrame) -> DataFrame:
+        centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES]
+        radius = _length([(F.max(axis) - F.min(axis)) / 2 for axis in AXES]).alias("radius")
+        cells = positioned.groupBy(_cell(parent_km).alias("parent"), _cell(cell_km).alias("cell"))
+        return cells.agg(F.struct(*centre, radius).alias("ball"))
+
+    between_centres = _length([F.col(f"ball.{axis}") - F.col(f"other_ball.{axis}") for axis in AXES])
+    play = F.col("ball.radius") + F.col("other_ball.radius") + SLACK_KM
+    return (
+        pairs.selectExpr("cell AS parent", "other_cell AS other_parent")
+        .join(balls(others).toDF("other_parent", "other_cell", "other_ball"), "other_parent")
+        .join(balls(own), "parent")
+        .withColumns({"at_least": between_centres - play, "at_most": between_centres + play})
+        .select("cell", "other_cell", "at_least", "at_most")
+    )
+
+
+def _length(components: list[Column]) -> Column:
+    return F.sqrt(sum(component * component for component in components))
+
+
 def sites_within(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of sites at most `radius_km` apart, in both directions and each site with itself too.
+    """Each `site_id` with every `other_site_id` at most `radius_km` away, itself included.
+
+    The result is as large as the number of such pairs. To count or connect them, use `neighbour_groups` instead.
+    """
+    cell_km = 2 * (radius_km + SLACK_KM)
+    candidates = _in_reach(_positioned(sites), cell_km).join(_as_others(sites, cell_km), "other_cell")
+    return candidates.where(_distance_km() <= radius_km).select("site_id", "other_site_id")
+
 
-    The second site's columns are prefixed with `other_`. Cells are twice the radius wide, so a site looks into two
-    of them along each axis.
+def neighbour_groups(sites: DataFrame, radius_km: float) -> DataFrame:
+    """What lies at most `radius_km` from each site, in brief: rows of `site_id`, `other_site_id`, `other_stations`.
+
+    A site's `other_stations` add up to all stations in reach, its own included, and the pairs of ids connect the
+    same sites as all pairs in reach would. Two cells that lie wholly within reach of each other are dealt with at
+    once. Only cells that the radius cuts through are split further, and in the end compared site by site.
     """
-    reach = radius_km + SLACK_KM
+    straight_km = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     positioned = _positioned(sites)
-    others = positioned.select(
-        _cell(2 * reach).alias("cell"), *(F.col(name).alias(f"other_{name}") for name in sites.columns)
-    )
-    probes = positioned
-    for axis in AXES:
-        first, last = (F.floor((F.col(axis) + EARTH_RADIUS_KM + side) / (2 * reach)) for side in (-reach, reach))
-        probes = probes.withColumn(axis, F.explode(F.sequence(first, last)))
-    return (
-        probes.select(F.struct(*AXES).alias("cell"), *sites.columns)
-        .join(others, "cell")
-        .where(great_circle_km("longitude", "latitude", "other_longitude", "other_latitude") <= radius_km)
-        .drop("cell")
+    sizes = list(_grids(positioned, 2 * (radius_km + SLACK_KM)))
+    pairs = _in_reach(positioned, sizes[0]).select(_cell(sizes[0]).alias("cell"), "other_cell").distinct()
+
+    found, partly, wholly = [], F.col("at_least") <= straight_km, F.col("at_most") <= straight_km
+    for parent_km, cell_km in pairwise(sizes):
+        pairs = checkpointed(_split(pairs, positioned, positioned, parent_km, cell_km).where(partly))
+        found.append(_whole_cells(pairs.where(wholly), positioned.withColumn("cell", _cell(cell_km))))
+        pairs = pairs.where(~wholly)
+
+    site_by_site = (
+        positioned.withColumn("cell", _cell(sizes[-1]))
+        .join(pairs, "cell")
+        .join(_as_others(sites, sizes[-1]), "other_cell")
+        .where(_distance_km() <= radius_km)
+        .select("site_id", "other_site_id", "other_stations")
     )
+    return reduce(DataFrame.union, found, site_by_site)
+
+
+def _whole_cells(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """For cells wholly in reach of each other: a link between their first sites, and one row for each member."""
+    cells = members.groupBy("cell").agg(F.min("site_id").alias("first"), F.sum("stations").alias("total"))
+    linked = pairs.join(cells, "cell").join(cells.toDF("other_cell", "other_first", "other_total"), "other_cell")
+    in_reach = linked.groupBy("cell", "first").agg(F.sum("other_total").alias("in_reach"))
+    counts = members.join(in_reach, "cell").select("site_id", "first", "in_reach")
+    return counts.union(linked.select("first", "other_first", F.lit(0)))
 
 
 def nearest_site(places: DataFrame, sites: DataFrame) -> DataFrame:
@@ -69,66 +161,23 @@ def nearest_site(places: DataFrame, sites: DataFrame) -> DataFrame:
     the network is dense, sparse or on another continent. Both inputs are read several times.
     """
     points, targets = _positioned(places), _positioned(sites)
-    sizes = _cell_sizes(targets)
-    starting_cells = targets.agg(F.collect_set(_cell(sizes[0]))).scalar()
-    pairs = points.select(_cell(sizes[0]).alias("cell")).distinct().withColumn("site_cell", F.explode(starting_cells))
-    for parent_size, size in zip([sizes[0], *sizes], sizes):
-        pairs = _refine(pairs, _bounding_balls(points, parent_size, size), _bounding_balls(targets, parent_size, size))
-
-    candidates = pairs.join(
-        targets.select(
-            _cell(sizes[-1]).alias("site_cell"),
-            "site_id",
-            F.col("longitude").alias("site_longitude"),
-            F.col("latitude").alias("site_latitude"),
-        ),
-        "site_cell",
-    )
-    distance = great_circle_km("longitude", "latitude", "site_longitude", "site_latitude").alias("distance_km")
+    grids = _grids(targets, LARGEST_CELL_KM)
+    largest = min(size for size, cells in grids.items() if cells <= STARTING_CELLS)
+    sizes = [size for size in grids if size <= largest]
+
+    starting_cells = targets.agg(F.collect_set(_cell(largest))).scalar()
+    pairs = points.select(_cell(largest).alias("cell")).distinct().withColumn("other_cell", F.explode(starting_cells))
+    for parent_km, cell_km in pairwise([largest, *sizes]):
+        pairs = (
+            _split(pairs, points, targets, parent_km, cell_km)
+            .withColumn("sure_within", F.min("at_most").over(Window.partitionBy("cell")))
+            .where("at_least <= sure_within")
+        )
+    nearest = F.min(F.struct(_distance_km().alias("distance_km"), F.col("other_site_id").alias("site_id")))
     return (
         points.withColumn("cell", _cell(sizes[-1]))
-        .join(candidates, "cell")
+        .join(pairs.join(_as_others(sites, sizes[-1]), "other_cell"), "cell")
         .groupBy(*places.columns)
-        .agg(F.min(F.struct(distance, "site_id")).alias("nearest"))
+        .agg(nearest.alias("nearest"))
         .select(*places.columns, "nearest.site_id", "nearest.distance_km")
     )
-
-
-def _cell_sizes(targets: DataFrame) -> list[float]:
-    """The grids that the search needs for these sites, coarsest first."""
-    grids = (
-        targets.withColumn("size", F.explode(F.lit(list(CELL_SIZES_KM))))
-        .groupBy("size", _cell(F.col("size")))
-        .count()
-        .groupBy("size")
-        .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
-        .collect()
-    )
-    last = max((grid["size"] for grid in grids if grid["fullest"] <= SITES_PER_CELL), default=CELL_SIZES_KM[-1])
-    first = min((grid["size"] for grid in grids if grid["cells"] <= STARTING_CELLS), default=last)
-    return [size for size in CELL_SIZES_KM if last <= size <= max(first, last)]
-
-
-def _bounding_balls(positioned: DataFrame, parent_size: float, size: float) -> DataFrame:
-    """For each occupied cell, the cell it lies in and a ball around its positions."""
-    centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES]
-    radius = _length([(F.max(axis) - F.min(axis)) / 2 for axis in AXES]).alias("radius")
-    cells = positioned.groupBy(_cell(parent_size).alias("parent"), _cell(size).alias("child"))
-    return cells.agg(F.struct(*centre, radius).alias("ball"))
-
-
-def _refine(pairs: DataFrame, place_cells: DataFrame, site_cells: DataFrame) -> DataFrame:
-    """Split both cells of each pair, and drop the site cells that lie wholly beyond another one."""
-    between_centres = _length([F.col(f"ball.{axis}") - F.col(f"site_ball.{axis}") for axis in AXES])
-    play = F.col("ball.radius") + F.col("site_ball.radius")
-    return (
-        pairs.join(site_cells.toDF("site_cell", "site_child", "site_ball"), "site_cell")
-        .join(place_cells.toDF("cell", "child", "ball"), "cell")
-        .withColumn("sure_within", F.min(between_centres + play).over(Window.partitionBy("child")))
-        .where(between_centres - play <= F.col("sure_within") + SLACK_KM)
-        .select(F.col("child").alias("cell"), F.col("site_child").alias("site_cell"))
-    )
-
-
-def _length(components: list[Column]) -> Column:
-    return F.sqrt(sum(component * component for component in components))

@@ -10,6 +10,7 @@ from fieldstream.functions.numbers import parse_decimal
 from fieldstream.functions.times import parse_report_day, parse_report_time, utc_day
 from fieldstream.operators.keys import first_per_key, flag_matches, last_per_key
 from fieldstream.operators.periods import on_days_of
+from fieldstream.parsing import with_parsed
 from fieldstream.tables import MEASURES, READINGS, REPORT_CELLS, REPORT_ROWS
 
 REPORT_TIME_ZONE = "America/Guatemala"
@@ -31,7 +32,7 @@ def resolve_lines(lines: DataFrame, stations: DataFrame, time_zone: str = REPORT
     ids = stations.groupBy(F.col("station_name").alias("estacion")).agg(
         F.max_by("station_id", "entry_no").alias("station_id")
     )
-    return lines.withColumn("date_time", parse_report_time("fecha", time_zone)).join(ids, "estacion", "left")
+    return with_parsed(lines, {"date_time": parse_report_time("fecha", time_zone)}).join(ids, "estacion", "left")
 
 
 def _loadable(resolved: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def repeated_keys(resolved: DataFrame) -> DataFrame:
 
 def column_profile(lines: DataFrame) -> DataFrame:
     """For each numeric column of the reports: its blank, unparsable and numeric cells, and the numbers' range."""
-    parsed = lines.select(*REPORT_CELLS, *(cell_number(cell).alias(f"{cell}_number") for cell in REPORT_CELLS))
+    parsed = lines.withColumns({f"{cell}_number": cell_number(cell) for cell in REPORT_CELLS})
 
     def profile(cell: str) -> Column:
         number, filled = f"{cell}_number", F.count_if(F.trim(cell) != "")
@@ -145,9 +146,7 @@ def approximate_volume(lines: DataFrame, precision_bits: int = 14) -> DataFrame:
     Each day is reduced to one HyperLogLog sketch, with a standard error under 1% by default, and the running
     total is the union of the sketches so far. Only those rows, one per day, pass through the window.
     """
-    wall_clock = lines.where(F.col("estacion").isNotNull()).select(
-        "estacion", parse_report_time("fecha", "UTC").alias("wall_clock")
-    )
+    wall_clock = with_parsed(lines.dropna(subset="estacion"), {"wall_clock": parse_report_time("fecha", "UTC")})
     days = (
         wall_clock.groupBy(utc_day("wall_clock").alias("local_day"))
         .agg(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import finite
 from fieldstream.operators.components import connected_components
-from fieldstream.operators.proximity import sites_within, station_sites
+from fieldstream.operators.proximity import neighbour_groups, sites_within, station_sites
 from fieldstream.operators.weather import hourly_mean
-from fieldstream.scratch import checkpointed
+from fieldstream.scratch import checkpointed, staged
 
 # Degrees by which the standard atmosphere cools with every metre of altitude.
 LAPSE_RATE = 0.0065
@@ -19,14 +19,12 @@ def backup_networks(stations: DataFrame, radius_km: float = 20.0) -> DataFrame:
     `network_id` is the network's lowest station id and `neighbours` counts a station's direct links. A station
     without links, or without a valid position, is a network of one.
     """
-    pairs = checkpointed(sites_within(station_sites(stations), radius_km))
-    sites = pairs.groupBy(F.col("site_id").alias("node"), "longitude", "latitude", "stations").agg(
-        (F.sum("other_stations") - 1).alias("neighbours")
-    )
-    links = pairs.select(F.col("site_id").alias("node"), F.col("other_site_id").alias("other"))
-    sites = checkpointed(connected_components(sites, links))
-    networks = sites.groupBy("component").agg(F.min("node").alias("network_id"), F.sum("stations").alias("size"))
-    return stations.join(sites.join(networks, "component"), ["longitude", "latitude"], "left").select(
+    sites = checkpointed(station_sites(stations))
+    nearby = checkpointed(neighbour_groups(sites, radius_km).toDF("node", "other", "other_stations"))
+    counts = nearby.groupBy("node").agg((F.sum("other_stations") - 1).alias("neighbours"))
+    nodes = checkpointed(connected_components(sites.withColumnRenamed("site_id", "node").join(counts, "node"), nearby))
+    networks = nodes.groupBy("component").agg(F.min("node").alias("network_id"), F.sum("stations").alias("size"))
+    return stations.join(nodes.join(networks, "component"), ["longitude", "latitude"], "left").select(
         "station_id",
         F.coalesce("network_id", "station_id").alias("network_id"),
         F.coalesce("size", F.lit(1)).alias("network_size"),
@@ -39,22 +37,27 @@ def neighbour_temperature_check(
 ) -> DataFrame:
     """Hours in which a station is more than `tolerance` degrees from the exact median of its neighbours.
 
-    Temperatures are first reduced to sea level, so that stations at different altitudes compare. The values
-    around a site are ranked once per hour; each station there then reads the median of the others off the middle
-    ranks, skipping its own.
+    Temperatures are first reduced to sea level, so that stations at different altitudes compare. In most hours all
+    values around a site lie within the tolerance, and nobody there can disagree. Only in the other hours are they
+    ranked, once per site; each station there reads the median of the others off the middle ranks, skipping its own.
     """
-    around = sites_within(station_sites(stations), radius_km).select(
-        F.col("other_site_id").alias("site_id"),
-        "longitude",
-        "latitude",
-        (F.col("site_id") == F.col("other_site_id")).alias("is_home"),
-    )
-    members = stations.join(around, ["longitude", "latitude"]).select("station_id", "altitude", "site_id", "is_home")
-    values = (
+    sites = station_sites(stations)
+    # A row says that the values measured at `source` count towards the neighbourhood of `site_id`.
+    around = staged(sites_within(sites, radius_km).selectExpr("site_id", "other_site_id AS source"))
+    placed = stations.join(sites, ["longitude", "latitude"]).selectExpr("station_id", "altitude", "site_id AS source")
+    sea_level_temp = (F.col("mean_temp") + LAPSE_RATE * F.col("altitude")).alias("sea_level_temp")
+    hourly = checkpointed(
         hourly_mean(readings.where(finite("temperature").isNotNull()), "temperature", "mean_temp")
-        .join(members, "station_id")
-        .withColumn("sea_level_temp", F.col("mean_temp") + LAPSE_RATE * F.col("altitude"))
+        .join(placed, "station_id")
+        .select("station_id", "source", "hour_start", sea_level_temp)
+    )
+    contested = (
+        hourly.join(around, "source")
+        .groupBy("site_id", "hour_start")
+        .agg((F.max("sea_level_temp") - F.min("sea_level_temp")).alias("spread"), F.count("*").alias("values"))
+        .where((F.round("spread", 6) > tolerance) & (F.col("values") > min_neighbours))
     )
+    values = contested.join(around, "site_id").join(hourly, ["source", "hour_start"])
 
     ranked = Window.partitionBy("site_id", "hour_start").orderBy("sea_level_temp")
     everyone = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -72,6 +75,6 @@ def neighbour_temperature_check(
         values.withColumns({"rank": F.row_number().over(ranked), "neighbours": F.count("*").over(everyone) - 1})
         .where(neighbours >= min_neighbours)
         .withColumn("neighbour_median", median)
-        .where(F.col("is_home") & disagrees)
+        .where((F.col("source") == F.col("site_id")) & disagrees)
         .select("station_id", "hour_start", "sea_level_temp", "neighbours", "neighbour_median")
     )

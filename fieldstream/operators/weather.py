@@ -16,6 +16,7 @@ from fieldstream.operators.periods import in_period, matching
 from fieldstream.tables import MEASURES
 
 QUANTILE_MEASURES = ("temperature", "relative_humidity", "radiation", "wind_speed")
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def _day() -> Column:
@@ -193,25 +194,27 @@ def temperature_altitude_fit(stations: DataFrame, readings: DataFrame) -> DataFr
     )
 
 
-def monthly_quantiles(readings: DataFrame, rank_error: float = 0.005) -> DataFrame:
+def monthly_quantiles(readings: DataFrame, sketch_size: int = 1000) -> DataFrame:
     """Estimated 5th, 50th and 95th percentile of the main measures per station and month.
 
-    Each estimate is a measured value whose rank is off by at most `rank_error` of the month's values.
+    Each estimate is a measured value, taken from a KLL sketch. At the default size its rank is almost surely within
+    0.3% of the month's values, however many there are.
     """
     month = F.trunc(utc_day("date_time"), "month").alias("month_start")
     summaries = [
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(finite(measure)).alias("value_count"),
-            F.percentile_approx(finite(measure), [0.05, 0.5, 0.95], int(1 / rank_error)).alias("estimates"),
+            F.kll_sketch_agg_double(finite(measure), sketch_size).alias("sketch"),
         )
         for measure in QUANTILE_MEASURES
     ]
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
     return (
         readings.groupBy("station_id", month)
         .agg(F.array(*summaries).alias("summaries"))
         .select("station_id", "month_start", F.inline_outer("summaries"))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(("p05", "p50", "p95"))})
-        .drop("estimates")
+        .withColumns(estimates)
+        .drop("sketch")
     )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldstream.operators.polls import as_messages, replay_gate
 from fieldstream.operators.rollups import with_mean_temperature
+from fieldstream.parsing import spread
 from fieldstream.sources.data_folder import read_table, stream_table
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.streaming import alerts, ingest, summaries
@@ -61,7 +62,7 @@ def stream_station_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_poll_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gate makes of every poll in the history, worked out in one batch."""
-    return replay_gate(read_table(spark, data_dir, POLLS))
+    return replay_gate(spread(read_table(spark, data_dir, POLLS)))
 
 
 def stream_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,25 @@ from fieldstream.jobs import readings
 from fieldstream.jobs.daily_summary import build_daily_summary
 from fieldstream.operators import reports
 from fieldstream.operators.rollups import with_mean_temperature
+from fieldstream.parsing import spread
 from fieldstream.scratch import scratch_folder, staged
-from fieldstream.sources.data_folder import read_table, read_tables
+from fieldstream.sources.data_folder import read_table
 from fieldstream.sources.exports import write_csv
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import DAILY_SUMMARY, READINGS, REPORT_ROWS, STATIONS
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, REPORT_ROWS))
+
+
 def _resolved_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.resolve_lines(*read_tables(spark, data_dir, REPORT_ROWS, STATIONS))
+    return reports.resolve_lines(_lines(spark, data_dir), read_table(spark, data_dir, STATIONS))
 
 
 def report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the report lines with a bad time or an unknown station, and list them."""
-    rejected = readings.quarantine_reports(Warehouse.copy_of(spark, data_dir), read_table(spark, data_dir, REPORT_ROWS))
+    rejected = readings.quarantine_reports(Warehouse.copy_of(spark, data_dir), _lines(spark, data_dir))
     return rejected.select("file_name", "line_no", "estacion", "fecha", "bad_time", "unknown_station")
 
 
@@ -32,7 +37,7 @@ def report_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each numeric report column are blank, unparsable or numbers."""
-    return reports.column_profile(read_table(spark, data_dir, REPORT_ROWS))
+    return reports.column_profile(_lines(spark, data_dir))
 
 
 def repeated_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +47,19 @@ def repeated_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_report_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of the distinct readings in the reports, per day and to date."""
-    return reports.approximate_volume(read_table(spark, data_dir, REPORT_ROWS))
+    return reports.approximate_volume(_lines(spark, data_dir))
 
 
 def merge_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let re-exported reports revise the stored readings, and list what changed."""
-    return readings.merge_corrections(Warehouse.copy_of(spark, data_dir), read_table(spark, data_dir, REPORT_ROWS))
+    return readings.merge_corrections(Warehouse.copy_of(spark, data_dir), _lines(spark, data_dir))
 
 
 def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily summary, load the reports, and list the station days that the load refreshed."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     build_daily_summary(warehouse)
-    added = readings.load_reports(warehouse, read_table(spark, data_dir, REPORT_ROWS))
+    added = readings.load_reports(warehouse, _lines(spark, data_dir))
     gains = added.groupBy("station_id", utc_day("date_time").alias("day")).agg(F.count("*").alias("added"))
     refreshed = with_mean_temperature(warehouse.read(DAILY_SUMMARY)).join(gains, ["station_id", "day"])
     return refreshed.select("station_id", "day", "added", "readings", "avg_temp", "total_precip")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldstream.parsing import with_parsed
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -18,6 +20,5 @@ def with_document(rows: DataFrame, schema: str, text: str = "body") -> DataFrame
         _STRICT,
     )
     sound = F.col("document.closed") & F.col("document.corrupt").isNull() & (F.size("document.values") == 1)
-    # Filters can't be pushed through the explode, so each of them doesn't parse the text again.
-    parsed = rows.withColumn("document", F.explode_outer(F.array(envelope)))
+    parsed = with_parsed(rows, {"document": envelope})
     return parsed.withColumn("document", F.when(sound, F.get("document.values", 0)))

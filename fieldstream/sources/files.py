@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.columns import ColumnOrName
 from fieldstream.functions.numbers import parse_integer
+from fieldstream.session import task_count
 from fieldstream.sources.shared_folder import SharedFolder, new_folder
 from fieldstream.sources.tasks import OutputFolder, map_records
 
@@ -19,6 +20,9 @@ def scan_folder(spark: SparkSession, folder: str, file_format: str, names: str =
     """
     root = SharedFolder(spark, folder).uri.rstrip("/") + "/"
     files = spark.read.load(root, file_format, recursiveFileLookup=True, pathGlobFilter=names, **options)
+    if file_format == "binaryFile":
+        # Spark weighs every file as 4 MB, which would give small ones a task for every few dozen.
+        files = files.select("*", "_metadata").coalesce(task_count(spark))
     # The metadata's path is percent-encoded, but a plus sign is not a space there.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.withColumn("file_name", F.substr(path, F.lit(len(root) + 1)))

@@ -91,9 +91,9 @@ class Transaction(Snapshot):
     left out by `read`. Every change returns the rows that it wrote, read back from their files.
     """
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the caller knows to be new."""
-        return self._write(table, rows, "appended")
+    def append(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
+        """Add rows whose keys are known to be new. With `in_ranges`, their partitions already suit the layout."""
+        return self._write(table, rows, "appended", in_ranges)
 
     def insert_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key isn't stored yet. `rows` must hold each key once.
@@ -125,7 +125,7 @@ class Transaction(Snapshot):
         """Note that these changes are the stream's micro-batch with that number."""
         self.manifest["batches"][stream] = batch_id
 
-    def _write(self, table: Table, rows: DataFrame, role: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, role: str, in_ranges: bool = False) -> DataFrame:
         _check_columns(table, rows)
         folders = self.manifest["tables"].setdefault(table.name, {}).setdefault(role, [])
         folder = f"{self.version + 1:012d}-{len(folders):06d}-{uuid.uuid4().hex}"
@@ -133,7 +133,8 @@ class Transaction(Snapshot):
         arranged = _with_day(table, rows)
         if table.cluster_by:
             # Ranges split a busy day or station over as many tasks as it needs.
-            arranged = arranged.repartitionByRange(*table.cluster_by).sortWithinPartitions(*table.cluster_by)
+            ranges = arranged if in_ranges else arranged.repartitionByRange(*table.cluster_by)
+            arranged = ranges.sortWithinPartitions(*table.cluster_by)
         # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
         with default_setting(rows.sparkSession, PARQUET_TIMESTAMP_TYPE, "TIMESTAMP_MICROS"):
             arranged.write.parquet(path, partitionBy="day" if table.day_of else None)

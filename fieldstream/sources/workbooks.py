@@ -3,7 +3,6 @@
 import re
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 # Record types.
@@ -59,11 +58,11 @@ def _workbook_stream(data: bytes) -> bytes:
     return chain(chain(sectors, size, links, directory[0][1]), 64, small_links, start)[:length]
 
 
-class _Record:
-    """A record's data, read from front to back. Long records come in several parts."""
+class _Cursor:
+    """Reads a record's data from front to back, across the parts that a long record is split into."""
 
-    def __init__(self, kind: int, parts: list[bytes]):
-        self.kind, self.data, self._rest, self._at = kind, parts[0], parts[:0:-1], 0
+    def __init__(self, parts: list[bytes]):
+        self.data, self._rest, self._at = parts[0], parts[:0:-1], 0
 
     def _take(self, count: int) -> bytes:
         taken = self.data[self._at : self._at + count]
@@ -93,20 +92,19 @@ class _Record:
         return units.decode("utf-16-le", "replace")
 
 
-def _records(stream: bytes, at: int) -> Iterator[_Record]:
-    """The records of the section that starts at an offset, without those of charts embedded in it."""
-    depth = 0
+def _records(stream: bytes, at: int) -> list[tuple[int, list[bytes]]]:
+    """The type and parts of each record in the section that starts at an offset, without embedded charts."""
+    records, depth = [], 0
     while True:
-        [kind], parts = struct.unpack_from("<H", stream, at), []
-        while not parts or stream[at : at + 2] == CONTINUE.to_bytes(2, "little"):
-            [length] = struct.unpack_from("<H", stream, at + 2)
-            parts.append(stream[at + 4 : at + 4 + length])
-            at += 4 + length
+        kind, length = struct.unpack_from("<HH", stream, at)
+        at += 4 + length
         depth += (kind == BOF) - (kind == EOF)
         if depth <= 0:
-            return
-        if depth == 1:
-            yield _Record(kind, parts)
+            return records
+        if depth == 1 and kind == CONTINUE:
+            records[-1][1].append(stream[at - length : at])
+        elif depth == 1:
+            records.append((kind, [stream[at - length : at]]))
 
 
 def _packed_number(bits: int) -> float:
@@ -120,20 +118,21 @@ class _Workbook:
     def __init__(self, stream: bytes):
         self._stream, self._strings, self._sheets, self._day_zero = stream, [], [], datetime(1899, 12, 30)
         date_formats, style_formats = set(BUILT_IN_DATE_FORMATS), []
-        for record in _records(stream, 0):
-            if record.kind == FILE_PASS:
+        for kind, parts in _records(stream, 0):
+            record = _Cursor(parts)
+            if kind == FILE_PASS:
                 raise ValueError("the workbook is encrypted")
-            if record.kind == SHEET and record.data[5] == 0:
+            if kind == SHEET and record.data[5] == 0:
                 self._sheets += record.unpack("<I")
-            elif record.kind == DATE_1904 and record.data[0]:
+            elif kind == DATE_1904 and record.data[0]:
                 self._day_zero = datetime(1904, 1, 1)
-            elif record.kind == XF:
+            elif kind == XF:
                 style_formats += record.unpack("<2xH")
-            elif record.kind == FORMAT:
+            elif kind == FORMAT:
                 [number], pattern = record.unpack("<H"), record.text()
                 if re.search("[dmyh]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", pattern), re.IGNORECASE):
                     date_formats.add(number)
-            elif record.kind == SHARED_STRINGS:
+            elif kind == SHARED_STRINGS:
                 self._strings = [record.text() for _ in range(record.unpack("<4xI")[0])]
         self._date_styles = {style for style, number in enumerate(style_formats) if number in date_formats}
 
@@ -144,23 +143,24 @@ class _Workbook:
 
     def first_sheet(self) -> dict[int, dict[int, str]]:
         cells, row, column = defaultdict(dict), 0, 0
-        for record in _records(self._stream, self._sheets[0]):
-            if record.kind == SHARED_LABEL:
-                row, column, index = record.unpack("<HH2xI")
-                cells[row][column] = self._strings[index]
-            elif record.kind == LABEL:
-                row, column = record.unpack("<HH2x")
-                cells[row][column] = record.text()
-            elif record.kind in (NUMBER, FORMULA):
-                row, column, style, value = record.unpack("<HHHd")
+        for kind, parts in _records(self._stream, self._sheets[0]):
+            data = parts[0]
+            if kind in (NUMBER, FORMULA):
+                row, column, style, value = struct.unpack_from("<HHHd", data)
                 # A formula marks a result that is no number in these two bytes; text follows in its own record.
-                if record.data[12:14] != b"\xff\xff":
+                if data[12:14] != b"\xff\xff":
                     cells[row][column] = self._shown(value, style)
-            elif record.kind == FORMULA_TEXT:
-                cells[row][column] = record.text()
-            elif record.kind in (RK, MUL_RK):
-                row, first = record.unpack("<HH")
-                for column in range(first, first + (len(record.data) - 4) // 6):
-                    style, bits = record.unpack("<Hi")
+            elif kind in (RK, MUL_RK):
+                row, first = struct.unpack_from("<HH", data)
+                packed = struct.iter_unpack("<Hi", data[4:] if kind == RK else data[4:-2])
+                for column, (style, bits) in enumerate(packed, start=first):
                     cells[row][column] = self._shown(_packed_number(bits), style)
+            elif kind == SHARED_LABEL:
+                row, column, index = struct.unpack_from("<HH2xI", data)
+                cells[row][column] = self._strings[index]
+            elif kind in (LABEL, FORMULA_TEXT):
+                record = _Cursor(parts)
+                if kind == LABEL:
+                    row, column = record.unpack("<HH2x")
+                cells[row][column] = record.text()
         return dict(cells)
