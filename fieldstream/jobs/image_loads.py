@@ -37,7 +37,12 @@ def load_date_range(
 
 
 def load_area(
-    warehouse: Warehouse, payloads: DataFrame, area_name: str, start: date, end: date, partition_year: int = PARTITION_YEAR
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    area_name: str,
+    start: date,
+    end: date,
+    partition_year: int = PARTITION_YEAR,
 ) -> DataFrame:
     """Load the images of the one active area with that name. Returns each image with its `outcome`.
 

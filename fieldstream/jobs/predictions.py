@@ -51,7 +51,8 @@ def score_photo_folder(
     """
     scored = leaves.score_photos(read_photo_files(warehouse.spark, folder), model, classes)
     with warehouse.transaction() as transaction:
-        awaited = transaction.read(PHOTOS).select("photo_id").join(transaction.read(LEAF_PREDICTIONS), "photo_id", "anti")
+        uploads = transaction.read(PHOTOS).select("photo_id")
+        awaited = uploads.join(transaction.read(LEAF_PREDICTIONS), "photo_id", "left_anti")
         absent = F.col("readable").isNull()
         predictions = scored.join(awaited, "photo_id", "full").withColumns(
             {
@@ -87,7 +88,9 @@ def forecast_next_day(warehouse: Warehouse, cutoff: Moment) -> DataFrame:
     with warehouse.transaction() as transaction:
         forecast = checkpointed(forecast_temperature(transaction.read(READINGS), cutoff))
         errors = {
-            f"{name}_median_absolute_error": F.percentile_approx(F.abs(F.col(f"{name}_temp") - F.col("actual_temp")), 0.5)
+            f"{name}_median_absolute_error": F.percentile_approx(
+                F.abs(F.col(f"{name}_temp") - F.col("actual_temp")), 0.5
+            )
             for name in ("forecast", "baseline")
         }
         _record_scores(transaction, "temperature_forecast", forecast, **errors)

@@ -25,7 +25,8 @@ def load_station_lists(warehouse: Warehouse, folder: str) -> DataFrame:
     files = checkpointed(read_uploaded_documents(warehouse.spark, folder, kind))
     with warehouse.transaction() as transaction:
         stations = transaction.read(STATIONS)
-        entries = checkpointed(station_lists.stop_at_first_failure(station_lists.check_station_entries(files, stations)))
+        checked = station_lists.check_station_entries(files, stations)
+        entries = checkpointed(station_lists.stop_at_first_failure(checked))
         loaded = entries.where("outcome = 'loaded'").drop("reason", "outcome")
         transaction.append(STATIONS, with_next_ids(loaded, stations, "entry_no", ENTRY_ORDER))
         failed = as_rejected(entries.where("outcome = 'failed'"), kind, "entry_pos", "reason", "station_name")

@@ -8,6 +8,8 @@ from fieldstream.operators.numbering import number_rows
 from fieldstream.scratch import checkpointed
 
 PROFILE = ("temperature", "relative_humidity", "wind_speed")
+# Means of one constant value can differ in their last digits, which standardising must not blow up.
+ROUNDING_NOISE = 1e-9
 
 
 def climate_groups(stations: DataFrame, readings: DataFrame, groups: int = 4, max_iterations: int = 100) -> DataFrame:
@@ -18,7 +20,8 @@ def climate_groups(stations: DataFrame, readings: DataFrame, groups: int = 4, ma
     iteration is one aggregation here; only the group centres are collected.
     """
     means = readings.groupBy("station_id").agg(*(F.avg(plausible(name)).alias(name) for name in PROFILE)).dropna()
-    ranked = number_rows(means.join(stations.select("station_id", "altitude"), "station_id"), [], ["altitude", "station_id"])
+    listed = means.join(stations.select("station_id", "altitude"), "station_id")
+    ranked = number_rows(listed, [], ["altitude", "station_id"])
     start = F.floor(groups * (F.col("row_no") - 1) / F.col("group_size")).cast("int").alias("start_group")
     profiles = _standardised(checkpointed(ranked.select("station_id", start, *PROFILE)))
 
@@ -44,12 +47,11 @@ def climate_groups(stations: DataFrame, readings: DataFrame, groups: int = 4, ma
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
-    spreads = profiles.agg(
-        *(F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in PROFILE)
-    ).first()
-    return profiles.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(PROFILE, spreads)}
-    )
+    spreads = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
+    for name, (mean, spread) in zip(PROFILE, spreads):
+        varies = spread is not None and spread > ROUNDING_NOISE
+        profiles = profiles.withColumn(name, (F.col(name) - mean) / spread if varies else F.lit(0.0))
+    return profiles
 
 
 def _nearest(centres: list[Row]) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import finite, zero_if_null
-from fieldstream.scratch import checkpointed
+from fieldstream.scratch import checkpointed, staged
 
 # The groups that share an effect, widest first, each with the number of average harvests that its own are diluted
 # with. A group with few harvests thus stays close to the wider estimate.
@@ -44,12 +44,12 @@ def predict_yield(records: DataFrame, parcels: DataFrame, season: int) -> DataFr
         level.alias("predicted_yield"),
     ).join(histories, "parcel_id", "left")
 
+    fitted = checkpointed(fitted)
     for group, damping in EFFECTS.items():
-        fitted = checkpointed(fitted)
         effect = zero_if_null(F.sum("unexplained") / (F.sum("harvests") + damping)).alias("effect")
         updated = {
             "predicted_yield": F.col("predicted_yield") + F.col("effect"),
             "unexplained": F.col("unexplained") - F.col("harvests") * F.col("effect"),
         }
-        fitted = fitted.join(fitted.groupBy(group).agg(effect), group).withColumns(updated).drop("effect")
+        fitted = fitted.join(staged(fitted.groupBy(group).agg(effect)), group).withColumns(updated).drop("effect")
     return fitted.where("active").select("parcel_id", "predicted_yield", "actual_yield")

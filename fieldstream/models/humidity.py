@@ -16,7 +16,12 @@ def _features() -> list[Column]:
     """The heat index is left out: a station derives it from humidity, so it fails with the same sensor."""
     time_of_day = F.unix_seconds("date_time") % DAY * (2 * math.pi / DAY)
     features = [F.lit(1.0), F.col("temperature") - F.col("usual_temperature"), F.sin(time_of_day), F.cos(time_of_day)]
-    optional = [F.col("usual_humidity"), plausible("radiation"), plausible("wetness"), F.signum(plausible("precipitation"))]
+    optional = [
+        F.col("usual_humidity"),
+        plausible("radiation"),
+        plausible("wetness"),
+        F.signum(plausible("precipitation")),
+    ]
     for value in optional:
         features += [zero_if_null(value), value.isNull().cast("double")]
     return features

@@ -63,4 +63,6 @@ def train(photos: DataFrame, max_iterations: int = 25) -> LinearLeafModel | None
     )
     # Some diagnoses are wrong; the penalty keeps the model from chasing them.
     fitted = LogisticRegression(family="multinomial", regParam=0.01, maxIter=max_iterations, tol=1e-4).fit(training)
-    return LinearLeafModel(classes, fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist())
+    return LinearLeafModel(
+        classes, fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist()
+    )

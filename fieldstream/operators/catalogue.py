@@ -57,7 +57,9 @@ def repeated_deliveries(catalogue: DataFrame) -> DataFrame:
     """Tags that one product has for several dates: the vendor sent the same image again."""
     return (
         catalogue.groupBy(*PRODUCT_KEY, F.lower(bare_etag()).alias("etag"))
-        .agg(F.count("*").alias("copies"), F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time"))
+        .agg(
+            F.count("*").alias("copies"), F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time")
+        )
         .where("copies > 1")
     )
 

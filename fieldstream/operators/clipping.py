@@ -35,11 +35,10 @@ def parcel_spans(rasters: DataFrame, areas: DataFrame, parcels: DataFrame) -> Da
     dealt_out = parcels.repartition(task_count(parcels.sparkSession), "parcel_id")
     outlines = active_outlines(dealt_out).join(areas, "area_id")
     longitudes, latitudes = coordinates("ring", 0), coordinates("ring", 1)
-    edges = F.transform(
+    edges = F.zip_with(
+        F.slice("ring", 1, F.size("ring") - 1),
         F.slice("ring", 2, F.size("ring") - 1),
-        lambda end, index: F.struct(
-            F.col("ring")[index][0].alias("x1"), F.col("ring")[index][1].alias("y1"), end[0].alias("x2"), end[1].alias("y2")
-        ),
+        lambda a, b: F.struct(a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2")),
     )
     shapes = outlines.select(
         "area_name",
@@ -108,7 +107,8 @@ def parcel_statistics(rasters: DataFrame, spans: DataFrame) -> DataFrame:
     summarise = F.arrow_udf(_summarise_spans, "clear bigint, total bigint, lowest int, highest int")
     return (
         rows.join(spans, [*FRAME, "row"])
-        .select("object_key", "tier", "parcel_id", "length", F.substring("pixels", F.col("first") + 1, "length").alias("span"))
+        .withColumn("span", F.substring("pixels", F.col("first") + 1, "length"))
+        .select("object_key", "tier", "parcel_id", "length", "span")
         .withColumn("span", summarise("span"))
         .groupBy("object_key", "tier", "parcel_id")
         .agg(

@@ -1,29 +1,40 @@
 """Connected components by repeated contraction."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldstream.scratch import checkpointed
+from fieldstream.scratch import staged
+from fieldstream.sources.tasks import map_records
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `component` to `nodes`: the same value for all whose `node` ids are joined by a chain of links.
+def connected_components(nodes: DataFrame, links: DataFrame, links_per_chunk: int = 200_000) -> DataFrame:
+    """Add `component` to `nodes`: the same value for all whose `node` ids are joined by a chain of `links`.
 
-    `links` has the columns `node` and `other`. In each step every node merges into the neighbour, or itself, with
-    the lowest hash. Fresh hashes shrink even a long chain by a steady factor, so the number of steps grows only
+    `links` has the columns `node` and `other`. In each step, tasks find what is connected within chunks of links,
+    and every node merges into the lowest-hashed node that any chunk connects it to. Even if no chunk held more
+    than one link, fresh hashes would shrink a long chain by a steady factor, so the number of steps grows at most
     with the logarithm of the largest component.
     """
-    links = links.select("node", "other").union(links.select("other", "node")).where("node != other")
+
+    def connect(rows: Iterator[tuple]) -> Iterator[tuple]:
+        while chunk := list(islice(rows, links_per_chunk)):
+            yield from _lowest_connected(chunk)
+
+    links = links.select("node", "other").where("node != other")
     merges = [nodes.withColumn("component", F.col("node"))]
     while not links.isEmpty():
-        own_hash, other_hash = (F.xxhash64(name, F.lit(len(merges))) for name in ("node", "other"))
-        target = F.when(F.min(other_hash) < own_hash, F.min_by("other", other_hash)).otherwise(F.col("node"))
-        merge = checkpointed(links.groupBy("node").agg(target.alias("component")))
+        hashed = links.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(len(merges))) for end in ("node", "other")})
+        proposals = map_records(hashed, connect, "node bigint, hash bigint, component bigint")
+        # A checkpoint would keep its size estimate, and the joins below would cube that number at every step.
+        merge = staged(proposals.groupBy("node").agg(F.min_by("component", "hash").alias("component")))
         merges.append(merge)
-        links = checkpointed(
+        links = staged(
             links.join(merge.toDF("node", "new_node"), "node")
             .join(merge.toDF("other", "new_other"), "other")
-            .selectExpr("new_node AS node", "new_other AS other")
+            .selectExpr("least(new_node, new_other) AS node", "greatest(new_node, new_other) AS other")
             .where("node != other")
             .distinct()
         )
@@ -34,3 +45,19 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         onwards = merge.join(resolved.toDF("component", "final"), "component", "left")
         resolved = onwards.withColumn("component", F.coalesce("final", "component")).select(merge.columns)
     return resolved
+
+
+def _lowest_connected(links: list[tuple]) -> Iterator[tuple]:
+    """Union-find over one chunk: each node, with the hash and id of the lowest-hashed node connected to it."""
+    parents = {}
+
+    def root(member: tuple) -> tuple:
+        while (parent := parents.setdefault(member, member)) != member:
+            parents[member] = parents[parent]
+            member = parent
+        return member
+
+    for node, other, node_hash, other_hash in links:
+        lower, higher = sorted([root((node_hash, node)), root((other_hash, other))])
+        parents[higher] = lower
+    return ((member[1], *root(member)) for member in parents)

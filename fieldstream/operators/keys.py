@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldstream.scratch import staged
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes first by `order`, for each key."""
@@ -36,5 +38,6 @@ def flag_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: s
 def flag_repeats(rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
     """Add `flag`: whether a row that is earlier by `order` has the same key. Null keys never repeat."""
     position = F.struct(*order)
-    firsts = rows.groupBy(*key).agg(F.min(position).alias(flag))
+    repeated = rows.groupBy(*key).agg(F.min(position).alias(flag), F.count("*").alias("copies")).where("copies > 1")
+    firsts = staged(repeated.drop("copies"))
     return rows.join(firsts, list(key), "left").withColumn(flag, F.coalesce(F.col(flag) < position, F.lit(False)))

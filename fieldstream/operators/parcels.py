@@ -10,6 +10,7 @@ from fieldstream.functions.times import parse_iso_date
 from fieldstream.operators.keys import first_per_key, flag_matches, flag_repeats, last_per_key
 from fieldstream.operators.numbering import number_rows
 from fieldstream.parsing import with_parsed
+from fieldstream.scratch import staged
 from fieldstream.sources.payloads import ENTRY_ORDER, documents, entries, explode_entries, readable_lists
 from fieldstream.tables import PARCELS
 
@@ -91,7 +92,7 @@ def check_batch_entries(payloads: DataFrame, parcels: DataFrame) -> DataFrame:
     """
     key = ["area_id", "code"]
     uploaded = _as_parcels(entries(payloads, "parcel_batch"))
-    in_use = parcels.where("active").select(key).distinct()
+    in_use = staged(parcels.where("active").select(key).distinct().join(uploaded.select(key).distinct(), key))
     reason = F.coalesce(
         broken_rule(PARCELS, ["code", *ATTRIBUTES]),
         F.when(F.col("code") == "", "code is empty")
@@ -104,7 +105,9 @@ def check_batch_entries(payloads: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def judge_batches(payloads: DataFrame, checked: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per batch. It is `accepted` if it is readable, is for a stored area and has no bad entry."""
-    batches = documents(payloads, "parcel_batch").select("payload_id", "area_id", F.array_size("document").alias("size"))
+    batches = documents(payloads, "parcel_batch").select(
+        "payload_id", "area_id", F.array_size("document").alias("size")
+    )
     faults = checked.groupBy("payload_id").agg(F.count("reason").alias("bad_entries"))
     size, bad_entries = zero_if_null("size").cast("bigint"), zero_if_null("bad_entries")
     accepted = F.col("size").isNotNull() & F.col("known_area") & (bad_entries == 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldstream.functions.numbers import parse_decimal, parse_integer
 from fieldstream.operators.keys import flag_matches
 from fieldstream.operators.periods import matching
+from fieldstream.scratch import staged
 from fieldstream.sources.payloads import ENTRY_ORDER, entries
 from fieldstream.tables import FIELD_RECORDS, RECORDS_BY_KIND
 
@@ -85,13 +86,15 @@ def judge_records(checked: DataFrame, stored: DataFrame) -> DataFrame:
         stored.select(_occasion(), "record_id", F.lit(True))
     )
     lowest_stored = F.min(F.when(F.col("is_stored"), F.col("record_id")))
-    winners = contenders.groupBy("occasion").agg(F.coalesce(lowest_stored, F.min("record_id")).alias("winner"))
-
-    # Records without an occasion stay out of the join, where they would all share the null key.
-    contested = rows.join(winners, "occasion")
-    uncontested = rows.where(F.col("occasion").isNull()).withColumn("winner", F.col("record_id"))
+    winners = staged(
+        contenders.dropna(subset="occasion")
+        .groupBy("occasion")
+        .agg(F.coalesce(lowest_stored, F.min("record_id")).alias("winner"), F.count("*").alias("contenders"))
+        .where("contenders > 1")
+    )
+    judged = rows.join(winners, "occasion", "left").withColumn("winner", F.coalesce("winner", "record_id"))
     duplicate = F.col("is_stored") | (F.col("winner") != F.col("record_id"))
-    return contested.unionByName(uncontested).select(
+    return judged.select(
         *FIELD_RECORDS.columns,
         F.coalesce("reason", F.when(duplicate, "duplicate").otherwise("inserted")).alias("outcome"),
         F.when(F.col("reason").isNull(), F.col("winner")).alias("kept_record_id"),

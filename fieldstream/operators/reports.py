@@ -11,6 +11,7 @@ from fieldstream.functions.times import parse_report_day, parse_report_time, utc
 from fieldstream.operators.keys import first_per_key, flag_matches, last_per_key
 from fieldstream.operators.periods import on_days_of
 from fieldstream.parsing import with_parsed
+from fieldstream.scratch import staged
 from fieldstream.tables import MEASURES, READINGS, REPORT_CELLS, REPORT_ROWS
 
 REPORT_TIME_ZONE = "America/Guatemala"
@@ -32,7 +33,8 @@ def resolve_lines(lines: DataFrame, stations: DataFrame, time_zone: str = REPORT
     ids = stations.groupBy(F.col("station_name").alias("estacion")).agg(
         F.max_by("station_id", "entry_no").alias("station_id")
     )
-    return with_parsed(lines, {"date_time": parse_report_time("fecha", time_zone)}).join(ids, "estacion", "left")
+    timed = with_parsed(lines, {"date_time": parse_report_time("fecha", time_zone)})
+    return timed.join(staged(ids), "estacion", "left")
 
 
 def _loadable(resolved: DataFrame) -> DataFrame:

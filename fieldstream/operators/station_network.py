@@ -24,7 +24,7 @@ def backup_networks(stations: DataFrame, radius_km: float = 20.0) -> DataFrame:
     counts = nearby.groupBy("node").agg((F.sum("other_stations") - 1).alias("neighbours"))
     nodes = checkpointed(connected_components(sites.withColumnRenamed("site_id", "node").join(counts, "node"), nearby))
     networks = nodes.groupBy("component").agg(F.min("node").alias("network_id"), F.sum("stations").alias("size"))
-    return stations.join(nodes.join(networks, "component"), ["longitude", "latitude"], "left").select(
+    return stations.join(nodes.join(staged(networks), "component"), ["longitude", "latitude"], "left").select(
         "station_id",
         F.coalesce("network_id", "station_id").alias("network_id"),
         F.coalesce("size", F.lit(1)).alias("network_size"),

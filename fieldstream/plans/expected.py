@@ -12,7 +12,8 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 def with_shared_parts(statement: str) -> str:
     """The statement with every `$name` filled in."""
-    return re.sub(r"\$([a-z_]+)", lambda name: with_shared_parts(_read(SQL_FOLDER / "shared" / f"{name[1]}.sql")), statement)
+    shared = SQL_FOLDER / "shared"
+    return re.sub(r"\$([a-z_]+)", lambda name: with_shared_parts(_read(shared / f"{name[1]}.sql")), statement)
 
 
 def expected_sql(folder: Path = SQL_FOLDER) -> dict[str, str]:

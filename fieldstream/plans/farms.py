@@ -48,7 +48,9 @@ def bulk_update_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_parcel_sets(spark: SparkSession, data_dir: str, compare_only: bool = False) -> DataFrame:
     """Update, deactivate and add parcels so that each area matches its last uploaded set."""
-    return parcel_jobs.sync_sets(Warehouse.copy_of(spark, data_dir), read_table(spark, data_dir, PAYLOADS), compare_only)
+    return parcel_jobs.sync_sets(
+        Warehouse.copy_of(spark, data_dir), read_table(spark, data_dir, PAYLOADS), compare_only
+    )
 
 
 def filter_harvest_records(

@@ -37,7 +37,9 @@ def daily_extremes(
     return weather.daily_extremes(read_table(spark, data_dir, READINGS), start, end, station_id)
 
 
-def hourly_station_comparison(spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END) -> DataFrame:
+def hourly_station_comparison(
+    spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END
+) -> DataFrame:
     """All stations' mean temperatures side by side, hour by hour."""
     return weather.hourly_station_comparison(read_table(spark, data_dir, READINGS), start, end)
 

@@ -42,6 +42,9 @@ def staged(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result can be read column by column, and Spark knows its true size: it is
     broadcast in a join if it is small and shuffled if it isn't.
+
+    Stage an aggregate before joining it to rows that may crowd on one of its keys. Adaptive execution only splits
+    a hot key when both sides come straight from a shuffle, which an aggregate on the join key doesn't.
     """
     path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)

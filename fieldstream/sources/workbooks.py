@@ -29,7 +29,9 @@ def _workbook_stream(data: bytes) -> bytes:
     """The workbook inside its container, which stores it as a chain of sectors."""
     if not data.startswith(SIGNATURE):
         raise ValueError("not an Excel 97-2003 workbook")
-    shift, directory_at, small_below, small_links_at, more_at, more_count = struct.unpack_from("<H16xi4xIi4xiI", data, 30)
+    shift, directory_at, small_below, small_links_at, more_at, more_count = struct.unpack_from(
+        "<H16xi4xIi4xiI", data, 30
+    )
     size = 1 << shift
     sectors = data[size:]
 

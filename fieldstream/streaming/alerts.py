@@ -29,7 +29,8 @@ def start_outage_alerts(
         seen_before = transaction.read(LAST_SEEN)
         with cached(silences(batch, seen_before, gap_seconds)) as gaps:
             ongoing = F.col("back_at").isNull()
-            seen = transaction.replace(LAST_SEEN, gaps.where(ongoing).selectExpr("station_id", "silent_since AS last_seen"))
+            newest = gaps.where(ongoing).selectExpr("station_id", "silent_since AS last_seen")
+            seen = transaction.replace(LAST_SEEN, newest)
             was_overdue, is_overdue = (
                 further_apart("silent_since", table.agg(F.max("last_seen")).scalar(), gap_seconds).eqNullSafe(True)
                 for table in (seen_before, seen)

@@ -193,7 +193,9 @@ PARCEL_RECORDS = Table("parcel_records", FIELD_RECORDS.schema, key=("record_id",
 # How well each run of a model did
 
 MODEL_SCORES = Table(
-    "model_scores", "model string, scored_at timestamp, metric string, score double", key=("model", "scored_at", "metric")
+    "model_scores", "model string, scored_at timestamp, metric string, score double", key=(
+        "model", "scored_at", "metric"
+    )
 )
 
 # Input that a job set aside
@@ -257,7 +259,9 @@ TEXT_LIMITS = {
 
 def table_named(name: str) -> Table:
     """The table that this module defines under a name."""
-    known = {table.name: table for table in [*globals().values(), *RECORDS_BY_KIND.values()] if isinstance(table, Table)}
+    known = {
+        table.name: table for table in [*globals().values(), *RECORDS_BY_KIND.values()] if isinstance(table, Table)
+    }
     if name not in known:
         raise ValueError(f"there is no table {name!r}; choose from {', '.join(sorted(known))}")
     return known[name]

@@ -175,7 +175,14 @@ def _objects(rng: random.Random) -> list[dict]:
         for product in PRODUCT_NAMES
         for day in rng.sample(_image_days(), 4)
     ]
-    keys += ["", "x/ndvi/", "/ndvi/2024-12-10.tif", "x/ndvi/2024-02-30.tif", "x/ndvi/2024-12-10.tif\n", "x/y/2024-1-1.tif"]
+    keys += [
+        "",
+        "x/ndvi/",
+        "/ndvi/2024-12-10.tif",
+        "x/ndvi/2024-02-30.tif",
+        "x/ndvi/2024-12-10.tif\n",
+        "x/y/2024-1-1.tif",
+    ]
     rows = []
     for key in keys:
         for tier in rng.sample(["hot", "cold", "archive"], _mostly(rng, 1, 2, 3, share=0.6)):
@@ -257,7 +264,9 @@ def _values_csv(rng: random.Random) -> str:
         ]
         return ",".join(_mostly(rng, fields, fields[:3], [*fields, ""], [], share=0.9))
 
-    return rng.choice(["\n", "\r\n"]).join([_mostly(rng, "parcela,fecha,producto,valor", line()), *(line() for _ in range(40))])
+    return rng.choice(["\n", "\r\n"]).join(
+        [_mostly(rng, "parcela,fecha,producto,valor", line()), *(line() for _ in range(40))]
+    )
 
 
 def _download(rng: random.Random) -> dict:
@@ -285,7 +294,9 @@ def _payloads(rng: random.Random) -> list[dict]:
         row = {
             "payload_id": payload_id,
             "kind": kind,
-            "landed_at": at(rng.choice(["2024-12-21 23:59:59.9", "2024-12-22 00:00", "2025-01-01 12:00", "2025-01-12 00:00"])),
+            "landed_at": at(
+                rng.choice(["2024-12-21 23:59:59.9", "2024-12-22 00:00", "2025-01-01 12:00", "2025-01-12 00:00"])
+            ),
             "area_id": rng.choice([1, 1, 1, 2, 3, 4, 5, 8, None]),
             "product_name": rng.choice([*PRODUCT_NAMES, "ndvi", None]),
             "status": _mostly(rng, 200, 400, 500, None, share=0.85) if kind in counts else None,
@@ -299,9 +310,17 @@ def _payloads(rng: random.Random) -> list[dict]:
             row["body"] = _json_text(rng, {"areas": entries} if kind == "user" else entries)
         rows.append(row)
     main_area = {"areas": [{"id": 1, "nombre": AREA_NAMES[1], "activo": True}, {"id": 6, "activo": False}]}
-    main_products = [{"id": product_id, "nombre": name} for product_id, name in enumerate([*PRODUCT_NAMES, "x", "ndvi"])]
+    main_products = [
+        {"id": product_id, "nombre": name} for product_id, name in enumerate([*PRODUCT_NAMES, "x", "ndvi"])
+    ]
     for kind, body in (("user", main_area), ("products", main_products)):
-        answer = {"kind": kind, "landed_at": at("2025-01-01 00:00"), "area_id": 1, "status": 200, "body": json.dumps(body)}
+        answer = {
+            "kind": kind,
+            "landed_at": at("2025-01-01 00:00"),
+            "area_id": 1,
+            "status": 200,
+            "body": json.dumps(body),
+        }
         rows.append({"payload_id": len(rows), **answer})
     return rows
 
@@ -316,7 +335,9 @@ def _photos(rng: random.Random) -> list[dict]:
                 "photo_id": photo_id,
                 "uploaded_at": at(rng.choice(["2024-12-09 23:59:59.9", "2024-12-10 00:00"])),
                 "diagnosis": _mostly(rng, rng.choice(LEAF_CLASSES), None, "hoja sana"),
-                "file_bytes": _mostly(rng, picture, None, b"", picture[:-1], picture + b"\n", b"P6\n0 0\n255\n", b"GIF89a"),
+                "file_bytes": _mostly(
+                    rng, picture, None, b"", picture[:-1], picture + b"\n", b"P6\n0 0\n255\n", b"GIF89a"
+                ),
             }
         )
     return rows
@@ -349,11 +370,15 @@ def _records(rng: random.Random) -> list[dict]:
             "area_id": rng.choice([1, 1, 2, 7]),
             "parcel_id": _mostly(rng, rng.randrange(14), None, None, 500),
             "unit": rng.choice(UNITS),
-            "kind": _mostly(rng, rng.choice(["harvest", "harvest", "irrigation", "operation", "lab"]), "Harvest", "", "a/b"),
+            "kind": _mostly(
+                rng, rng.choice(["harvest", "harvest", "irrigation", "operation", "lab"]), "Harvest", "", "a/b"
+            ),
             "season": rng.choice([2023, 2024, 2025, 2026, None]),
             "record_date": rng.choice([date(2024, 10, 6), date(2024, 10, 7), date(2023, 1, 1), None]),
             "amount": rng.choice([90.0, 130.0, 101.5, 130.01, None, NAN, INF, -INF]),
-            "note": rng.choice([None, "", " x ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "ñ", '"']),
+            "note": rng.choice(
+                [None, "", " x ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "ñ", '"']
+            ),
         }
         rows += [record] * _mostly(rng, 1, 2, 4, share=0.9)
     return rows

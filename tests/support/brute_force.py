@@ -75,7 +75,8 @@ def archive_member_listing(data_dir: str) -> Iterator[tuple]:
 def _load(data_dir: str, catalogue: dict, start: date, end: date, landed_by: date = date.max) -> Iterator[tuple]:
     listed = {(row["area_id"], row["product_id"]) for row in stored_rows(data_dir, tables.PRODUCTS)}
     downloads = grouped(_downloads(data_dir), lambda row: (row["area_id"], row["product_name"]))
-    for item in query(data_dir, "WITH $vendor FROM work_items WHERE area_name IS NOT NULL AND product_name IS NOT NULL"):
+    items = query(data_dir, "WITH $vendor FROM work_items WHERE area_name IS NOT NULL AND product_name IS NOT NULL")
+    for item in items:
         product, copies = (item["area_id"], item["product_id"]), defaultdict(list)
         for download in downloads[item["area_id"], item["product_name"]]:
             body = _json(download["body"])
@@ -90,7 +91,8 @@ def _load(data_dir: str, catalogue: dict, start: date, end: date, landed_by: dat
             if outcome == "inserted":
                 catalogue[key] = checksums[0]
             object_key = f"{item['area_name']}/{item['product_name']}/{day}.tif"
-            yield *product, day, object_key, "cold" if day.year < 2025 else "hot", checksums[-1], outcome, catalogue.get(key)
+            tier = "cold" if day.year < 2025 else "hot"
+            yield *product, day, object_key, tier, checksums[-1], outcome, catalogue.get(key)
 
 
 def _catalogue(data_dir: str) -> dict:
@@ -162,7 +164,9 @@ def strictly_inside(ring: list[list[float]], x: np.ndarray, y: np.ndarray) -> np
 
 def parcel_masks(data_dir: str) -> Iterator[tuple[dict, np.ndarray, dict[int, np.ndarray]]]:
     """Each readable raster that shows any parcel: its object, its pixels, and which of them each parcel holds."""
-    parcels = grouped(query(data_dir, "FROM parcels JOIN areas USING (area_id) WHERE active"), lambda row: row["area_name"])
+    parcels = grouped(
+        query(data_dir, "FROM parcels JOIN areas USING (area_id) WHERE active"), lambda row: row["area_name"]
+    )
     for image in query(data_dir, "WITH $objects FROM objects WHERE image_date IS NOT NULL"):
         if raster := read_raster(image["file_bytes"]):
             rings = {parcel["parcel_id"]: ring_of(parcel["outline"]) for parcel in parcels[image["area_name"]]}
@@ -202,11 +206,14 @@ def sigma_clip(values: list[float], max_passes: int = 20) -> tuple:
         if len(remaining) == len(kept):
             break
         kept, passes = remaining, passes + 1
-    return passes, len(kept), len(values) - len(kept), statistics.fmean(kept), statistics.stdev(kept) if kept[1:] else None
+    spread = statistics.stdev(kept) if len(kept) > 1 else None
+    return passes, len(kept), len(values) - len(kept), statistics.fmean(kept), spread
 
 
 def clipped_temperature_baseline(data_dir: str) -> Iterator[tuple]:
-    statement = "SELECT station_id, list(temperature) AS values FROM station_registers WHERE isfinite(temperature) GROUP BY 1"
+    statement = """
+        SELECT station_id, list(temperature) AS values FROM station_registers WHERE isfinite(temperature) GROUP BY 1
+    """
     return ((row["station_id"], *sigma_clip(row["values"])) for row in query(data_dir, statement))
 
 

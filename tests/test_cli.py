@@ -30,7 +30,9 @@ def test_a_warehouse_is_built_from_files(spark, tmp_path):
     main(["job", "load-stations", root, "--folder", str(inbox)])
     main(["job", "load-reports", root, "--folder", str(inbox), "--time-zone", "UTC"])
     main(["job", "show", root, "--table", "station_registers", "--output", output])
-    assert tuples(spark.read.parquet(output), "station_id", "date_time", "temperature") == [(7, at("2024-10-01 00:00"), 13.7)]
+    assert tuples(spark.read.parquet(output), "station_id", "date_time", "temperature") == [
+        (7, at("2024-10-01 00:00"), 13.7)
+    ]
 
 
 def test_a_plan_shows_its_result(spark, awkward_dir, capsys):

@@ -58,12 +58,16 @@ def test_syncing_never_deletes_and_a_second_run_only_updates(copy, payloads):
     assert after.count() == before.count() + actions["add"]
     assert after.where("NOT active").count() == before.where("NOT active").count() + actions["deactivate"]
     assert_ids_are_unique(after)
-    assert tuples(parcel_jobs.sync_sets(copy, payloads), "action") == [("update",)] * (actions["update"] + actions["add"])
+    assert tuples(parcel_jobs.sync_sets(copy, payloads), "action") == [("update",)] * (
+        actions["update"] + actions["add"]
+    )
 
 
 def test_a_stored_harvest_wins_over_a_later_upload_with_a_lower_id(spark, warehouse):
     def load(*records):
-        rows = [{"record_id": number, "kind": kind, "parcel_id": parcel, "season": 2024} for number, kind, parcel in records]
+        rows = [
+            {"record_id": number, "kind": kind, "parcel_id": parcel, "season": 2024} for number, kind, parcel in records
+        ]
         judged = record_jobs.load_records(warehouse, frame(spark, FIELD_RECORDS, rows))
         return tuples(judged, "record_id", "outcome", "kept_record_id")
 
@@ -146,13 +150,17 @@ def test_an_area_written_in_parts_is_still_one_collection(spark, awkward_dir, tm
 
 def test_pages_can_follow_any_column(spark):
     codes = {1: None, 2: "b", 3: "a", 4: "b"}
-    stored = frame(spark, PARCELS, [{"parcel_id": n, "area_id": 1, "code": code, "active": n != 2} for n, code in codes.items()])
+    stored = frame(
+        spark, PARCELS, [{"parcel_id": n, "area_id": 1, "code": code, "active": n != 2} for n, code in codes.items()]
+    )
     pages = parcels.parcel_pages(stored, page_size=3, order_by="code", descending=False, include_inactive=True)
     assert tuples(pages, "page_no", "page_pos", "parcel_id") == [(1, 1, 3), (1, 2, 2), (1, 3, 4), (2, 1, 1)]
 
 
 def test_the_histogram_takes_other_classes_and_chosen_parcels(spark, awkward_dir):
-    histogram = farms.parcel_value_histogram(spark, awkward_dir, edges=[0, 2], labels=["below", "above"], parcel_ids=[1, 2])
+    histogram = farms.parcel_value_histogram(
+        spark, awkward_dir, edges=[0, 2], labels=["below", "above"], parcel_ids=[1, 2]
+    )
     expected = query(
         awkward_dir,
         """

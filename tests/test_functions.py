@@ -29,7 +29,9 @@ def test_integers_must_fit(spark):
 
 def test_report_times_are_local_and_come_in_two_formats(spark):
     cases = {"2024-10-01 00:00": at("2024-10-01 06:00"), "29/02/24 18:30": at("2024-03-01 00:30")}
-    cases |= dict.fromkeys([None, "29/02/23 10:00", "2024-10-01 24:00", "2024-10-01 0:00", "01/10/2024 10:00", "45566.25"])
+    cases |= dict.fromkeys(
+        [None, "29/02/23 10:00", "2024-10-01 24:00", "2024-10-01 0:00", "01/10/2024 10:00", "45566.25"]
+    )
     assert outcomes(spark, times.parse_report_time("text", "America/Guatemala"), cases) == cases
 
 
@@ -74,7 +76,9 @@ def test_buckets_are_utc_and_weeks_start_on_monday(spark):
 
 def test_moments_without_a_zone_are_utc():
     midnight = datetime(2024, 10, 1, tzinfo=UTC)
-    assert {times.as_utc(moment) for moment in ("2024-10-01", date(2024, 10, 1), "2024-09-30 18:00-06:00")} == {midnight}
+    assert {
+        times.as_utc(moment) for moment in ("2024-10-01", date(2024, 10, 1), "2024-09-30 18:00-06:00")
+    } == {midnight}
 
 
 def test_new_years_day_is_hot(spark):
@@ -92,15 +96,30 @@ def test_great_circle_distances(spark):
     def distance(*degrees):
         return geo.great_circle_km(*map(F.lit, degrees))
 
-    row = spark.range(1).select(distance(179.5, 0, -179.5, 0), distance(10, 20, -170, -20), distance(5, 5, 5, 5)).first()
+    row = spark.range(1).select(
+        distance(179.5, 0, -179.5, 0), distance(10, 20, -170, -20), distance(5, 5, 5, 5)
+    ).first()
     assert tuple(row) == pytest.approx((6371 * math.pi / 180, 6371 * math.pi, 0))
 
 
 def test_a_document_is_one_complete_value_of_the_declared_shape(spark):
     # The damaged bodies are made up for the test.
-    unreadable = [None, "", "null", '{"id":1}', "[1]", '[{"id":1}', '[{"id":1}] x', "[],[]", "[{'id':1}]", '[{"id":NaN}]']
+    unreadable = [
+        None,
+        "",
+        "null",
+        '{"id":1}',
+        "[1]",
+        '[{"id":1}',
+        '[{"id":1}] x',
+        "[],[]",
+        "[{'id':1}]",
+        '[{"id":NaN}]',
+    ]
     cases = {" [] ": [], '[{"id":1.5,"extra":0},{}]': [{"id": "1.5"}, {"id": None}]} | dict.fromkeys(unreadable)
-    parsed = with_document(spark.createDataFrame([(text,) for text in cases], "body string"), "array<struct<id:string>>")
+    parsed = with_document(
+        spark.createDataFrame([(text,) for text in cases], "body string"), "array<struct<id:string>>"
+    )
     assert {row["body"]: row["document"] for row in dicts(parsed)} == cases
 
 

@@ -40,7 +40,14 @@ def payloads(spark):
     ]
     common = {"status": 200, "landed_at": at("2025-01-01 10:00"), "product_name": "ndvi"}
     rows = [
-        {"payload_id": number, "kind": kind, "area_id": area_id, "body": json.dumps(body), "zip_bytes": archive, **common}
+        {
+            "payload_id": number,
+            "kind": kind,
+            "area_id": area_id,
+            "body": json.dumps(body),
+            "zip_bytes": archive,
+            **common,
+        }
         for number, (kind, area_id, body, archive) in enumerate(answers)
     ]
     return frame(spark, PAYLOADS, rows)
@@ -117,11 +124,20 @@ def test_exported_archives_unpack_to_exactly_their_objects(spark, awkward_dir, t
     imagery.export_image_archives(spark, awkward_dir, str(tmp_path / "zips"))
     expected = {}
     for row in query(awkward_dir, "WITH $objects FROM objects WHERE image_date IS NOT NULL AND file_bytes != ''"):
-        names = [row["tier"], row["area_name"], row["product_name"], "{area_name}_{product_name}_images_{tier}.zip".format(**row)]
+        names = [
+            row["tier"],
+            row["area_name"],
+            row["product_name"],
+            "{area_name}_{product_name}_images_{tier}.zip".format(**row),
+        ]
         expected[tmp_path.joinpath("zips", *map(safe_name, names)), f"{row['image_date']}.tif"] = row["file_bytes"]
     opened = {path: zipfile.ZipFile(path) for path in tmp_path.rglob("*") if path.is_file()}
-    assert {(path, name): archive.read(name) for path, archive in opened.items() for name in archive.namelist()} == expected
-    assert {member.compress_type for archive in opened.values() for member in archive.infolist()} == {zipfile.ZIP_DEFLATED}
+    assert {
+        (path, name): archive.read(name) for path, archive in opened.items() for name in archive.namelist()
+    } == expected
+    assert {member.compress_type for archive in opened.values() for member in archive.infolist()} == {
+        zipfile.ZIP_DEFLATED
+    }
     with pytest.raises(FileExistsError):
         imagery.export_image_archives(spark, awkward_dir, str(tmp_path / "zips"))
 
@@ -197,14 +213,20 @@ def test_chosen_parcels_are_drawn_in_the_legends_colours(warehouse, tmp_path):
         warehouse,
         {
             AREAS: [{"area_id": 1, "area_name": "sur"}],
-            PARCELS: [{"parcel_id": n, "area_id": 1, "active": True, "outline": text} for n, text in enumerate(outlines)],
+            PARCELS: [
+                {"parcel_id": n, "area_id": 1, "active": True, "outline": text} for n, text in enumerate(outlines)
+            ],
             OBJECTS: [
-                {"object_key": f"sur/ndvi/{day}.tif", "tier": "hot", "file_bytes": raster} for day in (NEW_YEARS_EVE, NEW_YEAR)
+                {"object_key": f"sur/ndvi/{day}.tif", "tier": "hot", "file_bytes": raster} for day in (
+                    NEW_YEARS_EVE, NEW_YEAR
+                )
             ],
         },
     )
     legends = {"ndvi": Legend((0.5, 1.0), ("weak", "strong"), ("#ff0000", "#00ff00"))}
-    zips = image_store.render_colour_images(warehouse, str(tmp_path / "out"), start=NEW_YEAR, parcel_ids=[0], legends=legends)
+    zips = image_store.render_colour_images(
+        warehouse, str(tmp_path / "out"), start=NEW_YEAR, parcel_ids=[0], legends=legends
+    )
     assert tuples(zips, "zip_name", "images") == [("sur_ndvi_colour_hot.zip", 1)]
     archive = zipfile.ZipFile(tmp_path / "out/hot/sur/ndvi/sur_ndvi_colour_hot.zip")
     assert png_colours(archive.read("2025-01-01.png")) == [["#ff0000", "#00ff00", None], [None, "#ff0000", None]]

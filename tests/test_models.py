@@ -99,7 +99,9 @@ def test_the_trained_leaf_model_is_accurate_and_can_be_loaded(spark, large_copy,
 @pytest.mark.parametrize(("diagnosis", "expected"), [("unsure", (None, None)), ("Clororis", ("Clororis", 1.0))])
 def test_later_labels_are_never_learned(warehouse, tmp_path, diagnosis, expected):
     uploads = [(diagnosis, "2024-12-09 23:59"), ("Hoja sana", "2024-12-10 00:00")]
-    rows = [{"diagnosis": label, "uploaded_at": at(time), "file_bytes": plain_photo(1, 2, 3)} for label, time in uploads]
+    rows = [
+        {"diagnosis": label, "uploaded_at": at(time), "file_bytes": plain_photo(1, 2, 3)} for label, time in uploads
+    ]
     fill(warehouse, {PHOTOS: rows})
     later = predictions.train_leaf_model(warehouse, "2024-12-10", str(tmp_path / "model.json"))
     assert tuples(later, "prediction", "confidence") == [expected]
@@ -110,7 +112,9 @@ def test_the_forecast_beats_the_weeks_mean(spark, sample_dir):
     hours = predictions.forecast_next_day(warehouse, "2024-12-31").toPandas()
     errors = {name: (hours[f"{name}_temp"] - hours.actual_temp).abs().median() for name in ("forecast", "baseline")}
     assert errors["forecast"] <= 0.6 * errors["baseline"]
-    assert scores(warehouse) == pytest.approx({f"{name}_median_absolute_error": errors[name] for name in errors}, rel=0.05)
+    assert scores(warehouse) == pytest.approx(
+        {f"{name}_median_absolute_error": errors[name] for name in errors}, rel=0.05
+    )
 
 
 def test_every_recent_station_gets_a_whole_day_of_forecasts(spark, data_dir):

@@ -93,7 +93,9 @@ def test_the_volume_study_replays_the_sample_days(spark, warehouse):
 
     assert result.row_count.tolist() == np.cumsum([114, 0, 57, 0, 57] * 6).tolist()
     assert warehouse.read(READINGS).select(*READINGS.key).distinct().count() == result.row_count.iloc[-1]
-    stored_bytes = sum(Path(uri.removeprefix("file://")).stat().st_size for uri in warehouse.read(READINGS).inputFiles())
+    stored_bytes = sum(
+        Path(uri.removeprefix("file://")).stat().st_size for uri in warehouse.read(READINGS).inputFiles()
+    )
     assert result.size_gb.is_monotonic_increasing
     assert result.size_gb.iloc[-1] == pytest.approx(stored_bytes * 1e-9)
     for x, y, line in (
@@ -115,7 +117,11 @@ def test_a_bad_entry_stops_only_its_own_station_list(warehouse, tmp_path):
     (tmp_path / "11.json").write_text(json.dumps([station(6)])[:-2])
     for _ in range(2):
         stations.load_station_lists(warehouse, str(tmp_path))
-        assert tuples(warehouse.read(STATIONS), "station_id", "entry_no", "altitude") == [(1, 5, 0), (2, 6, -7), (5, 7, -7)]
+        assert tuples(warehouse.read(STATIONS), "station_id", "entry_no", "altitude") == [
+            (1, 5, 0),
+            (2, 6, -7),
+            (5, 7, -7),
+        ]
     assert set(tuples(warehouse.read(REJECTED_PAYLOAD_PARTS), "payload_id", "position", "reason")) >= {
         (9, 2, "latitude is missing or malformed"),
         (10, 2, "station_id is repeated"),
@@ -127,7 +133,8 @@ def test_local_stations_are_stored_or_quarantined_once(spark, awkward_dir, wareh
     for _ in range(2):
         entries = stations.load_local_stations(warehouse, read_table(spark, awkward_dir, tables.PAYLOADS))
     assert tuples(warehouse.read(tables.LOCAL_STATIONS)) == tuples(entries.where("outcome = 'loaded'").drop("outcome"))
-    assert tuples(warehouse.read(REJECTED_PAYLOAD_PARTS).where("position > 0"), "payload_id", "position", "reason") == tuples(
+    rejected = warehouse.read(REJECTED_PAYLOAD_PARTS).where("position > 0")
+    assert tuples(rejected, "payload_id", "position", "reason") == tuples(
         entries.where("outcome != 'loaded'"), "payload_id", "entry_pos", "outcome"
     )
 
@@ -137,4 +144,6 @@ def test_deleting_stations_keeps_the_readings_of_unknown_ones(awkward_dir, copy)
     active = "SELECT DISTINCT station_id FROM station_registers WHERE date_time >= '2024-12-01'"
     remaining = run_sql(f"FROM station_registers WHERE station_id IN ({active})", awkward_dir)
     assert differences(copy.read(READINGS).drop("day").toArrow(), remaining) == ""
-    assert {row["station_id"] for row in dicts(copy.read(STATIONS))} | {99} == {row["station_id"] for row in query(awkward_dir, active)}
+    assert {row["station_id"] for row in dicts(copy.read(STATIONS))} | {99} == {
+        row["station_id"] for row in query(awkward_dir, active)
+    }

@@ -40,7 +40,9 @@ def test_line_numbers_hold_when_a_file_is_split_over_tasks(spark, tmp_path):
 
 
 def test_exported_rows_come_back_with_their_origin(spark, awkward_dir, tmp_path):
-    rows = frame(spark, REPORT_ROWS, [row for row in stored_rows(awkward_dir, REPORT_ROWS) if row["estacion"] != "a\nb"])
+    rows = frame(
+        spark, REPORT_ROWS, [row for row in stored_rows(awkward_dir, REPORT_ROWS) if row["estacion"] != "a\nb"]
+    )
     write_report_csv(rows, tmp_path / "export")
     assert tuples(read_report_csv(spark, tmp_path / "export")) == tuples(rows)
 
@@ -71,7 +73,8 @@ def workbook(opening, cells):
         return struct.pack("<128i", *values, *[-1] * (128 - len(values)))
 
     stream = opening_section(len(opening_section(0))) + section(*cells)
-    header = struct.pack("<8s22xH16xi4xIi4xiI", bytes.fromhex("d0cf11e0a1b11ae1"), 9, 2, 4096, 1, -2, 0) + links(0)[:436]
+    header = struct.pack("<8s22xH16xi4xIi4xiI", bytes.fromhex("d0cf11e0a1b11ae1"), 9, 2, 4096, 1, -2, 0)
+    header += links(0)[:436]
     directory = b"".join(
         struct.pack("<64s52xiQ", name.encode("utf-16-le"), start, size)
         for name, start, size in (("Root Entry", 3, 4096), ("Workbook", 0, len(stream)))

@@ -52,11 +52,11 @@ def test_backup_networks_at_any_density(spark):
     assert tuples(backup_networks(as_stations(spark, places))) == list(expected)
 
 
-@pytest.mark.parametrize("length", [1, 600])
-def test_a_long_chain_is_one_component(spark, length):
+@pytest.mark.parametrize(("length", "links_per_chunk"), [(1, 1), (20_000, 1), (20_000, 3000)])
+def test_a_long_chain_is_one_component(spark, length, links_per_chunk):
     nodes = spark.range(2 * length).toDF("node")
-    forwards = nodes.selectExpr("node", "node + 1 AS other").where(f"other % {length} != 0")
-    components = connected_components(nodes, forwards.union(forwards.select("other", "node")))
+    links = nodes.selectExpr("node", "node + 1 AS other").where(f"other % {length} != 0")
+    components = connected_components(nodes, links, links_per_chunk)
     labels = [component for _, component in tuples(components, "node", "component")]
     assert labels == [labels[0]] * length + [labels[-1]] * length
     assert labels[0] != labels[-1]

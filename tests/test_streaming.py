@@ -76,7 +76,10 @@ def test_live_ingest_resumes_with_the_same_result(spark, awkward_dir, copy, poll
             forget_last_batch(tmp_path / "copy")
     assert_matches(ingest.station_queue(copy).read(), "publish_new_readings", awkward_dir)
     assert_matches(ingest.ingested_readings(copy), "live_station_ingest", awkward_dir)
-    assert tuples(copy.read(tables.DEAD_LETTERS).select("reason").distinct()) == [("bad_measure",), ("unknown_station",)]
+    assert tuples(copy.read(tables.DEAD_LETTERS).select("reason").distinct()) == [
+        ("bad_measure",),
+        ("unknown_station",),
+    ]
 
 
 def test_redelivery_changes_neither_readings_nor_dead_letters(spark, awkward_dir, copy, polls_in_order, tmp_path):
@@ -106,7 +109,9 @@ def test_the_heartbeat_never_moves_back(spark, awkward_dir, copy, polls_in_order
         (alerts.start_rain_events, tables.RAIN_EVENTS, "stream_rain_events", True),
     ],
 )
-def test_reading_streams_resume_with_the_same_result(spark, awkward_dir, copy, tmp_path, start, table, plan_name, needs_order):
+def test_reading_streams_resume_with_the_same_result(
+    spark, awkward_dir, copy, tmp_path, start, table, plan_name, needs_order
+):
     readings, landing = stored_rows(awkward_dir, READINGS), Landing(spark, tmp_path, READINGS)
     if needs_order:
         readings.sort(key=lambda row: row["date_time"])

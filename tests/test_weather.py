@@ -71,7 +71,8 @@ def test_quantile_estimates_are_measured_values_of_nearly_the_right_rank(spark,
         data_dir,
         """
         SELECT station_id, date_trunc('month', date_time)::DATE AS month, measure, list(value ORDER BY value) AS values
-        FROM (UNPIVOT station_registers ON temperature, relative_humidity, radiation, wind_speed INTO NAME measure VALUE value)
+        FROM (UNPIVOT station_registers ON temperature, relative_humidity, radiation, wind_speed
+              INTO NAME measure VALUE value)
         WHERE isfinite(value) GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
         """,
     )
