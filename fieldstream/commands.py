@@ -95,10 +95,15 @@ def build_daily_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def live_ingest(
-    warehouse: Warehouse, landing: str, interval: int = POLLING_INTERVAL_SECONDS, once: bool = False
+    warehouse: Warehouse,
+    landing: str,
+    interval: int = POLLING_INTERVAL_SECONDS,
+    once: bool = False,
+    files_per_batch: int | None = None,
 ) -> None:
     """Run publisher and consumer on the polls as they land."""
-    ingest.run_live_ingest(stream_table(warehouse.spark, landing, POLLS), warehouse, None if once else interval)
+    polls = stream_table(warehouse.spark, landing, POLLS, files_per_batch)
+    ingest.run_live_ingest(polls, warehouse, None if once else interval)
 
 
 def stream(
@@ -107,10 +112,12 @@ def stream(
     landing: str,
     interval: int = POLLING_INTERVAL_SECONDS,
     once: bool = False,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep a live summary or alert table current from the polls or readings as they land."""
     start, table = STREAMS[job]
-    start(stream_table(warehouse.spark, landing, table), warehouse, None if once else interval).awaitTermination()
+    rows = stream_table(warehouse.spark, landing, table, files_per_batch)
+    start(rows, warehouse, None if once else interval).awaitTermination()
 
 
 def refresh_areas(warehouse: Warehouse, landing: str) -> DataFrame:

@@ -8,6 +8,7 @@ from fieldstream.operators.integrity import with_child_count
 from fieldstream.operators.keys import flag_matches
 from fieldstream.operators.vendor import current_areas, offered_products
 from fieldstream.scratch import checkpointed, staged
+from fieldstream.session import concurrently
 from fieldstream.sources.payloads import unusable_payloads
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import AREAS, CATALOGUE, PRODUCTS, REJECTED_PAYLOAD_PARTS
@@ -20,11 +21,14 @@ def refresh_areas(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     products, and whether this run added them.
     """
     offered = checkpointed(offered_products(payloads))
+    unusable = unusable_payloads(payloads, "user").union(unusable_payloads(payloads, "products"))
     with warehouse.transaction() as transaction:
-        new_areas = transaction.insert_new(AREAS, offered.select(AREAS.columns).distinct())
-        new_products = transaction.insert_new(PRODUCTS, offered.dropna(subset="product_id").select(PRODUCTS.columns))
-        unusable = unusable_payloads(payloads, "user").union(unusable_payloads(payloads, "products"))
-        transaction.insert_new(REJECTED_PAYLOAD_PARTS, unusable)
+        new_areas, new_products, _ = concurrently(
+            warehouse.spark,
+            lambda: transaction.insert_new(AREAS, offered.select(AREAS.columns).distinct()),
+            lambda: transaction.insert_new(PRODUCTS, offered.dropna(subset="product_id").select(PRODUCTS.columns)),
+            lambda: transaction.insert_new(REJECTED_PAYLOAD_PARTS, unusable),
+        )
     areas = flag_matches(transaction.read(AREAS), new_areas, AREAS.key, "new_area")
     products = flag_matches(transaction.read(PRODUCTS), new_products, PRODUCTS.key, "new_product")
     return areas.join(products, "area_id", "left").select(

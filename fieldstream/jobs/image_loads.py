@@ -18,6 +18,7 @@ from fieldstream.operators import vendor
 from fieldstream.operators.catalogue import COPY_ORDER, PRODUCT_KEY, judge_images
 from fieldstream.operators.keys import last_per_key
 from fieldstream.scratch import checkpointed, staged
+from fieldstream.session import concurrently
 from fieldstream.sources.payloads import as_rejected
 from fieldstream.sources.warehouse import Transaction, Warehouse
 from fieldstream.tables import CATALOGUE, OBJECTS, PRODUCTS, REJECTED_PAYLOAD_PARTS
@@ -145,8 +146,21 @@ def _store(transaction: Transaction, members: DataFrame, offered: DataFrame, par
             "modified_at": F.col("landed_at"),
         }
     )
-    transaction.upsert(OBJECTS, last_per_key(copies.select(*OBJECTS.columns, *COPY_ORDER), OBJECTS.key, COPY_ORDER))
+    images, _ = concurrently(
+        transaction.spark, lambda: _catalogue(transaction, copies, offered), lambda: _upload(transaction, copies)
+    )
+    return images
+
+
+def _upload(transaction: Transaction, copies: DataFrame) -> None:
+    """Store each key's last copy. Only true overwrites become revisions, which every later read has to merge."""
+    key, stored = list(OBJECTS.key), transaction.read(OBJECTS)
+    uploads = last_per_key(copies.select(*OBJECTS.columns, *COPY_ORDER), key, COPY_ORDER)
+    transaction.append(OBJECTS, uploads.join(stored, key, "left_anti"))
+    transaction.upsert(OBJECTS, uploads.join(stored, key, "left_semi"))
+
 
+def _catalogue(transaction: Transaction, copies: DataFrame, offered: DataFrame) -> DataFrame:
     with_ids = copies.join(offered.select(*PRODUCT_KEY, "product_name"), ["area_id", "product_name"])
     images = checkpointed(judge_images(with_ids, transaction.read(PRODUCTS), transaction.read(CATALOGUE)))
     new_rows = images.where("outcome = 'inserted'").select(

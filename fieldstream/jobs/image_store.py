@@ -62,7 +62,10 @@ def export_archives(objects: DataFrame, folder: str, tier: str | None = None, pr
 
 
 def export_files(objects: DataFrame, folder: str, tier: str | None = None, prefix: str | None = None) -> int:
-    """Write each image as the file `<tier>/<area>/<product>/<date>.tif`, and return their number."""
+    """Write each image as the file `<tier>/<area>/<product>/<date>.tif`, and return their number.
+
+    Characters that a path can't safely hold are percent-encoded.
+    """
     path = F.concat(F.array("tier"), F.split("object_key", "/"))
     return write_files(stored_images(objects, tier, prefix), folder, path, "file_bytes")
 

@@ -1,7 +1,10 @@
 """Jobs that apply to any table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from fieldstream.session import concurrently
 from fieldstream.sources.warehouse import Transaction, Warehouse
 from fieldstream.tables import DERIVED_FOREIGN_KEYS, FOREIGN_KEYS, Table
 
@@ -17,5 +20,9 @@ def cascade_delete(transaction: Transaction, parent: Table, doomed: DataFrame) -
     if doomed.isEmpty():
         return
     children = [link.child for link in FOREIGN_KEYS + DERIVED_FOREIGN_KEYS if link.parent == parent and link.cascade]
-    for table in filter(transaction.has, [parent, *children]):
-        transaction.replace(table, transaction.read(table).join(doomed, list(parent.key), "left_anti"))
+
+    def delete_from(table: Table) -> None:
+        if transaction.has(table):
+            transaction.replace(table, transaction.read(table).join(doomed, list(parent.key), "left_anti"))
+
+    concurrently(transaction.spark, *(partial(delete_from, table) for table in (parent, *children)))

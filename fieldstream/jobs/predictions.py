@@ -13,6 +13,7 @@ from fieldstream.models.forecast import forecast_temperature
 from fieldstream.models.harvest import predict_yield
 from fieldstream.models.humidity import estimate_humidity
 from fieldstream.models.leaf_models import LEAF_CLASSES, LinearLeafModel, Model, OnnxModel, typical_colour_model
+from fieldstream.parsing import spread
 from fieldstream.scratch import checkpointed
 from fieldstream.sources.files import read_photo_files
 from fieldstream.sources.shared_folder import SharedFolder
@@ -65,7 +66,7 @@ def score_photo_folder(
 
 def train_leaf_model(warehouse: Warehouse, cutoff: Moment, model_path: str) -> DataFrame:
     """Train on the photos uploaded before `cutoff` and save the model. Returns the later photos as it scores them."""
-    photos, earlier = warehouse.read(PHOTOS), F.col("uploaded_at") < as_utc(cutoff)
+    photos, earlier = spread(warehouse.read(PHOTOS), *PHOTOS.key), F.col("uploaded_at") < as_utc(cutoff)
     later = photos.where(~earlier).select("photo_id", "diagnosis", "file_bytes")
     model = leaves.train(photos.where(earlier))
     if model is None:

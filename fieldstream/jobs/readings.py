@@ -9,6 +9,7 @@ from fieldstream.jobs.maintenance import compact
 from fieldstream.operators import growth, reports
 from fieldstream.operators.reports import REPORT_TIME_ZONE
 from fieldstream.scratch import checkpointed, staged
+from fieldstream.session import concurrently
 from fieldstream.sources.reports import read_report_csv, read_report_workbooks
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import READINGS, REJECTED_REPORT_ROWS, STATIONS
@@ -32,8 +33,11 @@ def load_reports(warehouse: Warehouse, lines: DataFrame, time_zone: str = REPORT
     """
     with warehouse.transaction() as transaction:
         resolved = reports.resolve_lines(lines, transaction.read(STATIONS), time_zone)
-        transaction.insert_new(REJECTED_REPORT_ROWS, reports.rejected_lines(resolved))
-        added = transaction.insert_new(READINGS, reports.first_reported(resolved))
+        added, _ = concurrently(
+            warehouse.spark,
+            lambda: transaction.insert_new(READINGS, reports.first_reported(resolved)),
+            lambda: transaction.insert_new(REJECTED_REPORT_ROWS, reports.rejected_lines(resolved)),
+        )
         keep_summary_current(transaction, added)
     return added
 
@@ -53,7 +57,9 @@ def merge_corrections(warehouse: Warehouse, lines: DataFrame, time_zone: str = R
     """
     with warehouse.transaction() as transaction:
         revised = reports.last_reported(reports.resolve_lines(lines, transaction.read(STATIONS), time_zone))
-        changed = transaction.upsert(READINGS, reports.corrections(revised, transaction.read(READINGS)))
+        changed = checkpointed(reports.corrections(revised, transaction.read(READINGS)))
+        transaction.append(READINGS, changed.where("action = 'inserted'"))
+        transaction.upsert(READINGS, changed.where("action = 'updated'"))
         keep_summary_current(transaction, changed)
     return changed
 

@@ -1,12 +1,13 @@
 """Loading and editing farm records."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.operators import records as operators
 from fieldstream.scratch import checkpointed, staged
+from fieldstream.session import concurrently
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import FIELD_RECORDS, PARCEL_RECORDS, PARCELS, RECORDS_BY_KIND, REJECTED_RECORDS
 
@@ -21,9 +22,12 @@ def load_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         stored = reduce(DataFrame.union, map(transaction.read, RECORDS_BY_KIND.values()))
         judged = staged(operators.judge_records(checked, stored))
         inserted = judged.where("outcome = 'inserted'").select(FIELD_RECORDS.columns)
-        for kind, table in RECORDS_BY_KIND.items():
-            transaction.append(table, inserted.where(F.col("kind") == kind))
-        transaction.insert_new(REJECTED_RECORDS, checked.where("reason IS NOT NULL"))
+        inserts = [
+            partial(transaction.append, table, inserted.where(F.col("kind") == kind))
+            for kind, table in RECORDS_BY_KIND.items()
+        ]
+        quarantine = partial(transaction.insert_new, REJECTED_RECORDS, checked.where("reason IS NOT NULL"))
+        concurrently(warehouse.spark, *inserts, quarantine)
     return judged.select("record_id", "kind", "parcel_id", "outcome", "kept_record_id")
 
 

@@ -2,11 +2,11 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.functions.columns import ColumnOrName
-from fieldstream.functions.times import Moment, as_utc, utc_day
+from fieldstream.functions.times import Moment, as_utc, utc_day, utc_midnight
 
 
 def between(rows: DataFrame, name: str, start: date | None, end: date | None) -> DataFrame:
@@ -30,9 +30,13 @@ def in_days(rows: DataFrame, first_day: date, last_day: date, time: str = "date_
     return in_period(rows, first_day, datetime.combine(last_day, datetime.max.time()), time)
 
 
-def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[date]:
-    """The dates that occur, ascending. The calendar bounds their number, however many rows there are."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
+def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[Column]:
+    """The dates that occur, ascending, as constants. The calendar bounds their number, however many rows there are.
+
+    They travel as day numbers, because a mistyped year can lie outside what a Python date can pass back to Spark.
+    """
+    numbers = sorted(number for [number] in rows.select(F.unix_date(day)).distinct().collect() if number is not None)
+    return [F.date_from_unix_date(F.lit(number)) for number in numbers]
 
 
 def on_days_of(stored: DataFrame, incoming: DataFrame, time: str = "date_time") -> DataFrame:
@@ -41,7 +45,8 @@ def on_days_of(stored: DataFrame, incoming: DataFrame, time: str = "date_time")
     if not days:
         return stored.limit(0)
     day = F.col("day") if "day" in stored.columns else utc_day(time)
-    return in_days(stored, days[0], days[-1], time).where(day.isin(days))
+    in_span = (F.col(time) >= utc_midnight(days[0])) & (F.col(time) < utc_midnight(F.date_add(days[-1], 1)))
+    return stored.where(in_span & day.isin(days))
 
 
 def matching(rows: DataFrame, **values: object) -> DataFrame:

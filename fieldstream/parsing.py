@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a scan's rows out over all cores if it has too few splits to keep them busy. A large scan is untouched."""
+def spread(scanned: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan's rows out by `key` if it has too few splits to keep the cores busy. A large scan is untouched."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
+    return scanned.repartition(cores, *key) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
 
 
 def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

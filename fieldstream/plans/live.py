@@ -62,7 +62,7 @@ def stream_station_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_poll_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gate makes of every poll in the history, worked out in one batch."""
-    return replay_gate(spread(read_table(spark, data_dir, POLLS)))
+    return replay_gate(spread(read_table(spark, data_dir, POLLS), *POLLS.key))
 
 
 def stream_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from fieldstream.tables import DAILY_SUMMARY, READINGS, REPORT_ROWS, STATIONS
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, REPORT_ROWS))
+    return spread(read_table(spark, data_dir, REPORT_ROWS), *REPORT_ROWS.key)
 
 
 def _resolved_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,10 @@ class SharedFolder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def holds_data(self) -> bool:
+        """Whether there is anything here that Spark's readers don't skip."""
+        return len(self._fs.globStatus(self._at("[^_.]*"))) > 0
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._at(name))
         try:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from fieldstream.functions.times import utc_day
 from fieldstream.operators.keys import last_per_key
@@ -23,8 +23,8 @@ from fieldstream.sources.data_folder import table_path
 from fieldstream.sources.shared_folder import SharedFolder
 from fieldstream.tables import INPUT_TABLES, Table
 
-# Reads slow down with every folder of revised rows, so an upsert folds them into one when there are this many.
-MAX_REVISION_FOLDERS = 32
+# A stream writes a small folder per batch. When this many have gathered, the next write folds them into one.
+FOLDERS_BEFORE_FOLDING = 32
 
 _publishing = threading.Lock()
 
@@ -36,8 +36,8 @@ class ConcurrentWriteError(RuntimeError):
 class Snapshot:
     """The tables as one manifest lists them.
 
-    A table is its `imported` Parquet data, if any, plus its `appended` folders. Rows in its `revised` folders
-    take the place of those with the same key.
+    A table is its `imported` Parquet data, if any, plus its `folded` and `appended` folders. Rows in its
+    `revised` folders take the place of those with the same key.
     """
 
     def __init__(self, warehouse: "Warehouse"):
@@ -46,6 +46,7 @@ class Snapshot:
         self.version, self.manifest = warehouse.newest_manifest()
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever imported or written."""
         return table.name in self.manifest["tables"]
 
     def last_batch(self, stream: str) -> int:
@@ -54,45 +55,52 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        entry = self.manifest["tables"].get(table.name, {})
         rows = self.appended(table)
-        if "imported" in entry:
-            imported = self.spark.read.schema(table.schema).parquet(entry["imported"])
+        if paths := self._listed(table, "imported"):
+            imported = self.spark.read.schema(table.schema).parquet(*paths)
             rows = _with_day(table, imported).select(rows.columns).unionByName(rows)
-        if entry.get("revised"):
+        if self._listed(table, "revised"):
             revised = self._revised(table)
             rows = rows.join(revised, _row_key(table), "left_anti").select(rows.columns).unionByName(revised)
         return rows
 
     def appended(self, table: Table, lineage: str = "") -> DataFrame:
         """Only the rows that jobs appended. `lineage` declares extra columns that they were written with."""
-        return self._read_folders(table, "appended", lineage).drop("write")
+        return self._read_folders(table, self._listed(table, "folded", "appended"), lineage).drop("write")
+
+    def _listed(self, table: Table, *roles: str) -> list[str]:
+        return [item for role in roles for item in self.manifest["tables"].get(table.name, {}).get(role, [])]
 
     def _revised(self, table: Table) -> DataFrame:
-        revised = self._read_folders(table, "revised")
-        if len(self.manifest["tables"][table.name]["revised"]) > 1:
-            revised = last_per_key(revised, _row_key(table), ["write"])
-        return revised.drop("write")
+        folders = self._listed(table, "revised")
+        revised = self._read_folders(table, folders)
+        return (last_per_key(revised, _row_key(table), ["write"]) if len(folders) > 1 else revised).drop("write")
 
-    def _read_folders(self, table: Table, role: str, lineage: str = "") -> DataFrame:
-        folders = self.manifest["tables"].get(table.name, {}).get(role)
+    def _read_folders(self, table: Table, folders: list[str], lineage: str = "") -> DataFrame:
         schema = ", ".join(filter(None, [table.schema, lineage, table.day_of and "day date", "write string"]))
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        return self._load(self.spark.read.schema(schema), table, folders)
+
+    def _load(self, reader: DataFrameReader, table: Table, folders: list[str]) -> DataFrame:
         base = f"{self._root}/{table.name}"
-        paths = [f"{base}/write={folder}" for folder in folders]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return reader.option("basePath", base).parquet(*(f"{base}/write={folder}" for folder in folders))
 
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It sees its own changes; others see them once it is published.
 
     Rows may bring columns beyond the table's, such as the file they came from. These are stored for lineage and
-    left out by `read`. Every change returns the rows that it wrote, read back from their files.
+    left out by `read`. Every change returns the rows that it wrote, read back from their files. Different
+    tables may be changed from different threads.
     """
 
     def append(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
         """Add rows whose keys are known to be new. With `in_ranges`, their partitions already suit the layout."""
+        if len(small_folders := self._listed(table, "appended")) >= FOLDERS_BEFORE_FOLDING:
+            with_lineage = self._load(self.spark.read.option("mergeSchema", True), table, small_folders)
+            del self.manifest["tables"][table.name]["appended"]
+            self._write(table, with_lineage.drop("write"), "folded")
         return self._write(table, rows, "appended", in_ranges)
 
     def insert_new(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -109,11 +117,10 @@ class Transaction(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows that replace any stored ones with the same key. `rows` must hold each key once."""
-        entry = self.manifest["tables"].setdefault(table.name, {})
-        if len(entry.get("revised", ())) >= MAX_REVISION_FOLDERS:
-            folded = self._revised(table)
-            entry["revised"] = []
-            self._write(table, folded, "revised")
+        if len(self._listed(table, "revised")) >= FOLDERS_BEFORE_FOLDING:
+            newest_revisions = self._revised(table)
+            del self.manifest["tables"][table.name]["revised"]
+            self._write(table, newest_revisions, "revised")
         return self._write(table, rows, "revised")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -135,11 +142,11 @@ class Transaction(Snapshot):
             # Ranges split a busy day or station over as many tasks as it needs.
             ranges = arranged if in_ranges else arranged.repartitionByRange(*table.cluster_by)
             arranged = ranges.sortWithinPartitions(*table.cluster_by)
-        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-        with default_setting(rows.sparkSession, PARQUET_TIMESTAMP_TYPE, "TIMESTAMP_MICROS"):
-            arranged.write.parquet(path, partitionBy="day" if table.day_of else None)
-        folders.append(folder)
-        return self.spark.read.schema(arranged.schema).parquet(path).select(rows.columns)
+        arranged.write.parquet(path, partitionBy="day" if table.day_of else None)
+        written = self.spark.read.schema(arranged.schema).parquet(path)
+        if SharedFolder(self.spark, path).holds_data():
+            folders.append(folder)
+        return written.select(rows.columns)
 
 
 class Warehouse:
@@ -159,7 +166,7 @@ class Warehouse:
         warehouse = cls(spark, root or scratch_folder(spark, "warehouse"))
         source = SharedFolder(spark, data_dir)
         present = [table for table in INPUT_TABLES if source.exists(table_path(".", table))]
-        tables = {table.name: {"imported": table_path(source.uri, table)} for table in present}
+        tables = {table.name: {"imported": [table_path(source.uri, table)]} for table in present}
         if not tables:
             raise FileNotFoundError(f"{data_dir} holds no tables")
         warehouse._manifests.create_text(_manifest_name(1), json.dumps({"tables": tables, "batches": {}}))
@@ -189,7 +196,9 @@ class Warehouse:
         """Publish the block's changes together when it ends, and none of them if it raises."""
         transaction = Transaction(self)
         before = copy.deepcopy(transaction.manifest)
-        yield transaction
+        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+        with default_setting(self.spark, PARQUET_TIMESTAMP_TYPE, "TIMESTAMP_MICROS"):
+            yield transaction
         with _publishing:
             while not self._try_publish(before, transaction.manifest):
                 continue

@@ -37,7 +37,7 @@ def start_publisher(
 
     def publish(transaction: Transaction, batch: DataFrame) -> None:
         published = transaction.read(PUBLISHED_UP_TO)
-        with cached(new_readings(spread(batch), published)) as fresh:
+        with cached(new_readings(spread(batch, "poll_id"), published)) as fresh:
             queue.publish(fresh.withColumn("message", message_text()).drop("body"), transaction.last_batch(name))
             times = published.union(fresh.select("station_id", "reading_time"))
             transaction.replace(
@@ -58,7 +58,7 @@ def start_consumer(messages: DataFrame, warehouse: Warehouse, interval_seconds:
     """
 
     def consume(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(check_messages(spread(batch), transaction.read(STATIONS))) as checked:
+        with cached(check_messages(spread(batch, "poll_id"), transaction.read(STATIONS))) as checked:
             accepted = checked.where("reason IS NULL").select(*READINGS.columns, *ARRIVAL_ORDER)
             firsts = first_per_key(accepted, READINGS.key, ARRIVAL_ORDER).drop("polled_at")
             keep_summary_current(transaction, transaction.insert_new(READINGS, firsts))
@@ -73,7 +73,7 @@ def start_dead_letter_audit(
     """Keep the messages that the consumer would reject, with the reason, without storing any readings."""
 
     def audit(transaction: Transaction, batch: DataFrame) -> None:
-        _keep_dead_letters(transaction, check_messages(spread(batch), transaction.read(STATIONS)))
+        _keep_dead_letters(transaction, check_messages(spread(batch, "poll_id"), transaction.read(STATIONS)))
 
     return start_stream(messages, warehouse, "dead_letter_audit", audit, interval_seconds)
 

@@ -237,3 +237,14 @@ def station_climate_groups(data_dir: str) -> list[tuple]:
         groups = in_use[np.linalg.norm(profiles[:, np.newaxis] - centres, axis=2).argmin(axis=1)]
     sizes = np.bincount(groups)[groups]
     return list(zip([station["station_id"] for station in stations], start.tolist(), groups.tolist(), sizes.tolist()))
+
+
+def table_constraint_audit(data_dir: str) -> Iterator[tuple]:
+    for table in tables.INPUT_TABLES:
+        rows = stored_rows(data_dir, table)
+        keys = {tuple(row[name] for name in table.key) for row in rows}
+        yield table.name, "unique", ", ".join(table.key), len(rows), len(rows) - len(keys)
+        for name in (*table.key, *table.required):
+            yield table.name, "not_null", name, len(rows), sum(row[name] is None for row in rows)
+        for name, limit in tables.TEXT_LIMITS.get(table, {}).items():
+            yield table.name, "max_length", name, len(rows), sum(len(row[name] or "") > limit for row in rows)

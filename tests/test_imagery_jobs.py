@@ -16,6 +16,7 @@ from fieldstream.plans import imagery
 from fieldstream.sources import archives
 from fieldstream.sources.data_folder import read_table
 from fieldstream.sources.files import read_object_buckets
+from fieldstream.sources.rasters import decode_rasters
 from fieldstream.sources.tasks import safe_name
 from fieldstream.sources.warehouse import Transaction
 from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PARCELS, PAYLOADS, PRODUCTS, REJECTED_PAYLOAD_PARTS
@@ -120,6 +121,23 @@ def test_a_large_archive_is_checked_before_any_member_is_used(spark, monkeypatch
     assert members == [(1, 1, b"one"), (1, 2, b"two"), (2, 0, None)]
 
 
+def test_no_damage_to_an_archive_or_raster_fails_the_job(spark):
+    # Random bytes of sound files are overwritten on purpose.
+    def damaged(content):
+        rng, copies = np.random.default_rng(0), np.tile(np.frombuffer(content, np.uint8), (4000, 1))
+        np.put_along_axis(
+            copies, rng.integers(len(content), size=(4000, 3)), rng.choice([0, 1, 8, 12, 14, 255], (4000, 3)), 1
+        )
+        return spark.createDataFrame([(copy.tobytes(),) for copy in copies], "content binary")
+
+    members = archives.unpack_archives(damaged(zip_bytes(("a", b"one"), ("ñ", b"two"))).toDF("zip_bytes"))
+    assert tuples(members.select("member_pos").distinct()) == [(0,), (1,), (2,)]
+    rasters = decode_rasters(damaged(geotiff(np.ones((4, 4)), 0.0, 0.0, 1.0)).toDF("file_bytes"))
+    assert rasters.where(
+        "(error IS NULL) = (length(pixels) <=> grid.width * grid.height AND grid IS NOT NULL)"
+    ).count() == 4000
+
+
 def test_exported_archives_unpack_to_exactly_their_objects(spark, awkward_dir, tmp_path):
     imagery.export_image_archives(spark, awkward_dir, str(tmp_path / "zips"))
     expected = {}

@@ -5,6 +5,7 @@ import pytest
 from fieldstream.cli import PLANS
 from fieldstream.plans.expected import expected_sql
 from tests.support import brute_force
+from tests.support.builders import write_data_folder
 from tests.support.comparison import differences, differences_from_rows, run_sql
 
 STATEMENTS = expected_sql()
@@ -23,3 +24,24 @@ def test_plan_matches_brute_force(spark, data_dir, name):
     expected = list(getattr(brute_force, name)(data_dir))
     assert expected
     assert differences_from_rows(PLANS[name](spark, data_dir).toArrow(), expected) == ""
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    {
+        "build_register_store": 0,
+        "clipped_temperature_baseline": 0,
+        "estimate_missing_humidity": 0,
+        "forecast_hourly_temperature": 0,
+        "nearest_station_per_parcel": 0,
+        "orphan_reference_audit": 8,
+        "predict_harvest_yield": 0,
+        "report_column_profile": 9,
+        "station_backup_networks": 0,
+        "station_climate_groups": 0,
+        "train_leaf_classifier": 0,
+        "volume_growth_study": 30,
+    }.items(),
+)
+def test_plan_copes_with_empty_tables(spark, tmp_path, name, rows):
+    assert PLANS[name](spark, write_data_folder(tmp_path, {})).toArrow().num_rows == rows

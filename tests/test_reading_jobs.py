@@ -41,6 +41,14 @@ def test_a_report_folder_loads_once(warehouse, tmp_path):
     ]
 
 
+def test_a_mistyped_year_does_not_stop_a_load(spark, warehouse):
+    fill(warehouse, {STATIONS: [{"station_id": 1, "entry_no": 1, "station_name": "Loma"}]})
+    times = ["0224-10-01 10:00", "1582-10-10 10:00", "9999-12-31 23:00"]
+    rows = [{"file_name": "a", "line_no": line, "estacion": "Loma", "fecha": time} for line, time in enumerate(times)]
+    lines = frame(spark, tables.REPORT_ROWS, rows)
+    assert [readings.load_reports(warehouse, lines).count() for _ in range(2)] == [3, 0]
+
+
 def test_corrections_change_only_their_readings_and_only_once(spark, awkward_dir, copy):
     lines, before = read_table(spark, awkward_dir, tables.REPORT_ROWS), read_table(spark, awkward_dir, READINGS)
     changed = readings.merge_corrections(copy, lines)

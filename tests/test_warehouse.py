@@ -49,7 +49,7 @@ def test_insert_new_leaves_stored_keys_alone(spark, warehouse):
 
 
 def test_the_latest_upsert_wins_also_after_folding(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_REVISION_FOLDERS", 2)
+    monkeypatch.setattr(warehouse_module, "FOLDERS_BEFORE_FOLDING", 2)
     fill(warehouse, {AREAS: [{"area_id": 1, "area_name": "kept"}, {"area_id": 2, "area_name": "old"}]})
     earlier = warehouse.read(AREAS)
     for revision in ({"a": 2, "b": 3}, {"c": 2}, {"d": 4}, {"e": 4}):
@@ -61,6 +61,19 @@ def test_the_latest_upsert_wins_also_after_folding(spark, warehouse, monkeypatch
     assert tuples(earlier) == [(1, "kept"), (2, "old")]
 
 
+def test_small_appends_are_folded_with_their_lineage(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDERS_BEFORE_FOLDING", 2)
+    batches = [frame(spark, READINGS, [reading(f"2024-10-01 0{hour}:00", float(hour))]) for hour in range(3)]
+    for batch in (
+        batches[0].limit(0), batches[0].limit(0), batches[0], batches[1].selectExpr("*", "7 AS poll"), batches[2]
+    ):
+        with warehouse.transaction() as transaction:
+            transaction.insert_new(READINGS, batch)
+    stored = warehouse.snapshot().appended(READINGS, lineage="poll int")
+    assert tuples(stored, "temperature", "poll") == [(0.0, None), (1.0, 7), (2.0, None)]
+    assert len(stored.inputFiles()) == 2
+
+
 def test_jobs_on_different_tables_run_alongside_each_other(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append(AREAS, areas(spark, north=1))
