@@ -169,9 +169,9 @@ def export_archives(warehouse: Warehouse, folder: str, tier: str | None = None,
     return image_store.export_archives(warehouse.read(OBJECTS), folder, tier, prefix)
 
 
-def export_image_files(warehouse: Warehouse, folder: str, tier: str | None = None, prefix: str | None = None) -> None:
+def export_files(warehouse: Warehouse, folder: str, tier: str | None = None, prefix: str | None = None) -> DataFrame:
     """Export images as single files."""
-    image_store.export_files(warehouse.read(OBJECTS), folder, tier, prefix)
+    return image_store.export_files(warehouse.read(OBJECTS), folder, tier, prefix)
 
 
 def clip_rasters(warehouse: Warehouse) -> DataFrame:

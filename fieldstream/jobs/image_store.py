@@ -13,7 +13,7 @@ from fieldstream.operators.object_store import plan_retiering, stored_images
 from fieldstream.operators.periods import between, matching
 from fieldstream.scratch import staged
 from fieldstream.sources.archives import write_archives
-from fieldstream.sources.files import write_files
+from fieldstream.sources.files import percent_decoded, scan_folder, write_files
 from fieldstream.sources.rasters import decode_rasters
 from fieldstream.sources.warehouse import Snapshot, Warehouse
 from fieldstream.tables import AREAS, CLIPPED_RASTERS, OBJECTS, PARCELS, UNREADABLE_RASTERS
@@ -61,13 +61,18 @@ def export_archives(objects: DataFrame, folder: str, tier: str | None = None, pr
     )
 
 
-def export_files(objects: DataFrame, folder: str, tier: str | None = None, prefix: str | None = None) -> int:
-    """Write each image as the file `<tier>/<area>/<product>/<date>.tif`, and return their number.
+def export_files(objects: DataFrame, folder: str, tier: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Write each non-empty image as the file `<tier>/<area>/<product>/<date>.tif`, for tools that expect buckets.
 
-    Characters that a path can't safely hold are percent-encoded.
+    Characters that a path can't safely hold are percent-encoded. Returns the objects that the folder then lists.
     """
-    path = F.concat(F.array("tier"), F.split("object_key", "/"))
-    return write_files(stored_images(objects, tier, prefix), folder, path, "file_bytes")
+    images = stored_images(objects, tier, prefix).where(F.octet_length("file_bytes") > 0)
+    write_files(images, folder, F.concat(F.array("tier"), F.split("object_key", "/")), "file_bytes")
+    return scan_folder(objects.sparkSession, folder, "binaryFile").select(
+        percent_decoded(F.substring_index("file_name", "/", -3)).alias("object_key"),
+        percent_decoded(F.substring_index("file_name", "/", 1)).alias("tier"),
+        F.col("length").alias("size_bytes"),
+    )
 
 
 def _rasters_and_spans(

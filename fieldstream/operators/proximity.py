@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstream.functions.geo import EARTH_RADIUS_KM, great_circle_km, on_globe, position_km
-from fieldstream.scratch import checkpointed
+from fieldstream.scratch import checkpointed, staged
 
 AXES = ("x", "y", "z")
 
@@ -153,6 +153,22 @@ def _whole_cells(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return counts.union(linked.select("first", "other_first", F.lit(0)))
 
 
+def with_stand_ins(sites: DataFrame, radius_km: float) -> DataFrame:
+    """Add `stand_in`: a site with exactly the same sites within `radius_km`, so that one can speak for a whole crowd.
+
+    Neighbourhoods are compared by the sum of their members' 96-bit hashes, which `neighbour_groups` adds up without
+    listing them. Where nothing is crowded, each site simply stands for itself.
+    """
+    if len(_grids(_positioned(sites), 2 * (radius_km + SLACK_KM))) == 1:
+        return sites.withColumn("stand_in", F.col("site_id"))
+    hashed = sites.withColumn("stations", F.xxhash64("site_id").cast("decimal(19)") * 2**32 + F.hash("site_id"))
+    sums = checkpointed(
+        neighbour_groups(hashed, radius_km).groupBy("site_id").agg(F.sum("other_stations").alias("sum"))
+    )
+    stand_ins = staged(sums.groupBy("sum").agg(F.min("site_id").alias("stand_in")))
+    return sites.join(sums.join(stand_ins, "sum").drop("sum"), "site_id")
+
+
 def nearest_site(places: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the nearest `site_id`, the lowest on ties, and its `distance_km` to distinct places, however far it is.
 

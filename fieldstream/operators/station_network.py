@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import finite
 from fieldstream.operators.components import connected_components
-from fieldstream.operators.proximity import neighbour_groups, sites_within, station_sites
+from fieldstream.operators.proximity import neighbour_groups, sites_within, station_sites, with_stand_ins
 from fieldstream.operators.weather import hourly_mean
 from fieldstream.scratch import checkpointed, staged
 
@@ -41,15 +41,17 @@ def neighbour_temperature_check(
     values around a site lie within the tolerance, and nobody there can disagree. Only in the other hours are they
     ranked, once per site; each station there reads the median of the others off the middle ranks, skipping its own.
     """
-    sites = station_sites(stations)
+    sites = with_stand_ins(checkpointed(station_sites(stations)), radius_km)
     # A row says that the values measured at `source` count towards the neighbourhood of `site_id`.
-    around = staged(sites_within(sites, radius_km).selectExpr("site_id", "other_site_id AS source"))
-    placed = stations.join(sites, ["longitude", "latitude"]).selectExpr("station_id", "altitude", "site_id AS source")
+    around = staged(sites_within(sites.where("site_id = stand_in"), radius_km).toDF("site_id", "source"))
+    placed = stations.join(sites, ["longitude", "latitude"]).selectExpr("station_id", "altitude", "stand_in AS source")
     sea_level_temp = (F.col("mean_temp") + LAPSE_RATE * F.col("altitude")).alias("sea_level_temp")
     hourly = checkpointed(
         hourly_mean(readings.where(finite("temperature").isNotNull()), "temperature", "mean_temp")
         .join(placed, "station_id")
         .select("station_id", "source", "hour_start", sea_level_temp)
+        # With an hour's values side by side, neighbourhoods are summed up before they reach a shuffle.
+        .repartition("hour_start")
     )
     contested = (
         hourly.join(around, "source")

@@ -155,6 +155,12 @@ def export_image_archives(spark: SparkSession, data_dir: str, folder: str | None
     return image_store.export_archives(read_table(spark, data_dir, OBJECTS), folder)
 
 
+def export_image_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the images as single files in a folder per tier, and list what is then there."""
+    folder = folder or scratch_folder(spark, "image-files")
+    return image_store.export_files(read_table(spark, data_dir, OBJECTS), folder)
+
+
 def clip_rasters_to_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the rasters to their areas' parcels, and summarise each parcel's pixels."""
     return image_store.clip_to_parcels(Warehouse.copy_of(spark, data_dir))

@@ -23,9 +23,12 @@ def scan_folder(spark: SparkSession, folder: str, file_format: str, names: str =
     if file_format == "binaryFile":
         # Spark weighs every file as 4 MB, which would give small ones a task for every few dozen.
         files = files.select("*", "_metadata").coalesce(task_count(spark))
-    # The metadata's path is percent-encoded, but a plus sign is not a space there.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.withColumn("file_name", F.substr(path, F.lit(len(root) + 1)))
+    return files.withColumn("file_name", F.substr(percent_decoded("_metadata.file_path"), F.lit(len(root) + 1)))
+
+
+def percent_decoded(path: ColumnOrName) -> Column:
+    """Undo a path's percent-encoding. Unlike in a web form, a plus sign is not a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _upload_id() -> Column:

@@ -170,7 +170,7 @@ def test_names_from_the_data_stay_inside_their_folder_and_apart():
 def test_images_survive_a_round_trip_through_buckets(spark, tmp_path):
     stored = [("el llanó/ndvi/2024-12-31.tif", "cold", b"old"), ("el llanó/ndvi/2025-01-01.tif", "hot", b"new")]
     objects = spark.createDataFrame(stored, "object_key string, tier string, file_bytes binary")
-    assert image_store.export_files(objects, str(tmp_path / "my buckets")) == 2
+    assert image_store.export_files(objects, str(tmp_path / "my buckets")).count() == 2
     files = read_object_buckets(spark, {tier: str(tmp_path / "my buckets" / tier) for tier in ("hot", "cold")})
     assert tuples(files.drop("modified_at")) == stored
     assert tuples(object_store.find_image(files, "el llanó", "ndvi", NEW_YEAR), "file_bytes") == [(b"new",)]

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from fieldstream.operators.components import connected_components
-from fieldstream.operators.proximity import nearest_site, station_sites
-from fieldstream.operators.station_network import backup_networks
-from fieldstream.tables import STATIONS
-from tests.support.builders import frame, tuples
+from fieldstream.operators.proximity import nearest_site, neighbour_groups, station_sites, with_stand_ins
+from fieldstream.operators.station_network import backup_networks, neighbour_temperature_check
+from fieldstream.tables import READINGS, STATIONS
+from tests.support.builders import at, frame, tuples
 
 
 def scattered(seed, count):
@@ -21,7 +21,7 @@ def scattered(seed, count):
 
 def as_stations(spark, places):
     rows = [{"station_id": number, "longitude": x, "latitude": y} for number, (x, y) in enumerate(places.tolist())]
-    return frame(spark, STATIONS, rows)
+    return frame(spark, STATIONS, rows).fillna({"altitude": 0})
 
 
 def distances_km(places, others):
@@ -52,6 +52,30 @@ def test_backup_networks_at_any_density(spark):
     assert tuples(backup_networks(as_stations(spark, places))) == list(expected)
 
 
+def test_the_neighbour_check_is_exact_in_a_crowd(spark):
+    places = scattered(4, 80)
+    temperatures = np.random.default_rng(5).normal(20, 4, len(places))
+    rows = [
+        {"station_id": number, "date_time": at("2024-10-01 00:00"), "temperature": value}
+        for number, value in enumerate(temperatures)
+    ]
+    others_in_reach = (distances_km(places, places) <= 30) & ~np.eye(len(places), dtype=bool)
+    expected = [
+        (number, near.sum(), np.median(temperatures[near]))
+        for number, near in enumerate(others_in_reach)
+        if near.sum() >= 3 and abs(temperatures[number] - np.median(temperatures[near])) > 4
+    ]
+    flagged = neighbour_temperature_check(as_stations(spark, places), frame(spark, READINGS, rows))
+    np.testing.assert_allclose(tuples(flagged, "station_id", "neighbours", "neighbour_median"), expected)
+
+
+def test_a_crowd_is_never_paired_up(spark):
+    town = np.random.default_rng(6).uniform((-91, 14), (-90.95, 14.05), (3000, 2))
+    sites = station_sites(as_stations(spark, town))
+    assert neighbour_groups(sites, 20).count() < 2 * len(town)
+    assert tuples(with_stand_ins(sites, 30).select("stand_in").distinct()) == [(0,)]
+
+
 @pytest.mark.parametrize(("length", "links_per_chunk"), [(1, 1), (20_000, 1), (20_000, 3000)])
 def test_a_long_chain_is_one_component(spark, length, links_per_chunk):
     nodes = spark.range(2 * length).toDF("node")
