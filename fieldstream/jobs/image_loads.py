@@ -34,7 +34,8 @@ def load_date_range(
     warehouse: Warehouse, payloads: DataFrame, start: date, end: date, partition_year: int = PARTITION_YEAR
 ) -> DataFrame:
     """Load every active area's images from `start` to `end`. Returns each image with its `outcome`."""
-    return _load(warehouse, payloads, vendor.offered_products(payloads), *_request_window(start, end), partition_year)
+    start, end = _request_window(start, end)
+    return _load(warehouse, payloads, staged(vendor.offered_products(payloads)), start, end, partition_year)
 
 
 def load_area(
@@ -50,7 +51,7 @@ def load_area(
     If no area has the name, or several do, nothing is loaded and an error that lists valid names is logged.
     """
     start, end = _request_window(start, end)
-    offered = checkpointed(vendor.offered_products(payloads))
+    offered = staged(vendor.offered_products(payloads))
     chosen = offered.where(F.col("area_name") == area_name)
     matches = chosen.select("area_id").distinct().count()
     if matches != 1:
@@ -100,6 +101,7 @@ def catch_up(
 
 
 def _request_window(start: date, end: date) -> tuple[date, date]:
+    """The dates in order, if the vendor would accept them."""
     if abs(end - start).days > vendor.MAX_REQUEST_DAYS:
         raise ValueError(f"{start} and {end} are more than {vendor.MAX_REQUEST_DAYS} days apart")
     return min(start, end), max(start, end)
@@ -118,7 +120,6 @@ def _landed_by(rows: DataFrame, day: date) -> DataFrame:
 def _load(
     warehouse: Warehouse, payloads: DataFrame, offered: DataFrame, start: date, end: date, partition_year: int
 ) -> DataFrame:
-    offered = staged(offered)
     members = _unpack(payloads, offered, start, end)
     with warehouse.transaction() as transaction:
         _keep_rejected(transaction, members)
@@ -129,8 +130,7 @@ def _unpack(payloads: DataFrame, offered: DataFrame, start: date, end: date) ->
     """The offered products' archive members that are in the period or are rejected, unpacked once for all readers."""
     product = ["area_id", "product_name"]
     wanted = offered.select(*product, "area_name").dropna().distinct()
-    members = vendor.archive_members(vendor.delivered_downloads(payloads).join(wanted, product))
-    return staged(members.where(F.col("image_date").between(start, end) | (F.col("outcome") != "ok")))
+    return staged(vendor.images_in_period(vendor.delivered_downloads(payloads).join(wanted, product), start, end))
 
 
 def _keep_rejected(transaction: Transaction, members: DataFrame) -> None:
@@ -139,6 +139,7 @@ def _keep_rejected(transaction: Transaction, members: DataFrame) -> None:
 
 
 def _store(transaction: Transaction, members: DataFrame, offered: DataFrame, partition_year: int) -> DataFrame:
+    """Upload and catalogue the well-named members. Returns each image with its outcome."""
     copies = members.where("outcome = 'ok'").withColumns(
         {
             "object_key": object_key("area_name", "product_name", "image_date"),

@@ -1,5 +1,7 @@
 """What the imagery vendor's landed answers say: areas, products, download links and delivered images."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,16 +90,24 @@ def delivered_downloads(payloads: DataFrame) -> DataFrame:
     return linked.select("payload_id", "landed_at", "area_id", "product_name", "zip_bytes")
 
 
-def archive_members(downloads: DataFrame, with_bytes: bool = True) -> DataFrame:
+def archive_members(downloads: DataFrame) -> DataFrame:
     """The members of downloaded archives, with the `image_date` that a name starts with.
 
     `outcome` is `ok`, `bad_name` for a member without a date, or `bad_archive` for a broken archive's only row.
     """
+    return _dated(unpack_archives(downloads))
+
+
+def images_in_period(downloads: DataFrame, start: date, end: date) -> DataFrame:
+    """Of the archive members, those from `start` to `end` with their `file_bytes`, and those that aren't `ok`."""
+    first, last = f"{start:%Y%m%d}", f"{end:%Y%m%d}"
+    members = _dated(unpack_archives(downloads, wanted=lambda name: first <= name[:8] <= last))
+    return members.where("file_bytes IS NOT NULL OR outcome != 'ok'")
+
+
+def _dated(members: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("member_pos") == 0, "bad_archive").when(F.col("image_date").isNull(), "bad_name").otherwise("ok")
     )
-    return (
-        unpack_archives(downloads, with_bytes)
-        .withColumn("image_date", parse_compact_date(F.substring_index("member_name", ".", 1)))
-        .withColumn("outcome", outcome)
-    )
+    dated = members.withColumn("image_date", parse_compact_date(F.substring_index("member_name", ".", 1)))
+    return dated.withColumn("outcome", outcome)

@@ -48,7 +48,7 @@ def resolve_download_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every downloaded archive, with its date, size and checksum."""
     downloads = read_table(spark, data_dir, PAYLOADS).where("kind = 'download' AND zip_bytes IS NOT NULL")
-    return vendor.archive_members(downloads.select("payload_id", "zip_bytes"), with_bytes=False).select(
+    return vendor.archive_members(downloads.select("payload_id", "zip_bytes")).select(
         "payload_id", "member_pos", "member_name", "image_date", "size_bytes", "content_md5", "outcome"
     )
 

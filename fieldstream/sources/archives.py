@@ -5,7 +5,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -21,36 +21,43 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ov
 UNPACK_AT_ONCE_BYTES = 256 << 20
 
 
-def unpack_archives(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
+def unpack_archives(archives: DataFrame, wanted: Callable[[str], bool] | None = None) -> DataFrame:
     """One row per member of each row's `zip_bytes`, beside its other columns.
 
-    Adds `member_pos` from 1, `member_name`, `size_bytes`, `content_md5` and, if asked for, `file_bytes`. An archive
-    that can't be unpacked completely gives a single row instead, with position 0.
+    Adds `member_pos` from 1, `member_name`, `size_bytes` and `content_md5`. An archive that can't be unpacked
+    completely gives a single row instead, with position 0.
+
+    With `wanted`, the members whose name it accepts also come with their `file_bytes`. An archive without any such
+    member is then only listed, not unpacked, which costs almost nothing; its sizes and checksums are null.
     """
 
-    def unpack(zip_bytes: bytes) -> Iterator[tuple]:
+    def unpack(zip_bytes: bytes) -> Iterable[tuple]:
         try:
-            members = _sound_members(zip_bytes)
+            archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+            listing = list(enumerate(archive.namelist(), start=1))
+            if wanted and not any(map(wanted, archive.namelist())):
+                return [(position, name, None, None, None) for position, name in listing]
+            contents = _checked_contents(archive)
         except _DAMAGE:
-            yield 0, None, None, None, None
-            return
-        for position, (name, data) in enumerate(members, start=1):
-            yield position, name, len(data), hashlib.md5(data).hexdigest(), data if with_bytes else None
+            return [(0, None, None, None, None)]
+        return (
+            (position, name, len(data), hashlib.md5(data).hexdigest(), data if wanted and wanted(name) else None)
+            for (position, name), data in zip(listing, contents)
+        )
 
     schema = "member_pos int, member_name string, size_bytes bigint, content_md5 string, file_bytes binary"
     members = decode_files(archives, "zip_bytes", unpack, schema)
-    return members if with_bytes else members.drop("file_bytes")
+    return members if wanted else members.drop("file_bytes")
 
 
-def _sound_members(zip_bytes: bytes) -> Iterator[tuple[str, bytes]]:
-    """The members' names and bytes. If any member is damaged, this raises before giving out the first."""
-    archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-    members = ((member.filename, archive.read(member)) for member in archive.infolist())
-    if sum(member.file_size for member in archive.infolist()) <= UNPACK_AT_ONCE_BYTES:
-        return iter(list(members))
-    for member in archive.infolist():
+def _checked_contents(archive: zipfile.ZipFile) -> Iterable[bytes]:
+    """The members' bytes. If any member is damaged, this raises before giving out the first."""
+    members = archive.infolist()
+    if sum(member.file_size for member in members) <= UNPACK_AT_ONCE_BYTES:
+        return list(map(archive.read, members))
+    for member in members:
         archive.read(member)
-    return members
+    return map(archive.read, members)
 
 
 def write_archives(members: DataFrame, folder: str, path: Sequence[str]) -> DataFrame:

@@ -161,7 +161,7 @@ class Warehouse:
     def copy_of(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
         """A new warehouse that starts out with the tables of a data folder, by default in the scratch folder.
 
-        No bytes are copied: the data folder's files are read in place and never changed.
+        No bytes are copied: the data folder's files are read in place, so they must stay there. They never change.
         """
         warehouse = cls(spark, root or scratch_folder(spark, "warehouse"))
         source = SharedFolder(spark, data_dir)

@@ -117,8 +117,8 @@ def test_a_large_archive_is_checked_before_any_member_is_used(spark, monkeypatch
     sound = zip_bytes(("a", b"one"), ("b", b"two"))
     # The second archive's last member is damaged on purpose.
     rows = spark.createDataFrame([(1, sound), (2, sound.replace(b"two", b"owt"))], "id int, zip_bytes binary")
-    members = tuples(archives.unpack_archives(rows), "id", "member_pos", "file_bytes")
-    assert members == [(1, 1, b"one"), (1, 2, b"two"), (2, 0, None)]
+    members = tuples(archives.unpack_archives(rows, wanted=lambda name: name == "a"), "id", "member_pos", "file_bytes")
+    assert members == [(1, 1, b"one"), (1, 2, None), (2, 0, None)]
 
 
 def test_no_damage_to_an_archive_or_raster_fails_the_job(spark):
