@@ -38,3 +38,53 @@ def test_a_warehouse_is_built_from_files(spark, tmp_path):
 def test_a_plan_shows_its_result(spark, awkward_dir, capsys):
     main(["plan", "area-product-documents", awkward_dir, "--area-id", "7"])
     assert "sin_productos" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "script",
+    [
+        """
+        load-local-stations --landing {data}
+        build-daily-summary
+        live-ingest --landing {data} --once --files-per-batch 1
+        stream --job rain-events --landing {data} --once
+        export-quarantine --folder {out}/quarantine
+        merge-corrections --folder {out}/quarantine
+        delete-retired-stations --silent-since 2024-12-01
+        compact --table stations
+        forecast-temperature --cutoff 2024-12-31
+        fill-humidity --cutoff 2024-12-21
+        """,
+        """
+        refresh-areas --landing {data}
+        load-images --landing {data} --start 2024-12-30 --end 2025-01-02 --area-name gran_sulmerú
+        load-recent-images --landing {data} --run-date 2025-01-01
+        delete-inactive-areas --landing {data}
+        retier-images --partition-year 2025
+        export-files --folder {out}/files
+        import-buckets --hot {out}/files/hot --cold {out}/files/cold
+        export-archives --folder {out}/zips --tier hot
+        render-images --folder {out}/pictures --product-name ndvi
+        clip-rasters
+        """,
+        """
+        add-parcels --landing {data}
+        edit-parcels --landing {data}
+        sync-parcels --landing {data}
+        fan-out-records --landing {data}
+        load-records --landing {data}
+        edit-records --landing {data}
+        estimate-yields --season 2025
+        train-leaf-model --cutoff 2024-12-10 --model {out}/model.json
+        score-photos --folder {out}/photos --model {out}/model.json
+        """,
+    ],
+    ids=["weather", "imagery", "farms"],
+)
+def test_jobs_build_on_each_others_tables(spark, awkward_dir, tmp_path, script):
+    (tmp_path / "photos").mkdir()
+    lines = ["init --data {data}", *script.strip().splitlines()]
+    for step, line in enumerate(lines, start=1):
+        command, *options = [word.format(data=awkward_dir, out=tmp_path) for word in line.split()]
+        main(["job", command, str(tmp_path / "warehouse"), *options, "--output", str(tmp_path / f"result-{step}")])
+    assert not spark.read.parquet(str(tmp_path / f"result-{len(lines)}")).isEmpty()
