@@ -21,7 +21,7 @@ def refresh_areas(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     products, and whether this run added them.
     """
     offered = checkpointed(offered_products(payloads))
-    unusable = unusable_payloads(payloads, "user").union(unusable_payloads(payloads, "products"))
+    unusable = unusable_payloads(payloads, "user", "products")
     with warehouse.transaction() as transaction:
         new_areas, new_products, _ = concurrently(
             warehouse.spark,

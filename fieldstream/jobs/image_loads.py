@@ -8,8 +8,9 @@ import logging
 from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.functions.object_keys import PARTITION_YEAR, object_key, tier_of
@@ -70,24 +71,20 @@ def load_last_ten_days(
 def catch_up(
     warehouse: Warehouse, payloads: DataFrame, run_dates: Iterable[date], partition_year: int = PARTITION_YEAR
 ) -> DataFrame:
-    """Make the scheduled runs of several dates in turn. Their windows overlap, so archives are unpacked only once.
+    """Make the scheduled runs of several dates in turn, each cataloguing what the earlier ones haven't.
 
-    Returns, per run and product, the number of image dates seen and how many of them were inserted or ignored.
+    Their windows overlap, so archives are unpacked, and images uploaded, once for all of them. Returns, per run and
+    product, the number of image dates seen and how many of them were inserted or ignored.
     """
     run_dates = sorted(set(run_dates))
     if not run_dates:
         raise ValueError("no run date given")
     look_back = timedelta(days=LOOK_BACK_DAYS)
     offered = staged(vendor.offered_products(payloads))
-    members = _unpack(_landed_by(payloads, run_dates[-1]), offered, run_dates[0] - look_back, run_dates[-1])
-
-    runs = []
-    for run_date in run_dates:
-        seen = _landed_by(members, run_date).where(F.col("image_date").between(run_date - look_back, run_date))
-        with warehouse.transaction() as transaction:
-            if not runs:
-                _keep_rejected(transaction, members)
-            runs.append(_store(transaction, seen, offered, partition_year).withColumn("run_date", F.lit(run_date)))
+    members = _unpack(payloads.where(_landed_by(run_dates[-1])), offered, run_dates[0] - look_back, run_dates[-1])
+    seen_by = [_landed_by(day) & F.col("image_date").between(day - look_back, day) for day in run_dates]
+    outcomes = _store(warehouse, members, offered, partition_year, seen_by)
+    runs = [images.withColumn("run_date", F.lit(day)) for day, images in zip(run_dates, outcomes)]
     inserted = F.col("outcome") == "inserted"
     return (
         reduce(DataFrame.union, runs)
@@ -113,17 +110,15 @@ def _valid_names(offered: DataFrame) -> str:
     return ", ".join(names[:NAMES_IN_MESSAGE]) + (" and more" if len(names) > NAMES_IN_MESSAGE else "")
 
 
-def _landed_by(rows: DataFrame, day: date) -> DataFrame:
-    return rows.where(F.col("landed_at") < as_utc(day + timedelta(days=1)))
+def _landed_by(day: date) -> Column:
+    return F.col("landed_at") < as_utc(day + timedelta(days=1))
 
 
 def _load(
     warehouse: Warehouse, payloads: DataFrame, offered: DataFrame, start: date, end: date, partition_year: int
 ) -> DataFrame:
-    members = _unpack(payloads, offered, start, end)
-    with warehouse.transaction() as transaction:
-        _keep_rejected(transaction, members)
-        return _store(transaction, members, offered, partition_year)
+    [images] = _store(warehouse, _unpack(payloads, offered, start, end), offered, partition_year, [F.lit(True)])
+    return images
 
 
 def _unpack(payloads: DataFrame, offered: DataFrame, start: date, end: date) -> DataFrame:
@@ -133,13 +128,11 @@ def _unpack(payloads: DataFrame, offered: DataFrame, start: date, end: date) ->
     return staged(vendor.images_in_period(vendor.delivered_downloads(payloads).join(wanted, product), start, end))
 
 
-def _keep_rejected(transaction: Transaction, members: DataFrame) -> None:
+def _store(
+    warehouse: Warehouse, members: DataFrame, offered: DataFrame, partition_year: int, seen_by: list[Column]
+) -> list[DataFrame]:
+    """Upload and catalogue the members, in one run per condition. Returns each run's images with their outcome."""
     rejected = as_rejected(members.where("outcome != 'ok'"), "download", "member_pos", "outcome", "member_name")
-    transaction.insert_new(REJECTED_PAYLOAD_PARTS, rejected)
-
-
-def _store(transaction: Transaction, members: DataFrame, offered: DataFrame, partition_year: int) -> DataFrame:
-    """Upload and catalogue the well-named members. Returns each image with its outcome."""
     copies = members.where("outcome = 'ok'").withColumns(
         {
             "object_key": object_key("area_name", "product_name", "image_date"),
@@ -147,10 +140,14 @@ def _store(transaction: Transaction, members: DataFrame, offered: DataFrame, par
             "modified_at": F.col("landed_at"),
         }
     )
-    images, _ = concurrently(
-        transaction.spark, lambda: _catalogue(transaction, copies, offered), lambda: _upload(transaction, copies)
-    )
-    return images
+    with warehouse.transaction() as transaction:
+        outcomes, *_ = concurrently(
+            warehouse.spark,
+            lambda: [_catalogue(transaction, copies.where(seen), offered) for seen in seen_by],
+            lambda: _upload(transaction, copies.where(reduce(or_, seen_by))),
+            lambda: transaction.insert_new(REJECTED_PAYLOAD_PARTS, rejected),
+        )
+    return outcomes
 
 
 def _upload(transaction: Transaction, copies: DataFrame) -> None:

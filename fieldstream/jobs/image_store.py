@@ -11,6 +11,7 @@ from fieldstream.functions.object_keys import PARTITION_YEAR
 from fieldstream.operators import clipping
 from fieldstream.operators.object_store import plan_retiering, stored_images
 from fieldstream.operators.periods import between, matching
+from fieldstream.parsing import spread
 from fieldstream.scratch import staged
 from fieldstream.sources.archives import write_archives
 from fieldstream.sources.files import percent_decoded, scan_folder, write_files
@@ -78,7 +79,7 @@ def export_files(objects: DataFrame, folder: str, tier: str | None = None, prefi
 def _rasters_and_spans(
     tables: Snapshot, images: DataFrame, parcel_ids: Collection[int] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    areas, parcels = tables.read(AREAS), tables.read(PARCELS)
+    areas, parcels, images = tables.read(AREAS), tables.read(PARCELS), spread(images, *OBJECTS.key)
     if parcel_ids is not None:
         parcels = parcels.where(F.col("parcel_id").isin(list(parcel_ids)))
         images = images.join(areas.join(parcels, "area_id", "left_semi"), "area_name", "left_semi")

@@ -7,12 +7,12 @@ often than they measure, so most answers repeat the one before.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldstream.functions.documents import parse_document
 from fieldstream.functions.numbers import parse_decimal
 from fieldstream.functions.times import HOUR, bucket_number, parse_yearless_time
 from fieldstream.operators.keys import first_per_key, flag_matches
 from fieldstream.parsing import with_parsed
 from fieldstream.scratch import checkpointed
-from fieldstream.sources.documents import with_document
 from fieldstream.sources.payloads import OK
 from fieldstream.tables import MEASURES
 
@@ -33,7 +33,7 @@ def _with_answer(rows: DataFrame) -> DataFrame:
         "reading_time": parse_yearless_time("document.fecha", "polled_at"),
         "cells": F.col("document.lecturas").try_cast("map<string, variant>"),
     }
-    return with_parsed(with_document(rows, ANSWER_SCHEMA), fields)
+    return with_parsed(with_parsed(rows, {"document": parse_document("body", ANSWER_SCHEMA)}), fields)
 
 
 def _is_usable() -> Column:

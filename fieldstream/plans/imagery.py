@@ -2,7 +2,6 @@
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +34,7 @@ def imagery_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusable_payload_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed JSON documents that every job skips, because their request failed or their body is unreadable."""
-    payloads = read_table(spark, data_dir, PAYLOADS)
-    unusable = reduce(DataFrame.union, (unusable_payloads(payloads, kind) for kind in BODY_SCHEMAS))
+    unusable = unusable_payloads(read_table(spark, data_dir, PAYLOADS), *BODY_SCHEMAS)
     return unusable.select("payload_id", "kind", "reason")
 
 

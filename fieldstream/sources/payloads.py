@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.functions.columns import ColumnOrName, column
-from fieldstream.sources.documents import with_document
+from fieldstream.functions.documents import parse_document
+from fieldstream.parsing import with_parsed
 
 OK = 200
 
@@ -39,18 +40,20 @@ VENDOR_KINDS = ("user", "products", "download", "dates", "values")
 
 def documents(payloads: DataFrame, kind: str) -> DataFrame:
     """All payloads of a kind, with their body parsed as `document`; null if it is unreadable."""
-    return with_document(payloads.where(F.col("kind") == kind), BODY_SCHEMAS[kind])
+    return with_parsed(payloads.where(F.col("kind") == kind), {"document": _document(kind)})
 
 
-def _content(kind: str) -> Column:
-    return F.col("document.areas" if kind == "user" else "document")
+def _document(kind: str) -> Column:
+    """The parsed body; of a user answer, just the list of areas."""
+    parsed = parse_document("body", BODY_SCHEMAS[kind])
+    return parsed["areas"] if kind == "user" else parsed
 
 
 def readable_lists(payloads: DataFrame, kind: str) -> DataFrame:
     """The successful, readable payloads of a kind, each with its list of `entries`."""
     if kind in VENDOR_KINDS:
         payloads = payloads.where(F.col("status") == OK)
-    lists = documents(payloads, kind).select("payload_id", "area_id", "product_name", _content(kind).alias("entries"))
+    lists = documents(payloads, kind).selectExpr("payload_id", "area_id", "product_name", "document AS entries")
     return lists.where(F.col("entries").isNotNull())
 
 
@@ -79,8 +82,11 @@ def as_rejected(
     ).where(F.col("reason").isNotNull())
 
 
-def unusable_payloads(payloads: DataFrame, kind: str) -> DataFrame:
-    """The payloads of a kind whose request failed or whose body is unreadable, as rejected parts."""
-    failed = F.lit(kind in VENDOR_KINDS) & ~F.col("status").eqNullSafe(OK)
-    reason = F.when(failed, "failed_request").when(_content(kind).isNull(), "unreadable")
-    return as_rejected(documents(payloads, kind), kind, F.lit(0), reason, "body")
+def unusable_payloads(payloads: DataFrame, *kinds: str) -> DataFrame:
+    """The payloads of those kinds whose request failed or whose body is unreadable, as rejected parts."""
+    failed = F.col("kind").isin(*VENDOR_KINDS) & ~F.col("status").eqNullSafe(OK)
+    reason = F.when(failed, "failed_request")
+    for kind in kinds:
+        reason = reason.when((F.col("kind") == kind) & _document(kind).isNull(), "unreadable")
+    judged = with_parsed(payloads.where(F.col("kind").isin(*kinds)), {"reason": reason})
+    return judged.dropna(subset="reason").selectExpr("kind", "payload_id", "0 AS position", "reason", "body AS content")

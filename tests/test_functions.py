@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldstream.functions import geo, numbers, object_keys, times
+from fieldstream.functions.documents import parse_document
 from fieldstream.functions.legends import Legend
-from fieldstream.sources.documents import with_document
 from tests.support.builders import at, dicts
 
 
@@ -117,10 +117,7 @@ def test_a_document_is_one_complete_value_of_the_declared_shape(spark):
         '[{"id":NaN}]',
     ]
     cases = {" [] ": [], '[{"id":1.5,"extra":0},{}]': [{"id": "1.5"}, {"id": None}]} | dict.fromkeys(unreadable)
-    parsed = with_document(
-        spark.createDataFrame([(text,) for text in cases], "body string"), "array<struct<id:string>>"
-    )
-    assert {row["body"]: row["document"] for row in dicts(parsed)} == cases
+    assert outcomes(spark, parse_document("text", "array<struct<id:string>>"), cases) == cases
 
 
 def test_the_first_class_of_a_legend_is_as_wide_as_the_second():
