@@ -47,6 +47,7 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job and per plan."""
     parser = argparse.ArgumentParser(prog="fieldstream")
     modes = parser.add_subparsers(dest="mode", required=True)
     for mode, purpose, place, functions in (
@@ -66,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job or plan, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     mode, function, output = options.pop("mode"), options.pop("function"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")

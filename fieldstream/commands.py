@@ -26,7 +26,17 @@ from fieldstream.sources.reports import read_report_csv, write_report_csv
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.streaming import alerts, ingest, summaries
 from fieldstream.streaming.ingest import POLLING_INTERVAL_SECONDS
-from fieldstream.tables import FIELD_RECORDS, OBJECTS, PAYLOADS, POLLS, READINGS, REJECTED_REPORT_ROWS, table_named
+from fieldstream.tables import (
+    AREAS,
+    FIELD_RECORDS,
+    OBJECTS,
+    PARCELS,
+    PAYLOADS,
+    POLLS,
+    READINGS,
+    REJECTED_REPORT_ROWS,
+    table_named,
+)
 
 STREAMS = {
     "heartbeat": (ingest.start_heartbeat, POLLS),
@@ -108,7 +118,7 @@ def live_ingest(
 
 def stream(
     warehouse: Warehouse,
-    job: Literal[tuple(STREAMS)],
+    job: Literal["heartbeat", "hourly-temperature", "daily-summary", "weekly-rain", "outages", "rain-events"],
     landing: str,
     interval: int = POLLING_INTERVAL_SECONDS,
     once: bool = False,
@@ -189,7 +199,8 @@ def render_images(
     parcel_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Export colour pictures of parcels as zips."""
-    return image_store.render_colour_images(warehouse, folder, area_name, product_name, start, end, parcel_ids)
+    tables = map(warehouse.snapshot().read, (OBJECTS, AREAS, PARCELS))
+    return image_store.render_colour_images(*tables, folder, area_name, product_name, start, end, parcel_ids)
 
 
 def add_parcels(warehouse: Warehouse, landing: str) -> DataFrame:

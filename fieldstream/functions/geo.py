@@ -44,6 +44,7 @@ def ring_centre(ring: ColumnOrName, axis: int) -> Column:
 
 
 def on_globe(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
+    """Whether the coordinates are those of a real place."""
     return (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
 
 

@@ -17,6 +17,7 @@ PLAUSIBLE_LIMITS = {
 
 
 def is_plausible(measure: str) -> Column:
+    """Whether the measure lies within its limits. As a filter, this reaches the scan."""
     return F.col(measure).between(*PLAUSIBLE_LIMITS[measure])
 
 

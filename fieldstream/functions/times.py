@@ -40,10 +40,12 @@ def time_bucket(instant: ColumnOrName, seconds: int) -> Column:
 
 
 def utc_hour(instant: ColumnOrName) -> Column:
+    """The start of the instant's UTC hour."""
     return time_bucket(instant, HOUR)
 
 
 def utc_day(instant: ColumnOrName) -> Column:
+    """The instant's date in UTC."""
     return F.date_from_unix_date(bucket_number(instant, DAY).cast("int"))
 
 
@@ -53,6 +55,7 @@ def week_start(day: ColumnOrName) -> Column:
 
 
 def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which a UTC day starts."""
     return F.timestamp_seconds(_epoch_seconds(day))
 
 

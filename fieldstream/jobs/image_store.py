@@ -16,7 +16,7 @@ from fieldstream.scratch import staged
 from fieldstream.sources.archives import write_archives
 from fieldstream.sources.files import percent_decoded, scan_folder, write_files
 from fieldstream.sources.rasters import decode_rasters
-from fieldstream.sources.warehouse import Snapshot, Warehouse
+from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import AREAS, CLIPPED_RASTERS, OBJECTS, PARCELS, UNREADABLE_RASTERS
 
 ZIP_PATH = ("tier", "area_name", "product_name", "zip_name")
@@ -77,9 +77,9 @@ def export_files(objects: DataFrame, folder: str, tier: str | None = None, prefi
 
 
 def _rasters_and_spans(
-    tables: Snapshot, images: DataFrame, parcel_ids: Collection[int] | None = None
+    images: DataFrame, areas: DataFrame, parcels: DataFrame, parcel_ids: Collection[int] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    areas, parcels, images = tables.read(AREAS), tables.read(PARCELS), spread(images, *OBJECTS.key)
+    images = spread(images, *OBJECTS.key)
     if parcel_ids is not None:
         parcels = parcels.where(F.col("parcel_id").isin(list(parcel_ids)))
         images = images.join(areas.join(parcels, "area_id", "left_semi"), "area_name", "left_semi")
@@ -93,14 +93,17 @@ def clip_to_parcels(warehouse: Warehouse) -> DataFrame:
     Returns the statistics of each parcel's pixels in each raster.
     """
     with warehouse.transaction() as transaction:
-        rasters, spans = _rasters_and_spans(transaction, stored_images(transaction.read(OBJECTS)))
+        objects, areas, parcels = map(transaction.read, (OBJECTS, AREAS, PARCELS))
+        rasters, spans = _rasters_and_spans(stored_images(objects), areas, parcels)
         transaction.replace(UNREADABLE_RASTERS, rasters.where("error IS NOT NULL").select(UNREADABLE_RASTERS.columns))
         transaction.replace(CLIPPED_RASTERS, clipping.clipped_geotiffs(clipping.with_parcel_mask(rasters, spans)))
     return clipping.parcel_statistics(rasters, spans)
 
 
 def render_colour_images(
-    warehouse: Warehouse,
+    objects: DataFrame,
+    areas: DataFrame,
+    parcels: DataFrame,
     folder: str,
     area_name: str | None = None,
     product_name: str | None = None,
@@ -114,10 +117,10 @@ def render_colour_images(
     There is one zip per tier, area and product, with a PNG and a world file per date and the legend. Returns one
     row per zip.
     """
-    tables = warehouse.snapshot()
-    images = between(stored_images(tables.read(OBJECTS), prefix=area_name), "image_date", start, end)
+    images = between(stored_images(objects, prefix=area_name), "image_date", start, end)
     images = matching(images, area_name=area_name, product_name=product_name)
-    files = clipping.colour_images(clipping.with_parcel_mask(*_rasters_and_spans(tables, images, parcel_ids)), legends)
+    rasters, spans = _rasters_and_spans(images, areas, parcels, parcel_ids)
+    files = clipping.colour_images(clipping.with_parcel_mask(rasters, spans), legends)
     return write_archives(files.withColumn("zip_name", _zip_name("colour")), folder, ZIP_PATH).select(
         "area_name",
         "product_name",

@@ -12,6 +12,8 @@ from fieldstream.operators.periods import in_period
 from fieldstream.scratch import checkpointed
 
 BASELINE_DAYS = 7
+# A station's own departures are diluted with this many days on which it followed the network exactly.
+DAMPING_DAYS = 2
 
 
 def forecast_temperature(
@@ -27,48 +29,53 @@ def forecast_temperature(
     first_hour, remainder = divmod(cutoff.timestamp(), HOUR)
     if remainder:
         raise ValueError("the cutoff must be a whole hour")
-    ahead, temperature = F.col("ahead"), F.col("temperature")
     hours = checkpointed(
         in_period(readings, cutoff - timedelta(days=max(history_days, BASELINE_DAYS)), cutoff + timedelta(days=1))
         .where(is_plausible("temperature"))
         .groupBy("station_id", (bucket_number("date_time", HOUR) - int(first_hour)).alias("ahead"))
         .agg(F.avg("temperature").alias("temperature"), F.count("*").alias("n"))
-        .withColumn("phase", F.pmod(ahead, 24))
+        .withColumn("phase", F.pmod("ahead", 24))
     )
-
-    station = Window.partitionBy("station_id")
-    history = hours.where(ahead < 0)
-    swings = history.withColumn("swing", temperature - F.avg(temperature).over(station))
+    history = hours.where("ahead < 0")
     # One row per hour of the day.
-    cycle = F.broadcast(checkpointed(swings.groupBy("phase").agg(F.avg("swing").alias("cycle"))))
-
-    rest, recency = temperature - F.col("cycle"), F.pow(2.0, ahead / half_life_hours)
-    last_week = F.when(ahead >= -24 * BASELINE_DAYS, F.col("n"))
-    learned = (
-        history.join(cycle, "phase")
-        .withColumns(
-            {
-                "level": F.sum(recency * rest).over(station) / F.sum(recency).over(station),
-                "baseline_temp": F.sum(last_week * temperature).over(station) / F.sum(last_week).over(station),
-                "departure": rest - F.avg(rest).over(station),
-            }
-        )
-        .where("baseline_temp IS NOT NULL")
-        .groupBy("station_id", "level", "baseline_temp", "phase")
-        .agg((F.sum("departure") / (F.count("*") + 2)).alias("departure"))
-        .groupBy("station_id", "level", "baseline_temp")
-        .agg(F.map_from_entries(F.collect_list(F.struct("phase", "departure"))).alias("departures"))
-    )
+    cycle = F.broadcast(checkpointed(_daily_cycle(history)))
     forecast = F.col("level") + zero_if_null("cycle") + zero_if_null(F.col("departures")[F.col("phase")])
     return (
-        learned.withColumn("phase", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23))))
+        _station_terms(history.join(cycle, "phase"), half_life_hours)
+        .withColumn("phase", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23))))
         .join(cycle, "phase", "left")
-        .join(hours.where(ahead.between(0, 23)), ["station_id", "phase"], "left")
+        .join(hours.where("ahead BETWEEN 0 AND 23"), ["station_id", "phase"], "left")
         .select(
             "station_id",
             F.timestamp_seconds((F.col("phase") + int(first_hour)) * HOUR).alias("hour_start"),
             forecast.alias("forecast_temp"),
             "baseline_temp",
-            temperature.alias("actual_temp"),
+            F.col("temperature").alias("actual_temp"),
         )
     )
+
+
+def _daily_cycle(history: DataFrame) -> DataFrame:
+    """How far stations lie from their own mean, on average, at each `phase`: the hour of the day from the cutoff."""
+    swing = F.col("temperature") - F.avg("temperature").over(Window.partitionBy("station_id"))
+    return history.withColumn("swing", swing).groupBy("phase").agg(F.avg("swing").alias("cycle"))
+
+
+def _station_terms(history: DataFrame, half_life_hours: float) -> DataFrame:
+    """The `level`, `baseline_temp` and `departures` by phase of each station that reported in the last week."""
+    station, ahead, temperature = Window.partitionBy("station_id"), F.col("ahead"), F.col("temperature")
+    rest, recency = temperature - F.col("cycle"), F.pow(2.0, ahead / half_life_hours)
+    last_week = F.when(ahead >= -24 * BASELINE_DAYS, F.col("n"))
+    terms = {
+        "level": F.sum(recency * rest).over(station) / F.sum(recency).over(station),
+        "baseline_temp": F.sum(last_week * temperature).over(station) / F.sum(last_week).over(station),
+        "departure": rest - F.avg(rest).over(station),
+    }
+    return (
+        history.withColumns(terms)
+        .where("baseline_temp IS NOT NULL")
+        .groupBy("station_id", "level", "baseline_temp", "phase")
+        .agg((F.sum("departure") / (F.count("*") + DAMPING_DAYS)).alias("departure"))
+        .groupBy("station_id", "level", "baseline_temp")
+        .agg(F.map_from_entries(F.collect_list(F.struct("phase", "departure"))).alias("departures"))
+    )

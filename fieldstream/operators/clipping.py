@@ -27,11 +27,24 @@ FRAME = ["area_name", "grid"]
 
 
 def parcel_spans(rasters: DataFrame, areas: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The pixels whose centres lie strictly inside each active parcel, as `row`, `first` column and `length`.
+    """The pixels whose centres lie strictly inside each active parcel, as `row`, `first` column and `length`."""
+    frames = rasters.where(F.col("grid").isNotNull()).select(FRAME).distinct()
+    top, bottom = F.floor(_row_at(F.col("north"))), F.ceil(_row_at(F.col("south"))) - 1
+    centre_lines = (
+        frames.join(_shapes(areas, parcels), "area_name")
+        .where((top <= bottom) & (_column_at(F.col("west")) < _column_at(F.col("east"))))
+        .withColumn("row", F.explode(F.sequence(top.cast("int"), bottom.cast("int"))))
+        .withColumn("y", F.col("grid.north") - (F.col("row") + 0.5) * F.col("grid.pixel_height"))
+    )
+    first, beyond = F.floor(_column_at(F.col("start")) + 0.5), F.ceil(_column_at(F.col("end")) - 0.5)
+    spans = _stretches_inside(centre_lines).select(
+        *FRAME, "parcel_id", "row", first.cast("int").alias("first"), (beyond - first).cast("int").alias("length")
+    )
+    return spans.where("length > 0")
 
-    A row's centre line is cut wherever it meets the outline. A stretch between two cuts is inside if an odd number
-    of edges cross the line to its west, and it doesn't run along an edge.
-    """
+
+def _shapes(areas: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Each active parcel's `edges` and bounding box, under the name of its area."""
     dealt_out = parcels.repartition(task_count(parcels.sparkSession), "parcel_id")
     outlines = active_outlines(dealt_out).join(areas, "area_id")
     longitudes, latitudes = coordinates("ring", 0), coordinates("ring", 1)
@@ -40,7 +53,7 @@ def parcel_spans(rasters: DataFrame, areas: DataFrame, parcels: DataFrame) -> Da
         F.slice("ring", 2, F.size("ring") - 1),
         lambda a, b: F.struct(a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2")),
     )
-    shapes = outlines.select(
+    return outlines.select(
         "area_name",
         "parcel_id",
         edges.alias("edges"),
@@ -49,38 +62,32 @@ def parcel_spans(rasters: DataFrame, areas: DataFrame, parcels: DataFrame) -> Da
         F.array_min(latitudes).alias("south"),
         F.array_max(latitudes).alias("north"),
     )
-    frames = rasters.where(F.col("grid").isNotNull()).select(FRAME).distinct()
 
-    top, bottom = F.floor(_row_at(F.col("north"))), F.ceil(_row_at(F.col("south"))) - 1
-    y = F.col("y")
+
+def _stretches_inside(lines: DataFrame) -> DataFrame:
+    """The stretches of the latitude `y`, between the longitudes `start` and `end`, that lie inside the `edges`.
+
+    The line is cut wherever it meets the outline. A stretch between two cuts is inside if an odd number of edges
+    cross the line to its west, and it doesn't run along an edge.
+    """
+    y, start, end = F.col("y"), F.col("start"), F.col("end")
+
+    def covers_stretch(edge: Column) -> Column:
+        on_line = (edge.y1 == y) & (edge.y2 == y)
+        return on_line & (F.least(edge.x1, edge.x2) <= start) & (end <= F.greatest(edge.x1, edge.x2))
+
     crossings = F.transform(
         F.filter("edges", lambda edge: (edge.y1 > y) != (edge.y2 > y)),
         lambda edge: edge.x1 + (y - edge.y1) * (edge.x2 - edge.x1) / (edge.y2 - edge.y1),
     )
     corners_on_line = F.transform(F.filter("edges", lambda edge: edge.y1 == y), lambda edge: edge.x1)
-    stretches = (
-        frames.join(shapes, "area_name")
-        .where((top <= bottom) & (_column_at(F.col("west")) < _column_at(F.col("east"))))
-        .withColumn("row", F.explode(F.sequence(top.cast("int"), bottom.cast("int"))))
-        .withColumn("y", F.col("grid.north") - (F.col("row") + 0.5) * F.col("grid.pixel_height"))
-        .withColumn("crossings", crossings)
+    enclosed = F.size(F.filter("crossings", lambda x: x <= start)) % 2 == 1
+    return (
+        lines.withColumn("crossings", crossings)
         .withColumn("cuts", F.sort_array(F.array_union("crossings", corners_on_line)))
         .select("*", F.posexplode_outer("cuts").alias("cut", "start"))
         .withColumn("end", F.get("cuts", F.col("cut") + 1))
-    )
-
-    start, end = F.col("start"), F.col("end")
-    enclosed = F.size(F.filter("crossings", lambda x: x <= start)) % 2 == 1
-    along_edge = F.exists(
-        "edges",
-        lambda edge: (edge.y1 == y)
-        & (edge.y2 == y)
-        & (F.least(edge.x1, edge.x2) <= start)
-        & (end <= F.greatest(edge.x1, edge.x2)),
-    )
-    first, beyond = F.floor(_column_at(start) + 0.5), F.ceil(_column_at(end) - 0.5)
-    return stretches.where(end.isNotNull() & (first < beyond) & enclosed & ~along_edge).select(
-        *FRAME, "parcel_id", "row", first.cast("int").alias("first"), (beyond - first).cast("int").alias("length")
+        .where(end.isNotNull() & enclosed & ~F.exists("edges", covers_stretch))
     )
 
 

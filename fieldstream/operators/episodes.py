@@ -13,6 +13,7 @@ from fieldstream.functions.times import HOUR, bucket_number
 
 
 def further_apart(earlier: ColumnOrName, later: ColumnOrName, seconds: int) -> Column:
+    """Whether more than `seconds` lie between two instants, to the microsecond."""
     return F.unix_micros(later) - F.unix_micros(earlier) > seconds * 1_000_000
 
 

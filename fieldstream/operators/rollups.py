@@ -35,6 +35,7 @@ def merge_days(summaries: DataFrame) -> DataFrame:
 
 
 def with_mean_temperature(summaries: DataFrame) -> DataFrame:
+    """Add `avg_temp` to daily summaries; null for a day without temperatures."""
     return summaries.withColumn("avg_temp", F.try_divide("temp_sum", "temp_count"))
 
 

@@ -38,8 +38,8 @@ def neighbour_temperature_check(
     """Hours in which a station is more than `tolerance` degrees from the exact median of its neighbours.
 
     Temperatures are first reduced to sea level, so that stations at different altitudes compare. In most hours all
-    values around a site lie within the tolerance, and nobody there can disagree. Only in the other hours are they
-    ranked, once per site; each station there reads the median of the others off the middle ranks, skipping its own.
+    values around a site lie within the tolerance, and nobody there can disagree. Medians are only worked out for
+    the other hours.
     """
     sites = with_stand_ins(checkpointed(station_sites(stations)), radius_km)
     # A row says that the values measured at `source` count towards the neighbourhood of `site_id`.
@@ -59,8 +59,19 @@ def neighbour_temperature_check(
         .agg((F.max("sea_level_temp") - F.min("sea_level_temp")).alias("spread"), F.count("*").alias("values"))
         .where((F.round("spread", 6) > tolerance) & (F.col("values") > min_neighbours))
     )
-    values = contested.join(around, "site_id").join(hourly, ["source", "hour_start"])
+    disagrees = F.round(F.abs(F.col("sea_level_temp") - F.col("neighbour_median")), 6) > tolerance
+    return (
+        _with_median_of_others(contested.join(around, "site_id").join(hourly, ["source", "hour_start"]))
+        .where((F.col("source") == F.col("site_id")) & disagrees)
+        .select("station_id", "hour_start", "sea_level_temp", "neighbours", "neighbour_median")
+    )
+
+
+def _with_median_of_others(neighbourhoods: DataFrame) -> DataFrame:
+    """Add to each of the `values` around a site in an hour the number and the median of the others.
 
+    They are ranked once, and each reads its median off the middle ranks, skipping its own.
+    """
     ranked = Window.partitionBy("site_id", "hour_start").orderBy("sea_level_temp")
     everyone = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, neighbours = F.col("rank"), F.col("neighbours")
@@ -72,11 +83,5 @@ def neighbour_temperature_check(
         return F.when(rank > place, at_place).otherwise(next_up)
 
     median = (among_others(F.ceil(neighbours / 2)) + among_others(F.floor(neighbours / 2) + 1)) / 2
-    disagrees = F.round(F.abs(F.col("sea_level_temp") - F.col("neighbour_median")), 6) > tolerance
-    return (
-        values.withColumns({"rank": F.row_number().over(ranked), "neighbours": F.count("*").over(everyone) - 1})
-        .where(neighbours >= min_neighbours)
-        .withColumn("neighbour_median", median)
-        .where((F.col("source") == F.col("site_id")) & disagrees)
-        .select("station_id", "hour_start", "sea_level_temp", "neighbours", "neighbour_median")
-    )
+    numbered = neighbourhoods.withColumns({"rank": F.row_number().over(ranked), "neighbours": F.col("values") - 1})
+    return numbered.withColumn("neighbour_median", median)

@@ -1,5 +1,6 @@
 """Ready-made reports: functions of a session and a data folder, with default parameters.
 
-A plan that changes tables or exports files is a trial run. It works on a copy of the data folder's tables in the
-scratch folder, so the data folder itself never changes. To keep the changes, call the job on a warehouse.
+A plan that changes tables is a trial run. It works on a copy in the scratch folder, so the data folder itself never
+changes; to keep the changes, call the job on a warehouse. Exports go to the scratch folder too unless they are given
+a folder. Plans that change no table can also be given a warehouse in place of the data folder.
 """

@@ -9,8 +9,8 @@ from fieldstream.functions.legends import VEGETATION
 from fieldstream.jobs import parcels as parcel_jobs
 from fieldstream.jobs import records as record_jobs
 from fieldstream.operators import index_values, parcel_weather, parcels, records
+from fieldstream.plans.inputs import read_table, read_tables
 from fieldstream.scratch import scratch_folder, staged
-from fieldstream.sources.data_folder import read_table, read_tables
 from fieldstream.sources.exports import write_csv, write_feature_collections
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import CATALOGUE, FIELD_RECORDS, PARCELS, PAYLOADS, READINGS, STATIONS

@@ -9,11 +9,11 @@ from fieldstream.functions.object_keys import PARTITION_YEAR
 from fieldstream.functions.times import Moment
 from fieldstream.jobs import areas, image_loads, image_store
 from fieldstream.operators import catalogue, object_store, vendor
+from fieldstream.plans.inputs import read_table, read_tables
 from fieldstream.scratch import scratch_folder
-from fieldstream.sources.data_folder import read_table, read_tables
 from fieldstream.sources.payloads import BODY_SCHEMAS, unusable_payloads
 from fieldstream.sources.warehouse import Warehouse
-from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PAYLOADS, PRODUCTS
+from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PARCELS, PAYLOADS, PRODUCTS
 
 # The schedule fires on every tenth day of the month, so two runs fall on consecutive days at New Year.
 SCHEDULED_RUNS = (date(2024, 12, 21), date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 11))
@@ -169,4 +169,5 @@ def render_parcel_colour_images(
 ) -> DataFrame:
     """Draw the parcels of every raster in their product's colours, and deliver the pictures as zips."""
     folder = folder or scratch_folder(spark, "colour-images")
-    return image_store.render_colour_images(Warehouse.copy_of(spark, data_dir), folder, parcel_ids=parcel_ids)
+    tables = read_tables(spark, data_dir, OBJECTS, AREAS, PARCELS)
+    return image_store.render_colour_images(*tables, folder, parcel_ids=parcel_ids)

@@ -6,7 +6,7 @@ from fieldstream.functions.measures import is_plausible
 from fieldstream.functions.times import Moment
 from fieldstream.jobs import predictions
 from fieldstream.models.climate_groups import climate_groups
-from fieldstream.sources.data_folder import read_table, read_tables
+from fieldstream.plans.inputs import read_table, read_tables
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import FIELD_RECORDS, READINGS, STATIONS
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldstream.operators.polls import as_messages, replay_gate
 from fieldstream.operators.rollups import with_mean_temperature
 from fieldstream.parsing import spread
-from fieldstream.sources.data_folder import read_table, stream_table
+from fieldstream.plans.inputs import read_table
+from fieldstream.sources.data_folder import stream_table
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.streaming import alerts, ingest, summaries
 from fieldstream.tables import (

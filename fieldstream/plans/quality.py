@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstream.operators import baselines, integrity, sensor_quality, station_network
-from fieldstream.sources.data_folder import read_table, read_tables
+from fieldstream.plans.inputs import read_table, read_tables
 from fieldstream.tables import READINGS, STATIONS
 
 

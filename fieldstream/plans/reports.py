@@ -9,8 +9,8 @@ from fieldstream.jobs.daily_summary import build_daily_summary
 from fieldstream.operators import reports
 from fieldstream.operators.rollups import with_mean_temperature
 from fieldstream.parsing import spread
+from fieldstream.plans.inputs import read_table
 from fieldstream.scratch import scratch_folder, staged
-from fieldstream.sources.data_folder import read_table
 from fieldstream.sources.exports import write_csv
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import DAILY_SUMMARY, READINGS, REPORT_ROWS, STATIONS

@@ -1,7 +1,8 @@
 WITH $entries,
 edits AS (
     SELECT payload_id, entry_pos, area_id, entry ->> 'unidad_01' AS unit, entry ->> 'variedad' AS new_variety,
-           CASE WHEN regexp_full_match(entry ->> 'fs', '\d{4}-\d\d-\d\d') THEN try_cast(entry ->> 'fs' AS DATE) END AS new_date
+           CASE WHEN regexp_full_match(entry ->> 'fs', '\d{4}-\d\d-\d\d')
+                THEN try_cast(entry ->> 'fs' AS DATE) END AS new_date
     FROM entries WHERE kind = 'parcel_edits'
 )
 SELECT parcel_id,

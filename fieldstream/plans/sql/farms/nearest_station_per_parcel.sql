@@ -1,6 +1,7 @@
 WITH rings AS (
     SELECT parcel_id, station_id,
-           list_transform(string_split(outline, ','), lambda point: regexp_extract_all(point, $decimal)::DOUBLE[]) AS ring
+           list_transform(string_split(outline, ','), lambda point: regexp_extract_all(point, $decimal)::DOUBLE[])
+               AS ring
     FROM parcels
     WHERE active AND regexp_full_match(regexp_replace(outline, $decimal, 'n', 'g'), 'POLYGON\(\((n n, ){3,}n n\)\)')
 ),

@@ -1,6 +1,7 @@
 WITH requests AS (
     SELECT area_id, product_id, window_start, least(window_start + 12, DATE '2025-01-11') AS window_end, product_name
-    FROM (SELECT *, unnest(generate_series(DATE '2024-09-18', DATE '2025-01-11', INTERVAL 13 DAYS))::DATE AS window_start
+    FROM (SELECT *, unnest(generate_series(DATE '2024-09-18', DATE '2025-01-11', INTERVAL 13 DAYS))::DATE
+        AS window_start
           FROM area_products WHERE product_name IS NOT NULL)
 )
 SELECT * FROM requests

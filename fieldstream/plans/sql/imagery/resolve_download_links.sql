@@ -1,6 +1,7 @@
 WITH requests AS (
     SELECT payload_id, status, CASE WHEN json_valid(body) THEN body END AS doc,
-           CASE WHEN start_date <= end_date THEN start_date WHEN start_date > end_date THEN end_date END AS window_start,
+           CASE WHEN start_date <= end_date THEN start_date WHEN start_date > end_date
+                THEN end_date END AS window_start,
            CASE WHEN start_date <= end_date THEN end_date WHEN start_date > end_date THEN start_date END AS window_end,
            CASE WHEN json_type(doc, 'download_link') = 'VARCHAR' THEN doc ->> 'download_link' END AS link
     FROM landed_payloads WHERE kind = 'download'

@@ -1,6 +1,7 @@
 WITH wet AS (
     SELECT station_id, date_time, precipitation,
-           date_time > lag(date_time) OVER (PARTITION BY station_id ORDER BY date_time) + INTERVAL 60 MINUTES AS after_gap
+           date_time > lag(date_time) OVER (PARTITION BY station_id
+               ORDER BY date_time) + INTERVAL 60 MINUTES AS after_gap
     FROM station_registers WHERE isfinite(precipitation) AND precipitation > 0
 ),
 numbered AS (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY station_id ORDER BY date_time) AS event FROM wet)

@@ -1,6 +1,7 @@
 WITH $readings,
 observed AS (
-    SELECT station_id, hour_start, avg(temperature) AS temperature FROM readings WHERE temperature IS NOT NULL GROUP BY ALL
+    SELECT station_id, hour_start, avg(temperature) AS temperature
+        FROM readings WHERE temperature IS NOT NULL GROUP BY ALL
 ),
 gaps AS (
     SELECT *, date_diff('hour', hour_start, lead(hour_start) OVER in_order) AS hours,

@@ -6,7 +6,8 @@ message_cells AS (
          'direccion_viento', 'indice_calor'],
         lambda name: CASE WHEN json_exists(doc, '/lecturas/' || name) THEN doc ->> ('/lecturas/' || name) ELSE '0' END
     ) AS cells,
-    list_transform(cells, lambda cell: CASE WHEN regexp_full_match(cell, $decimal) AND isfinite(try_cast(cell AS DOUBLE))
+    list_transform(cells, lambda cell: CASE WHEN regexp_full_match(cell, $decimal) AND isfinite(try_cast(cell
+        AS DOUBLE))
                                             THEN try_cast(cell AS DOUBLE) END) AS measures
     FROM polls
 ),

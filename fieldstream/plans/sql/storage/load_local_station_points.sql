@@ -4,7 +4,8 @@ points AS (
            CASE WHEN regexp_full_match(entry ->> 'identificador', '[+-]?\d+')
                 THEN try_cast(entry ->> 'identificador' AS BIGINT) END AS local_id,
            entry ->> 'nombre' AS station_name,
-           CASE WHEN regexp_full_match(entry ->> 'geometry', ' *(?i:point) *\( *' || $decimal || ' +' || $decimal || ' *\) *')
+           CASE WHEN regexp_full_match(entry ->> 'geometry', ' *(?i:point) *\( *' || $decimal || ' +' || $decimal
+               || ' *\) *')
                 THEN regexp_extract_all(entry ->> 'geometry', $decimal) END AS numbers
     FROM entries WHERE kind = 'local_stations'
 )

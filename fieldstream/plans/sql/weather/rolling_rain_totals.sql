@@ -1,5 +1,6 @@
 WITH $readings,
-days AS (SELECT station_id, day, sum(precipitation) AS rain, bool_or(precipitation > 0) AS wet FROM readings GROUP BY ALL)
+days AS (SELECT station_id, day, sum(precipitation) AS rain, bool_or(precipitation > 0) AS wet
+    FROM readings GROUP BY ALL)
 SELECT today.station_id, today.day,
        sum(past.rain) FILTER (today.day = past.day) AS rain_1d,
        sum(past.rain) FILTER (today.day - past.day < 7) AS rain_7d,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldstream.functions.times import Moment
 from fieldstream.jobs import readings, stations
 from fieldstream.operators import growth
+from fieldstream.plans.inputs import read_table
 from fieldstream.scratch import scratch_folder
-from fieldstream.sources.data_folder import read_table
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import PAYLOADS, READINGS
 

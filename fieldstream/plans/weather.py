@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldstream.functions.times import Moment
 from fieldstream.operators import weather
-from fieldstream.sources.data_folder import read_table, read_tables
+from fieldstream.plans.inputs import read_table, read_tables
 from fieldstream.tables import READINGS, STATIONS
 
 START = "2024-10-01 00:00:00"

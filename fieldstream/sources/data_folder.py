@@ -6,14 +6,17 @@ from fieldstream.tables import Table
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a table lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table, read with its declared schema."""
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Several tables, in the order asked for."""
     return [read_table(spark, data_dir, table) for table in tables]
 
 

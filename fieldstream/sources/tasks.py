@@ -96,4 +96,5 @@ class OutputFolder:
         self._fs.move(draft, self._path(names))
 
     def open(self, *names: str) -> BinaryIO:
+        """Read a file that a task has created."""
         return self._fs.open_input_stream(self._path(names), compression=None)

@@ -189,6 +189,7 @@ class Warehouse:
         return Snapshot(self)
 
     def read(self, table: Table) -> DataFrame:
+        """A table's rows as they are now. Later changes don't affect the result."""
         return self.snapshot().read(table)
 
     @contextmanager

@@ -12,6 +12,8 @@ _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "U
 
 
 class MessageQueue:
+    """The queue in `folder`, which is created if need be. It has one publisher and any number of readers."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = SharedFolder(spark, folder)

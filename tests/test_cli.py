@@ -1,5 +1,7 @@
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def test_every_command_has_help(capsys, mode, names):
         assert function.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_plan():
+    text = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `([a-z-]+)`", text, re.MULTILINE) == [name.replace("_", "-") for name in PLANS]
+
+
 def test_options_take_the_types_of_the_parameters():
     options = build_parser().parse_args("job render-images w --folder f --start 2025-01-01 --parcel-ids 3 4".split())
     assert (options.start, options.end, options.parcel_ids) == (date(2025, 1, 1), None, [3, 4])

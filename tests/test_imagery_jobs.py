@@ -242,8 +242,9 @@ def test_chosen_parcels_are_drawn_in_the_legends_colours(warehouse, tmp_path):
         },
     )
     legends = {"ndvi": Legend((0.5, 1.0), ("weak", "strong"), ("#ff0000", "#00ff00"))}
+    stored = map(warehouse.read, (OBJECTS, AREAS, PARCELS))
     zips = image_store.render_colour_images(
-        warehouse, str(tmp_path / "out"), start=NEW_YEAR, parcel_ids=[0], legends=legends
+        *stored, str(tmp_path / "out"), start=NEW_YEAR, parcel_ids=[0], legends=legends
     )
     assert tuples(zips, "zip_name", "images") == [("sur_ndvi_colour_hot.zip", 1)]
     archive = zipfile.ZipFile(tmp_path / "out/hot/sur/ndvi/sur_ndvi_colour_hot.zip")

@@ -3,7 +3,9 @@
 import pytest
 
 from fieldstream.cli import PLANS
+from fieldstream.jobs.maintenance import compact
 from fieldstream.plans.expected import expected_sql
+from fieldstream.tables import READINGS
 from tests.support import brute_force
 from tests.support.builders import write_data_folder
 from tests.support.comparison import differences, differences_from_rows, run_sql
@@ -45,3 +47,9 @@ def test_plan_matches_brute_force(spark, data_dir, name):
 )
 def test_plan_copes_with_empty_tables(spark, tmp_path, name, rows):
     assert PLANS[name](spark, write_data_folder(tmp_path, {})).toArrow().num_rows == rows
+
+
+def test_plans_also_read_a_warehouse(spark, awkward_dir, copy):
+    compact(copy, READINGS)
+    for name in ("station_registers_in_range", "daily_extremes", "daily_station_completeness", "report_file_audit"):
+        assert differences(PLANS[name](spark, copy.root).toArrow(), run_sql(STATEMENTS[name], awkward_dir)) == ""
