@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import finite
-from fieldstream.scratch import checkpointed
+from fieldstream.scratch import checkpointed, staged
 
 
 def clipped_temperature_baseline(readings: DataFrame, deviations: float = 3.0, max_passes: int = 20) -> DataFrame:
@@ -23,15 +23,17 @@ def clipped_temperature_baseline(readings: DataFrame, deviations: float = 3.0, m
         .groupBy("station_id", F.col("temperature").alias("value"))
         .agg(F.count("*").alias("n"))
     )
-    intervals = counts.groupBy("station_id").agg(
-        F.sum("n").alias("total"),
-        F.min_by("value", F.abs("value")).alias("origin"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
+    intervals = staged(
+        counts.groupBy("station_id").agg(
+            F.sum("n").alias("total"),
+            F.min_by("value", F.abs("value")).alias("origin"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
     )
     finished = []
     for passes in range(max_passes + 1):
-        stats = checkpointed(_describe_kept(counts, intervals, deviations))
+        stats = staged(_describe_kept(counts, intervals, deviations))
         settled = F.col("settled") | F.lit(passes == max_passes)
         finished.append(stats.where(settled).withColumn("rounds", F.lit(passes)))
         intervals = stats.where(~settled).select(intervals.columns)

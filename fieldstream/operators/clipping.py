@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,71 +106,83 @@ def _clamp(value: Column, highest: Column) -> Column:
 
 def parcel_statistics(rasters: DataFrame, spans: DataFrame) -> DataFrame:
     """Per raster and parcel: its pixels, those that aren't cloud, and their lowest, highest and mean value."""
-    width = F.col("grid.width")
-    rows = rasters.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("grid.height") - 1))).select(
-        "object_key", "tier", *FRAME, "row", F.substring("pixels", F.col("row") * width + 1, width).alias("pixels")
+
+    def split(readable: Iterator[tuple]) -> Iterator[tuple]:
+        for *names, grid, pixels in readable:
+            width = grid["width"]
+            for row in range(grid["height"]):
+                yield (*names, grid, row, pixels[row * width : (row + 1) * width])
+
+    rows = map_records(
+        rasters.dropna(subset="grid").select("object_key", "tier", *FRAME, "pixels"),
+        split,
+        f"object_key string, tier string, area_name string, grid {GRID_TYPE}, row int, pixels binary",
     )
-    summarise = F.arrow_udf(_summarise_spans, "clear bigint, total bigint, lowest int, highest int")
+    span_pixels = F.substring("pixels", F.col("first") + 1, "length").alias("span")
+    cut = rows.join(spans, [*FRAME, "row"]).select("object_key", "tier", "parcel_id", "length", span_pixels)
+    schema = "object_key string, tier string, parcel_id bigint, length int, "
+    schema += "clear int, total bigint, lowest int, highest int"
     return (
-        rows.join(spans, [*FRAME, "row"])
-        .withColumn("span", F.substring("pixels", F.col("first") + 1, "length"))
-        .select("object_key", "tier", "parcel_id", "length", "span")
-        .withColumn("span", summarise("span"))
+        cut.mapInArrow(lambda batches: map(_summarise_spans, batches), schema)
         .groupBy("object_key", "tier", "parcel_id")
         .agg(
             F.sum("length").alias("pixels"),
-            F.sum("span.clear").alias("clear_pixels"),
-            F.min("span.lowest").alias("min_value"),
-            F.max("span.highest").alias("max_value"),
-            F.try_divide(F.sum("span.total"), F.sum("span.clear")).alias("mean_value"),
+            F.sum("clear").alias("clear_pixels"),
+            F.min("lowest").alias("min_value"),
+            F.max("highest").alias("max_value"),
+            F.try_divide(F.sum("total"), F.sum("clear")).alias("mean_value"),
         )
     )
 
 
-def _summarise_spans(spans: pa.Array) -> pa.Array:
-    """Reduce a whole batch of non-empty spans at once. Arrow holds their bytes back to back in one buffer."""
-    spans = spans.cast(pa.large_binary())
+def _summarise_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace each non-empty `span` by its figures. Arrow holds a batch's spans back to back, so it is done at once."""
+    spans = batch["span"].cast(pa.large_binary())
     _, offsets, data = spans.buffers()
     bounds = np.frombuffer(offsets, np.int64)[spans.offset : spans.offset + len(spans) + 1]
     values, starts = np.frombuffer(data, np.uint8)[: bounds[-1]], bounds[:-1]
-    clear = np.add.reduceat(values != 0, starts, dtype=np.int64)
+    clear = np.add.reduceat(values != 0, starts, dtype=np.int32)
     # Subtracting one wraps no data around to 255, out of the minimum's way.
     lowest = np.minimum.reduceat(values - np.uint8(1), starts).astype(np.int32) + 1
     highest = np.maximum.reduceat(values, starts).astype(np.int32)
-    return pc.make_struct(
-        clear,
-        np.add.reduceat(values, starts, dtype=np.int64),
-        pa.array(lowest, mask=clear == 0),
-        pa.array(highest, mask=clear == 0),
-        field_names=["clear", "total", "lowest", "highest"],
+    return (
+        batch.drop_columns("span")
+        .append_column("clear", pa.array(clear))
+        .append_column("total", pa.array(np.add.reduceat(values, starts, dtype=np.int64)))
+        .append_column("lowest", pa.array(lowest, mask=clear == 0))
+        .append_column("highest", pa.array(highest, mask=clear == 0))
     )
 
 
 def with_parcel_mask(rasters: DataFrame, spans: DataFrame) -> DataFrame:
     """The rasters that show any parcel, with a `mask` that has one bit for each pixel to keep.
 
-    A mask is drawn once per grid. Spans that start at the same pixel are merged first, so the raster's size bounds
-    their list however many parcels overlap there.
+    A mask is drawn once per grid. All tasks first merge their spans into words of 64 pixels, so what is gathered
+    for a grid is smaller than one of its rasters, however many parcels lie there.
     """
 
     def draw(frames: Iterator[tuple]) -> Iterator[tuple]:
-        for area_name, grid, ranges in frames:
-            inside = np.zeros(grid["width"] * grid["height"], bool)
-            for start, length in ranges:
-                inside[start : start + length] = True
-            yield area_name, grid, np.packbits(inside).tobytes()
+        for area_name, grid, places, bits in frames:
+            words = np.zeros(grid["width"] * grid["height"] // 64 + 1, "<i8")
+            words[places] = bits
+            yield area_name, grid, words.tobytes()
 
     per_frame = (
-        spans.groupBy(*FRAME, (F.col("row") * F.col("grid.width") + F.col("first")).alias("start"))
-        .agg(F.max("length").alias("length"))
+        spans.selectExpr(*FRAME, "row * grid.width + first AS start", "length")
+        .withColumn("place", F.expr("explode(sequence(start div 64, (start + length - 1) div 64))"))
+        .withColumn("before", F.expr("int(greatest(start - 64 * place, 0))"))
+        .withColumn("after", F.expr("int(greatest(64 * (place + 1) - start - length, 0))"))
+        .groupBy(*FRAME, "place")
+        .agg(F.expr("bit_or(shiftleft(-1L, before) & shiftrightunsigned(-1L, after))").alias("bits"))
         .groupBy(FRAME)
-        .agg(F.collect_list(F.array("start", "length")).alias("ranges"))
+        .agg(F.collect_list(F.struct("place", "bits")).alias("words"))
+        .select(*FRAME, "words.place", "words.bits")
     )
     return rasters.join(staged(map_records(per_frame, draw, f"area_name string, grid {GRID_TYPE}, mask binary")), FRAME)
 
 
 def _clip(pixels: bytes, mask: bytes) -> bytes:
-    inside = np.unpackbits(np.frombuffer(mask, np.uint8), count=len(pixels))
+    inside = np.unpackbits(np.frombuffer(mask, np.uint8), count=len(pixels), bitorder="little")
     return (np.frombuffer(pixels, np.uint8) * inside).tobytes()
 
 

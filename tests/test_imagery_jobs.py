@@ -18,10 +18,11 @@ from fieldstream.sources.data_folder import read_table
 from fieldstream.sources.files import read_object_buckets
 from fieldstream.sources.rasters import decode_rasters
 from fieldstream.sources.tasks import safe_name
-from fieldstream.sources.warehouse import Transaction
+from fieldstream.sources.warehouse import Transaction, Warehouse
 from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PARCELS, PAYLOADS, PRODUCTS, REJECTED_PAYLOAD_PARTS
-from tests.support.brute_force import grouped, parcel_masks, query, read_raster
-from tests.support.builders import at, dicts, fill, frame, geotiff, polygon, tuples, zip_bytes
+from tests.support.brute_force import clip_rasters_to_parcels, grouped, parcel_masks, query, read_raster
+from tests.support.builders import at, dicts, fill, frame, geotiff, polygon, tuples, write_data_folder, zip_bytes
+from tests.support.comparison import differences_from_rows
 
 NEW_YEARS_EVE, NEW_YEAR = date(2024, 12, 31), date(2025, 1, 1)
 
@@ -208,6 +209,23 @@ def test_clipped_rasters_keep_their_place_and_only_the_parcels_pixels(awkward_di
     assert tuples(copy.read(tables.UNREADABLE_RASTERS), *OBJECTS.key) == unreadable
 
 
+def test_a_large_raster_with_wide_parcels_is_clipped_exactly(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    pixels = rng.integers(256, size=(300, 701))
+    outlines = [polygon(*rng.uniform((-1, -1), (8, 4), (7, 2)).round(6).tolist()) for _ in range(6)]
+    stored = {
+        AREAS: [{"area_id": 1, "area_name": "sur"}],
+        PARCELS: [{"parcel_id": n, "area_id": 1, "active": True, "outline": text} for n, text in enumerate(outlines)],
+        OBJECTS: [{"object_key": "sur/ndvi/2025-01-01.tif", "tier": "hot", "file_bytes": geotiff(pixels, 0, 3, 0.01)}],
+    }
+    data_dir = write_data_folder(tmp_path, stored)
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    statistics = image_store.clip_to_parcels(warehouse).toArrow()
+    assert differences_from_rows(statistics, list(clip_rasters_to_parcels(data_dir))) == ""
+    [(_, _, masks)], [(clipped,)] = parcel_masks(data_dir), tuples(warehouse.read(tables.CLIPPED_RASTERS), "file_bytes")
+    np.testing.assert_array_equal(read_raster(clipped)[0], pixels * np.any(list(masks.values()), axis=0))
+
+
 def png_colours(png):
     """The rows of a palette PNG as `#rrggbb`, or None where it is transparent."""
     assert png[:8] == b"\x89PNG\r\n\x1a\n"
