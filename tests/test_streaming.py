@@ -91,6 +91,14 @@ def test_redelivery_changes_neither_readings_nor_dead_letters(spark, awkward_dir
     assert_matches(copy.read(tables.DEAD_LETTERS), "stream_dead_letters", awkward_dir)
 
 
+def test_dead_letters_resume_without_repeats(spark, awkward_dir, copy, polls_in_order, tmp_path):
+    landing = Landing(spark, tmp_path, POLLS)
+    for delivered in (polls_in_order[:300], polls_in_order[200:]):
+        landing.add(delivered)
+        ingest.start_dead_letter_audit(as_messages(landing.stream), copy).awaitTermination()
+    assert_matches(copy.read(tables.DEAD_LETTERS), "stream_dead_letters", awkward_dir)
+
+
 def test_the_heartbeat_never_moves_back(spark, awkward_dir, copy, polls_in_order, tmp_path):
     landing = Landing(spark, tmp_path, POLLS)
     for part in reversed(in_three_parts(polls_in_order)):
