@@ -13,6 +13,7 @@ from fieldstream.models.forecast import forecast_temperature
 from fieldstream.models.harvest import predict_yield
 from fieldstream.models.humidity import estimate_humidity
 from fieldstream.models.leaf_models import LEAF_CLASSES, LinearLeafModel, Model, OnnxModel, typical_colour_model
+from fieldstream.operators.keys import last_per_key
 from fieldstream.parsing import spread
 from fieldstream.scratch import checkpointed
 from fieldstream.sources.files import read_photo_files
@@ -48,9 +49,10 @@ def score_photo_folder(
     """Classify a folder of photos, `<photo_id>.<extension>`, and store the predictions, which are returned.
 
     Unreadable files are stored with their error. So are uploads that the photo table lists, that have no file or an
-    empty one, and that no earlier run has scored.
+    empty one, and that no earlier run has scored. Of several files with one id, a readable one counts.
     """
     scored = leaves.score_photos(read_photo_files(warehouse.spark, folder), model, classes)
+    scored = last_per_key(scored, LEAF_PREDICTIONS.key, ["readable", "file_name"])
     with warehouse.transaction() as transaction:
         uploads = transaction.read(PHOTOS).select("photo_id")
         awaited = uploads.join(transaction.read(LEAF_PREDICTIONS), "photo_id", "left_anti")
@@ -88,13 +90,9 @@ def forecast_next_day(warehouse: Warehouse, cutoff: Moment) -> DataFrame:
     """Forecast each station's 24 hourly temperatures from `cutoff`, and score it against the week's mean."""
     with warehouse.transaction() as transaction:
         forecast = checkpointed(forecast_temperature(transaction.read(READINGS), cutoff))
-        errors = {
-            f"{name}_median_absolute_error": F.percentile_approx(
-                F.abs(F.col(f"{name}_temp") - F.col("actual_temp")), 0.5
-            )
-            for name in ("forecast", "baseline")
-        }
-        _record_scores(transaction, "temperature_forecast", forecast, **errors)
+        errors = {name: F.abs(F.col(f"{name}_temp") - F.col("actual_temp")) for name in ("forecast", "baseline")}
+        medians = {f"{name}_median_absolute_error": F.percentile_approx(error, 0.5) for name, error in errors.items()}
+        _record_scores(transaction, "temperature_forecast", forecast, **medians)
     return forecast
 
 

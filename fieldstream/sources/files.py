@@ -32,9 +32,9 @@ def percent_decoded(path: ColumnOrName) -> Column:
 
 
 def _upload_id() -> Column:
-    number = parse_integer(F.substring_index("_metadata.file_name", ".", 1))
-    complaint = F.concat(F.lit("an upload must be named by its number: "), "_metadata.file_path")
-    return F.coalesce(number, F.raise_error(complaint))
+    """The number that a file is named by. Any other name gets a large number that is the same in every run."""
+    number = parse_integer(F.substring_index("file_name", ".", 1))
+    return F.coalesce(number, F.shiftrightunsigned(F.xxhash64("file_name"), 1))
 
 
 def read_uploaded_documents(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -50,9 +50,9 @@ def read_uploaded_documents(spark: SparkSession, folder: str, kind: str) -> Data
 
 
 def read_photo_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of photos, `<photo_id>.<extension>`, as `photo_id` and `file_bytes`."""
+    """A folder of photos, `<photo_id>.<extension>`, as `photo_id`, `file_name` and `file_bytes`."""
     files = scan_folder(spark, folder, "binaryFile")
-    return files.select(_upload_id().alias("photo_id"), F.col("content").alias("file_bytes"))
+    return files.select(_upload_id().alias("photo_id"), "file_name", F.col("content").alias("file_bytes"))
 
 
 def read_object_buckets(spark: SparkSession, buckets: Mapping[str, str]) -> DataFrame:

@@ -164,7 +164,7 @@ PHOTOS = Table(
 )
 LEAF_PREDICTIONS = Table(
     "leaf_predictions",
-    "photo_id bigint, readable boolean, prediction string, confidence double, error string",
+    "photo_id bigint, file_name string, readable boolean, prediction string, confidence double, error string",
     key=("photo_id",),
 )
 

@@ -32,7 +32,7 @@ def test_a_warehouse_is_built_from_files(spark, tmp_path):
     inbox, root, output = tmp_path / "inbox", str(tmp_path / "warehouse"), str(tmp_path / "output")
     inbox.mkdir()
     station = {"station_id": 7, "name": "Loma", "latitude": 14, "longitude": -91, "altitude": 5}
-    (inbox / "1.json").write_text(json.dumps([station]))
+    (inbox / "stations.json").write_text(json.dumps([station]))
     (inbox / "october.csv").write_text("Estacion,Fecha,temperatura\nLoma,2024-10-01 00:00,13.7\n")
     main(["job", "load-stations", root, "--folder", str(inbox)])
     main(["job", "load-reports", root, "--folder", str(inbox), "--time-zone", "UTC"])

@@ -44,15 +44,18 @@ def test_photos_are_scored_by_their_mean_colour(spark, data_dir):
 def test_a_photo_folder_is_scored_with_any_model(warehouse, tmp_path):
     fill(warehouse, {PHOTOS: [{"photo_id": 3}]})
     (tmp_path / "photos").mkdir()
-    # The second file is cut and the third empty on purpose.
-    for name, content in {"1.ppm": plain_photo(51, 255, 255), "2.ppm": plain_photo(0, 0, 0)[:-1], "3.ppm": b""}.items():
+    # All but the first file are unreadable on purpose.
+    files = {"1.ppm": plain_photo(51, 255, 255), "1.txt": b"note", "2.ppm": plain_photo(0, 0, 0)[:-1], "3.ppm": b""}
+    for name, content in {**files, "Thumbs.db": b"stray"}.items():
         (tmp_path / "photos" / name).write_bytes(content)
     predictions.score_photo_folder(warehouse, str(tmp_path / "photos"), lambda batch: batch[:, 0, 0], ["r", "g", "b"])
-    assert tuples(warehouse.read(tables.LEAF_PREDICTIONS)) == [
-        (1, True, "g", 1.0, None),
-        (2, False, None, None, "17 bytes of pixels for a picture of 2 x 3"),
-        (3, False, None, None, "the file is missing or empty"),
+    *numbered, stray = tuples(warehouse.read(tables.LEAF_PREDICTIONS))
+    assert numbered == [
+        (1, "1.ppm", True, "g", 1.0, None),
+        (2, "2.ppm", False, None, None, "17 bytes of pixels for a picture of 2 x 3"),
+        (3, None, False, None, None, "the file is missing or empty"),
     ]
+    assert stray[1:] == ("Thumbs.db", False, None, None, "not a binary PPM or PGM image")
 
 
 def channel_mean_network():
