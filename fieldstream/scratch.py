@@ -1,28 +1,32 @@
 """Intermediate results that survive the loss of an executor.
 
-Everything goes to the shared folder named by `spark.checkpoint.dir`. Results are lazy and keep reading from
-there, so nothing is cleaned up here: give that folder a retention rule.
+Everything goes to the shared folder named by `spark.checkpoint.dir`, or else to `_scratch` in Spark's warehouse
+folder. A job releases the stages that it has finished with. A lazy result keeps reading its own from there, so
+give that folder a retention rule.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstream.session import is_local
+from fieldstream.sources.shared_folder import SharedFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if configured is None and not is_local(spark):
+        fallback = SharedFolder(spark, spark.conf.get("spark.sql.warehouse.dir")).path("_scratch")
+        if configured is None and fallback.startswith("file:") and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fieldstream-"))
+        context.setCheckpointDir(configured or fallback)
     return configured or context.getCheckpointDir()
 
 
@@ -46,7 +50,21 @@ def staged(rows: DataFrame) -> DataFrame:
     Stage an aggregate before joining it to rows that may crowd on one of its keys. Adaptive execution only splits
     a hot key when both sides come straight from a shuffle, which an aggregate on the join key doesn't.
     """
-    path = scratch_folder(rows.sparkSession, "staged")
+    return _written(rows, scratch_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `staged`, whose tables are removed when the block ends. Nothing may read them after that."""
+    path = scratch_folder(spark, "stages")
+    try:
+        yield lambda rows: _written(rows, f"{path}/{uuid.uuid4().hex}")
+    finally:
+        folder, name = SharedFolder.of_file(spark, path)
+        folder.remove(name)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

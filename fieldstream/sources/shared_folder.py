@@ -33,6 +33,10 @@ class SharedFolder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def remove(self, name: str) -> None:
+        """Remove a file or folder that the caller has made itself."""
+        self._fs.delete(self._at(name), True)
+
     def holds_data(self) -> bool:
         """Whether there is anything here that Spark's readers don't skip."""
         return len(self._fs.globStatus(self._at("[^_.]*"))) > 0
