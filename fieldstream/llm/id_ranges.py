@@ -1,0 +1,18 @@
+"""Ranges of document ids that hold about equally many documents."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_IDS_PER_RANGE = 100
+_MOST_IDS = 2_000_000
+
+
+def range_ends(docs: DataFrame, count: int) -> list[int]:
+    """The rising `doc_id` values that end all but the last of at most `count` ranges.
+
+    They come from the ids with the lowest hashes. Unlike the bounds of `repartitionByRange`, they are the same in
+    every run and for every layout of the table, and finding them reads no text.
+    """
+    ids = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = sorted(ids.limit(min(count * _IDS_PER_RANGE, _MOST_IDS)).toArrow()["doc_id"].to_pylist())
+    return sorted({sample[len(sample) * number // count] for number in range(1, count)}) if sample else []
