@@ -1,18 +1,56 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstream.llm.corpus import read_documents
+from fieldstream.llm.corpus import EMBEDDINGS, LABELS, in_fold, read_documents
+from fieldstream.llm.embedding_dedup import embedding_duplicates
 from fieldstream.llm.minhash_dedup import Similarity, near_duplicates
 from fieldstream.llm.packing import pack_documents
+from fieldstream.llm.quality import fit_quality
 from fieldstream.llm.substring_dedup import remove_repeats
 from fieldstream.llm.token_counts import count_tokens
+from fieldstream.llm.toxicity import fit_toxicity
+from fieldstream.llm.unigram import UnigramModel
 from fieldstream.llm.vocabulary import Vocabulary
+from fieldstream.sources.data_folder import read_table
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 1
 REPEAT_WINDOW = 13
+# The score from which a classifier predicts label 1.
+DECISION_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the good labels of four folds. The fifth is held out for evaluation."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    trusted = read_table(spark, data_dir, LABELS).where(~held_out & (F.col("quality") == 1))
+    return _predictions(docs, fit_quality(docs, trusted).score(), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of three folds. The fourth is held out for evaluation."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    labels = read_table(spark, data_dir, LABELS).where(~held_out)
+    return _predictions(docs, fit_toxicity(docs, labels).score(), held_out)
+
+
+def _predictions(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer: str = SENTENCE_PIECE_FILE) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives its text back."""
+    encoded = read_documents(spark, data_dir).select("doc_id", UnigramModel.read(tokenizer).encode_checked().alias("it"))
+    return encoded.select("doc_id", "it.ids", F.size("it.ids").cast("bigint").alias("n_pieces"), "it.round_trips")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
+    """Every vector's number of near duplicates within its label, its group, and whether it is the one to keep."""
+    return embedding_duplicates(read_table(spark, data_dir, EMBEDDINGS), threshold)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_PAIR_FILE, limit: int = 512) -> DataFrame:
