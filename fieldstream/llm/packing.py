@@ -121,7 +121,7 @@ def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> li
 def _tokens(texts: pa.Array, encoder: Encoder, end_id: int) -> dict[str, pa.Array]:
     """Each text's ids in the narrowest type that fits, and the numbers of ids before its later sentences."""
     fragments, first = encoder.fragments(texts)
-    fragment_ids = encoder.ids(fragments.dictionary).take(fragments.indices)
+    fragment_ids = encoder.ids(fragments)
     ids_before = fragment_ids.offsets.to_numpy()
     narrow = fragment_ids.flatten().to_numpy().astype(np.min_scalar_type(max(encoder.size, end_id)))
     offsets = ids_before[first] + np.arange(len(first))

@@ -1,9 +1,9 @@
 """Ready-made tokenizers, and the places where a text can be cut without changing its tokens."""
 
 import os
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import Literal, get_args
 
@@ -15,10 +15,12 @@ from tokenizers import Tokenizer
 from fieldstream.llm.batches import byte_slices, flat_bytes, offsets_of, strings
 from fieldstream.llm.words import is_blank
 
-# Text is cut up in slices of this size. The larger the slice, the more of its fragments are repeats.
+# Text is cut up in slices of this size.
 FRAGMENT_SLICE_BYTES = 6 << 20
 # The libraries need about a hundred times a batch's size in memory.
-ENCODE_BATCH_BYTES = 64 << 10
+ENCODE_BATCH_BYTES = 4 << 10
+# A task forgets the fragments that it has encoded once they exceed this size.
+REMEMBERED_BYTES = 16 << 20
 
 # "before_blank" cuts where white space begins. "drop_space" cuts at a lone space and leaves it out, for tokenizers
 # that put one in front of every text.
@@ -59,11 +61,13 @@ class Vocabulary:
         return (_TokenizersEncoder if self.suffix == ".json" else _SentencePieceEncoder)(self)
 
 
-class Encoder:
+class Encoder(ABC):
     """Encodes without begin, end or other added tokens, truncation or padding."""
 
-    cutting: Cutting
-    size: int
+    def __init__(self, cutting: Cutting, size: int):
+        self.cutting, self.size = cutting, size
+        self.lengths = _Remembering(self._lengths, pa.int64())
+        self.ids = _Remembering(self._ids, pa.list_(pa.int32()))
 
     def fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut at every safe boundary, and the offsets of each text's fragments.
@@ -77,32 +81,40 @@ class Encoder:
             data, offsets, cuts = np.delete(data, cuts), offsets - first, cuts - np.arange(len(cuts))
         return strings(data, np.insert(cuts, first, offsets)).dictionary_encode(), first + np.arange(len(first))
 
-    def lengths(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens of each text."""
-        return np.fromiter(chain.from_iterable(map(self._lengths, _encode_batches(texts))), np.int64, len(texts))
-
-    def ids(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        return pa.concat_arrays([pa.array(self._ids(batch), pa.list_(pa.int32())) for batch in _encode_batches(texts)])
-
     def counts(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens of each text, found by encoding each distinct fragment once."""
+        """The number of tokens of each text."""
         fragments, first = self.fragments(texts)
-        return np.diff(offsets_of(self.lengths(fragments.dictionary)[fragments.indices.to_numpy()])[first])
+        return np.diff(offsets_of(self.lengths(fragments).to_numpy())[first])
 
     def cuts_safely(self) -> bool:
-        probe = pa.array([_AWKWARD_TEXT + self._all_entries()])
-        fragments, _ = self.fragments(probe)
-        return self.ids(fragments.dictionary).take(fragments.indices).flatten() == self.ids(probe).flatten()
+        probe = _AWKWARD_TEXT + self._all_entries()
+        return self.ids(self.fragments(pa.array([probe]))[0]).flatten().to_pylist() == self._ids([probe])[0]
 
-    def _lengths(self, texts: list[str]) -> Iterator[int]:
-        return map(len, self._ids(texts))
+    def _lengths(self, texts: list[str]) -> list[int]:
+        return list(map(len, self._ids(texts)))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        raise NotImplementedError
+    @abstractmethod
+    def _ids(self, texts: list[str]) -> list[list[int]]: ...
 
-    def _all_entries(self) -> str:
-        raise NotImplementedError
+    @abstractmethod
+    def _all_entries(self) -> str: ...
+
+
+class _Remembering:
+    """Gives a value for every fragment, encoding only those that it hasn't met lately, in batches balanced by bytes."""
+
+    def __init__(self, encode: Callable[[list[str]], list], value_type: pa.DataType):
+        self._encode = encode
+        self._known, self._values = pa.array([], pa.string()), pa.array([], value_type)
+
+    def __call__(self, fragments: pa.DictionaryArray) -> pa.Array:
+        kept = len(self._known) if self._known.nbytes <= REMEMBERED_BYTES else 0
+        together = pa.concat_arrays([self._known[:kept], fragments.dictionary]).dictionary_encode()
+        new = together.dictionary[kept:]
+        batches = (new[rows].to_numpy(zero_copy_only=False).tolist() for rows in byte_slices(new, ENCODE_BATCH_BYTES))
+        values = [pa.array(self._encode(batch), self._values.type) for batch in batches]
+        self._known, self._values = together.dictionary, pa.concat_arrays([self._values[:kept], *values])
+        return self._values.take(together.indices[kept:]).take(fragments.indices)
 
 
 class _TokenizersEncoder(Encoder):
@@ -112,10 +124,10 @@ class _TokenizersEncoder(Encoder):
         self._tokenizer = Tokenizer.from_buffer(vocabulary.content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.cutting, self.size = vocabulary.cutting, self._tokenizer.get_vocab_size()
+        super().__init__(vocabulary.cutting, self._tokenizer.get_vocab_size())
 
-    def _lengths(self, texts: list[str]) -> Iterator[int]:
-        return map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def _lengths(self, texts: list[str]) -> list[int]:
+        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -128,7 +140,7 @@ class _TokenizersEncoder(Encoder):
 class _SentencePieceEncoder(Encoder):
     def __init__(self, vocabulary: Vocabulary):
         self._processor = SentencePieceProcessor(model_proto=vocabulary.content)
-        self.cutting, self.size = vocabulary.cutting, self._processor.get_piece_size()
+        super().__init__(vocabulary.cutting, self._processor.get_piece_size())
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return self._processor.encode(texts, num_threads=1)
@@ -137,10 +149,6 @@ class _SentencePieceEncoder(Encoder):
         return self._processor.decode(list(range(self.size)))
 
 
-def _encode_batches(texts: pa.Array) -> Iterator[list[str]]:
-    return (texts[rows].to_pylist() for rows in byte_slices(texts, ENCODE_BATCH_BYTES))
-
-
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray, cutting: Cutting) -> np.ndarray:
     """The positions inside texts of ASCII white space that follows a visible character."""
     allowed = np.zeros(len(data) + 1, bool)
