@@ -14,8 +14,9 @@ from fieldstream.operators.periods import between, matching
 from fieldstream.parsing import spread
 from fieldstream.scratch import staged
 from fieldstream.sources.archives import write_archives
-from fieldstream.sources.files import percent_decoded, scan_folder, write_files
+from fieldstream.sources.files import list_files, write_files
 from fieldstream.sources.rasters import decode_rasters
+from fieldstream.sources.tasks import original_names
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import AREAS, CLIPPED_RASTERS, OBJECTS, PARCELS, UNREADABLE_RASTERS
 
@@ -65,14 +66,14 @@ def export_archives(objects: DataFrame, folder: str, tier: str | None = None, pr
 def export_files(objects: DataFrame, folder: str, tier: str | None = None, prefix: str | None = None) -> DataFrame:
     """Write each non-empty image as the file `<tier>/<area>/<product>/<date>.tif`, for tools that expect buckets.
 
-    Characters that a path can't safely hold are percent-encoded. Returns the objects that the folder then lists.
+    Names are escaped as `safe_name` describes, which an import undoes. Returns the objects that the folder then lists.
     """
     images = stored_images(objects, tier, prefix).where(F.octet_length("file_bytes") > 0)
     write_files(images, folder, F.concat(F.array("tier"), F.split("object_key", "/")), "file_bytes")
-    return scan_folder(objects.sparkSession, folder, "binaryFile").select(
-        percent_decoded(F.substring_index("file_name", "/", -3)).alias("object_key"),
-        percent_decoded(F.substring_index("file_name", "/", 1)).alias("tier"),
-        F.col("length").alias("size_bytes"),
+    return list_files(objects.sparkSession, folder).select(
+        F.substring_index(original_names("file_name"), "/", -3).alias("object_key"),
+        F.regexp_replace(original_names("file_name"), r"(/[^/]+){3}\z", "").alias("tier"),
+        "size_bytes",
     )
 
 

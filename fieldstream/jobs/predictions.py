@@ -13,10 +13,10 @@ from fieldstream.models.forecast import forecast_temperature
 from fieldstream.models.harvest import predict_yield
 from fieldstream.models.humidity import estimate_humidity
 from fieldstream.models.leaf_models import LEAF_CLASSES, LinearLeafModel, Model, OnnxModel, typical_colour_model
-from fieldstream.operators.keys import last_per_key
 from fieldstream.parsing import spread
 from fieldstream.scratch import checkpointed
 from fieldstream.sources.files import read_photo_files
+from fieldstream.sources.photos import Decoder, decode_photo
 from fieldstream.sources.shared_folder import SharedFolder
 from fieldstream.sources.warehouse import Transaction, Warehouse
 from fieldstream.tables import FILLED_READINGS, LEAF_PREDICTIONS, MODEL_SCORES, PARCELS, PHOTOS, READINGS
@@ -44,26 +44,16 @@ def load_leaf_model(spark: SparkSession, path: str) -> tuple[Model, Sequence[str
 
 
 def score_photo_folder(
-    warehouse: Warehouse, folder: str, model: Model = typical_colour_model, classes: Sequence[str] = LEAF_CLASSES
+    warehouse: Warehouse,
+    folder: str,
+    model: Model = typical_colour_model,
+    classes: Sequence[str] = LEAF_CLASSES,
+    decoder: Decoder = decode_photo,
 ) -> DataFrame:
-    """Classify a folder of photos, `<photo_id>.<extension>`, and store the predictions, which are returned.
-
-    Unreadable files are stored with their error. So are uploads that the photo table lists, that have no file or an
-    empty one, and that no earlier run has scored. Of several files with one id, a readable one counts.
-    """
-    scored = leaves.score_photos(read_photo_files(warehouse.spark, folder), model, classes)
-    scored = last_per_key(scored, LEAF_PREDICTIONS.key, ["readable", "file_name"])
+    """Store a prediction, or an error, for every file in a folder of photos, under its path. Returns those rows."""
+    scored = leaves.score_photos(read_photo_files(warehouse.spark, folder), model, classes, decoder)
     with warehouse.transaction() as transaction:
-        uploads = transaction.read(PHOTOS).select("photo_id")
-        awaited = uploads.join(transaction.read(LEAF_PREDICTIONS), "photo_id", "left_anti")
-        absent = F.col("readable").isNull()
-        predictions = scored.join(awaited, "photo_id", "full").withColumns(
-            {
-                "readable": F.coalesce("readable", F.lit(False)),
-                "error": F.when(absent, "the file is missing or empty").otherwise(F.col("error")),
-            }
-        )
-        return transaction.upsert(LEAF_PREDICTIONS, predictions)
+        return transaction.upsert(LEAF_PREDICTIONS, scored)
 
 
 def train_leaf_model(warehouse: Warehouse, cutoff: Moment, model_path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from fieldstream.jobs.daily_summary import keep_summary_current
 from fieldstream.jobs.maintenance import compact
 from fieldstream.operators import growth, reports
 from fieldstream.operators.reports import REPORT_TIME_ZONE
-from fieldstream.scratch import checkpointed, staged
+from fieldstream.scratch import checkpointed, temporary_stages
 from fieldstream.session import concurrently
 from fieldstream.sources.reports import read_report_csv, read_report_workbooks
 from fieldstream.sources.warehouse import Warehouse
@@ -19,11 +19,8 @@ def load_report_folder(
     warehouse: Warehouse, folder: str, time_zone: str = REPORT_TIME_ZONE, workbooks: bool = False
 ) -> DataFrame:
     """Load a folder of CSV reports, or of the original workbooks, into the readings table."""
-    if workbooks:
-        lines = staged(read_report_workbooks(warehouse.spark, folder))
-    else:
-        lines = read_report_csv(warehouse.spark, folder)
-    return load_reports(warehouse, lines, time_zone)
+    read = read_report_workbooks if workbooks else read_report_csv
+    return load_reports(warehouse, read(warehouse.spark, folder), time_zone)
 
 
 def load_reports(warehouse: Warehouse, lines: DataFrame, time_zone: str = REPORT_TIME_ZONE) -> DataFrame:
@@ -31,8 +28,8 @@ def load_reports(warehouse: Warehouse, lines: DataFrame, time_zone: str = REPORT
 
     Of several lines for one new reading the first wins whole. Returns the added readings with their file and line.
     """
-    with warehouse.transaction() as transaction:
-        resolved = reports.resolve_lines(lines, transaction.read(STATIONS), time_zone)
+    with temporary_stages(warehouse.spark) as stage, warehouse.transaction() as transaction:
+        resolved = stage(reports.resolve_lines(lines, transaction.read(STATIONS), time_zone))
         added, _ = concurrently(
             warehouse.spark,
             lambda: transaction.insert_new(READINGS, reports.first_reported(resolved)),
@@ -53,11 +50,13 @@ def quarantine_reports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def merge_corrections(warehouse: Warehouse, lines: DataFrame, time_zone: str = REPORT_TIME_ZONE) -> DataFrame:
     """Upsert re-exported reports: a reading's last line wins, and its numbers replace the stored ones.
 
-    Only readings that are new or really differ are written. They are returned, with the `action` taken.
+    Only readings that are new or really differ are written. They are returned, with the `action` taken. Lines
+    and files that can't be used are quarantined.
     """
-    with warehouse.transaction() as transaction:
-        revised = reports.last_reported(reports.resolve_lines(lines, transaction.read(STATIONS), time_zone))
-        changed = checkpointed(reports.corrections(revised, transaction.read(READINGS)))
+    with temporary_stages(warehouse.spark) as stage, warehouse.transaction() as transaction:
+        resolved = stage(reports.resolve_lines(lines, transaction.read(STATIONS), time_zone))
+        changed = checkpointed(reports.corrections(reports.last_reported(resolved), transaction.read(READINGS)))
+        transaction.insert_new(REJECTED_REPORT_ROWS, reports.rejected_lines(resolved))
         transaction.append(READINGS, changed.where("action = 'inserted'"))
         transaction.upsert(READINGS, changed.where("action = 'updated'"))
         keep_summary_current(transaction, changed)

@@ -9,29 +9,35 @@ from fieldstream.operators import station_lists
 from fieldstream.operators.integrity import with_child_count
 from fieldstream.operators.numbering import with_next_ids
 from fieldstream.operators.weather import station_directory
-from fieldstream.scratch import checkpointed, staged
+from fieldstream.scratch import checkpointed, staged, temporary_stages
+from fieldstream.session import concurrently
 from fieldstream.sources.files import read_uploaded_documents
-from fieldstream.sources.payloads import ENTRY_ORDER, as_rejected, unusable_payloads
+from fieldstream.sources.payloads import as_rejected, documents, unusable_payloads
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import LOCAL_STATIONS, READINGS, REJECTED_PAYLOAD_PARTS, STATIONS
 
 
 def load_station_lists(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Add the stations in a folder of JSON lists, `<payload_id>.json`. A file's first bad entry stops that file.
+    """Add the stations in a folder of JSON lists. A file's first bad entry stops that file.
 
-    Failed entries and unreadable files are kept as rejected payload parts. Returns every entry with its `outcome`.
+    Failed entries, and unreadable files by their name, are kept as rejected payload parts. Returns every entry with
+    its `outcome`.
     """
     kind = "station_list"
-    files = checkpointed(read_uploaded_documents(warehouse.spark, folder, kind))
-    with warehouse.transaction() as transaction:
-        stations = transaction.read(STATIONS)
+    with temporary_stages(warehouse.spark) as stage, warehouse.transaction() as transaction:
+        files, stations = stage(read_uploaded_documents(warehouse.spark, folder, kind)), transaction.read(STATIONS)
         checked = station_lists.check_station_entries(files, stations)
         entries = checkpointed(station_lists.stop_at_first_failure(checked))
         loaded = entries.where("outcome = 'loaded'").drop("reason", "outcome")
-        transaction.append(STATIONS, with_next_ids(loaded, stations, "entry_no", ENTRY_ORDER))
         failed = as_rejected(entries.where("outcome = 'failed'"), kind, "entry_pos", "reason", "station_name")
-        transaction.insert_new(REJECTED_PAYLOAD_PARTS, failed.union(unusable_payloads(files, kind)))
-    return entries.drop("reason")
+        unreadable = documents(files, kind).where("document IS NULL")
+        rejected = failed.union(as_rejected(unreadable, kind, F.lit(0), F.lit("unreadable"), "file_order.file_name"))
+        concurrently(
+            warehouse.spark,
+            lambda: transaction.append(STATIONS, with_next_ids(loaded, stations, "entry_no", station_lists.LIST_ORDER)),
+            lambda: transaction.insert_new(REJECTED_PAYLOAD_PARTS, rejected),
+        )
+    return entries.drop("reason", "file_order")
 
 
 def load_local_stations(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:

@@ -1,46 +1,68 @@
 """Scoring leaf photos with a model, and training one from an agronomist's diagnoses."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldstream.models.leaf_models import LEAF_CLASSES, LinearLeafModel, Model, colour_features, typical_colour_model
 from fieldstream.scratch import staged
-from fieldstream.sources.photos import decode_photo, model_input
-from fieldstream.sources.tasks import decode_files
+from fieldstream.sources.photos import Decoder, decode_photo, model_input
 
 INPUT_SIDE = 224
+PICTURES_PER_CALL = 24
 
 
-def _apply(photos: DataFrame, model: Model) -> DataFrame:
+def _apply(photos: DataFrame, model: Model, decoder: Decoder) -> DataFrame:
     """Replace `file_bytes` by the model's `scores`, or by an `error` that says why the file is unreadable."""
 
-    def run(data: bytes | None) -> list[tuple]:
-        try:
-            picture = model_input(decode_photo(data), INPUT_SIDE)
-        except ValueError as error:
-            return [(None, str(error))]
-        return [(model(picture[np.newaxis])[0].tolist(), None)]
+    def judge(batch: pa.RecordBatch, pictures: np.ndarray) -> pa.RecordBatch:
+        errors = []
+        for data in batch["file_bytes"].to_pylist():
+            try:
+                if not data:
+                    raise ValueError("the file is missing or empty")
+                pictures[errors.count(None)] = model_input(decoder(data), INPUT_SIDE)
+                errors.append(None)
+            except (ValueError, OSError) as error:
+                errors.append(str(error))
+        readable = errors.count(None)
+        results = iter(model(pictures[:readable]).tolist() if readable else [])
+        scores = pa.array([next(results) if error is None else None for error in errors], pa.list_(pa.float64()))
+        judged = batch.drop_columns("file_bytes").append_column("scores", scores)
+        return judged.append_column("error", pa.array(errors, pa.string()))
 
-    return decode_files(photos, "file_bytes", run, "scores array<double>, error string")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pictures = np.empty((PICTURES_PER_CALL, INPUT_SIDE, INPUT_SIDE, 3))
+        for batch in batches:
+            for start in range(0, len(batch), PICTURES_PER_CALL):
+                yield judge(batch.slice(start, PICTURES_PER_CALL), pictures)
+
+    added = StructType.fromDDL("scores array<double>, error string")
+    return photos.mapInArrow(run, StructType(photos.drop("file_bytes").schema.fields + added.fields))
 
 
 def score_photos(
-    photos: DataFrame, model: Model = typical_colour_model, classes: Sequence[str] = LEAF_CLASSES
+    photos: DataFrame,
+    model: Model = typical_colour_model,
+    classes: Sequence[str] = LEAF_CLASSES,
+    decoder: Decoder = decode_photo,
 ) -> DataFrame:
     """Replace `file_bytes` by the best-scoring class, the first on ties, and its score as `confidence`.
 
-    An unreadable file gets an `error` instead and doesn't stop the others. The model is sent to each task once.
+    An unreadable file gets an `error` instead and doesn't stop the others. The model is sent to each task once,
+    and is called with a stack of pictures at a time.
     """
     best = F.array_max("scores")
     prediction = F.when(
         F.array_size("scores") != len(classes), F.raise_error(f"the model must give {len(classes)} scores per picture")
     ).otherwise(F.get(F.lit(list(classes)), F.array_position("scores", best).cast("int") - 1))
-    scored = _apply(photos, model)
+    scored = _apply(photos, model, decoder)
     return scored.select(
         *photos.drop("file_bytes").columns,
         F.col("error").isNull().alias("readable"),
@@ -50,10 +72,10 @@ def score_photos(
     )
 
 
-def train(photos: DataFrame, max_iterations: int = 25) -> LinearLeafModel | None:
+def train(photos: DataFrame, max_iterations: int = 25, decoder: Decoder = decode_photo) -> LinearLeafModel | None:
     """Fit a model to the readable photos that have one of the five diagnoses; None if there are none."""
     labelled = photos.where(F.col("diagnosis").isin(*LEAF_CLASSES)).select("diagnosis", "file_bytes")
-    examples = staged(_apply(labelled, colour_features).where("error IS NULL"))
+    examples = staged(_apply(labelled, colour_features, decoder).where("error IS NULL"))
     classes = sorted(row.diagnosis for row in examples.select("diagnosis").distinct().collect())
     if len(classes) < 2:
         return LinearLeafModel(classes, [[0.0]], [0.0]) if classes else None

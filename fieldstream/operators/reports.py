@@ -42,13 +42,14 @@ def _loadable(resolved: DataFrame) -> DataFrame:
 
 
 def rejected_lines(resolved: DataFrame) -> DataFrame:
-    """The resolved lines that can't be loaded, with all their cells and what is wrong with them."""
+    """The resolved lines that can't be loaded, with all their cells and what is wrong with them or their file."""
     bad_time, unknown_station = F.col("date_time").isNull(), F.col("station_id").isNull()
+    reason = F.concat_ws(", ", F.when(bad_time, "bad_time"), F.when(unknown_station, "unknown_station"))
     return resolved.where(bad_time | unknown_station).select(
         *REPORT_ROWS.columns,
         bad_time.alias("bad_time"),
         unknown_station.alias("unknown_station"),
-        F.concat_ws(", ", F.when(bad_time, "bad_time"), F.when(unknown_station, "unknown_station")).alias("reason"),
+        (F.coalesce("error", reason) if "error" in resolved.columns else reason).alias("reason"),
     )
 
 
@@ -90,8 +91,10 @@ def file_audit(resolved: DataFrame, stored: DataFrame) -> DataFrame:
     # Faulty lines lose their key, so that they shrink to two rows per file.
     key = [F.when(F.col("fault").isNull(), F.col(name)).alias(name) for name in READINGS.key]
     per_file = resolved.withColumn("fault", fault).groupBy(*key, "file_name", "fault").agg(F.count("*").alias("lines"))
+    # Those rows stay with their file, rather than all meeting under the null key.
+    same_reading = Window.partitionBy(*READINGS.key, F.when(F.col("fault").isNotNull(), F.col("file_name")))
     judged = flag_matches(per_file, on_days_of(stored, resolved), READINGS.key, "stored").withColumn(
-        "first_file", F.min("file_name").over(Window.partitionBy(*READINGS.key))
+        "first_file", F.min("file_name").over(same_reading)
     )
 
     def lines_where(condition: Column) -> Column:

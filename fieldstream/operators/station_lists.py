@@ -7,18 +7,22 @@ from fieldstream.functions.geo import on_globe, parse_point
 from fieldstream.functions.numbers import parse_decimal, parse_integer
 from fieldstream.functions.rules import broken_rule
 from fieldstream.operators.keys import flag_matches, flag_repeats
-from fieldstream.sources.payloads import ENTRY_ORDER, entries
+from fieldstream.sources.payloads import ENTRY_ORDER, documents, entries, explode_entries
 from fieldstream.tables import STATIONS
 
+LIST_ORDER = ("file_order", "entry_pos")
 
-def check_station_entries(payloads: DataFrame, stations: DataFrame) -> DataFrame:
-    """The entries of all station lists, typed, with the `reason` why one can't be stored, if any.
+
+def check_station_entries(files: DataFrame, stations: DataFrame) -> DataFrame:
+    """The entries of all uploaded station lists, typed, with the `reason` why one can't be stored, if any.
 
     An id must be a JSON integer that neither `stations` nor any earlier entry has.
     """
     is_integer = F.schema_of_variant("station_id") == "BIGINT"
-    typed = entries(payloads, "station_list").select(
-        *ENTRY_ORDER,
+    lists = documents(files, "station_list").selectExpr("payload_id", "file_order", "document AS entries")
+    typed = explode_entries(lists).select(
+        "payload_id",
+        *LIST_ORDER,
         F.when(is_integer, F.col("station_id").try_cast("bigint")).alias("station_id"),
         F.col("name").alias("station_name"),
         parse_decimal("latitude").alias("latitude"),
@@ -26,7 +30,7 @@ def check_station_entries(payloads: DataFrame, stations: DataFrame) -> DataFrame
         parse_decimal("altitude").try_cast("int").alias("altitude"),
         "stratum",
     )
-    flagged = flag_matches(flag_repeats(typed, STATIONS.key, ENTRY_ORDER, "repeated"), stations, STATIONS.key, "stored")
+    flagged = flag_matches(flag_repeats(typed, STATIONS.key, LIST_ORDER, "repeated"), stations, STATIONS.key, "stored")
     taken = F.when(F.col("stored"), "station_id is already stored").when(F.col("repeated"), "station_id is repeated")
     return flagged.select(*typed.columns, F.coalesce(broken_rule(STATIONS, typed.columns), taken).alias("reason"))
 

@@ -1,8 +1,8 @@
 """Intermediate results that survive the loss of an executor.
 
-Everything goes to the shared folder named by `spark.checkpoint.dir`, or else to `_scratch` in Spark's warehouse
-folder. A job releases the stages that it has finished with. A lazy result keeps reading its own from there, so
-give that folder a retention rule.
+Everything goes to the shared folder named by `spark.checkpoint.dir`, which on a single machine defaults to `scratch`
+in Spark's warehouse folder. A job releases the large stages that it has finished with. A lazy result keeps reading
+its own from there, so give that folder a retention rule.
 """
 
 import uuid
@@ -23,10 +23,9 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        fallback = SharedFolder(spark, spark.conf.get("spark.sql.warehouse.dir")).path("_scratch")
-        if configured is None and fallback.startswith("file:") and not is_local(spark):
+        if configured is None and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or fallback)
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
     return configured or context.getCheckpointDir()
 
 

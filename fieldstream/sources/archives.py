@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fieldstream.scratch import checkpointed
 from fieldstream.sources.shared_folder import new_folder
-from fieldstream.sources.tasks import OutputFolder, decode_files, map_records
+from fieldstream.sources.tasks import TaskFolder, decode_files, map_records
 
 # What `zipfile` raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
@@ -70,7 +70,7 @@ def write_archives(members: DataFrame, folder: str, path: Sequence[str]) -> Data
     uri = new_folder(members.sparkSession, folder)
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        output = OutputFolder(uri)
+        output = TaskFolder(uri)
         for names, group in groupby(rows, key=lambda row: row[:-2]):
             digest = hashlib.md5()
             with output.create(*names) as stream, zipfile.ZipFile(stream, "w") as archive:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fieldstream.scratch import checkpointed, scratch_folder
 from fieldstream.session import task_count
 from fieldstream.sources.shared_folder import SharedFolder, new_folder
-from fieldstream.sources.tasks import OutputFolder, map_records
+from fieldstream.sources.tasks import TaskFolder, map_records
 
 # RFC 4180 quoting, with outer spaces kept; by default Spark escapes with a backslash and trims.
 CSV_OPTIONS = {
@@ -44,7 +44,7 @@ def write_feature_collections(features: DataFrame, folder: str, features_per_par
     uri, parts_uri = new_folder(spark, folder), SharedFolder(spark, scratch_folder(spark, "geojson-parts")).uri
 
     def write_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
-        output, scratch = OutputFolder(uri), OutputFolder(parts_uri)
+        output, scratch = TaskFolder(uri), TaskFolder(parts_uri)
         for (name, parts, part), texts in groupby(rows, key=lambda row: row[:3]):
             with output.create(name) if parts == 1 else scratch.create(name, str(part)) as stream:
                 for *_, text in texts:
@@ -53,7 +53,7 @@ def write_feature_collections(features: DataFrame, folder: str, features_per_par
                 yield name, parts
 
     def join_parts(split_files: Iterator[tuple]) -> Iterator[tuple]:
-        output, scratch = OutputFolder(uri), OutputFolder(parts_uri)
+        output, scratch = TaskFolder(uri), TaskFolder(parts_uri)
         for name, parts in split_files:
             with output.create(name) as stream:
                 for part in range(parts):

@@ -1,8 +1,13 @@
-"""Folders of whole files: uploads coming in, and images going in and out of an object store."""
+"""Folders of whole files: uploads coming in, and images going in and out of an object store.
+
+Spark's own readers pass over empty files and names that start with a dot or an underscore, which is how some cameras
+name every photo. So tasks list and read these folders themselves, and a file's whole path identifies it.
+"""
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,64 +15,86 @@ from fieldstream.functions.columns import ColumnOrName
 from fieldstream.functions.numbers import parse_integer
 from fieldstream.session import task_count
 from fieldstream.sources.shared_folder import SharedFolder, new_folder
-from fieldstream.sources.tasks import OutputFolder, map_records
+from fieldstream.sources.tasks import TaskFolder, as_batches, map_records, original_names
+
+_LISTING = "file_name string, is_folder boolean, size_bytes bigint, modified_at timestamp"
+
 
+def existing_folder(spark: SparkSession, path: str) -> str:
+    """The full URI of a folder to read from."""
+    folder = SharedFolder(spark, path)
+    if not folder.exists("."):
+        raise FileNotFoundError(f"{folder.uri} doesn't exist")
+    return folder.uri
 
-def scan_folder(spark: SparkSession, folder: str, file_format: str, names: str = "*", **options: object) -> DataFrame:
-    """The files with matching names in a folder and its subfolders, with `file_name` as their path inside it.
 
-    Spark skips empty files, and names that start with a dot or an underscore.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in a folder and its subfolders: its path there as `file_name`, `size_bytes` and `modified_at`.
+
+    Subfolders are listed in parallel, and the files come dealt out over the tasks.
     """
-    root = SharedFolder(spark, folder).uri.rstrip("/") + "/"
-    files = spark.read.load(root, file_format, recursiveFileLookup=True, pathGlobFilter=names, **options)
-    if file_format == "binaryFile":
-        # Spark weighs every file as 4 MB, which would give small ones a task for every few dozen.
-        files = files.select("*", "_metadata").coalesce(task_count(spark))
-    return files.withColumn("file_name", F.substr(percent_decoded("_metadata.file_path"), F.lit(len(root) + 1)))
+    uri, tasks = existing_folder(spark, folder), task_count(spark)
+
+    def descend(entries: Iterator[tuple]) -> Iterator[tuple]:
+        source = TaskFolder(uri)
+        for entry in entries:
+            yield from source.entries(entry[0], recursive=True) if entry[1] else [entry]
+
+    top = map_records(spark.range(1, numPartitions=1), lambda _: TaskFolder(uri).entries(), _LISTING)
+    listed = map_records(top.repartition("file_name"), descend, _LISTING)
+    return listed.where("NOT is_folder").drop("is_folder").repartition(tasks, "file_name")
 
 
-def percent_decoded(path: ColumnOrName) -> Column:
-    """Undo a path's percent-encoding. Unlike in a web form, a plus sign is not a space."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `list_files` with their `file_bytes`. A file is only opened if its row's bytes are used."""
+    uri, schema = existing_folder(spark, folder), pa.schema({"file_bytes": pa.binary()})
 
+    def contents(names: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        source = TaskFolder(uri)
+        files = ((source.read(name),) for batch in names for name in batch.to_pylist())
+        return (batch[0] for batch in as_batches(files, schema))
 
-def _upload_id() -> Column:
-    """The number that a file is named by. Any other name gets a large number that is the same in every run."""
-    number = parse_integer(F.substring_index("file_name", ".", 1))
-    return F.coalesce(number, F.shiftrightunsigned(F.xxhash64("file_name"), 1))
+    return list_files(spark, folder).withColumn("file_bytes", F.arrow_udf(contents, "binary")("file_name"))
+
+
+def _number_in_name(extension: str) -> Column:
+    return parse_integer(F.regexp_extract("file_name", rf"^(0|-?[1-9]\d*)\.{extension}\z", 1))
+
+
+def _upload_id(extension: str) -> Column:
+    """The number that a file is named by. Any other path gets a large number that is the same in every run."""
+    return F.coalesce(_number_in_name(extension), F.shiftrightunsigned(F.xxhash64("file_name"), 1))
 
 
 def read_uploaded_documents(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """A folder of JSON files, `<payload_id>.json`, as payloads of a kind. A document may span any number of lines."""
-    return scan_folder(spark, folder, "text", "*.json", wholetext=True).select(
-        _upload_id().alias("payload_id"),
+    """Every file of a folder as a payload of a kind. A document may span any number of lines.
+
+    `file_order` puts the files named `<payload_id>.json` first, by that number, and then the others by their path.
+    """
+    number = _number_in_name("json")
+    return read_files(spark, folder).select(
+        _upload_id("json").alias("payload_id"),
+        F.struct(number.isNull().alias("unnumbered"), number.alias("number"), "file_name").alias("file_order"),
         F.lit(kind).alias("kind"),
-        F.lit(None).cast("bigint").alias("area_id"),
-        F.lit(None).cast("string").alias("product_name"),
         F.lit(None).cast("int").alias("status"),
-        F.col("value").alias("body"),
+        F.regexp_replace(F.col("file_bytes").cast("string"), "^\ufeff", "").alias("body"),
     )
 
 
 def read_photo_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of photos, `<photo_id>.<extension>`, as `photo_id`, `file_name` and `file_bytes`."""
-    files = scan_folder(spark, folder, "binaryFile")
-    return files.select(_upload_id().alias("photo_id"), "file_name", F.col("content").alias("file_bytes"))
+    """Every file of a folder of photos, `<photo_id>.<extension>`, as `photo_id`, `file_name` and `file_bytes`."""
+    return read_files(spark, folder).select(_upload_id(r"\w+").alias("photo_id"), "file_name", "file_bytes")
 
 
 def read_object_buckets(spark: SparkSession, buckets: Mapping[str, str]) -> DataFrame:
     """The files in each tier's bucket or folder, shaped like the table of image objects.
 
-    An object's key is its path inside the bucket. Files are only opened if `file_bytes` is used.
+    An object's key is its path inside the bucket, with the escapes of an export undone.
     """
 
     def read(tier: str, bucket: str) -> DataFrame:
-        return scan_folder(spark, bucket, "binaryFile").select(
-            F.col("file_name").alias("object_key"),
-            F.lit(tier).alias("tier"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
+        key = original_names("file_name").alias("object_key")
+        return read_files(spark, bucket).select(key, F.lit(tier).alias("tier"), "modified_at", "file_bytes")
 
     return reduce(DataFrame.union, (read(tier, bucket) for tier, bucket in buckets.items()))
 
@@ -77,7 +104,7 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: ColumnOrNam
     uri = new_folder(rows.sparkSession, folder)
 
     def write(files: Iterator[tuple]) -> Iterator[tuple]:
-        output = OutputFolder(uri)
+        output = TaskFolder(uri)
         for names, data in files:
             with output.create(*names) as stream:
                 stream.write(data)

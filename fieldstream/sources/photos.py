@@ -1,16 +1,18 @@
 """Leaf photos: binary PPM (colour) and PGM (grey) files."""
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 
+# Turns a file into height x width x RGB bytes, and raises `ValueError` or `OSError` if it can't.
+Decoder = Callable[[bytes], np.ndarray]
+
 _HEADER = re.compile(rb"P([56])\n(\d{1,9}) (\d{1,9})\n255\n")
 
 
-def decode_photo(data: bytes | None) -> np.ndarray:
+def decode_photo(data: bytes) -> np.ndarray:
     """A photo's bytes as height x width x RGB. Raises `ValueError` for any other file."""
-    if not data:
-        raise ValueError("the file is missing or empty")
     header = _HEADER.match(data)
     if header is None:
         raise ValueError("not a binary PPM or PGM image")

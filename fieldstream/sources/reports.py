@@ -1,96 +1,121 @@
 """Folders of station reports, as CSV exports or as the original workbooks, read into rows of text cells.
 
-A report's first line names its columns, in any order; case is ignored and a space counts as an underscore. No
-type is inferred: a column of whole numbers in one file would clash with decimals in the next.
+A report's first row names its columns, in any order and among any others; case is ignored and a space counts as an
+underscore. No type is inferred: a column of whole numbers in one file would clash with decimals in the next.
+
+Every file in a folder is read, whatever its name. One that is no report gives a single row, with line 0 and an
+`error`, which a load puts into quarantine.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import parse_integer
-from fieldstream.scratch import staged
+from fieldstream.session import task_count
 from fieldstream.sources.exports import CSV_OPTIONS
-from fieldstream.sources.files import scan_folder
-from fieldstream.sources.tasks import decode_files
+from fieldstream.sources.files import existing_folder, list_files, read_files
+from fieldstream.sources.tasks import TaskFolder, decode_files, map_records
 from fieldstream.sources.workbooks import read_first_sheet
 from fieldstream.tables import REPORT_ROWS
 
 TEXT_COLUMNS = [name for name in REPORT_ROWS.columns if name not in REPORT_ROWS.key]
 
+_CELLS = "".join(f"{name} string, " for name in TEXT_COLUMNS) + "error string"
+_NO_CELLS = [None] * len(TEXT_COLUMNS)
+
+# A quoted cell may hold commas and line breaks. A quote that isn't closed at the end of a cell is ordinary text, so
+# it can't swallow the rows after it.
+_QUOTED = r'"(?:[^"]++|"")*+"(?![^,\r\n])'
+_QUOTED_OR_CUT_OFF = r'"(?:[^"]++|"")*+(?:"(?![^,\r\n])|\Z)'
+_RECORD, _RECORD_OR_CUT_OFF = (
+    re.compile(rf'(?!\Z)([^"\r\n]*+|(?:{quoted}|[^,\r\n]*+)(?:,(?:{quoted}|[^,\r\n]*+))*+)(?:\r\n?|\n|\Z)')
+    for quoted in (_QUOTED, _QUOTED_OR_CUT_OFF)
+)
+_CELL = re.compile(rf",(?:({_QUOTED})|([^,]*))")
+
 
-def read_report_csv(spark: SparkSession, folder: str, max_columns: int = len(REPORT_ROWS.columns)) -> DataFrame:
-    """Every data line of the folder's `*.csv` files, with its `file_name` and `line_no`; the header is line 1.
+def read_report_csv(spark: SparkSession, folder: str, block_bytes: int = 16 << 20) -> DataFrame:
+    """Every data row of the folder's CSV files, with its `file_name` and `line_no`.
 
-    A file that has those two columns itself, such as an exported and repaired quarantine, keeps their values.
+    Rows are numbered as a spreadsheet would: the header is 1, and a line break inside a cell starts no new row. A
+    file that has those two columns itself, such as an exported and repaired quarantine, keeps their values.
 
-    Spark's CSV reader can't tell line numbers, so the files are read as lines. A large file is still split over
-    many tasks: each numbers its own block, and the blocks' line counts give the offsets.
+    Spark's CSV reader can't number rows, follow each file's own header or split a file with such line breaks. So a
+    large file is first skimmed for row ends, and its blocks of about `block_bytes` are then parsed by many tasks.
     """
-    fields = [f"field_{position}" for position in range(max_columns)]
-    parsed = F.from_csv("value", ", ".join(f"{field} string" for field in fields), {"escape": '"', "nullValue": "\0"})
-    lines = staged(
-        scan_folder(spark, folder, "text", "*.csv").select(
-            F.col("file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            (F.col("value") == "").alias("blank"),
-            F.inline(F.array(parsed)),
-        )
-    )
-    numbered = lines.join(staged(_block_layouts(lines, fields)), ["file", "block"]).select(
-        "file", "blank", "positions", (F.col("place") + F.col("shift")).alias("line"), F.array(fields).alias("fields")
+    uri = existing_folder(spark, folder)
+
+    def split(files: Iterator[tuple]) -> Iterator[tuple]:
+        source = TaskFolder(uri)
+        return ((name, *block) for name, size in files for block in _blocks(source, name, size, block_bytes))
+
+    def parse(blocks: Iterator[tuple]) -> Iterator[tuple]:
+        source = TaskFolder(uri)
+        for name, header_size, start, size, first_line in blocks:
+            content = source.read(name, 0, header_size) + source.read(name, start, size)
+            header, *records = _RECORD.findall(content.decode("utf-8-sig", "replace")) or [""]
+            if positions := _positions(enumerate(_cells(header)), REPORT_ROWS.columns):
+                for line, record in enumerate(records, first_line):
+                    if record:
+                        yield name, line, *map(dict(enumerate(_cells(record))).get, positions), None
+            elif start == 0:
+                yield name, 0, None, None, *_NO_CELLS, "not a CSV report" if content else "the file is empty"
+
+    files = list_files(spark, folder).select("file_name", "size_bytes")
+    blocks = map_records(files, split, "file string, header_size bigint, start bigint, size bigint, line bigint")
+    dealt_out = blocks.repartition(task_count(spark), "file", "start")
+    return map_records(dealt_out, parse, f"file string, line bigint, file_name string, line_no string, {_CELLS}").select(
+        F.coalesce("file_name", "file").alias("file_name"),
+        F.coalesce(parse_integer("line_no"), "line").alias("line_no"),
+        *TEXT_COLUMNS,
+        "error",
     )
 
-    def field(name: str) -> Column:
-        return F.get("fields", F.col(f"positions.{name}"))
 
-    return numbered.where("line > 1 AND NOT blank").select(
-        F.coalesce(field("file_name"), "file").alias("file_name"),
-        F.coalesce(parse_integer(field("line_no")), "line").alias("line_no"),
-        *(field(name).alias(name) for name in TEXT_COLUMNS),
-    )
+def _blocks(source: TaskFolder, name: str, file_size: int, block_bytes: int) -> Iterator[tuple[int, int, int, int]]:
+    """Blocks of whole rows: the size of the header that each lacks, its start and size, and its first data row."""
+    header_size, start, rows_before, size = 0, 0, 0, block_bytes
+    while start + size < file_size:
+        text = source.read(name, start, size).decode("latin-1")
+        if ends := [record.end() for record in _RECORD_OR_CUT_OFF.finditer(text)][:-1]:
+            yield header_size, start, ends[-1], max(rows_before, 1) + 1
+            header_size, start, rows_before = header_size or ends[0], start + ends[-1], rows_before + len(ends)
+        size = block_bytes if ends else 2 * size
+    yield header_size, start, file_size - start, max(rows_before, 1) + 1
 
 
-def _block_layouts(lines: DataFrame, fields: list[str]) -> DataFrame:
-    """Per block: the `shift` from a row's place to its line number, and the `positions` of its file's columns."""
-    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("place"), F.count("*").alias("length"))
-    first_lines = lines.join(staged(blocks), ["file", "block", "place"])
-    in_file = Window.partitionBy("file").orderBy("block")
-    names = F.transform(F.array(fields), lambda name: F.translate(F.lower(F.trim(name)), " ", "_"))
-    positions = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in REPORT_ROWS.columns]
-    return first_lines.withColumn("header", F.first(names).over(in_file)).select(
-        "file",
-        "block",
-        (F.sum("length").over(in_file) - F.col("length") + 1 - F.col("place")).alias("shift"),
-        F.struct(*positions).alias("positions"),
-    )
+def _cells(record: str) -> list[str | None]:
+    """A row's cells. Nothing at all is null, and only a pair of quotes is an empty text."""
+    if '"' not in record:
+        return [cell or None for cell in record.split(",")]
+    return [quoted[1:-1].replace('""', '"') if quoted else bare or None for quoted, bare in _CELL.findall(f",{record}")]
 
 
-def write_report_csv(lines: DataFrame, folder: str) -> None:
-    """Export report rows with their origin, for instance quarantined ones, so they can be repaired and loaded.
+def _positions(titles: Iterable[tuple[int, str | None]], names: list[str]) -> list[int | None]:
+    """The first column with each name for its title; nothing at all if no title is one of the names."""
+    columns = {title.strip().lower().replace(" ", "_"): column for column, title in sorted(titles, reverse=True) if title}
+    return list(map(columns.get, names)) if columns.keys() & names else []
 
-    A row must stay on one line, so a line break inside a cell is written as the symbol for one.
-    """
-    one_line = {name: F.translate(name, "\r\n", "␍␊") for name in ("file_name", *TEXT_COLUMNS)}
-    lines.select(REPORT_ROWS.columns).withColumns(one_line).write.options(**CSV_OPTIONS).csv(str(folder))
 
+def write_report_csv(lines: DataFrame, folder: str) -> None:
+    """Export report rows with their origin, for instance quarantined ones, so they can be repaired and loaded."""
+    lines.select(REPORT_ROWS.columns).write.options(**CSV_OPTIONS).csv(str(folder))
 
-def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data row of the folder's `*.xls` files, shaped like CSV lines, plus an `error` column.
 
-    A workbook that can't be read gives one row, with line 0 and the error, which a load puts into quarantine.
-    """
+def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with any value in the folder's Excel 97-2003 workbooks, shaped like those of `read_report_csv`."""
 
     def decode(content: bytes) -> list[tuple]:
         try:
-            rows = sorted(read_first_sheet(content).items())
+            (_, header), *rows = sorted(read_first_sheet(content).items()) or [(0, {})]
         except ValueError as error:
-            return [(0, *[None] * len(TEXT_COLUMNS), str(error))]
-        header = rows[0][1] if rows else {}
-        columns = {name.strip().lower().replace(" ", "_"): column for column, name in header.items()}
-        wanted = [columns.get(name) for name in TEXT_COLUMNS]
-        return [(row + 1, *map(cells.get, wanted), None) for row, cells in rows[1:]]
-
-    files = scan_folder(spark, folder, "binaryFile", "*.xls").select("file_name", "content")
-    cells = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
-    return decode_files(files, "content", decode, f"line_no bigint, {cells}, error string")
+            return [(0, *_NO_CELLS, str(error))]
+        if positions := _positions(header.items(), TEXT_COLUMNS):
+            return [(row + 1, *map(cells.get, positions), None) for row, cells in rows]
+        return [(0, *_NO_CELLS, "the first sheet is no report")]
+
+    files = read_files(spark, folder).select("file_name", "file_bytes")
+    return decode_files(files, "file_bytes", decode, f"line_no bigint, {_CELLS}")

@@ -1,6 +1,6 @@
-"""Running file codecs inside Spark tasks, and writing named files from there."""
+"""Running file codecs inside Spark tasks, and reading and writing named files from there."""
 
-import hashlib
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -9,10 +9,13 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldstream.functions.columns import ColumnOrName
+
 BATCH_ROWS = 10_000
 BATCH_BYTES = 32 << 20
 LONGEST_FILE_NAME = 200
@@ -20,6 +23,14 @@ LONGEST_FILE_NAME = 200
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# What writers leave beside the data: markers, checksums and unfinished files.
+_BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS|_temporary|_draft-[0-9a-f]{32}|\.[^/]*\.crc)(?:/|\Z)")
+
+_UNSAFE = "".join(map(chr, range(32))) + '/\\:%*?"<>|{}[]'
+_UNSAFE_AT_START = "._"
+# Neither can occur in an escaped name, where two hex digits follow every percent sign.
+_CONTINUED, _EMPTY_NAME = "%+/+", "%-"
+
 
 def map_records(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Pass each partition through a generator of tuples. Rows cross as Arrow batches, bounded in bytes too."""
@@ -28,7 +39,7 @@ def map_records(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*(array.to_pylist() for array in batch.columns)))
-        return _as_batches(transform(records), arrow_schema)
+        return as_batches(transform(records), arrow_schema)
 
     return rows.mapInArrow(run, struct)
 
@@ -42,14 +53,14 @@ def decode_files(rows: DataFrame, content: str, decode: Callable[[bytes], Iterab
         for batch in batches:
             *others, files = batch.columns
             records = ((row, *record) for row, file in enumerate(files) for record in decode(file.as_py()))
-            for result in _as_batches(records, numbered):
+            for result in as_batches(records, numbered):
                 source_rows, *values = result.columns
                 yield pa.record_batch([array.take(source_rows) for array in others] + values, names=names)
 
     return rows.select(*carried.names, content).mapInArrow(run, StructType(carried.fields + decoded.fields))
 
 
-def _as_batches(records: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def as_batches(records: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for record in records:
         pending.append(record)
@@ -62,18 +73,28 @@ def _as_batches(records: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.Reco
 
 
 def safe_name(name: str) -> str:
-    """A name from the data as one path segment, which can neither leave its folder nor collide with another name.
+    """A name from the data as a path that can neither leave its folder nor collide with that of another name.
 
-    Troublesome characters are percent-encoded. An overlong name keeps its end, behind a hash of the whole.
+    Troublesome characters are percent-encoded, and an overlong name is continued in subfolders.
     """
-    escaped = re.sub(r'^[._]|[\x00-\x1f/\\:%*?"<>|{}\[\]]', lambda match: f"%{ord(match[0]):02X}", name) or "%"
-    if len(escaped.encode()) > LONGEST_FILE_NAME:
-        return f"{hashlib.sha256(name.encode()).hexdigest()}-{escaped[-30:]}"
-    return escaped
+    unsafe = f"^[{_UNSAFE_AT_START}]|[{re.escape(_UNSAFE)}]"
+    rest = re.sub(unsafe, lambda match: f"%{ord(match[0]):02X}", name) or _EMPTY_NAME
+    parts = []
+    while rest:
+        parts.append(rest.encode()[:LONGEST_FILE_NAME].decode(errors="ignore"))
+        rest = rest[len(parts[-1]) :]
+    return _CONTINUED.join(parts)
 
 
-class OutputFolder:
-    """A shared folder that a task writes files to, given by its full URI."""
+def original_names(path: ColumnOrName) -> Column:
+    """A path with `safe_name` undone for each of its names. Any other percent sign stays as it is."""
+    escapes = "|".join(f"{ord(character):02X}" for character in _UNSAFE + _UNSAFE_AT_START)
+    joined = F.regexp_replace(path, f"{re.escape(_CONTINUED)}|(?<![^/]){_EMPTY_NAME}(?![^/])", "")
+    return F.url_decode(F.replace(F.regexp_replace(joined, f"%(?!{escapes})", "%25"), F.lit("+"), F.lit("%2B")))
+
+
+class TaskFolder:
+    """A shared folder that a task reads or writes files in, given by its full URI."""
 
     def __init__(self, uri: str):
         scheme, location = uri.split(":", 1)
@@ -88,7 +109,7 @@ class OutputFolder:
     @contextmanager
     def create(self, *names: str) -> Iterator[BinaryIO]:
         """Write a file that only gets its name once it is whole, so a lost or repeated task does no harm."""
-        parent = self._path(names[:-1])
+        parent = posixpath.dirname(self._path(names))
         draft = f"{parent}/_draft-{uuid.uuid4().hex}"
         self._fs.create_dir(parent)
         with self._fs.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
@@ -98,3 +119,16 @@ class OutputFolder:
     def open(self, *names: str) -> BinaryIO:
         """Read a file that a task has created."""
         return self._fs.open_input_stream(self._path(names), compression=None)
+
+    def entries(self, subfolder: str = "", recursive: bool = False) -> Iterator[tuple]:
+        """The path of each entry, whether it is a folder, its size and its time of modification."""
+        root = self._root.rstrip("/") + "/"
+        for entry in self._fs.get_file_info(fs.FileSelector(root + subfolder, recursive=recursive)):
+            if not _BOOKKEEPING.search(path := entry.path.removeprefix(root)):
+                yield path, entry.type == fs.FileType.Directory, entry.size, entry.mtime
+
+    def read(self, path: str, start: int = 0, size: int | None = None) -> bytes:
+        """The bytes of a listed file, or so many of them."""
+        with self._fs.open_input_file(f"{self._root}/{path}") as file:
+            file.seek(start)
+            return file.read(size)

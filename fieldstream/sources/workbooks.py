@@ -17,7 +17,7 @@ BUILT_IN_DATE_FORMATS = frozenset([*range(14, 23), 45, 46, 47])
 def read_first_sheet(data: bytes) -> dict[int, dict[int, str]]:
     """The filled cells by row and column, both from 0, as text. Raises `ValueError` for any other file.
 
-    Numbers that are formatted as dates come out as `yyyy-MM-dd HH:mm`.
+    Numbers that are formatted as dates come out as `yyyy-MM-dd HH:mm`, with the seconds unless they are zero.
     """
     try:
         return _Workbook(_workbook_stream(data)).first_sheet()
@@ -140,7 +140,7 @@ class _Workbook:
 
     def _shown(self, value: float, style: int) -> str:
         if style in self._date_styles and 0 <= value < 1e6:
-            return f"{self._day_zero + timedelta(minutes=round(value * 24 * 60)):%Y-%m-%d %H:%M}"
+            return str(self._day_zero + timedelta(seconds=round(value * 24 * 60 * 60))).removesuffix(":00")
         return repr(value).removesuffix(".0")
 
     def first_sheet(self) -> dict[int, dict[int, str]]:

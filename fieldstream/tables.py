@@ -165,7 +165,7 @@ PHOTOS = Table(
 LEAF_PREDICTIONS = Table(
     "leaf_predictions",
     "photo_id bigint, file_name string, readable boolean, prediction string, confidence double, error string",
-    key=("photo_id",),
+    key=("file_name",),
 )
 
 # Farms

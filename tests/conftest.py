@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -62,3 +63,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def copy(spark, awkward_dir, tmp_path) -> Warehouse:
     """A warehouse that starts out with the awkward tables."""
     return Warehouse.copy_of(spark, awkward_dir, str(tmp_path / "copy"))
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """An empty folder for uploads."""
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"

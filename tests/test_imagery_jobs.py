@@ -17,7 +17,7 @@ from fieldstream.sources import archives
 from fieldstream.sources.data_folder import read_table
 from fieldstream.sources.files import read_object_buckets
 from fieldstream.sources.rasters import decode_rasters
-from fieldstream.sources.tasks import safe_name
+from fieldstream.sources.tasks import original_names, safe_name
 from fieldstream.sources.warehouse import Transaction, Warehouse
 from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PARCELS, PAYLOADS, PRODUCTS, REJECTED_PAYLOAD_PARTS
 from tests.support.brute_force import clip_rasters_to_parcels, grouped, parcel_masks, query, read_raster
@@ -161,11 +161,19 @@ def test_exported_archives_unpack_to_exactly_their_objects(spark, awkward_dir, t
         imagery.export_image_archives(spark, awkward_dir, str(tmp_path / "zips"))
 
 
-def test_names_from_the_data_stay_inside_their_folder_and_apart():
-    names = ["..", "", "%", "a/b", "a%2Fb", "_hidden", "ñ" * 300 + "1.zip", "ñ" * 300 + "2.zip"]
+def test_names_from_the_data_stay_inside_their_folder_and_can_be_read_back(spark):
+    names = ["..", "", "%", "%-", "a/b", "a%2Fb", "a+ b", "%+/+", "_hidden", "." * 400, "ñ" * 300 + "1", "ñ" * 300 + "2"]
     safe = [safe_name(name) for name in names]
-    assert len(set(safe)) == len(names)
-    assert all("/" not in name and name[0] not in "._" and len(name.encode()) <= 255 for name in safe)
+    assert all(part[0] not in "._" and len(part.encode()) <= 255 for name in safe for part in name.split("/"))
+    paths = spark.createDataFrame([(path,) for path in [*safe, "50% a%20b"]], "path string")
+    assert [row[0] for row in paths.select(original_names("path")).collect()] == [*names, "50% a%20b"]
+
+
+def test_long_and_escaped_keys_survive_export_and_import(spark, tmp_path):
+    stored = sorted((f"{area}/ndvi/2025-01-01.tif", "hot", b"x") for area in ("ñ" * 256, "lote 50%", "_norte"))
+    objects = spark.createDataFrame(stored, "object_key string, tier string, file_bytes binary")
+    assert tuples(image_store.export_files(objects, str(tmp_path / "out"))) == [(*row[:2], 1) for row in stored]
+    assert tuples(read_object_buckets(spark, {"hot": str(tmp_path / "out/hot")}).drop("modified_at")) == stored
 
 
 def test_images_survive_a_round_trip_through_buckets(spark, tmp_path):

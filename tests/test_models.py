@@ -41,21 +41,35 @@ def test_photos_are_scored_by_their_mean_colour(spark, data_dir):
     assert differences_from_rows(scored.drop("error").toArrow(), list(brute_force.score_leaf_photos(data_dir))) == ""
 
 
-def test_a_photo_folder_is_scored_with_any_model(warehouse, tmp_path):
-    fill(warehouse, {PHOTOS: [{"photo_id": 3}]})
-    (tmp_path / "photos").mkdir()
-    # All but the first file are unreadable on purpose.
-    files = {"1.ppm": plain_photo(51, 255, 255), "1.txt": b"note", "2.ppm": plain_photo(0, 0, 0)[:-1], "3.ppm": b""}
-    for name, content in {**files, "Thumbs.db": b"stray"}.items():
-        (tmp_path / "photos" / name).write_bytes(content)
-    predictions.score_photo_folder(warehouse, str(tmp_path / "photos"), lambda batch: batch[:, 0, 0], ["r", "g", "b"])
-    *numbered, stray = tuples(warehouse.read(tables.LEAF_PREDICTIONS))
-    assert numbered == [
+def test_every_file_of_a_photo_folder_is_scored_with_any_model(warehouse, inbox):
+    for name in ("1.ppm", "7.a.ppm", "7.b.ppm", "_DSC0001.ppm"):
+        (inbox / name).write_bytes(plain_photo(51, 255, 255))
+    # These files are unreadable on purpose.
+    for name, content in {"1.txt": b"note", "2.ppm": plain_photo(0, 0, 0)[:-1], "3.ppm": b""}.items():
+        (inbox / name).write_bytes(content)
+    for _ in range(2):
+        predictions.score_photo_folder(warehouse, str(inbox), lambda batch: batch[:, 0, 0], ["r", "g", "b"])
+    stored = tuples(warehouse.read(tables.LEAF_PREDICTIONS))
+    assert stored[:4] == [
         (1, "1.ppm", True, "g", 1.0, None),
+        (1, "1.txt", False, None, None, "not a binary PPM or PGM image"),
         (2, "2.ppm", False, None, None, "17 bytes of pixels for a picture of 2 x 3"),
-        (3, None, False, None, None, "the file is missing or empty"),
+        (3, "3.ppm", False, None, None, "the file is missing or empty"),
     ]
-    assert stray[1:] == ("Thumbs.db", False, None, None, "not a binary PPM or PGM image")
+    assert sorted(row[1:4] for row in stored[4:]) == [(name, True, "g") for name in ("7.a.ppm", "7.b.ppm", "_DSC0001.ppm")]
+
+
+def test_the_model_gets_stacks_of_pictures_from_any_decoder(spark):
+    def decode_grey_level(data):
+        return np.full((1, 1, 3), int(data), np.uint8)
+
+    def level_and_stack_size(pictures):
+        return np.column_stack([pictures[:, 0, 0, 0] * 255 + 1000 * len(pictures)])
+
+    files = [(level, str(level).encode()) for level in range(9)] + [(9, b"no number")]
+    photos = spark.createDataFrame(files[::-1], "photo_id int, file_bytes binary").coalesce(1)
+    scored = leaves.score_photos(photos, level_and_stack_size, ["leaf"], decode_grey_level)
+    assert tuples(scored, "photo_id", "confidence") == [*((level, 9000.0 + level) for level in range(9)), (9, None)]
 
 
 def channel_mean_network():

@@ -10,14 +10,17 @@ from fieldstream import tables
 from fieldstream.jobs import readings, stations
 from fieldstream.jobs.daily_summary import build_daily_summary
 from fieldstream.operators.rollups import summarise_days
+from fieldstream.plans.expected import with_shared_parts
 from fieldstream.sources.data_folder import read_table
+from fieldstream.sources.reports import write_report_csv
+from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import DAILY_SUMMARY, READINGS, REJECTED_PAYLOAD_PARTS, REJECTED_REPORT_ROWS, STATIONS
 from tests.support.brute_force import query
 from tests.support.builders import at, dicts, fill, frame, tuples
 from tests.support.comparison import differences, run_sql
 
 
-def test_a_report_folder_loads_once(warehouse, tmp_path):
+def test_a_report_folder_loads_once(warehouse, inbox):
     fill(
         warehouse,
         {
@@ -25,22 +28,33 @@ def test_a_report_folder_loads_once(warehouse, tmp_path):
             READINGS: [{"station_id": 2, "date_time": at("2024-10-01 06:30"), "temperature": 1.0}],
         },
     )
-    (tmp_path / "a.csv").write_text("Estacion,Fecha,temperatura\nLoma,2024-10-01 00:00,NaN\nloma,ayer,2\n")
-    (tmp_path / "b.csv").write_text(
+    (inbox / "a.csv").write_text("Estacion,Fecha,temperatura\nLoma,2024-10-01 00:00,NaN\nloma,ayer,2\n")
+    (inbox / "b.csv").write_text(
         "Estacion,Fecha,temperatura\nLoma,01/10/24 00:00,3\nLoma,01/10/24 00:15,4\nLoma,01/10/24 00:30,5\n"
     )
-    added = readings.load_report_folder(warehouse, str(tmp_path))
+    (inbox / "c.csv").touch()
+    added = readings.load_report_folder(warehouse, str(inbox))
     assert tuples(added, "station_id", "date_time", "temperature", "file_name", "line_no") == [
         (2, at("2024-10-01 06:00"), None, "a.csv", 2),
         (2, at("2024-10-01 06:15"), 4.0, "b.csv", 3),
     ]
-    assert readings.load_report_folder(warehouse, str(tmp_path)).isEmpty()
+    assert readings.load_report_folder(warehouse, str(inbox)).isEmpty()
     assert tuples(warehouse.read(READINGS), "temperature") == [(None,), (1.0,), (4.0,)]
     assert tuples(warehouse.read(REJECTED_REPORT_ROWS), "file_name", "line_no", "temperatura", "reason") == [
-        ("a.csv", 3, "2", "bad_time, unknown_station")
+        ("a.csv", 3, "2", "bad_time, unknown_station"),
+        ("c.csv", 0, None, "the file is empty"),
     ]
 
 
+def test_exported_reports_load_like_their_rows(spark, data_dir, tmp_path):
+    lines = read_table(spark, data_dir, tables.REPORT_ROWS)
+    write_report_csv(lines, tmp_path / "reports")
+    from_files = readings.load_report_folder(Warehouse.copy_of(spark, data_dir), str(tmp_path / "reports"))
+    statement = f"""WITH $report_lines SELECT {", ".join(from_files.columns)}
+        FROM reported ANTI JOIN station_registers USING (station_id, date_time) WHERE copy_no = 1"""
+    assert differences(from_files.toArrow(), run_sql(with_shared_parts(statement), data_dir)) == ""
+
+
 def test_a_mistyped_year_does_not_stop_a_load(spark, warehouse):
     fill(warehouse, {STATIONS: [{"station_id": 1, "entry_no": 1, "station_name": "Loma"}]})
     times = ["0224-10-01 10:00", "1582-10-10 10:00", "9999-12-31 23:00"]
@@ -114,17 +128,17 @@ def test_the_volume_study_replays_the_sample_days(spark, warehouse):
         np.testing.assert_allclose(result[line], [np.polyfit(result[x], result[y], 1)] * 30, rtol=1e-6)
 
 
-def test_a_bad_entry_stops_only_its_own_station_list(warehouse, tmp_path):
+def test_a_bad_entry_stops_only_its_own_station_list(warehouse, inbox):
     def station(station_id, **changes):
         return {"station_id": station_id, "latitude": 14, "longitude": "-91.5", "altitude": -7.9} | changes
 
     fill(warehouse, {STATIONS: [{"station_id": 1, "entry_no": 5, "altitude": 0}]})
-    (tmp_path / "9.json").write_text(json.dumps([station(2), station(3, latitude=None), station(4)], indent=2))
-    (tmp_path / "10.json").write_text(json.dumps([station(5), station(4)]))
+    (inbox / "9.json").write_text(json.dumps([station(2), station(3, latitude=None), station(4)], indent=2))
+    (inbox / "10.json").write_text(json.dumps([station(5), station(4)]))
     # A file that was cut off, made up for the test.
-    (tmp_path / "11.json").write_text(json.dumps([station(6)])[:-2])
+    (inbox / "11.json").write_text(json.dumps([station(6)])[:-2])
     for _ in range(2):
-        stations.load_station_lists(warehouse, str(tmp_path))
+        stations.load_station_lists(warehouse, str(inbox))
         assert tuples(warehouse.read(STATIONS), "station_id", "entry_no", "altitude") == [
             (1, 5, 0),
             (2, 6, -7),
@@ -137,6 +151,23 @@ def test_a_bad_entry_stops_only_its_own_station_list(warehouse, tmp_path):
     }
 
 
+def test_station_lists_are_told_apart_and_ordered_by_their_whole_path(warehouse, inbox):
+    for name, ids in {"2024.11.json": [6, 5], "2024.10.json": [5], "_MORE.JSON": [7]}.items():
+        entries = [{"station_id": number, "name": name, "latitude": 0, "longitude": 0, "altitude": 0} for number in ids]
+        (inbox / name).write_text(json.dumps(entries))
+    (inbox / "empty.json").touch()
+    stations.load_station_lists(warehouse, str(inbox))
+    assert tuples(warehouse.read(STATIONS), "entry_no", "station_id", "station_name") == [
+        (1, 5, "2024.10.json"),
+        (2, 6, "2024.11.json"),
+        (3, 7, "_MORE.JSON"),
+    ]
+    assert tuples(warehouse.read(REJECTED_PAYLOAD_PARTS), "reason", "content") == [
+        ("station_id is repeated", "2024.11.json"),
+        ("unreadable", "empty.json"),
+    ]
+
+
 def test_local_stations_are_stored_or_quarantined_once(spark, awkward_dir, warehouse):
     for _ in range(2):
         entries = stations.load_local_stations(warehouse, read_table(spark, awkward_dir, tables.PAYLOADS))

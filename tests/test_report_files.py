@@ -1,11 +1,11 @@
 """Reading report folders. The workbooks are assembled here record by record, and the damaged files are made up."""
 
+import csv
 import random
 import struct
 
 import pytest
 
-from fieldstream.session import default_setting
 from fieldstream.sources.reports import read_report_csv, read_report_workbooks, write_report_csv
 from fieldstream.sources.workbooks import read_first_sheet
 from fieldstream.tables import REPORT_ROWS
@@ -27,6 +27,7 @@ def test_csv_lines_keep_their_file_and_number(spark, tmp_path):
     assert tuples(rows, "file_name", "line_no", "estacion", "fecha", "temperatura", "indice_calor") == [
         ("día 1+.csv", 2, 'La "Vega", sur', "2024-10-01 00:00", " 1 ", "9"),
         ("día 1+.csv", 4, "Corta", "01/10/24 00:15", None, None),
+        ("notes.txt", 0, None, None, None, None),
         ("october/reordered.csv", 2, "Otra", None, None, "30"),
     ]
 
@@ -34,17 +35,54 @@ def test_csv_lines_keep_their_file_and_number(spark, tmp_path):
 def test_line_numbers_hold_when_a_file_is_split_over_tasks(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("\n".join([HEADER, *(f"line {number}" for number in range(2, 3000))]))
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
-        rows = tuples(read_report_csv(spark, tmp_path), "file_name", "line_no", "estacion")
+    rows = tuples(read_report_csv(spark, tmp_path, block_bytes=4000), "file_name", "line_no", "estacion")
     assert rows == [(name, number, f"line {number}") for name in ("a.csv", "b.csv") for number in range(2, 3000)]
 
 
+@pytest.mark.parametrize("block_bytes", [7, 200, 1 << 20])
+def test_quoted_line_breaks_never_cut_a_row(spark, tmp_path, block_bytes):
+    rng = random.Random(block_bytes)
+    rows = [["".join(rng.choices('añ,"\n\r ', k=rng.randint(1, 9))) for _ in range(3)] for _ in range(300)]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["Estacion", "Fecha", "eto"], *rows])
+    found = tuples(read_report_csv(spark, tmp_path, block_bytes), "line_no", "estacion", "fecha", "eto")
+    assert found == [(line, *cells) for line, cells in enumerate(rows, 2)]
+
+
+def test_a_stray_quote_spoils_only_its_own_cell(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Estacion,eto\n"Loma,1\nPaso 5" sur,2\n"Vega",3\n"Alto,4\n')
+    found = tuples(read_report_csv(spark, tmp_path), "line_no", "estacion", "eto")
+    assert found == [(2, '"Loma', "1"), (3, 'Paso 5" sur', "2"), (4, "Vega", "3"), (5, '"Alto', "4")]
+
+
+def test_a_report_may_have_any_number_of_other_columns(spark, tmp_path):
+    others = "".join(f"extra {number}," for number in range(40))
+    (tmp_path / "wide.csv").write_text(f"{others}{HEADER},temperatura\n{others}Loma,hoy,1,2,3,4,5,6,7,8,9,10\n")
+    assert tuples(read_report_csv(spark, tmp_path)) == [("wide.csv", 2, "Loma", "hoy", *"123456789", None)]
+
+
+def test_every_file_is_read_or_reported(spark, tmp_path):
+    for name in ("UP.CSV", "_u.csv", ".hidden.csv", "no extension"):
+        (tmp_path / name).write_text("Estacion\nLoma\n")
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "photo.csv").write_bytes(b"\xff\xd8\0")
+    assert tuples(read_report_csv(spark, tmp_path), "file_name", "estacion", "error") == [
+        (".hidden.csv", "Loma", None),
+        ("UP.CSV", "Loma", None),
+        ("_u.csv", "Loma", None),
+        ("empty.csv", None, "the file is empty"),
+        ("no extension", "Loma", None),
+        ("photo.csv", None, "not a CSV report"),
+    ]
+    with pytest.raises(FileNotFoundError):
+        read_report_csv(spark, tmp_path / "missing")
+
+
 def test_exported_rows_come_back_with_their_origin(spark, awkward_dir, tmp_path):
-    rows = frame(
-        spark, REPORT_ROWS, [row for row in stored_rows(awkward_dir, REPORT_ROWS) if row["estacion"] != "a\nb"]
-    )
+    odd_origin = {"file_name": "g\nh", "line_no": 2, "fecha": "cr\r\nlf\r"}
+    rows = frame(spark, REPORT_ROWS, [*stored_rows(awkward_dir, REPORT_ROWS), odd_origin])
     write_report_csv(rows, tmp_path / "export")
-    assert tuples(read_report_csv(spark, tmp_path / "export")) == tuples(rows)
+    assert tuples(read_report_csv(spark, tmp_path / "export").drop("error")) == tuples(rows)
 
 
 def record(kind, data=b""):
@@ -113,6 +151,7 @@ def test_workbooks_become_rows_and_a_broken_one_stops_nothing(spark, tmp_path):
     (tmp_path / "blank.xls").write_bytes(workbook([], []))
     rows = read_report_workbooks(spark, tmp_path)
     assert tuples(rows, "file_name", "line_no", "estacion", "fecha", "temperatura", "humedad_relativa", "error") == [
+        ("blank.xls", 0, None, None, None, None, "the first sheet is no report"),
         ("cut.xls", 0, None, None, None, None, "the workbook is cut or damaged"),
         ("good.xls", 2, "Río Ŋē", "2024-10-01 06:15", "-1.37", "100", None),
         ("good.xls", 4, "Calculada", None, "2.5", "70", None),
@@ -120,10 +159,10 @@ def test_workbooks_become_rows_and_a_broken_one_stops_nothing(spark, tmp_path):
     ]
 
 
-def test_dates_may_count_from_1904():
+def test_dates_may_count_from_1904_and_keep_their_seconds():
     opening = [record(0x0022, b"\1\0"), record(0x00E0, struct.pack("<HH", 0, 22))]
-    cells = [record(0x0203, struct.pack("<HHHd", 0, 0, 0, 1.5))]
-    assert read_first_sheet(workbook(opening, cells)) == {0: {0: "1904-01-02 12:00"}}
+    cells = [record(0x0203, struct.pack("<HHHd", 0, column, 0, 1.5 + column / 2880)) for column in (0, 1)]
+    assert read_first_sheet(workbook(opening, cells)) == {0: {0: "1904-01-02 12:00", 1: "1904-01-02 12:00:30"}}
 
 
 @pytest.mark.parametrize("seed", range(3))
