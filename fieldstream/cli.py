@@ -19,7 +19,7 @@ from fieldstream.session import build_session
 from fieldstream.sources.warehouse import Warehouse
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
         for module in modules
@@ -28,8 +28,8 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-COMMANDS = _public_functions(commands)
-PLANS = _public_functions(weather, quality, reports, storage, imagery, farms, live, learning)
+COMMANDS = public_functions(commands)
+PLANS = public_functions(weather, quality, reports, storage, imagery, farms, live, learning)
 
 
 def _option_settings(parameter: inspect.Parameter) -> dict:

@@ -18,20 +18,23 @@ from fieldstream.jobs import (
     readings,
     records,
     stations,
+    tiered_store,
 )
 from fieldstream.operators.reports import REPORT_TIME_ZONE
 from fieldstream.sources.data_folder import read_table, stream_table
 from fieldstream.sources.files import read_object_buckets
 from fieldstream.sources.reports import read_report_csv, write_report_csv
 from fieldstream.sources.warehouse import Warehouse
-from fieldstream.streaming import alerts, ingest, summaries
+from fieldstream.streaming import alerts, ingest, leaf_uploads, summaries
 from fieldstream.streaming.ingest import POLLING_INTERVAL_SECONDS
 from fieldstream.tables import (
     AREAS,
+    CATALOGUE,
     FIELD_RECORDS,
     OBJECTS,
     PARCELS,
     PAYLOADS,
+    PHOTOS,
     POLLS,
     READINGS,
     REJECTED_REPORT_ROWS,
@@ -166,7 +169,27 @@ def load_recent_images(
 def import_buckets(warehouse: Warehouse, hot: str, cold: str) -> None:
     """Take over the image files in an existing hot and cold bucket."""
     with warehouse.transaction() as transaction:
-        transaction.upsert(OBJECTS, read_object_buckets(warehouse.spark, {"hot": hot, "cold": cold}))
+        transaction.upsert(OBJECTS, read_object_buckets(warehouse.spark, {"hot": hot, "cold": cold}), in_ranges=True)
+
+
+def build_tiered_store(warehouse: Warehouse, hot: str, cold: str, catalogue: str) -> DataFrame:
+    """Copy hot images, cold images and the catalogue to separate places."""
+    store = tiered_store.TieredStore.at(warehouse.spark, hot, cold, catalogue)
+    return store.build(*map(warehouse.snapshot().read, (OBJECTS, CATALOGUE)))
+
+
+def fetch_image(
+    warehouse: Warehouse, area_name: str, product_name: str, day: date, folder: str, partition_year: int = PARTITION_YEAR
+) -> DataFrame:
+    """Download one image into a new folder."""
+    return tiered_store.download_images(
+        lambda tier: warehouse.read(OBJECTS, [tier]), area_name, product_name, [day], folder, partition_year
+    )
+
+
+def build_composites(warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """Merge each month's rasters into a cloud-free one."""
+    return image_store.build_composites(warehouse, since)
 
 
 def retier_images(warehouse: Warehouse, partition_year: int) -> DataFrame:
@@ -244,6 +267,15 @@ def score_photos(warehouse: Warehouse, folder: str, model: str | None = None) ->
     return predictions.score_photo_folder(warehouse, folder, *model_and_classes)
 
 
+def monitor_photos(
+    warehouse: Warehouse, landing: str, model: str | None = None, interval: int = 60, once: bool = False
+) -> None:
+    """Classify leaf photos as they land, and keep the daily counts of findings current."""
+    model_and_classes = predictions.load_leaf_model(warehouse.spark, model) if model else ()
+    uploads = stream_table(warehouse.spark, landing, PHOTOS)
+    leaf_uploads.start_leaf_monitor(uploads, warehouse, None if once else interval, *model_and_classes).awaitTermination()
+
+
 def forecast_temperature(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Forecast the stations' hourly temperatures for the day from the cutoff."""
     return predictions.forecast_next_day(warehouse, cutoff)

@@ -12,16 +12,19 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
     """The text parsed as `schema`, or null unless it is one JSON value with that nesting.
 
     On its own `from_json` ignores trailing text, takes an object for a list of one, and returns what it could
-    salvage from a cut body. Parsing the text inside an envelope exposes all three.
+    salvage from a cut body. Parsing the text inside an envelope exposes all three. The keys on both sides of the
+    text carry its hash, so no text can close the envelope itself.
     """
+    seal = F.xxhash64(text).cast("string")
+    before, after = F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal)
 
     def content(envelope: Column) -> Column:
-        sound = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["values"]) == 1)
-        return F.when(sound, F.get(envelope["values"], 0))
+        sound = envelope["corrupt"].isNull() & (F.map_keys(envelope["sealed"]) == F.array(before, after))
+        return F.when(sound, F.get(F.map_values(envelope["sealed"]), 0))
 
     parsed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{schema}>, closed boolean, corrupt string",
+        F.concat(F.lit('{"sealed":{"'), before, F.lit('":'), text, F.lit(',"'), after, F.lit('":null}}')),
+        f"sealed map<string, {schema}>, corrupt string",
         _STRICT,
     )
     # As the element of an array, the envelope is parsed once however often `content` looks at it.

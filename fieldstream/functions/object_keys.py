@@ -1,5 +1,7 @@
 """Where an image lives in the object store: under `area/product/yyyy-MM-dd.tif`, in the hot or the cold tier."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def tier_of(day: ColumnOrName, partition_year: int = PARTITION_YEAR) -> Column:
     """The tier for an image's date. Writers and readers share this rule, so they agree on 1 January too."""
     year = F.year(day)
     return F.when(year < partition_year, "cold").when(year >= partition_year, "hot")
+
+
+def tier_on(day: date, partition_year: int = PARTITION_YEAR) -> str:
+    """The same rule for one date, to choose a tier before reading anything."""
+    return "cold" if day.year < partition_year else "hot"

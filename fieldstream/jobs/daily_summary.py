@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from fieldstream.functions.times import utc_day
-from fieldstream.operators.periods import on_days_of
 from fieldstream.operators.rollups import summarise_days
-from fieldstream.sources.warehouse import Transaction, Warehouse
+from fieldstream.scratch import cached
+from fieldstream.sources.warehouse import Transaction, Warehouse, sections_of
 from fieldstream.tables import DAILY_SUMMARY, READINGS
 
 
@@ -22,5 +22,6 @@ def keep_summary_current(transaction: Transaction, changed: DataFrame) -> None:
     """
     if transaction.has(DAILY_SUMMARY):
         touched = changed.select("station_id", utc_day("date_time").alias("day")).distinct()
-        days = summarise_days(on_days_of(transaction.read(READINGS), changed))
-        transaction.upsert(DAILY_SUMMARY, days.join(touched, list(DAILY_SUMMARY.key), "left_semi"))
+        days = summarise_days(transaction.read(READINGS, sections_of(READINGS, changed)))
+        with cached(days.join(touched, list(DAILY_SUMMARY.key), "left_semi")) as refreshed:
+            transaction.merge(DAILY_SUMMARY, refreshed)

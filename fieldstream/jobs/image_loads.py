@@ -1,14 +1,16 @@
 """Loading downloaded imagery: archives are unpacked into the tiered object store, and each image is catalogued.
 
-Objects and catalogue rows are published together. Broken archives and badly named members are kept as rejected
-payload parts, and never stop the rest.
+A load costs as much as its new downloads, not as the history. Each archive is checked once, and its images are noted
+with their checksums. Which copy wins is decided on those notes, and only winners that differ from the stored object
+are unpacked. Objects and catalogue rows are published together. Broken archives and badly named members are kept as
+rejected payload parts, and never stop the rest.
 """
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +20,31 @@ from fieldstream.functions.times import as_utc, utc_midnight
 from fieldstream.operators import vendor
 from fieldstream.operators.catalogue import COPY_ORDER, PRODUCT_KEY, judge_images
 from fieldstream.operators.keys import last_per_key
-from fieldstream.scratch import checkpointed, staged
+from fieldstream.operators.periods import between
+from fieldstream.scratch import Stage, checkpointed, temporary_stages
 from fieldstream.session import concurrently
+from fieldstream.sources.archives import extract_members
 from fieldstream.sources.payloads import as_rejected
 from fieldstream.sources.warehouse import Transaction, Warehouse
-from fieldstream.tables import CATALOGUE, OBJECTS, PRODUCTS, REJECTED_PAYLOAD_PARTS
+from fieldstream.tables import (
+    CATALOGUE,
+    CHECKED_DOWNLOADS,
+    DELIVERED_IMAGES,
+    OBJECTS,
+    PRODUCTS,
+    REJECTED_PAYLOAD_PARTS,
+    VALID_AREA_NAMES,
+)
 
 log = logging.getLogger(__name__)
 
 # A scheduled run covers its own day and this many before it.
 LOOK_BACK_DAYS = 10
-NAMES_IN_MESSAGE = 100
+
+# A download names its product like this.
+_PRODUCT = ["area_id", "product_name"]
+# Loads store each object with its checksum. It is null for an object that came some other way.
+_SUMMED_OBJECTS = replace(OBJECTS, schema=f"{OBJECTS.schema}, content_md5 string")
 
 
 def load_date_range(
@@ -36,7 +52,8 @@ def load_date_range(
 ) -> DataFrame:
     """Load every active area's images from `start` to `end`. Returns each image with its `outcome`."""
     start, end = _request_window(start, end)
-    return _load(warehouse, payloads, staged(vendor.offered_products(payloads)), start, end, partition_year)
+    with temporary_stages(warehouse.spark) as stage:
+        return _load(warehouse, payloads, stage(vendor.offered_products(payloads)), start, end, partition_year)
 
 
 def load_area(
@@ -49,16 +66,18 @@ def load_area(
 ) -> DataFrame:
     """Load the images of the one active area with that name. Returns each image with its `outcome`.
 
-    If no area has the name, or several do, nothing is loaded and an error that lists valid names is logged.
+    If no area has the name, or several do, nothing is loaded. An error is logged, and all valid names are stored.
     """
     start, end = _request_window(start, end)
-    offered = staged(vendor.offered_products(payloads))
-    chosen = offered.where(F.col("area_name") == area_name)
-    matches = chosen.select("area_id").distinct().count()
-    if matches != 1:
-        log.error("%d active areas are named %r; valid names are: %s", matches, area_name, _valid_names(offered))
-        chosen = chosen.limit(0)
-    return _load(warehouse, payloads, chosen, start, end, partition_year)
+    with temporary_stages(warehouse.spark) as stage:
+        offered = stage(vendor.offered_products(payloads))
+        chosen = offered.where(F.col("area_name") == area_name)
+        if (matches := chosen.select("area_id").distinct().count()) != 1:
+            _store_valid_names(warehouse, offered)
+            message = "%d active areas are named %r; the valid names are in the table %s of %s"
+            log.error(message, matches, area_name, VALID_AREA_NAMES.name, warehouse.root)
+            chosen = chosen.limit(0)
+        return _load(warehouse, payloads, chosen, start, end, partition_year)
 
 
 def load_last_ten_days(
@@ -73,18 +92,19 @@ def catch_up(
 ) -> DataFrame:
     """Make the scheduled runs of several dates in turn, each cataloguing what the earlier ones haven't.
 
-    Their windows overlap, so archives are unpacked, and images uploaded, once for all of them. Returns, per run and
-    product, the number of image dates seen and how many of them were inserted or ignored.
+    Each run is published before the next starts. Returns, per run and product, the number of image dates seen and
+    how many of them were inserted or ignored.
     """
     run_dates = sorted(set(run_dates))
     if not run_dates:
         raise ValueError("no run date given")
-    look_back = timedelta(days=LOOK_BACK_DAYS)
-    offered = staged(vendor.offered_products(payloads))
-    members = _unpack(payloads.where(_landed_by(run_dates[-1])), offered, run_dates[0] - look_back, run_dates[-1])
-    seen_by = [_landed_by(day) & F.col("image_date").between(day - look_back, day) for day in run_dates]
-    outcomes = _store(warehouse, members, offered, partition_year, seen_by)
-    runs = [images.withColumn("run_date", F.lit(day)) for day, images in zip(run_dates, outcomes)]
+    runs = []
+    with temporary_stages(warehouse.spark) as stage:
+        offered = stage(vendor.offered_products(payloads))
+        for day in run_dates:
+            landed = F.col("landed_at") < as_utc(day + timedelta(days=1))
+            images = _load(warehouse, payloads, offered, day - timedelta(days=LOOK_BACK_DAYS), day, partition_year, landed)
+            runs.append(images.withColumn("run_date", F.lit(day)))
     inserted = F.col("outcome") == "inserted"
     return (
         reduce(DataFrame.union, runs)
@@ -104,63 +124,78 @@ def _request_window(start: date, end: date) -> tuple[date, date]:
     return min(start, end), max(start, end)
 
 
-def _valid_names(offered: DataFrame) -> str:
-    unique = offered.dropna(subset="area_name").groupBy("area_name").agg(F.count_distinct("area_id").alias("areas"))
-    names = [row.area_name for row in unique.where("areas = 1").orderBy("area_name").take(NAMES_IN_MESSAGE + 1)]
-    return ", ".join(names[:NAMES_IN_MESSAGE]) + (" and more" if len(names) > NAMES_IN_MESSAGE else "")
-
-
-def _landed_by(day: date) -> Column:
-    return F.col("landed_at") < as_utc(day + timedelta(days=1))
+def _store_valid_names(warehouse: Warehouse, offered: DataFrame) -> None:
+    ids = [F.min("area_id").alias("area_id"), F.max("area_id").alias("last_id")]
+    named = offered.dropna(subset="area_name").groupBy("area_name").agg(*ids)
+    with warehouse.transaction() as transaction:
+        transaction.replace(VALID_AREA_NAMES, named.where("area_id = last_id").drop("last_id"))
 
 
 def _load(
-    warehouse: Warehouse, payloads: DataFrame, offered: DataFrame, start: date, end: date, partition_year: int
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    offered: DataFrame,
+    start: date,
+    end: date,
+    partition_year: int,
+    landed: Column | str = "true",
 ) -> DataFrame:
-    [images] = _store(warehouse, _unpack(payloads, offered, start, end), offered, partition_year, [F.lit(True)])
+    """One run over the `offered` products' downloads that have `landed`. Returns its images with their outcome."""
+    wanted = offered.select(*_PRODUCT, "area_name", "product_id").dropna()
+    with temporary_stages(warehouse.spark) as stage, warehouse.transaction() as transaction:
+        _check_new_downloads(transaction, payloads.where(landed), wanted, stage)
+        delivered = between(transaction.read(DELIVERED_IMAGES).where(landed), "image_date", start, end)
+        copies = delivered.join(wanted, _PRODUCT).withColumns(
+            {"object_key": object_key("area_name", "product_name", "image_date"), "tier": tier_of("image_date", partition_year)}
+        )
+        days = [str(start + timedelta(days=offset)) for offset in range((end - start).days + 1)]
+        images, _ = concurrently(
+            warehouse.spark,
+            lambda: _catalogue(transaction, copies, days),
+            lambda: _upload(transaction, copies, payloads, stage),
+        )
     return images
 
 
-def _unpack(payloads: DataFrame, offered: DataFrame, start: date, end: date) -> DataFrame:
-    """The offered products' archive members that are in the period or are rejected, unpacked once for all readers."""
-    product = ["area_id", "product_name"]
-    wanted = offered.select(*product, "area_name").dropna().distinct()
-    return staged(vendor.images_in_period(vendor.delivered_downloads(payloads).join(wanted, product), start, end))
+def _with_archives(chosen: DataFrame, payloads: DataFrame) -> DataFrame | None:
+    """The staged rows with their payloads, or None if there are none. Payloads outside their ids aren't scanned."""
+    first, last = chosen.agg(F.min("payload_id"), F.max("payload_id")).first()
+    return None if first is None else payloads.where(F.col("payload_id").between(first, last)).join(chosen, "payload_id")
 
 
-def _store(
-    warehouse: Warehouse, members: DataFrame, offered: DataFrame, partition_year: int, seen_by: list[Column]
-) -> list[DataFrame]:
-    """Upload and catalogue the members, in one run per condition. Returns each run's images with their outcome."""
+def _check_new_downloads(transaction: Transaction, payloads: DataFrame, wanted: DataFrame, stage: Stage) -> None:
+    """Note the images in the wanted products' archives that no run has checked yet, and reject what is unusable."""
+    unchecked = payloads.join(transaction.read(CHECKED_DOWNLOADS), "payload_id", "left_anti")
+    new = stage(vendor.linked_downloads(unchecked.join(wanted, _PRODUCT, "left_semi")).select("payload_id"))
+    if (downloads := _with_archives(new, payloads)) is None:
+        return
+    members = stage(vendor.archive_members(downloads.select("payload_id", "landed_at", *_PRODUCT, "zip_bytes").dropna(subset="zip_bytes")))
+    images = members.where("outcome = 'ok'").select(DELIVERED_IMAGES.columns)
     rejected = as_rejected(members.where("outcome != 'ok'"), "download", "member_pos", "outcome", "member_name")
-    copies = members.where("outcome = 'ok'").withColumns(
-        {
-            "object_key": object_key("area_name", "product_name", "image_date"),
-            "tier": tier_of("image_date", partition_year),
-            "modified_at": F.col("landed_at"),
-        }
+    concurrently(
+        transaction.spark,
+        lambda: transaction.append(CHECKED_DOWNLOADS, new),
+        lambda: transaction.append(DELIVERED_IMAGES, images, in_ranges=True),
+        lambda: transaction.append(REJECTED_PAYLOAD_PARTS, rejected),
     )
-    with warehouse.transaction() as transaction:
-        outcomes, *_ = concurrently(
-            warehouse.spark,
-            lambda: [_catalogue(transaction, copies.where(seen), offered) for seen in seen_by],
-            lambda: _upload(transaction, copies.where(reduce(or_, seen_by))),
-            lambda: transaction.insert_new(REJECTED_PAYLOAD_PARTS, rejected),
-        )
-    return outcomes
 
 
-def _upload(transaction: Transaction, copies: DataFrame) -> None:
-    """Store each key's last copy. Only true overwrites become revisions, which every later read has to merge."""
-    key, stored = list(OBJECTS.key), transaction.read(OBJECTS)
-    uploads = last_per_key(copies.select(*OBJECTS.columns, *COPY_ORDER), key, COPY_ORDER)
-    transaction.append(OBJECTS, uploads.join(stored, key, "left_anti"))
-    transaction.upsert(OBJECTS, uploads.join(stored, key, "left_semi"))
+def _upload(transaction: Transaction, copies: DataFrame, payloads: DataFrame, stage: Stage) -> None:
+    """Store each key's last copy, unless the store has it. Only true overwrites become revisions."""
+    key = list(OBJECTS.key)
+    winners = last_per_key(copies.select(*key, "content_md5", "landed_at", *COPY_ORDER), key, COPY_ORDER)
+    stored = transaction.read(_SUMMED_OBJECTS).select(*key, F.struct("content_md5").alias("stored"))
+    changed = winners.join(stored, key, "left").where("stored.content_md5 IS DISTINCT FROM content_md5")
+    member = F.struct("member_pos", *key, F.col("landed_at").alias("modified_at"), "content_md5", F.isnull("stored").alias("is_new"))
+    chosen = stage(changed.groupBy("payload_id").agg(F.collect_list(member).alias("wanted")))
+    if (archives := _with_archives(chosen, payloads)) is not None:
+        uploads = stage(extract_members(archives))
+        transaction.append(OBJECTS, uploads.where("is_new").select(_SUMMED_OBJECTS.columns), in_ranges=True)
+        transaction.upsert(_SUMMED_OBJECTS, uploads.where("NOT is_new").select(_SUMMED_OBJECTS.columns), in_ranges=True)
 
 
-def _catalogue(transaction: Transaction, copies: DataFrame, offered: DataFrame) -> DataFrame:
-    with_ids = copies.join(offered.select(*PRODUCT_KEY, "product_name"), ["area_id", "product_name"])
-    images = checkpointed(judge_images(with_ids, transaction.read(PRODUCTS), transaction.read(CATALOGUE)))
+def _catalogue(transaction: Transaction, copies: DataFrame, days: list[str]) -> DataFrame:
+    images = checkpointed(judge_images(copies, transaction.read(PRODUCTS), transaction.read(CATALOGUE, days)))
     new_rows = images.where("outcome = 'inserted'").select(
         *PRODUCT_KEY,
         utc_midnight("image_date").alias("date_time"),

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.legends import PRODUCT_LEGENDS, Legend
 from fieldstream.functions.object_keys import PARTITION_YEAR
-from fieldstream.operators import clipping
+from fieldstream.operators import clipping, composites
 from fieldstream.operators.object_store import plan_retiering, stored_images
 from fieldstream.operators.periods import between, matching
 from fieldstream.parsing import spread
-from fieldstream.scratch import staged
+from fieldstream.scratch import Stage, staged, temporary_stages
 from fieldstream.sources.archives import write_archives
 from fieldstream.sources.files import list_files, write_files
 from fieldstream.sources.rasters import decode_rasters
 from fieldstream.sources.tasks import original_names
-from fieldstream.sources.warehouse import Warehouse
-from fieldstream.tables import AREAS, CLIPPED_RASTERS, OBJECTS, PARCELS, UNREADABLE_RASTERS
+from fieldstream.sources.warehouse import Warehouse, sections_of
+from fieldstream.tables import AREAS, CLIPPED_RASTERS, COMPOSITES, OBJECTS, PARCELS, UNREADABLE_RASTERS
 
 ZIP_PATH = ("tier", "area_name", "product_name", "zip_name")
 
@@ -32,7 +32,7 @@ def retier(warehouse: Warehouse, partition_year: int = PARTITION_YEAR) -> DataFr
         changes = staged(plan.where("action IN ('move', 'drop')"))
         survivors = objects.join(changes, list(OBJECTS.key), "left").where("action IS DISTINCT FROM 'drop'")
         moved = survivors.withColumn("tier", F.coalesce("target_tier", "tier"))
-        transaction.replace(OBJECTS, moved.select(OBJECTS.columns))
+        transaction.replace(OBJECTS, moved.select(OBJECTS.columns), in_ranges=True)
     return plan
 
 
@@ -78,14 +78,14 @@ def export_files(objects: DataFrame, folder: str, tier: str | None = None, prefi
 
 
 def _rasters_and_spans(
-    images: DataFrame, areas: DataFrame, parcels: DataFrame, parcel_ids: Collection[int] | None = None
+    images: DataFrame, areas: DataFrame, parcels: DataFrame, stage: Stage, parcel_ids: Collection[int] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     images = spread(images, *OBJECTS.key)
     if parcel_ids is not None:
         parcels = parcels.where(F.col("parcel_id").isin(list(parcel_ids)))
         images = images.join(areas.join(parcels, "area_id", "left_semi"), "area_name", "left_semi")
-    rasters = staged(decode_rasters(images.drop("modified_at")))
-    return rasters, staged(clipping.parcel_spans(rasters, areas, parcels))
+    rasters = stage(decode_rasters(images.drop("modified_at")))
+    return rasters, stage(clipping.parcel_spans(rasters, areas, parcels))
 
 
 def clip_to_parcels(warehouse: Warehouse) -> DataFrame:
@@ -93,12 +93,25 @@ def clip_to_parcels(warehouse: Warehouse) -> DataFrame:
 
     Returns the statistics of each parcel's pixels in each raster.
     """
-    with warehouse.transaction() as transaction:
+    with temporary_stages(warehouse.spark) as stage, warehouse.transaction() as transaction:
         objects, areas, parcels = map(transaction.read, (OBJECTS, AREAS, PARCELS))
-        rasters, spans = _rasters_and_spans(stored_images(objects), areas, parcels)
+        rasters, spans = _rasters_and_spans(stored_images(objects), areas, parcels, stage)
         transaction.replace(UNREADABLE_RASTERS, rasters.where("error IS NOT NULL").select(UNREADABLE_RASTERS.columns))
         transaction.replace(CLIPPED_RASTERS, clipping.clipped_geotiffs(clipping.with_parcel_mask(rasters, spans)))
-    return clipping.parcel_statistics(rasters, spans)
+        return staged(clipping.parcel_statistics(rasters, spans))
+
+
+def build_composites(warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """Store a cloud-free composite for every month, or for those from the month of `since` on, and describe each.
+
+    Unreadable rasters are listed in a table of their own.
+    """
+    with temporary_stages(warehouse.spark) as stage, warehouse.transaction() as transaction:
+        images = between(stored_images(transaction.read(OBJECTS)), "image_date", since and since.replace(day=1), None)
+        rasters = stage(decode_rasters(spread(images, *OBJECTS.key)).withColumn("month", F.trunc("image_date", "month")))
+        transaction.insert_new(UNREADABLE_RASTERS, rasters.where("error IS NOT NULL").select(UNREADABLE_RASTERS.columns))
+        merged = composites.monthly_composites(composites.newest_copies(rasters, stage))
+        return transaction.replace(COMPOSITES, merged, since and sections_of(COMPOSITES, rasters)).drop("file_bytes")
 
 
 def render_colour_images(
@@ -120,9 +133,11 @@ def render_colour_images(
     """
     images = between(stored_images(objects, prefix=area_name), "image_date", start, end)
     images = matching(images, area_name=area_name, product_name=product_name)
-    rasters, spans = _rasters_and_spans(images, areas, parcels, parcel_ids)
-    files = clipping.colour_images(clipping.with_parcel_mask(rasters, spans), legends)
-    return write_archives(files.withColumn("zip_name", _zip_name("colour")), folder, ZIP_PATH).select(
+    with temporary_stages(objects.sparkSession) as stage:
+        rasters, spans = _rasters_and_spans(images, areas, parcels, stage, parcel_ids)
+        files = clipping.colour_images(clipping.with_parcel_mask(rasters, spans), legends)
+        zips = write_archives(files.withColumn("zip_name", _zip_name("colour")), folder, ZIP_PATH)
+    return zips.select(
         "area_name",
         "product_name",
         "tier",

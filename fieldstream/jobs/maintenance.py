@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fieldstream.session import concurrently
-from fieldstream.sources.warehouse import Transaction, Warehouse
+from fieldstream.sources.warehouse import Transaction, Warehouse, sections_of
 from fieldstream.tables import DERIVED_FOREIGN_KEYS, FOREIGN_KEYS, Table
 
 
@@ -16,13 +16,18 @@ def compact(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def cascade_delete(transaction: Transaction, parent: Table, doomed: DataFrame) -> None:
-    """Remove the `parent` rows with the keys in `doomed`, and the rows of other tables that depend on them."""
+    """Remove the `parent` rows with the keys in `doomed`, and the rows of other tables that depend on them.
+
+    Only the sections that lose a row are rewritten, and as deleting keeps their order, without a shuffle.
+    """
     if doomed.isEmpty():
         return
     children = [link.child for link in FOREIGN_KEYS + DERIVED_FOREIGN_KEYS if link.parent == parent and link.cascade]
 
     def delete_from(table: Table) -> None:
         if transaction.has(table):
-            transaction.replace(table, transaction.read(table).join(doomed, list(parent.key), "left_anti"))
+            sections = sections_of(table, transaction.read(table).join(doomed, list(parent.key), "left_semi"))
+            remaining = transaction.read(table, sections).join(doomed, list(parent.key), "left_anti")
+            transaction.replace(table, remaining, sections, in_ranges=True)
 
     concurrently(transaction.spark, *(partial(delete_from, table) for table in (parent, *children)))

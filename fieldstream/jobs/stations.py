@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fieldstream.functions.times import Moment, as_utc
 from fieldstream.jobs.maintenance import cascade_delete
 from fieldstream.operators import station_lists
-from fieldstream.operators.integrity import with_child_count
 from fieldstream.operators.numbering import with_next_ids
 from fieldstream.operators.weather import station_directory
 from fieldstream.scratch import checkpointed, staged, temporary_stages
@@ -69,4 +68,4 @@ def delete_retired_stations(warehouse: Warehouse, silent_since: Moment) -> DataF
             )
         )
         cascade_delete(transaction, STATIONS, stations.where("deleted"))
-    return with_child_count(stations, transaction.read(READINGS), "station_id", "readings_after")
+    return stations.withColumn("readings_after", F.when(F.col("deleted"), 0).otherwise(F.col("readings_before")))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstream.functions.object_keys import object_key
@@ -99,12 +99,14 @@ def judge_images(copies: DataFrame, products: DataFrame, catalogue: DataFrame) -
     """One row per delivered image, with the `outcome` of cataloguing it.
 
     It is `known` if the catalogue has it, else `unlisted` if its product isn't stored, else `inserted`. An upload
-    overwrites but a catalogue row stays, so `object_etag` is the last copy's tag and `catalogue_etag` the first's.
+    overwrites but a catalogue row stays. So `object_etag` is the tag of the key's last copy, from whichever product
+    shares that key, and `catalogue_etag` that of the product's own first copy.
     """
     images = copies.groupBy(*PRODUCT_KEY, "image_date", "object_key", "tier").agg(
-        F.max_by("content_md5", F.struct(*COPY_ORDER)).alias("object_etag"),
+        F.max(F.struct(*COPY_ORDER, "content_md5")).alias("last_copy"),
         F.min_by("content_md5", F.struct(*COPY_ORDER)).alias("first_etag"),
     )
+    images = images.withColumn("object_etag", F.max("last_copy").over(Window.partitionBy("object_key"))["content_md5"])
     known, listed = F.col("image_etag").isNotNull(), F.col("listed")
     return (
         flag_matches(images, products, PRODUCT_KEY, "listed")

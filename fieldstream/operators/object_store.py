@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldstream.functions.object_keys import PARTITION_YEAR, key_parts, object_key, tier_of
+from fieldstream.functions.object_keys import PARTITION_YEAR, key_parts, object_key, tier_of, tier_on
 from fieldstream.functions.times import utc_day
 from fieldstream.operators.catalogue import bare_etag
 from fieldstream.operators.periods import matching
+from fieldstream.scratch import Stage, staged
 from fieldstream.tables import CATALOGUE, OBJECTS
 
 
@@ -38,13 +39,21 @@ def find_image(
 ) -> DataFrame:
     """The object of one image, from the tier that its date selects; no row if it isn't there."""
     key = object_key(F.lit(area_name), F.lit(product_name), F.lit(day))
-    return objects.where((F.col("object_key") == key) & (F.col("tier") == tier_of(F.lit(day), partition_year)))
+    return objects.where((F.col("object_key") == key) & (F.col("tier") == tier_on(day, partition_year)))
 
 
-def fetch_images(keyed_catalogue: DataFrame, objects: DataFrame, partition_year: int = PARTITION_YEAR) -> DataFrame:
-    """Each catalogue row with its object's bytes, if the tier that its date selects has the object."""
-    wanted = keyed_catalogue.withColumn("tier", tier_of(utc_day("date_time"), partition_year))
-    return wanted.join(objects, list(OBJECTS.key), "left").select(
+def fetch_images(
+    keyed_catalogue: DataFrame, objects: DataFrame, partition_year: int = PARTITION_YEAR, stage: Stage = staged
+) -> DataFrame:
+    """Each catalogue row with its object's bytes, if the tier that its date selects has the object.
+
+    The wanted keys are staged, so that Spark knows their size and sends few of them to the bytes rather than
+    shuffling the store. The missing ones are found on keys alone.
+    """
+    key = list(OBJECTS.key)
+    wanted = stage(keyed_catalogue.select(*CATALOGUE.key, "object_key", tier_of(utc_day("date_time"), partition_year).alias("tier")))
+    found = objects.select(*key, "file_bytes").join(wanted, key)
+    return found.unionByName(wanted.join(found.select(key), key, "left_anti"), allowMissingColumns=True).select(
         *CATALOGUE.key,
         *OBJECTS.key,
         F.col("file_bytes").isNotNull().alias("found"),

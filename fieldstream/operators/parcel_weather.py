@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.geo import ring_centre
 from fieldstream.functions.numbers import finite, zero_if_null
-from fieldstream.functions.times import DAY, HOUR, bucket_number, time_bucket, week_start
+from fieldstream.functions.times import DAY, HOUR, bucket_number, time_bucket, utc_day, week_start
 from fieldstream.operators.parcels import active_outlines
 from fieldstream.operators.proximity import nearest_site, station_sites
 from fieldstream.operators.weather import weekly_rain
@@ -53,18 +53,20 @@ def weather_before_images(catalogue: DataFrame, parcels: DataFrame, readings: Da
     """The weather at an area's stations in the `days` before each of its images, every station weighing the same.
 
     Images are never paired with single readings. The readings are reduced to one total per station and day, and
-    an image looks up its days. If some image isn't stamped at midnight, hours take the place of days, and the two
-    hours that its period cuts through are added up separately.
+    an image looks up its whole days. Only at the ends of a period that doesn't start at midnight are hours looked
+    up too, and the two hours that it cuts through added up separately. Readings outside the periods aren't scanned.
     """
     area_stations = parcels.where("active AND station_id IS NOT NULL").select("area_id", "station_id").distinct()
     wanted = catalogue.select("area_id", "date_time").distinct().join(area_stations, "area_id")
     periods = wanted.select("station_id", "date_time").distinct()
 
-    if catalogue.where(F.col("date_time") != time_bucket("date_time", DAY)).isEmpty():
-        parts = _whole_buckets(periods, readings, days * DAY, DAY)
-    else:
-        parts = _whole_buckets(periods, readings, days * DAY, HOUR)
-        parts = parts.unionByName(_cut_hours(periods, readings, days * DAY))
+    off_midnight = periods.where(_is_cut(DAY))
+    at_ends = _in_span(readings, catalogue.where(_is_cut(DAY)), days)
+    parts = (
+        _look_up(periods, _whole_days(days), _in_span(readings, catalogue, days), DAY)
+        .unionByName(_look_up(off_midnight, _whole_hours_at_ends(days), at_ends, HOUR))
+        .unionByName(_cut_hours(off_midnight, at_ends, days * DAY))
+    )
     per_station = (
         parts.where("readings > 0")
         .groupBy("station_id", "date_time")
@@ -106,17 +108,38 @@ def _is_cut(bucket_seconds: int) -> Column:
     return F.col("date_time") != time_bucket("date_time", bucket_seconds)
 
 
-def _whole_buckets(periods: DataFrame, readings: DataFrame, period_seconds: int, bucket_seconds: int) -> DataFrame:
-    """The totals of the buckets that lie wholly inside the period that ends at each `date_time`."""
+def _in_span(readings: DataFrame, images: DataFrame, days: int) -> DataFrame:
+    """The readings from the start of the first image's period to the last image; none if there is no image."""
+    instant = F.unix_micros("date_time")
+    span = images.agg(F.min(instant) - days * DAY * 1_000_000, F.max(instant)).first()
+    start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    readings = readings.where(F.col("date_time").between(start, end))
+    return readings.where(F.col("day").between(utc_day(start), utc_day(end))) if "day" in readings.columns else readings
+
+
+def _whole_days(days: int) -> Column:
+    """The days that lie wholly inside the period that ends at `date_time`."""
+    end = bucket_number("date_time", DAY)
+    return F.array_remove(F.sequence(end - days + _is_cut(DAY).cast("int"), end), end)
+
+
+def _whole_hours_at_ends(days: int) -> Column:
+    """The whole hours of the period on the two days that it cuts through."""
+    day, hour = bucket_number("date_time", DAY), bucket_number("date_time", HOUR)
+    first_midnight = (day - days + 1) * 24
+    on_first_day = F.sequence(hour - days * 24 + _is_cut(HOUR).cast("int"), first_midnight)
+    return F.concat(F.array_remove(on_first_day, first_midnight), F.array_remove(F.sequence(day * 24, hour), hour))
+
+
+def _look_up(periods: DataFrame, buckets: Column, readings: DataFrame, bucket_seconds: int) -> DataFrame:
+    """The totals of each period's `buckets`."""
     totals = (
         _as_totals(readings, bucket_seconds)
         .groupBy("station_id", "bucket")
         .agg(*(F.sum(total).alias(total) for total in _TOTALS))
     )
-    end = bucket_number("date_time", bucket_seconds)
-    first = end - period_seconds // bucket_seconds + _is_cut(bucket_seconds).cast("int")
-    buckets = periods.withColumn("bucket", F.explode(F.sequence(first, end - 1)))
-    return buckets.join(totals, ["station_id", "bucket"]).select("station_id", "date_time", *_TOTALS)
+    wanted = periods.withColumn("bucket", F.explode(buckets))
+    return wanted.join(totals, ["station_id", "bucket"]).select("station_id", "date_time", *_TOTALS)
 
 
 def _cut_hours(periods: DataFrame, readings: DataFrame, period_seconds: int) -> DataFrame:

@@ -41,7 +41,11 @@ def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[Column]:
 
 def on_days_of(stored: DataFrame, incoming: DataFrame, time: str = "date_time") -> DataFrame:
     """The stored rows on the UTC days that `incoming` touches, so that a small load never scans all history."""
-    days = distinct_dates(incoming, utc_day(time))
+    return on_days(stored, distinct_dates(incoming, utc_day(time)), time)
+
+
+def on_days(stored: DataFrame, days: list[Column], time: str = "date_time") -> DataFrame:
+    """The stored rows on some UTC days, which are given in ascending order."""
     if not days:
         return stored.limit(0)
     day = F.col("day") if "day" in stored.columns else utc_day(time)

@@ -29,6 +29,8 @@ def as_messages(polls: DataFrame) -> DataFrame:
 
 def _with_answer(rows: DataFrame) -> DataFrame:
     """Add the parsed `document`, its `reading_time`, and its measures as the map `cells` if they are an object."""
+    # JSON allows a key twice, and the last value counts. Spark has no option for that, only this setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = {
         "reading_time": parse_yearless_time("document.fecha", "polled_at"),
         "cells": F.col("document.lecturas").try_cast("map<string, variant>"),

@@ -157,10 +157,8 @@ def with_stand_ins(sites: DataFrame, radius_km: float) -> DataFrame:
     """Add `stand_in`: a site with exactly the same sites within `radius_km`, so that one can speak for a whole crowd.
 
     Neighbourhoods are compared by the sum of their members' 96-bit hashes, which `neighbour_groups` adds up without
-    listing them. Where nothing is crowded, each site simply stands for itself.
+    listing them.
     """
-    if len(_grids(_positioned(sites), 2 * (radius_km + SLACK_KM))) == 1:
-        return sites.withColumn("stand_in", F.col("site_id"))
     hashed = sites.withColumn("stations", F.xxhash64("site_id").cast("decimal(19)") * 2**32 + F.hash("site_id"))
     sums = checkpointed(
         neighbour_groups(hashed, radius_km).groupBy("site_id").agg(F.sum("other_stations").alias("sum"))

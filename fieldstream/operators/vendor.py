@@ -1,14 +1,12 @@
 """What the imagery vendor's landed answers say: areas, products, download links and delivered images."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.functions.numbers import parse_integer
 from fieldstream.functions.times import parse_compact_date
 from fieldstream.operators.keys import first_per_key, last_per_key
-from fieldstream.sources.archives import unpack_archives
+from fieldstream.sources.archives import check_archives
 from fieldstream.sources.payloads import ENTRY_ORDER, OK, documents, entries, explode_entries, readable_lists
 
 # The vendor refuses a request whose first and last date are further apart than this.
@@ -83,11 +81,10 @@ def resolve_download_links(payloads: DataFrame, url_template: str = DOWNLOAD_URL
     )
 
 
-def delivered_downloads(payloads: DataFrame) -> DataFrame:
-    """The successful download answers that gave a link, and whose archive was fetched."""
-    answered = payloads.where((F.col("status") == OK) & F.col("zip_bytes").isNotNull())
-    linked = documents(answered, "download").where(_download_link().isNotNull())
-    return linked.select("payload_id", "landed_at", "area_id", "product_name", "zip_bytes")
+def linked_downloads(payloads: DataFrame) -> DataFrame:
+    """The successful download answers that gave a link."""
+    answered = documents(payloads.where(F.col("status") == OK), "download")
+    return answered.where(_download_link().isNotNull()).drop("document")
 
 
 def archive_members(downloads: DataFrame) -> DataFrame:
@@ -95,17 +92,7 @@ def archive_members(downloads: DataFrame) -> DataFrame:
 
     `outcome` is `ok`, `bad_name` for a member without a date, or `bad_archive` for a broken archive's only row.
     """
-    return _dated(unpack_archives(downloads))
-
-
-def images_in_period(downloads: DataFrame, start: date, end: date) -> DataFrame:
-    """Of the archive members, those from `start` to `end` with their `file_bytes`, and those that aren't `ok`."""
-    first, last = f"{start:%Y%m%d}", f"{end:%Y%m%d}"
-    members = _dated(unpack_archives(downloads, wanted=lambda name: first <= name[:8] <= last))
-    return members.where("file_bytes IS NOT NULL OR outcome != 'ok'")
-
-
-def _dated(members: DataFrame) -> DataFrame:
+    members = check_archives(downloads)
     outcome = (
         F.when(F.col("member_pos") == 0, "bad_archive").when(F.col("image_date").isNull(), "bad_name").otherwise("ok")
     )

@@ -1,4 +1,4 @@
-"""Ready-made reports: functions of a session and a data folder, with default parameters.
+"""Ready-made reports: functions of a session, a data folder and plain values. `season` fills those in.
 
 A plan that changes tables is a trial run. It works on a copy in the scratch folder, so the data folder itself never
 changes; to keep the changes, call the job on a warehouse. Exports go to the scratch folder too unless they are given

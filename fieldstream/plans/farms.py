@@ -56,10 +56,10 @@ def sync_parcel_sets(spark: SparkSession, data_dir: str, compare_only: bool = Fa
 def filter_harvest_records(
     spark: SparkSession,
     data_dir: str,
-    seasons: Collection[int] = (2024, 2025),
-    varieties: Collection[str] = ("QZ-221", "VR-58", "Ñandé 9"),
-    min_amount: float = 90.0,
-    max_amount: float = 130.0,
+    seasons: Collection[int],
+    varieties: Collection[str],
+    min_amount: float,
+    max_amount: float,
 ) -> DataFrame:
     """The harvests of some seasons and varieties whose yield lies in a range."""
     selected = records.filter_records(
@@ -101,9 +101,7 @@ def bulk_edit_field_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_jobs.apply_edits(Warehouse.copy_of(spark, data_dir), read_table(spark, data_dir, PAYLOADS))
 
 
-def area_values_in_range(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 12, 15), end: date = date(2024, 12, 31)
-) -> DataFrame:
+def area_values_in_range(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """The vendor's latest index value per parcel, date and product in a period."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     return parcel_jobs.read_index_values(warehouse, read_table(spark, data_dir, PAYLOADS), start, end)

@@ -2,22 +2,20 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstream.functions.object_keys import PARTITION_YEAR
 from fieldstream.functions.times import Moment
-from fieldstream.jobs import areas, image_loads, image_store
+from fieldstream.jobs import areas, image_loads, image_store, tiered_store
 from fieldstream.operators import catalogue, object_store, vendor
-from fieldstream.plans.inputs import read_table, read_tables
+from fieldstream.plans.inputs import read_table, read_tables, read_tier
 from fieldstream.scratch import scratch_folder
 from fieldstream.sources.payloads import BODY_SCHEMAS, unusable_payloads
 from fieldstream.sources.warehouse import Warehouse
 from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PARCELS, PAYLOADS, PRODUCTS
 
-# The schedule fires on every tenth day of the month, so two runs fall on consecutive days at New Year.
-SCHEDULED_RUNS = (date(2024, 12, 21), date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 11))
-
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     return Warehouse.copy_of(spark, data_dir), read_table(spark, data_dir, PAYLOADS)
@@ -61,27 +59,17 @@ def cascade_delete_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.delete_inactive_areas(*_trial(spark, data_dir))
 
 
-def load_images_date_range(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 12, 21), end: date = date(2025, 1, 2)
-) -> DataFrame:
+def load_images_date_range(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """Store and catalogue all active areas' images of a period."""
     return image_loads.load_date_range(*_trial(spark, data_dir), start, end)
 
 
-def load_images_for_area(
-    spark: SparkSession,
-    data_dir: str,
-    area_name: str = "gran_sulmerú",
-    start: date = date(2024, 12, 30),
-    end: date = date(2025, 1, 11),
-) -> DataFrame:
+def load_images_for_area(spark: SparkSession, data_dir: str, area_name: str, start: date, end: date) -> DataFrame:
     """Store and catalogue one area's images of a period."""
     return image_loads.load_area(*_trial(spark, data_dir), area_name, start, end)
 
 
-def load_images_last_ten_days(
-    spark: SparkSession, data_dir: str, run_dates: Collection[date] = SCHEDULED_RUNS
-) -> DataFrame:
+def load_images_last_ten_days(spark: SparkSession, data_dir: str, run_dates: Collection[date]) -> DataFrame:
     """Make the scheduled ten-day imagery loads in turn, and count what each one catalogued."""
     return image_loads.catch_up(*_trial(spark, data_dir), run_dates)
 
@@ -101,8 +89,8 @@ def product_listing(
 def image_etags_in_range(
     spark: SparkSession,
     data_dir: str,
-    start: Moment = "2024-12-01",
-    end: Moment = "2025-01-01",
+    start: Moment,
+    end: Moment,
     area_id: int | None = None,
     product_id: int | None = None,
 ) -> DataFrame:
@@ -115,9 +103,7 @@ def repeated_image_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.repeated_deliveries(read_table(spark, data_dir, CATALOGUE))
 
 
-def plan_image_backfill(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 9, 18), last_day: date = date(2025, 1, 11)
-) -> DataFrame:
+def plan_image_backfill(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> DataFrame:
     """The vendor requests that would fill the catalogue's holes."""
     return catalogue.plan_backfill(*read_tables(spark, data_dir, PRODUCTS, CATALOGUE), first_day, last_day)
 
@@ -130,6 +116,20 @@ def fetch_catalogued_images(spark: SparkSession, data_dir: str, folder: str | No
     return spark.read.schema(fetched.schema).parquet(folder).drop("file_bytes")
 
 
+def fetch_one_image(
+    spark: SparkSession,
+    data_dir: str,
+    area_name: str,
+    product_name: str,
+    days: Collection[date],
+    partition_year: int = PARTITION_YEAR,
+    folder: str | None = None,
+) -> DataFrame:
+    """Download a product's image of each day from the tier that the day selects, and list which were found."""
+    folder, tiers = folder or scratch_folder(spark, "downloads"), partial(read_tier, spark, data_dir)
+    return tiered_store.download_images(tiers, area_name, product_name, days, folder, partition_year)
+
+
 def image_date_inventory(
     spark: SparkSession, data_dir: str, tier: str | None = None, prefix: str | None = None
 ) -> DataFrame:
@@ -147,6 +147,14 @@ def retier_image_store(spark: SparkSession, data_dir: str, partition_year: int =
     return image_store.retier(Warehouse.copy_of(spark, data_dir), partition_year)
 
 
+def build_tiered_image_store(
+    spark: SparkSession, data_dir: str, hot: str | None = None, cold: str | None = None, catalogue_folder: str | None = None
+) -> DataFrame:
+    """Write hot images, cold images and the catalogue to separate places, and measure each tier and day."""
+    places = [place or scratch_folder(spark, "image-store") for place in (hot, cold, catalogue_folder)]
+    return tiered_store.TieredStore.at(spark, *places).build(*read_tables(spark, data_dir, OBJECTS, CATALOGUE))
+
+
 def export_image_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the images as one zip per area, product and tier."""
     folder = folder or scratch_folder(spark, "image-archives")
@@ -164,6 +172,11 @@ def clip_rasters_to_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return image_store.clip_to_parcels(Warehouse.copy_of(spark, data_dir))
 
 
+def monthly_clear_composites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each month's rasters into one without cloud gaps, and list what stays hidden."""
+    return image_store.build_composites(Warehouse.copy_of(spark, data_dir))
+
+
 def render_parcel_colour_images(
     spark: SparkSession, data_dir: str, folder: str | None = None, parcel_ids: Collection[int] | None = None
 ) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldstream.operators.periods import matching
 from fieldstream.sources import data_folder
 from fieldstream.sources.warehouse import Warehouse
-from fieldstream.tables import Table
+from fieldstream.tables import OBJECTS, Table
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -18,3 +19,11 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table of a data folder or warehouse."""
     return read_tables(spark, folder, table)[0]
+
+
+def read_tier(spark: SparkSession, folder: str, tier: str) -> DataFrame:
+    """The image objects of one tier. In a warehouse, the other tiers' folders stay unopened."""
+    snapshot = Warehouse(spark, folder).snapshot()
+    if snapshot.version > 0:
+        return snapshot.read(OBJECTS, [tier])
+    return matching(data_folder.read_table(spark, folder, OBJECTS), tier=tier)

@@ -17,25 +17,25 @@ def station_climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_leaf_classifier(
-    spark: SparkSession, data_dir: str, cutoff: Moment = "2024-12-10", model_path: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: Moment, model_path: str | None = None
 ) -> DataFrame:
     """Train and save the leaf health model, and list its verdict on the later photos."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     return predictions.train_leaf_model(warehouse, cutoff, model_path or f"{warehouse.root}/leaf_model.json")
 
 
-def forecast_hourly_temperature(spark: SparkSession, data_dir: str, cutoff: Moment = "2024-12-31") -> DataFrame:
+def forecast_hourly_temperature(spark: SparkSession, data_dir: str, cutoff: Moment) -> DataFrame:
     """Each station's forecast temperatures for the day from the cutoff, beside the measured ones."""
     return predictions.forecast_next_day(Warehouse.copy_of(spark, data_dir), cutoff)
 
 
-def estimate_missing_humidity(spark: SparkSession, data_dir: str, cutoff: Moment = "2024-12-21") -> DataFrame:
+def estimate_missing_humidity(spark: SparkSession, data_dir: str, cutoff: Moment) -> DataFrame:
     """The estimated humidity of the readings from the cutoff on, beside the measured one."""
     filled = predictions.fill_missing_humidity(Warehouse.copy_of(spark, data_dir), cutoff)
     return filled.where(is_plausible("temperature")).select(*READINGS.key, "measured_humidity", "estimated_humidity")
 
 
-def predict_harvest_yield(spark: SparkSession, data_dir: str, season: int = 2025) -> DataFrame:
+def predict_harvest_yield(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
     """Each parcel's estimated yield for a season, beside the harvested one."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     return predictions.estimate_yields(warehouse, read_table(spark, data_dir, FIELD_RECORDS), season)

@@ -1,4 +1,4 @@
-"""The streaming jobs, run until they have worked off the data folder's polls or readings."""
+"""The streaming jobs, run until they have worked off the data folder's polls, readings or photos."""
 
 from collections.abc import Callable
 
@@ -11,13 +11,15 @@ from fieldstream.parsing import spread
 from fieldstream.plans.inputs import read_table
 from fieldstream.sources.data_folder import stream_table
 from fieldstream.sources.warehouse import Warehouse
-from fieldstream.streaming import alerts, ingest, summaries
+from fieldstream.streaming import alerts, ingest, leaf_uploads, summaries
 from fieldstream.tables import (
     CLOSED_HOURS,
+    DAILY_FINDINGS,
     DEAD_LETTERS,
     LIVE_DAYS,
     LIVE_WEEKS,
     OUTAGES,
+    PHOTOS,
     POLLS,
     RAIN_EVENTS,
     READINGS,
@@ -88,9 +90,16 @@ def stream_weekly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of over an hour, ended or not."""
-    return _drain(alerts.start_outage_alerts, stream_table(spark, data_dir, READINGS), data_dir).read(OUTAGES)
+    readings = stream_table(spark, data_dir, READINGS)
+    return _drain(alerts.start_outage_alerts, readings, data_dir).read(OUTAGES).drop("day")
 
 
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of rain, ended or not."""
-    return _drain(alerts.start_rain_events, stream_table(spark, data_dir, READINGS), data_dir).read(RAIN_EVENTS)
+    readings = stream_table(spark, data_dir, READINGS)
+    return _drain(alerts.start_rain_events, readings, data_dir).read(RAIN_EVENTS).drop("day")
+
+
+def monitor_leaf_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnose the uploaded leaf photos, and count each day's findings."""
+    return _drain(leaf_uploads.start_leaf_monitor, stream_table(spark, data_dir, PHOTOS), data_dir).read(DAILY_FINDINGS)

@@ -15,9 +15,7 @@ def out_of_range_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_quality.out_of_range_readings(read_table(spark, data_dir, READINGS))
 
 
-def daily_station_completeness(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 10, 1), last_day: date = date(2024, 12, 31)
-) -> DataFrame:
+def daily_station_completeness(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> DataFrame:
     """How many of each day's quarter hours every station filled."""
     return sensor_quality.daily_completeness(*read_tables(spark, data_dir, STATIONS, READINGS), first_day, last_day)
 

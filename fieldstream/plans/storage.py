@@ -23,15 +23,13 @@ def store_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.growth_fit(read_table(spark, data_dir, READINGS))
 
 
-def volume_growth_study(
-    spark: SparkSession, data_dir: str, station_id: int = 1, first_day: date = date(2024, 10, 1)
-) -> DataFrame:
+def volume_growth_study(spark: SparkSession, data_dir: str, station_id: int, first_day: date) -> DataFrame:
     """Replay five days of one station as a month of 57 stations, and fit lines to the rows and bytes written."""
     target = Warehouse(spark, scratch_folder(spark, "volume-study"))
     return readings.volume_study(read_table(spark, data_dir, READINGS), target, station_id, first_day)
 
 
-def cascade_delete_stations(spark: SparkSession, data_dir: str, silent_since: Moment = "2024-12-01") -> DataFrame:
+def cascade_delete_stations(spark: SparkSession, data_dir: str, silent_since: Moment) -> DataFrame:
     """Remove the stations that have stopped reporting, with their readings."""
     return stations.delete_retired_stations(Warehouse.copy_of(spark, data_dir), silent_since)
 

@@ -7,46 +7,39 @@ from fieldstream.operators import weather
 from fieldstream.plans.inputs import read_table, read_tables
 from fieldstream.tables import READINGS, STATIONS
 
-START = "2024-10-01 00:00:00"
-END = "2024-10-10 23:59:59"
-
 
 def station_registers_in_range(
-    spark: SparkSession, data_dir: str, station_id: int = 1, start: Moment = START, end: Moment = END
+    spark: SparkSession, data_dir: str, station_id: int, start: Moment, end: Moment
 ) -> DataFrame:
     """One station's readings in a period, oldest first."""
     return weather.station_readings(*read_tables(spark, data_dir, READINGS, STATIONS), station_id, start, end)
 
 
 def daily_temperature_and_rain(
-    spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END, station_id: int | None = None
+    spark: SparkSession, data_dir: str, start: Moment, end: Moment, station_id: int | None = None
 ) -> DataFrame:
     """Mean temperature and total rain per station and day."""
     return weather.daily_temperature_and_rain(read_table(spark, data_dir, READINGS), start, end, station_id)
 
 
-def hourly_temperature_last_day(spark: SparkSession, data_dir: str, now: Moment = "2025-01-01") -> DataFrame:
+def hourly_temperature_last_day(spark: SparkSession, data_dir: str, now: Moment | None = None) -> DataFrame:
     """Mean temperature per station and hour over the 24 hours up to now."""
     return weather.hourly_temperature_last_day(read_table(spark, data_dir, READINGS), now)
 
 
 def daily_extremes(
-    spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END, station_id: int | None = None
+    spark: SparkSession, data_dir: str, start: Moment, end: Moment, station_id: int | None = None
 ) -> DataFrame:
     """Temperature, wind and radiation extremes per station and day."""
     return weather.daily_extremes(read_table(spark, data_dir, READINGS), start, end, station_id)
 
 
-def hourly_station_comparison(
-    spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END
-) -> DataFrame:
+def hourly_station_comparison(spark: SparkSession, data_dir: str, start: Moment, end: Moment) -> DataFrame:
     """All stations' mean temperatures side by side, hour by hour."""
     return weather.hourly_station_comparison(read_table(spark, data_dir, READINGS), start, end)
 
 
-def weekly_precipitation(
-    spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = "2024-10-31 23:59:59"
-) -> DataFrame:
+def weekly_precipitation(spark: SparkSession, data_dir: str, start: Moment, end: Moment) -> DataFrame:
     """Total rain per station and week."""
     return weather.weekly_precipitation(read_table(spark, data_dir, READINGS), start, end)
 
@@ -56,7 +49,7 @@ def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.latest_readings(read_table(spark, data_dir, READINGS))
 
 
-def hourly_heat_index(spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END) -> DataFrame:
+def hourly_heat_index(spark: SparkSession, data_dir: str, start: Moment, end: Moment) -> DataFrame:
     """Mean heat index per station and hour."""
     return weather.hourly_heat_index(read_table(spark, data_dir, READINGS), start, end)
 

@@ -5,7 +5,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -17,47 +17,46 @@ from fieldstream.sources.tasks import TaskFolder, decode_files, map_records
 # What `zipfile` raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
-# An archive that unpacks to more than this is read twice, to check it first, instead of being held in memory.
-UNPACK_AT_ONCE_BYTES = 256 << 20
 
-
-def unpack_archives(archives: DataFrame, wanted: Callable[[str], bool] | None = None) -> DataFrame:
-    """One row per member of each row's `zip_bytes`, beside its other columns.
+def check_archives(archives: DataFrame) -> DataFrame:
+    """One row per member of each row's `zip_bytes`, beside its other columns. No member is held whole in memory.
 
     Adds `member_pos` from 1, `member_name`, `size_bytes` and `content_md5`. An archive that can't be unpacked
     completely gives a single row instead, with position 0.
-
-    With `wanted`, the members whose name it accepts also come with their `file_bytes`. An archive without any such
-    member is then only listed, not unpacked, which costs almost nothing; its sizes and checksums are null.
     """
 
-    def unpack(zip_bytes: bytes) -> Iterable[tuple]:
+    def describe(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> tuple[str, int, str]:
+        digest, size = hashlib.md5(), 0
+        with archive.open(member) as content:
+            while chunk := content.read(1 << 20):
+                digest.update(chunk)
+                size += len(chunk)
+        return member.filename, size, digest.hexdigest()
+
+    def check(zip_bytes: bytes) -> list[tuple]:
         try:
             archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-            listing = list(enumerate(archive.namelist(), start=1))
-            if wanted and not any(map(wanted, archive.namelist())):
-                return [(position, name, None, None, None) for position, name in listing]
-            contents = _checked_contents(archive)
+            return [(position, *describe(archive, member)) for position, member in enumerate(archive.infolist(), 1)]
         except _DAMAGE:
-            return [(0, None, None, None, None)]
-        return (
-            (position, name, len(data), hashlib.md5(data).hexdigest(), data if wanted and wanted(name) else None)
-            for (position, name), data in zip(listing, contents)
-        )
-
-    schema = "member_pos int, member_name string, size_bytes bigint, content_md5 string, file_bytes binary"
-    members = decode_files(archives, "zip_bytes", unpack, schema)
-    return members if wanted else members.drop("file_bytes")
-
-
-def _checked_contents(archive: zipfile.ZipFile) -> Iterable[bytes]:
-    """The members' bytes. If any member is damaged, this raises before giving out the first."""
-    members = archive.infolist()
-    if sum(member.file_size for member in members) <= UNPACK_AT_ONCE_BYTES:
-        return list(map(archive.read, members))
-    for member in members:
-        archive.read(member)
-    return map(archive.read, members)
+            return [(0, None, None, None)]
+
+    return decode_files(archives, "zip_bytes", check, "member_pos int, member_name string, size_bytes bigint, content_md5 string")
+
+
+def extract_members(archives: DataFrame) -> DataFrame:
+    """The `file_bytes` of the members `wanted` from sound `zip_bytes`, beside the fields of that array of structs.
+
+    One of those fields is `member_pos`, as `check_archives` gave it.
+    """
+
+    def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for zip_bytes, wanted in rows:
+            archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+            for member in wanted:
+                yield *member.values(), archive.read(archive.infolist()[member["member_pos"] - 1])
+
+    fields = archives.schema["wanted"].dataType.elementType.toNullable().toDDL()
+    return map_records(archives.select("zip_bytes", "wanted"), extract, f"{fields}, file_bytes binary")
 
 
 def write_archives(members: DataFrame, folder: str, path: Sequence[str]) -> DataFrame:

@@ -37,9 +37,9 @@ class SharedFolder:
         """Remove a file or folder that the caller has made itself."""
         self._fs.delete(self._at(name), True)
 
-    def holds_data(self) -> bool:
-        """Whether there is anything here that Spark's readers don't skip."""
-        return len(self._fs.globStatus(self._at("[^_.]*"))) > 0
+    def data_names(self) -> list[str]:
+        """The files and folders here that Spark's readers don't skip."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._at("[^_.]*"))]
 
     def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._at(name))

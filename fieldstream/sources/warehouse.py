@@ -9,14 +9,15 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from fieldstream.functions.times import utc_day
-from fieldstream.operators.keys import last_per_key
-from fieldstream.operators.periods import on_days_of
+from fieldstream.operators.periods import on_days
 from fieldstream.scratch import scratch_folder
 from fieldstream.session import PARQUET_TIMESTAMP_TYPE, default_setting
 from fieldstream.sources.data_folder import table_path
@@ -25,6 +26,8 @@ from fieldstream.tables import INPUT_TABLES, Table
 
 # A stream writes a small folder per batch. When this many have gathered, the next write folds them into one.
 FOLDERS_BEFORE_FOLDING = 32
+# While a table has no more revised rows than this, their keys are broadcast, and reading it shuffles no other column.
+BROADCAST_REVISIONS = 1_000_000
 
 _publishing = threading.Lock()
 
@@ -37,7 +40,8 @@ class Snapshot:
     """The tables as one manifest lists them.
 
     A table is its `imported` Parquet data, if any, plus its `folded` and `appended` folders. Rows in its
-    `revised` folders take the place of those with the same key.
+    `revised` folders take the place of those with the same key. Of a table with sections, a folder counts with the
+    `sections` listed for it, and the imported data without those that have been `rewritten`.
     """
 
     def __init__(self, warehouse: "Warehouse"):
@@ -53,38 +57,60 @@ class Snapshot:
         """The last micro-batch of the stream that is part of this snapshot, or -1."""
         return self.manifest["batches"].get(stream, -1)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        rows = self.appended(table)
+    def read(self, table: Table, sections: Collection[str] | None = None) -> DataFrame:
+        """The table's rows; none if it was never written. With `sections`, no other folder is even listed."""
+        rows = self._read_folders(table, self._listed(table, "folded", "appended"), sections).drop("write")
         if paths := self._listed(table, "imported"):
-            imported = self.spark.read.schema(table.schema).parquet(*paths)
-            rows = _with_day(table, imported).select(rows.columns).unionByName(rows)
+            imported = _with_day(table, _in_sections(table, self.spark.read.schema(table.schema).parquet(*paths), sections))
+            if rewritten := self._listed(table, "rewritten"):
+                imported = imported.where(~F.col(table.section).cast("string").isin(rewritten))
+            rows = imported.select(rows.columns).unionByName(rows)
         if self._listed(table, "revised"):
-            revised = self._revised(table)
-            rows = rows.join(revised, _row_key(table), "left_anti").select(rows.columns).unionByName(revised)
+            revised = self._revised(table, sections)
+            rows = self._without(table, rows, revised.select(_row_key(table))).unionByName(revised)
         return rows
 
     def appended(self, table: Table, lineage: str = "") -> DataFrame:
         """Only the rows that jobs appended. `lineage` declares extra columns that they were written with."""
-        return self._read_folders(table, self._listed(table, "folded", "appended"), lineage).drop("write")
+        return self._read_folders(table, self._listed(table, "folded", "appended"), None, lineage).drop("write")
 
-    def _listed(self, table: Table, *roles: str) -> list[str]:
-        return [item for role in roles for item in self.manifest["tables"].get(table.name, {}).get(role, [])]
-
-    def _revised(self, table: Table) -> DataFrame:
-        folders = self._listed(table, "revised")
-        revised = self._read_folders(table, folders)
-        return (last_per_key(revised, _row_key(table), ["write"]) if len(folders) > 1 else revised).drop("write")
+    def _entry(self, table: Table) -> dict:
+        return self.manifest["tables"].get(table.name, {})
 
-    def _read_folders(self, table: Table, folders: list[str], lineage: str = "") -> DataFrame:
+    def _listed(self, table: Table, *roles: str) -> list[str]:
+        return [item for role in roles for item in self._entry(table).get(role, [])]
+
+    def _revised(self, table: Table, sections: Collection[str] | None = None) -> DataFrame:
+        folders, key = self._listed(table, "revised"), _row_key(table)
+        revised = self._read_folders(table, folders, sections)
+        if len(folders) > 1:
+            newest = revised.groupBy(key).agg(F.max("write").alias("write"))
+            revised = self._without(table, revised, revised.select(newest.columns).subtract(newest))
+        return revised.drop("write")
+
+    def _without(self, table: Table, rows: DataFrame, revised_keys: DataFrame) -> DataFrame:
+        few = self._entry(table).get("revised_rows", float("inf")) <= BROADCAST_REVISIONS
+        return rows.join(F.broadcast(revised_keys) if few else revised_keys, revised_keys.columns, "left_anti").select(rows.columns)
+
+    def _read_folders(
+        self, table: Table, folders: list[str], sections: Collection[str] | None, lineage: str = ""
+    ) -> DataFrame:
         schema = ", ".join(filter(None, [table.schema, lineage, table.day_of and "day date", "write string"]))
-        if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        return self._load(self.spark.read.schema(schema), table, folders)
+        no_rows = self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        paths = self._paths(table, folders, sections)
+        return self._load(self.spark.read.schema(schema), table, paths).select(no_rows.columns) if paths else no_rows
+
+    def _paths(self, table: Table, folders: list[str], sections: Collection[str] | None = None) -> list[str]:
+        if not table.section:
+            return [f"write={folder}" for folder in folders]
+        listed = ((folder, name) for folder in folders for name in self._entry(table)["sections"][folder])
+        return [f"write={folder}/{name}" for folder, name in listed if sections is None or _section(name) in sections]
 
-    def _load(self, reader: DataFrameReader, table: Table, folders: list[str]) -> DataFrame:
+    def _load(self, reader: DataFrameReader, table: Table, paths: list[str]) -> DataFrame:
         base = f"{self._root}/{table.name}"
-        return reader.option("basePath", base).parquet(*(f"{base}/write={folder}" for folder in folders))
+        rows = reader.option("basePath", base).parquet(*(f"{base}/{path}" for path in paths))
+        # A folder's name can't tell an empty text from null, which a section never is.
+        return rows.fillna("", [table.section]) if (table.section, "string") in rows.dtypes else rows
 
 
 class Transaction(Snapshot):
@@ -96,42 +122,63 @@ class Transaction(Snapshot):
     """
 
     def append(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
-        """Add rows whose keys are known to be new. With `in_ranges`, their partitions already suit the layout."""
+        """Add rows whose keys are known to be new. With `in_ranges`, here and below, they aren't shuffled."""
         if len(small_folders := self._listed(table, "appended")) >= FOLDERS_BEFORE_FOLDING:
-            with_lineage = self._load(self.spark.read.option("mergeSchema", True), table, small_folders)
-            del self.manifest["tables"][table.name]["appended"]
+            with_lineage = self._load(self.spark.read.option("mergeSchema", True), table, self._paths(table, small_folders))
+            self._forget(table, small_folders)
             self._write(table, with_lineage.drop("write"), "folded")
         return self._write(table, rows, "appended", in_ranges)
 
     def insert_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key isn't stored yet. `rows` must hold each key once.
 
-        Of a table laid out by day only the days in `rows` are searched, which takes one more pass over `rows`.
+        Only the sections that `rows` touch are searched, which takes one more pass over `rows`.
         """
         if self.has(table):
-            stored = self.read(table)
-            if table.day_of:
-                stored = on_days_of(stored, rows, table.day_of)
-            rows = rows.join(stored, list(table.key), "left_anti").select(rows.columns)
+            rows = rows.join(self.read(table, sections_of(table, rows)), list(table.key), "left_anti").select(rows.columns)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
         """Add rows that replace any stored ones with the same key. `rows` must hold each key once."""
         if len(self._listed(table, "revised")) >= FOLDERS_BEFORE_FOLDING:
             newest_revisions = self._revised(table)
-            del self.manifest["tables"][table.name]["revised"]
-            self._write(table, newest_revisions, "revised")
-        return self._write(table, rows, "revised")
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
-        self.manifest["tables"][table.name] = {}
-        return self.append(table, rows)
+            self._forget(table, self._listed(table, "revised"))
+            self._entry(table)["revised_rows"] = self._write(table, newest_revisions, "revised", in_ranges).count()
+        written = self._write(table, rows, "revised", in_ranges)
+        self._entry(table)["revised_rows"] = self._entry(table).get("revised_rows", 0) + written.count()
+        return written
+
+    def merge(self, table: Table, rows: DataFrame) -> None:
+        """Like `upsert`, but it rewrites the sections that `rows` touch, so no revisions pile up. Reads `rows` twice."""
+        if sections := sections_of(table, rows):
+            untouched = self.read(table, sections).join(rows, list(table.key), "left_anti")
+            self.replace(table, untouched.select(table.columns).union(rows.select(table.columns)), sections)
+
+    def replace(
+        self, table: Table, rows: DataFrame, sections: Collection[str] | None = None, in_ranges: bool = False
+    ) -> DataFrame:
+        """Make `rows` the whole table, or the whole of some `sections`; the others then keep their files."""
+        if sections is None:
+            self.manifest["tables"][table.name] = {}
+        else:
+            entry = self._entry(table)
+            for folder, names in list(entry.get("sections", {}).items()):
+                names[:] = [name for name in names if _section(name) not in sections]
+                self._forget(table, [] if names else [folder])
+            if "imported" in entry:
+                entry["rewritten"] = sorted({*entry.get("rewritten", []), *sections})
+        return self._write(table, rows, "folded", in_ranges)
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that these changes are the stream's micro-batch with that number."""
         self.manifest["batches"][stream] = batch_id
 
+    def _forget(self, table: Table, folders: list[str]) -> None:
+        entry = self._entry(table)
+        for folder in folders:
+            entry.get("sections", {}).pop(folder, None)
+            next(entry[role] for role in ("folded", "appended", "revised") if folder in entry.get(role, [])).remove(folder)
+
     def _write(self, table: Table, rows: DataFrame, role: str, in_ranges: bool = False) -> DataFrame:
         _check_columns(table, rows)
         folders = self.manifest["tables"].setdefault(table.name, {}).setdefault(role, [])
@@ -142,11 +189,12 @@ class Transaction(Snapshot):
             # Ranges split a busy day or station over as many tasks as it needs.
             ranges = arranged if in_ranges else arranged.repartitionByRange(*table.cluster_by)
             arranged = ranges.sortWithinPartitions(*table.cluster_by)
-        arranged.write.parquet(path, partitionBy="day" if table.day_of else None)
-        written = self.spark.read.schema(arranged.schema).parquet(path)
-        if SharedFolder(self.spark, path).holds_data():
+        arranged.write.parquet(path, partitionBy=table.section)
+        if names := SharedFolder(self.spark, path).data_names():
             folders.append(folder)
-        return written.select(rows.columns)
+            if table.section:
+                self._entry(table).setdefault("sections", {})[folder] = names
+        return self.spark.read.schema(arranged.schema).parquet(path).select(rows.columns)
 
 
 class Warehouse:
@@ -188,9 +236,9 @@ class Warehouse:
         """A fixed view, for reading several tables as of one moment."""
         return Snapshot(self)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, sections: Collection[str] | None = None) -> DataFrame:
         """A table's rows as they are now. Later changes don't affect the result."""
-        return self.snapshot().read(table)
+        return self.snapshot().read(table, sections)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -220,6 +268,28 @@ class Warehouse:
         return True
 
 
+def sections_of(table: Table, rows: DataFrame) -> set[str] | None:
+    """The sections that rows of the table fall into, or None if it has none. Days and tiers are few in any table."""
+    if not table.section:
+        return None
+    values = _with_day(table, rows).select(table.section).distinct().dropna()
+    return {name for [name] in values.select(F.col(table.section).cast("string")).collect()}
+
+
+def _section(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])
+
+
+def _in_sections(table: Table, rows: DataFrame, sections: Collection[str] | None) -> DataFrame:
+    if sections is None:
+        return rows
+    # A year beyond 9999 is longer than the others, and later.
+    in_order = [F.lit(section) for section in sorted(sections, key=lambda section: (len(section), section))]
+    if table.day_of:
+        return on_days(rows, [day.cast("date") for day in in_order], table.day_of)
+    return rows.where(F.col(table.section).isin([value.cast(rows.schema[table.section].dataType) for value in in_order]))
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 

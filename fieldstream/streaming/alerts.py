@@ -35,7 +35,7 @@ def start_outage_alerts(
                 further_apart("silent_since", table.agg(F.max("last_seen")).scalar(), gap_seconds).eqNullSafe(True)
                 for table in (seen_before, seen)
             )
-            transaction.upsert(OUTAGES, gaps.where(~ongoing | (is_overdue & ~was_overdue)))
+            transaction.merge(OUTAGES, gaps.where(~ongoing | (is_overdue & ~was_overdue)))
 
     return start_stream(readings.select("station_id", "date_time"), warehouse, "outages", update, interval_seconds)
 
@@ -47,7 +47,7 @@ def start_rain_events(
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         with cached(rain_events(batch, transaction.read(LAST_RAIN_EVENTS), gap_seconds)) as events:
-            transaction.upsert(RAIN_EVENTS, events.where("changed").drop("changed"))
+            transaction.merge(RAIN_EVENTS, events.where("changed").drop("changed"))
             transaction.replace(LAST_RAIN_EVENTS, last_per_key(events.drop("changed"), ["station_id"], ["event_start"]))
 
     needed = readings.select("station_id", "date_time", "precipitation").where("precipitation > 0")

@@ -11,6 +11,7 @@ from fieldstream.operators.keys import first_per_key
 from fieldstream.operators.polls import ARRIVAL_ORDER, check_messages, message_text, new_readings, usable_polls
 from fieldstream.parsing import spread
 from fieldstream.scratch import cached
+from fieldstream.session import concurrently
 from fieldstream.sources.warehouse import Transaction, Warehouse
 from fieldstream.streaming.queue import MessageQueue
 from fieldstream.streaming.runner import start_stream
@@ -61,8 +62,11 @@ def start_consumer(messages: DataFrame, warehouse: Warehouse, interval_seconds:
         with cached(check_messages(spread(batch, "poll_id"), transaction.read(STATIONS))) as checked:
             accepted = checked.where("reason IS NULL").select(*READINGS.columns, *ARRIVAL_ORDER)
             firsts = first_per_key(accepted, READINGS.key, ARRIVAL_ORDER).drop("polled_at")
-            keep_summary_current(transaction, transaction.insert_new(READINGS, firsts))
-            _keep_dead_letters(transaction, checked)
+            concurrently(
+                transaction.spark,
+                lambda: keep_summary_current(transaction, transaction.insert_new(READINGS, firsts)),
+                lambda: _keep_dead_letters(transaction, checked),
+            )
 
     return start_stream(messages, warehouse, "consumer", consume, interval_seconds)
 

@@ -1,4 +1,10 @@
-"""A durable message queue in a shared folder: one subfolder of JSON lines per published batch."""
+"""A durable message queue in a shared folder, as files of JSON lines.
+
+Files wait in `pending`, and the consumer moves them to `consumed` once it has moved on to its next batch. A trigger
+thus lists only the backlog, however long the queue has been running.
+"""
+
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,30 +14,38 @@ from fieldstream.sources.shared_folder import SharedFolder
 ENVELOPE_SCHEMA = "poll_id bigint, station_id bigint, polled_at timestamp, reading_time timestamp, message string"
 
 # Spark's default format would cut times to milliseconds, and with that blur the order of arrival.
-_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "recursiveFileLookup": "true"}
+_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 class MessageQueue:
-    """The queue in `folder`, which is created if need be. It has one publisher and any number of readers."""
+    """The queue in `folder`, which is created if need be. It has one publisher and one consumer."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = SharedFolder(spark, folder)
-        self._folder.create()
+        self._pending = SharedFolder(spark, self._folder.path("pending"))
+        # Spark archives a file under its whole path.
+        self._consumed = SharedFolder(spark, self._folder.path("consumed") + urlsplit(self._pending.uri).path)
+        self._pending.create()
+        self._consumed.create()
 
     def publish(self, envelopes: DataFrame, batch_id: int) -> None:
-        """Add a batch, which consumers see whole or not at all. Publishing a batch again does nothing."""
-        name = f"batch-{batch_id:012d}"
-        if not self._folder.exists(name):
-            draft = self._folder.draft_name()
+        """Add a batch, whose files are handed over once all are written. Publishing it again only finishes that."""
+        batch = f"published/{batch_id:012d}"
+        if not self._folder.exists(batch):
+            draft = f"published/{self._folder.draft_name()}"
             envelopes.write.options(**_OPTIONS).json(self._folder.path(draft))
-            self._folder.publish(draft, name)
+            self._folder.publish(draft, batch)
+        for name in SharedFolder(self._spark, self._folder.path(batch)).data_names():
+            self._folder.publish(f"{batch}/{name}", f"pending/{batch_id:012d}-{name}")
 
     def read(self) -> DataFrame:
-        """All messages so far."""
-        return self._spark.read.schema(ENVELOPE_SCHEMA).options(**_OPTIONS).json(self._folder.uri)
-
-    def stream(self) -> DataFrame:
-        """All messages so far and to come, with the station's JSON as `body`."""
-        envelopes = self._spark.readStream.schema(ENVELOPE_SCHEMA).options(**_OPTIONS).json(self._folder.uri)
+        """All messages so far, for inspection while the consumer rests."""
+        reader = self._spark.read.schema(ENVELOPE_SCHEMA).options(**_OPTIONS)
+        return reader.json([self._pending.uri, self._consumed.uri])
+
+    def stream(self, bytes_per_batch: int = 1 << 30) -> DataFrame:
+        """The messages as they come, with the station's JSON as `body`. A backlog is worked off in bounded batches."""
+        pacing = {"maxBytesPerTrigger": bytes_per_batch, "cleanSource": "archive", "sourceArchiveDir": self._folder.path("consumed")}
+        envelopes = self._spark.readStream.schema(ENVELOPE_SCHEMA).options(**_OPTIONS, **pacing).json(self._pending.uri)
         return envelopes.selectExpr("poll_id", "station_id", "polled_at", "message AS body")

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldstream.functions.numbers import finite
 from fieldstream.operators import rollups
-from fieldstream.operators.periods import distinct_dates
 from fieldstream.scratch import cached
-from fieldstream.sources.warehouse import Transaction, Warehouse
+from fieldstream.sources.warehouse import Transaction, Warehouse, sections_of
 from fieldstream.streaming.runner import start_stream
 from fieldstream.tables import CLOSED_HOURS, LIVE_DAYS, LIVE_WEEKS, STATIONS, Table
 
@@ -33,19 +32,18 @@ def start_hourly_temperature(
     return start_stream(hours, warehouse, "hourly_temperature", append, interval_seconds)
 
 
-def _merged_with_stored(
-    transaction: Transaction, table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The batch's summaries, merged with the stored ones of the same stations and periods.
+def _add_to_periods(
+    transaction: Transaction, table: Table, summaries: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a batch's summaries with the stored ones of the same periods.
 
     No reading is ever too late for these tables, so operator state could never be dropped and would grow for good.
-    The table serves as the state instead, and only the periods that the batch touches are read from it.
+    The table serves as the state instead, and only the periods that the batch touches are read and written.
     """
-    if not transaction.has(table):
-        return changes
-    _, period = table.key
-    stored = transaction.read(table).where(F.col(period).isin(distinct_dates(changes, period)))
-    return merge(stored.join(changes, list(table.key), "left_semi").select(changes.columns).union(changes))
+    with cached(summaries) as changes:
+        if periods := sections_of(table, changes):
+            stored = transaction.read(table, periods).select(changes.columns)
+            transaction.replace(table, merge(stored.union(changes)), periods)
 
 
 def start_daily_summary(
@@ -54,8 +52,7 @@ def start_daily_summary(
     """Keep each station's daily temperatures, wind and rain current. A late reading revises its day."""
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(rollups.summarise_days(batch)) as changes:
-            transaction.upsert(LIVE_DAYS, _merged_with_stored(transaction, LIVE_DAYS, changes, rollups.merge_days))
+        _add_to_periods(transaction, LIVE_DAYS, rollups.summarise_days(batch), rollups.merge_days)
 
     needed = readings.select("station_id", "date_time", "temperature", "wind_speed", "precipitation")
     return start_stream(needed, warehouse, "daily_summary", update, interval_seconds)
@@ -67,10 +64,11 @@ def start_weekly_precipitation(
     """Keep each station's weekly rain current, labelled with its altitude belt. A late reading revises its week."""
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        belts = transaction.read(STATIONS).select("station_id", "stratum")
-        with cached(rollups.summarise_weeks(batch)) as changes:
-            weeks = _merged_with_stored(transaction, LIVE_WEEKS, changes, rollups.merge_weeks)
-            transaction.upsert(LIVE_WEEKS, weeks.join(belts, "station_id", "left"))
+        def merge(weeks: DataFrame) -> DataFrame:
+            belts = transaction.read(STATIONS).select("station_id", "stratum")
+            return rollups.merge_weeks(weeks).join(belts, "station_id", "left")
+
+        _add_to_periods(transaction, LIVE_WEEKS, rollups.summarise_weeks(batch), merge)
 
     needed = readings.select("station_id", "date_time", "precipitation")
     return start_stream(needed, warehouse, "weekly_precipitation", update, interval_seconds)

@@ -7,8 +7,9 @@ from dataclasses import dataclass, replace
 class Table:
     """A table definition.
 
-    Files are sorted by `cluster_by`, so that filters on those columns skip most of them. With `day_of`, the
-    table is also split into one folder per UTC day of that timestamp column, and is read with a `day` column.
+    Files are sorted by `cluster_by`, so that filters on those columns skip most of them. With `split_by`, each
+    value of that column is a section with a folder of its own. With `day_of`, the sections are the UTC days of that
+    timestamp column, and the table is read with a `day` column.
     `required` names the columns besides the key that must not be null.
     """
 
@@ -18,6 +19,12 @@ class Table:
     required: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     day_of: str | None = None
+    split_by: str | None = None
+
+    @property
+    def section(self) -> str | None:
+        """The column that names a row's section."""
+        return "day" if self.day_of else self.split_by
 
     @property
     def columns(self) -> list[str]:
@@ -98,6 +105,7 @@ DAILY_SUMMARY = Table(
     "max_temp double, max_wind_speed double, total_precip double",
     key=("station_id", "day"),
     cluster_by=("day", "station_id"),
+    split_by="day",
 )
 
 # Kept current by streams
@@ -117,16 +125,23 @@ LIVE_WEEKS = Table(
     "station_id bigint, week_start date, stratum string, total_precip double, wet_readings bigint",
     key=("station_id", "week_start"),
     cluster_by=("week_start", "station_id"),
+    split_by="week_start",
 )
 LAST_SEEN = Table("last_seen", "station_id bigint, last_seen timestamp", key=("station_id",))
 OUTAGES = Table(
-    "outages", "station_id bigint, silent_since timestamp, back_at timestamp", key=("station_id", "silent_since")
+    "outages",
+    "station_id bigint, silent_since timestamp, back_at timestamp",
+    key=("station_id", "silent_since"),
+    cluster_by=("day", "station_id"),
+    day_of="silent_since",
 )
 RAIN_EVENTS = Table(
     "rain_events",
     "station_id bigint, event_start timestamp, event_end timestamp, wet_readings bigint, total_precip double, "
     "peak_precip double",
     key=("station_id", "event_start"),
+    cluster_by=("day", "station_id"),
+    day_of="event_start",
 )
 LAST_RAIN_EVENTS = Table("last_rain_events", RAIN_EVENTS.schema, key=("station_id",))
 
@@ -141,12 +156,33 @@ CATALOGUE = Table(
     "area_id bigint, product_id bigint, date_time timestamp, image_etag string",
     key=("area_id", "product_id", "date_time"),
     required=("image_etag",),
+    cluster_by=("day", "area_id", "product_id", "date_time"),
+    day_of="date_time",
 )
 OBJECTS = Table(
     "image_objects",
     "object_key string, tier string, modified_at timestamp, file_bytes binary",
     key=("object_key", "tier"),
     required=("modified_at", "file_bytes"),
+    cluster_by=("tier", "object_key"),
+    split_by="tier",
+)
+# What the loads have found in the downloads so far, so that they check each archive only once.
+CHECKED_DOWNLOADS = Table("checked_downloads", "payload_id bigint", key=("payload_id",))
+DELIVERED_IMAGES = Table(
+    "delivered_images",
+    "payload_id bigint, member_pos int, landed_at timestamp, area_id bigint, product_name string, image_date date, "
+    "content_md5 string",
+    key=("payload_id", "member_pos"),
+    cluster_by=("image_date",),
+)
+VALID_AREA_NAMES = Table("valid_area_names", "area_name string, area_id bigint", key=("area_name",))
+COMPOSITES = Table(
+    "monthly_composites",
+    "area_name string, product_name string, month date, first_date date, images bigint, width int, height int, "
+    "clear_pixels bigint, mean_value double, pixels_md5 string, file_bytes binary",
+    key=("area_name", "product_name", "first_date"),
+    split_by="month",
 )
 CLIPPED_RASTERS = Table("clipped_rasters", "object_key string, tier string, file_bytes binary", key=OBJECTS.key)
 PAYLOADS = Table(
@@ -167,6 +203,21 @@ LEAF_PREDICTIONS = Table(
     "photo_id bigint, file_name string, readable boolean, prediction string, confidence double, error string",
     key=("file_name",),
 )
+LEAF_FINDINGS = Table(
+    "leaf_findings",
+    "photo_id bigint, uploaded_at timestamp, file_name string, diagnosis string, readable boolean, "
+    "prediction string, confidence double, error string",
+    key=("photo_id",),
+    cluster_by=("day", "photo_id"),
+    day_of="uploaded_at",
+)
+DAILY_FINDINGS = Table(
+    "daily_leaf_findings",
+    "upload_day date, finding string, photos bigint, confirmed bigint, mean_confidence double",
+    key=("upload_day", "finding"),
+    cluster_by=("upload_day",),
+    split_by="upload_day",
+)
 
 # Farms
 

@@ -37,6 +37,10 @@ def is_finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 
 
+def _md5(content: bytes) -> str:
+    return hashlib.md5(content).hexdigest()
+
+
 def _json(text: str | None) -> object:
     try:
         return json.loads(text or "")
@@ -76,23 +80,24 @@ def _load(data_dir: str, catalogue: dict, start: date, end: date, landed_by: dat
     listed = {(row["area_id"], row["product_id"]) for row in stored_rows(data_dir, tables.PRODUCTS)}
     downloads = grouped(_downloads(data_dir), lambda row: (row["area_id"], row["product_name"]))
     items = query(data_dir, "WITH $vendor FROM work_items WHERE area_name IS NOT NULL AND product_name IS NOT NULL")
+    copies, uploads = defaultdict(list), defaultdict(list)
     for item in items:
-        product, copies = (item["area_id"], item["product_id"]), defaultdict(list)
         for download in downloads[item["area_id"], item["product_name"]]:
             body = _json(download["body"])
             linked = download["status"] == 200 and isinstance(body, dict) and body.get("download_link") is not None
             if linked and download["landed_at"].date() <= landed_by:
-                for _, day, content in _members(download["zip_bytes"]) or []:
+                for position, (_, day, content) in enumerate(_members(download["zip_bytes"]) or []):
                     if day and start <= day <= end:
-                        copies[day].append(hashlib.md5(content).hexdigest())
-        for day, checksums in copies.items():
-            key = (*product, at(f"{day} 00:00"))
-            outcome = "known" if key in catalogue else "inserted" if product in listed else "unlisted"
-            if outcome == "inserted":
-                catalogue[key] = checksums[0]
-            object_key = f"{item['area_name']}/{item['product_name']}/{day}.tif"
-            tier = "cold" if day.year < 2025 else "hot"
-            yield *product, day, object_key, tier, checksums[-1], outcome, catalogue.get(key)
+                        object_key, checksum = f"{item['area_name']}/{item['product_name']}/{day}.tif", _md5(content)
+                        copies[(item["area_id"], item["product_id"]), day, object_key].append(checksum)
+                        uploads[object_key].append((download["payload_id"], position, checksum))
+    for (product, day, object_key), checksums in copies.items():
+        key = (*product, at(f"{day} 00:00"))
+        outcome = "known" if key in catalogue else "inserted" if product in listed else "unlisted"
+        if outcome == "inserted":
+            catalogue[key] = checksums[0]
+        tier = "cold" if day.year < 2025 else "hot"
+        yield *product, day, object_key, tier, max(uploads[object_key])[-1], outcome, catalogue.get(key)
 
 
 def _catalogue(data_dir: str) -> dict:
@@ -183,6 +188,34 @@ def clip_rasters_to_parcels(data_dir: str) -> Iterator[tuple]:
             yield image["object_key"], image["tier"], parcel_id, int(mask.sum()), len(clear), *summary
 
 
+def monthly_clear_composites(data_dir: str) -> Iterator[tuple]:
+    images = query(data_dir, "WITH $objects FROM objects WHERE image_date IS NOT NULL ORDER BY modified_at, tier DESC")
+    newest = {image["object_key"]: image for image in images if read_raster(image["file_bytes"])}
+
+    def composite_of(image: dict) -> tuple:
+        pixels, longitudes, latitudes = read_raster(image["file_bytes"])
+        month = image["image_date"].replace(day=1)
+        return image["area_name"], image["product_name"], month, pixels.shape, longitudes.tobytes(), latitudes.tobytes()
+
+    for (*names, (height, width), _, _), days in grouped(newest.values(), composite_of).items():
+        stacks = zip(*(read_raster(image["file_bytes"])[0].ravel().tolist() for image in days))
+        pixels = bytes(statistics.median_low(list(filter(None, values)) or [0]) for values in stacks)
+        clear, first_date = list(filter(None, pixels)), min(image["image_date"] for image in days)
+        mean = statistics.fmean(clear) if clear else None
+        yield *names, first_date, len(days), width, height, len(clear), mean, _md5(pixels)
+
+
+def monitor_leaf_uploads(data_dir: str) -> Iterator[tuple]:
+    uploads = [
+        {**row, "finding": finding or "unreadable", "confidence": confidence}
+        for row, (_, _, finding, confidence) in zip(stored_rows(data_dir, tables.PHOTOS), score_leaf_photos(data_dir))
+    ]
+    for (day, finding), rows in grouped(uploads, lambda row: (row["uploaded_at"].date(), row["finding"])).items():
+        readable = finding != "unreadable"
+        confirmed = sum(readable and row["diagnosis"] == finding for row in rows)
+        yield day, finding, len(rows), confirmed, statistics.fmean(row["confidence"] for row in rows) if readable else None
+
+
 def score_leaf_photos(data_dir: str) -> Iterator[tuple]:
     for row in stored_rows(data_dir, tables.PHOTOS):
         parts = re.fullmatch(rb"P([56])\n([1-9]\d*) ([1-9]\d*)\n255\n(.*)", row["file_bytes"] or b"", re.DOTALL)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import DataFrame
 
@@ -10,3 +11,9 @@ def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as output:
         rows.explain("formatted")
     return output.getvalue()
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The columns that pass through a shuffle or a broadcast."""
+    inputs = re.findall(r"^\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+]: (.*)", physical_plan(rows), re.MULTILINE)
+    return set(re.findall(r"(\w+)#", "".join(inputs)))

@@ -1,12 +1,13 @@
 import json
 import re
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from fieldstream.cli import COMMANDS, PLANS, build_parser, main
-from tests.support.builders import at, tuples
+from fieldstream.tables import READINGS
+from tests.support.builders import at, tuples, write_data_folder
 
 
 @pytest.mark.parametrize(("mode", "names"), [("job", COMMANDS), ("plan", PLANS)])
@@ -42,6 +43,13 @@ def test_a_warehouse_is_built_from_files(spark, tmp_path):
     ]
 
 
+def test_the_last_day_follows_the_clock(spark, tmp_path):
+    now = datetime.now(UTC)
+    rows = [{"station_id": hours, "date_time": now - timedelta(hours=hours)} for hours in (1, 25)]
+    hours = PLANS["hourly_temperature_last_day"](spark, write_data_folder(tmp_path, {READINGS: rows}))
+    assert tuples(hours, "station_id") == [(1,)]
+
+
 def test_a_plan_shows_its_result(spark, awkward_dir, capsys):
     main(["plan", "area-product-documents", awkward_dir, "--area-id", "7"])
     assert "sin_productos" in capsys.readouterr().out
@@ -72,6 +80,9 @@ def test_a_plan_shows_its_result(spark, awkward_dir, capsys):
         import-buckets --hot {out}/files/hot --cold {out}/files/cold
         export-archives --folder {out}/zips --tier hot
         render-images --folder {out}/pictures --product-name ndvi
+        fetch-image --area-name gran_sulmerú --product-name ndvi --day 2025-01-01 --folder {out}/one
+        build-tiered-store --hot {out}/hot --cold {out}/cold --catalogue {out}/catalogue
+        build-composites --since 2025-01-01
         clip-rasters
         """,
         """
@@ -83,6 +94,7 @@ def test_a_plan_shows_its_result(spark, awkward_dir, capsys):
         edit-records --landing {data}
         estimate-yields --season 2025
         train-leaf-model --cutoff 2024-12-10 --model {out}/model.json
+        monitor-photos --landing {data} --model {out}/model.json --once
         score-photos --folder {out}/photos --model {out}/model.json
         """,
     ],
@@ -90,6 +102,7 @@ def test_a_plan_shows_its_result(spark, awkward_dir, capsys):
 )
 def test_jobs_build_on_each_others_tables(spark, awkward_dir, tmp_path, script):
     (tmp_path / "photos").mkdir()
+    (tmp_path / "photos/1.ppm").write_bytes(b"P5\n1 1\n255\nx")
     lines = ["init --data {data}", *script.strip().splitlines()]
     for step, line in enumerate(lines, start=1):
         command, *options = [word.format(data=awkward_dir, out=tmp_path) for word in line.split()]

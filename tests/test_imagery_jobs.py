@@ -4,9 +4,12 @@ import struct
 import zipfile
 import zlib
 from datetime import date
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldstream import tables
 from fieldstream.functions.legends import Legend
@@ -23,6 +26,7 @@ from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PARCELS, PAYLOADS, PRO
 from tests.support.brute_force import clip_rasters_to_parcels, grouped, parcel_masks, query, read_raster
 from tests.support.builders import at, dicts, fill, frame, geotiff, polygon, tuples, write_data_folder, zip_bytes
 from tests.support.comparison import differences_from_rows
+from tests.support.physical import shuffled_columns
 
 NEW_YEARS_EVE, NEW_YEAR = date(2024, 12, 31), date(2025, 1, 1)
 
@@ -60,10 +64,10 @@ def quoted_md5(content):
 
 
 def test_an_interrupted_load_completes_without_repeats(warehouse, payloads, monkeypatch):
-    def fail_on_the_catalogue(transaction, table, rows, append=Transaction.append):
+    def fail_on_the_catalogue(transaction, table, rows, in_ranges=False, append=Transaction.append):
         if table == CATALOGUE:
             raise OSError("storage is unreachable")
-        return append(transaction, table, rows)
+        return append(transaction, table, rows, in_ranges)
 
     areas.refresh_areas(warehouse, payloads)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
@@ -78,7 +82,7 @@ def test_an_interrupted_load_completes_without_repeats(warehouse, payloads, monk
         ("norte/ndvi/2024-12-31.tif", "cold", b"reprocessed"),
         ("norte/ndvi/2025-01-01.tif", "hot", b"hot"),
     ]
-    assert tuples(warehouse.read(CATALOGUE)) == [
+    assert tuples(warehouse.read(CATALOGUE), *CATALOGUE.columns) == [
         (1, 7, at("2024-12-31 00:00"), quoted_md5(b"first")),
         (1, 7, at("2025-01-01 00:00"), quoted_md5(b"hot")),
     ]
@@ -99,7 +103,52 @@ def test_a_range_of_over_twelve_days_is_refused(warehouse, payloads):
 def test_an_ambiguous_or_unknown_area_loads_nothing(warehouse, payloads, caplog, name, matches):
     assert image_loads.load_area(warehouse, payloads, name, NEW_YEARS_EVE, NEW_YEAR).isEmpty()
     assert warehouse.read(OBJECTS).isEmpty()
-    assert f"{matches} active areas are named '{name}'; valid names are: norte" in caplog.messages
+    assert f"{matches} active areas are named '{name}'; the valid names are in the table valid_area_names" in caplog.text
+    assert tuples(warehouse.read(tables.VALID_AREA_NAMES)) == [("norte", 1)]
+
+
+def test_all_valid_names_are_reported_however_many(spark, warehouse):
+    listed = [{"id": number, "nombre": f"lote {number}", "activo": True} for number in range(150)]
+    answer = frame(spark, PAYLOADS, [{"payload_id": 1, "kind": "user", "status": 200, "body": json.dumps({"areas": listed})}])
+    image_loads.load_area(warehouse, answer, "lote", NEW_YEARS_EVE, NEW_YEAR)
+    assert warehouse.read(tables.VALID_AREA_NAMES).count() == 150
+
+
+def with_download(payloads, payload_id, archive):
+    like_the_first = payloads.where("payload_id = 3")
+    return payloads.union(like_the_first.withColumns({"payload_id": F.lit(payload_id), "zip_bytes": F.lit(archive)}))
+
+
+def test_a_bad_checksum_is_found_also_outside_the_period(warehouse, payloads):
+    # The member's bytes are changed on purpose.
+    damaged = zip_bytes(("20230101.tif", b"pixels")).replace(b"pixels", b"damage")
+    image_loads.load_date_range(warehouse, with_download(payloads, 9, damaged), NEW_YEARS_EVE, NEW_YEAR)
+    assert ("download", 9, 0, "bad_archive", None) in tuples(warehouse.read(REJECTED_PAYLOAD_PARTS))
+
+
+def test_a_load_opens_only_new_archives_and_writes_only_changed_images(warehouse, payloads):
+    def images_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.root[5:], OBJECTS.name).rglob("*.parquet"))
+
+    image_loads.load_date_range(warehouse, payloads, NEW_YEARS_EVE, NEW_YEAR)
+    # From here on, opening one of the old archives would fail or be reported.
+    unopenable = payloads.withColumn("zip_bytes", F.lit(b"gone"))
+    assert image_loads.load_date_range(warehouse, unopenable, NEW_YEARS_EVE, NEW_YEAR).count() == 2
+    assert (images_on_disk(), warehouse.read(REJECTED_PAYLOAD_PARTS).count()) == (2, 2)
+
+    for payload_id, content in [(8, b"sharper"), (9, b"sharpest")]:
+        again = with_download(unopenable, payload_id, zip_bytes(("20241231.tif", b"reprocessed"), ("20250101.tif", content)))
+        image_loads.load_date_range(warehouse, again, NEW_YEARS_EVE, NEW_YEAR)
+    assert images_on_disk() == 4
+    assert tuples(warehouse.read(OBJECTS), "tier", "file_bytes") == [("cold", b"reprocessed"), ("hot", b"sharpest")]
+    assert "file_bytes" not in shuffled_columns(warehouse.read(OBJECTS))
+
+
+def test_each_scheduled_run_is_published_on_its_own(spark, awkward_dir, copy):
+    before = copy.snapshot().version
+    run_dates = [date(2024, 12, 21), NEW_YEARS_EVE, NEW_YEAR, date(2025, 1, 12)]
+    image_loads.catch_up(copy, read_table(spark, awkward_dir, PAYLOADS), run_dates)
+    assert copy.snapshot().version == before + 4
 
 
 def test_refreshing_areas_again_adds_nothing(spark, awkward_dir, copy):
@@ -113,13 +162,12 @@ def test_refreshing_areas_again_adds_nothing(spark, awkward_dir, copy):
     assert tuples(copy.read(REJECTED_PAYLOAD_PARTS), "payload_id", "kind", "reason") == reported == tuples(unusable)
 
 
-def test_a_large_archive_is_checked_before_any_member_is_used(spark, monkeypatch):
-    monkeypatch.setattr(archives, "UNPACK_AT_ONCE_BYTES", 1)
-    sound = zip_bytes(("a", b"one"), ("b", b"two"))
+def test_an_archive_is_checked_whole_before_any_member_is_used(spark):
+    sound = zip_bytes(("a", bytes(3 << 20)), ("b", b"two"))
     # The second archive's last member is damaged on purpose.
     rows = spark.createDataFrame([(1, sound), (2, sound.replace(b"two", b"owt"))], "id int, zip_bytes binary")
-    members = tuples(archives.unpack_archives(rows, wanted=lambda name: name == "a"), "id", "member_pos", "file_bytes")
-    assert members == [(1, 1, b"one"), (1, 2, None), (2, 0, None)]
+    members = tuples(archives.check_archives(rows), "id", "member_pos", "size_bytes")
+    assert members == [(1, 1, 3 << 20), (1, 2, 3), (2, 0, None)]
 
 
 def test_no_damage_to_an_archive_or_raster_fails_the_job(spark):
@@ -131,7 +179,7 @@ def test_no_damage_to_an_archive_or_raster_fails_the_job(spark):
         )
         return spark.createDataFrame([(copy.tobytes(),) for copy in copies], "content binary")
 
-    members = archives.unpack_archives(damaged(zip_bytes(("a", b"one"), ("ñ", b"two"))).toDF("zip_bytes"))
+    members = archives.check_archives(damaged(zip_bytes(("a", b"one"), ("ñ", b"two"))).toDF("zip_bytes"))
     assert tuples(members.select("member_pos").distinct()) == [(0,), (1,), (2,)]
     rasters = decode_rasters(damaged(geotiff(np.ones((4, 4)), 0.0, 0.0, 1.0)).toDF("file_bytes"))
     assert rasters.where(

@@ -1,14 +1,17 @@
 """Every plan against an independent statement of its result, on the sample tables and on awkward ones."""
 
+import os
+
 import pytest
 
-from fieldstream.cli import PLANS
 from fieldstream.jobs.maintenance import compact
 from fieldstream.plans.expected import expected_sql
 from fieldstream.tables import READINGS
+from tests.conftest import sample_folder
 from tests.support import brute_force
 from tests.support.builders import write_data_folder
 from tests.support.comparison import differences, differences_from_rows, run_sql
+from tests.support.plans import PLANS
 
 STATEMENTS = expected_sql()
 BRUTE_FORCED = sorted(name for name in PLANS if hasattr(brute_force, name))
@@ -28,13 +31,29 @@ def test_plan_matches_brute_force(spark, data_dir, name):
     assert differences_from_rows(PLANS[name](spark, data_dir).toArrow(), expected) == ""
 
 
+@pytest.mark.parametrize("name", [*STATEMENTS, *BRUTE_FORCED])
+def test_plan_is_right_on_tables_with_nulls_and_repeats(spark, name):
+    if not os.path.isdir(odd := sample_folder("odd")):
+        pytest.skip("the sample tables have no `odd` folder")
+    result = PLANS[name](spark, odd).toArrow()
+    if name in STATEMENTS:
+        assert differences(result, run_sql(STATEMENTS[name], odd)) == ""
+    else:
+        assert differences_from_rows(result, list(getattr(brute_force, name)(odd))) == ""
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     {
         "build_register_store": 0,
+        "build_tiered_image_store": 0,
         "clipped_temperature_baseline": 0,
         "estimate_missing_humidity": 0,
+        "fetch_one_image": 3,
         "forecast_hourly_temperature": 0,
+        "load_images_last_ten_days": 0,
+        "monitor_leaf_uploads": 0,
+        "monthly_clear_composites": 0,
         "nearest_station_per_parcel": 0,
         "orphan_reference_audit": 8,
         "predict_harvest_yield": 0,
@@ -43,6 +62,7 @@ def test_plan_matches_brute_force(spark, data_dir, name):
         "station_climate_groups": 0,
         "train_leaf_classifier": 0,
         "volume_growth_study": 30,
+        "weather_before_images": 0,
     }.items(),
 )
 def test_plan_copes_with_empty_tables(spark, tmp_path, name, rows):

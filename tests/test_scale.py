@@ -7,16 +7,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fieldstream.cli import PLANS
-from fieldstream.operators import polls, reports
+from fieldstream.operators import object_store, polls, reports
 from fieldstream.operators.keys import flag_repeats
 from fieldstream.operators.numbering import number_rows
 from fieldstream.scratch import scratch_folder
 from fieldstream.session import default_setting
 from fieldstream.sources.data_folder import read_table
-from fieldstream.tables import POLLS, STATIONS
+from fieldstream.tables import OBJECTS, POLLS, STATIONS
 from tests.support.builders import tuples
-from tests.support.physical import physical_plan
+from tests.support.physical import physical_plan, shuffled_columns
+from tests.support.plans import PLANS
 
 
 @pytest.fixture
@@ -83,6 +83,19 @@ def test_planning_the_tiers_reads_no_image_bytes(spark, sample_dir):
     assert "file_bytes" not in physical_plan(PLANS["retier_image_store"](spark, sample_dir))
 
 
+def test_fetching_a_few_images_from_a_large_store_moves_no_bytes(spark, large_sample_dir):
+    wanted = spark.sql("SELECT 1 AS area_id, 1 AS product_id, now() AS date_time, 'a/b/c' AS object_key")
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        fetched = object_store.fetch_images(wanted, read_table(spark, large_sample_dir, OBJECTS))
+        assert "object_key" in shuffled_columns(fetched) and "file_bytes" not in shuffled_columns(fetched)
+
+
+def test_only_the_readings_before_images_are_scanned(spark, sample_dir):
+    plan = physical_plan(PLANS["weather_before_images"](spark, sample_dir))
+    [filters] = re.findall(r"station_registers.parquet]\nPushedFilters: (.*)", plan)
+    assert "GreaterThanOrEqual(date_time" in filters and "LessThanOrEqual(date_time" in filters
+
+
 def test_a_busy_stations_report_lines_are_split(spark, without_broadcasts, lopsided):
     lines = lopsided.selectExpr("string(key) AS estacion", "md5(string(id)) AS fecha")
     stations = spark.range(1000).selectExpr("id AS station_id", "id AS entry_no", "string(id) AS station_name")

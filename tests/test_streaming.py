@@ -11,15 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldstream import tables
-from fieldstream.operators.polls import as_messages
+from fieldstream.operators.polls import as_messages, check_messages
 from fieldstream.operators.rollups import with_mean_temperature
 from fieldstream.plans.expected import expected_sql
 from fieldstream.sources.data_folder import stream_table
 from fieldstream.sources.shared_folder import SharedFolder
-from fieldstream.streaming import alerts, ingest, summaries
+from fieldstream.streaming import alerts, ingest, leaf_uploads, summaries
+from fieldstream.streaming.queue import ENVELOPE_SCHEMA
+from fieldstream.streaming.runner import start_stream
 from fieldstream.tables import POLLS, READINGS
-from tests.support.builders import arrow_table, at, fill, stored_rows, tuples
-from tests.support.comparison import differences, run_sql
+from tests.support import brute_force
+from tests.support.builders import arrow_table, at, fill, frame, stored_rows, tuples
+from tests.support.comparison import differences, differences_from_rows, run_sql
 
 
 class Landing:
@@ -168,13 +171,69 @@ def test_publisher_and_consumer_run_side_by_side(spark, warehouse, tmp_path):
     assert tuples(warehouse.read(READINGS), "temperature", "radiation") == [(10.0, 0.0), (20.0, 0.0)]
 
 
+def test_a_backlog_is_paced_and_consumed_batches_leave_the_queue(spark, warehouse, tmp_path):
+    queue, batches = ingest.station_queue(warehouse), []
+    for number in range(40):
+        queue.publish(spark.sql(f"SELECT inline(array(from_json('{{\"poll_id\": {number}}}', '{ENVELOPE_SCHEMA}')))"), number)
+
+    def note(_, batch):
+        batches.append(tuples(batch, "poll_id"))
+
+    start_stream(queue.stream(bytes_per_batch=1), warehouse, "reader", note, None).awaitTermination()
+    assert sorted(batches) == [[(number,)] for number in range(40)]
+    assert len(list((tmp_path / "warehouse/queue/pending").glob("*.json"))) <= 1
+    assert queue.read().count() == 40
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (summaries.start_daily_summary, tables.LIVE_DAYS),
+        (summaries.start_weekly_precipitation, tables.LIVE_WEEKS),
+        (alerts.start_outage_alerts, tables.OUTAGES),
+        (alerts.start_rain_events, tables.RAIN_EVENTS),
+    ],
+)
+def test_old_periods_are_never_written_again(spark, warehouse, tmp_path, monkeypatch, start, table):
+    monkeypatch.setattr("fieldstream.sources.warehouse.FOLDERS_BEFORE_FOLDING", 2)
+    landing, files = Landing(spark, tmp_path, READINGS), set()
+    for week in range(5):
+        landing.add([{"station_id": 1, "date_time": at("2024-10-01 08:00") + timedelta(weeks=week), "precipitation": 1.0}])
+        start(landing.stream, warehouse).awaitTermination()
+        before, files = files, set(warehouse.read(table).inputFiles())
+        assert before <= files
+    assert len(files) >= 4
+
+
+def test_leaf_uploads_count_once_however_they_arrive(spark, awkward_dir, warehouse, tmp_path):
+    landing, uploads = Landing(spark, tmp_path, tables.PHOTOS), stored_rows(awkward_dir, tables.PHOTOS)
+    for number, part in enumerate(in_three_parts(uploads)):
+        landing.add(part + uploads[:3])
+        leaf_uploads.start_leaf_monitor(landing.stream, warehouse).awaitTermination()
+        if number == 0:
+            forget_last_batch(tmp_path / "warehouse")
+    expected = list(brute_force.monitor_leaf_uploads(awkward_dir))
+    assert differences_from_rows(warehouse.read(tables.DAILY_FINDINGS).toArrow(), expected) == ""
+    assert warehouse.read(tables.LEAF_FINDINGS).count() == len(uploads)
+
+
+def test_a_body_is_judged_as_one_whole_json_value(spark):
+    # Made-up bodies, the later ones crafted to break out of whatever they are parsed in.
+    sound = '{"fecha":"31-12 23:45","lecturas":{"temperatura":"20.5","bateria":1,"bateria":2}}'
+    tails = ["", '],"closed":true} junk', '],"other":[1', "}} junk", '},"other":{"a":1', f',"other":{sound}']
+    rows = [poll(number, "2025-01-01 00:05", None) | {"body": sound + tail} for number, tail in enumerate(tails)]
+    checked = check_messages(as_messages(frame(spark, POLLS, rows)), frame(spark, tables.STATIONS, [{"station_id": 1}]))
+    assert tuples(checked, "poll_id", "reason", "temperature")[0] == (0, None, 20.5)
+    assert tuples(checked.where("poll_id > 0"), "reason") == [("bad_json",)] * 5
+
+
 def test_an_outage_is_recorded_while_it_lasts_and_closed_later(spark, warehouse, tmp_path):
     landing = Landing(spark, tmp_path, READINGS)
 
     def outages_after(*readings):
         landing.add(readings)
         alerts.start_outage_alerts(landing.stream, warehouse).awaitTermination()
-        return tuples(warehouse.read(tables.OUTAGES))
+        return tuples(warehouse.read(tables.OUTAGES), *tables.OUTAGES.columns)
 
     since = at("2024-10-01 08:00")
     assert outages_after(reading(1, "08:00"), reading(2, "09:00")) == []

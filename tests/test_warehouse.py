@@ -2,11 +2,11 @@ from pathlib import Path
 
 import pytest
 
-from fieldstream.jobs.maintenance import compact
+from fieldstream.jobs.maintenance import cascade_delete, compact
 from fieldstream.operators.periods import in_period
 from fieldstream.sources import warehouse as warehouse_module
 from fieldstream.sources.warehouse import ConcurrentWriteError, Warehouse
-from fieldstream.tables import AREAS, PRODUCTS, READINGS
+from fieldstream.tables import AREAS, PRODUCTS, READINGS, STATIONS
 from tests.support.builders import at, fill, frame, tuples, write_data_folder
 from tests.support.physical import physical_plan
 
@@ -48,7 +48,9 @@ def test_insert_new_leaves_stored_keys_alone(spark, warehouse):
     assert tuples(warehouse.read(READINGS), "temperature") == [(1.0,), (2.0,), (9.0,)]
 
 
-def test_the_latest_upsert_wins_also_after_folding(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("broadcast_revisions", [0, 100])
+def test_the_latest_upsert_wins_also_after_folding(spark, warehouse, monkeypatch, broadcast_revisions):
+    monkeypatch.setattr(warehouse_module, "BROADCAST_REVISIONS", broadcast_revisions)
     monkeypatch.setattr(warehouse_module, "FOLDERS_BEFORE_FOLDING", 2)
     fill(warehouse, {AREAS: [{"area_id": 1, "area_name": "kept"}, {"area_id": 2, "area_name": "old"}]})
     earlier = warehouse.read(AREAS)
@@ -106,3 +108,24 @@ def test_readings_are_stored_by_utc_day_and_read_by_it(warehouse, tmp_path):
     one_day = in_period(warehouse.read(READINGS), "2024-10-02", "2024-10-02 12:00")
     assert tuples(one_day, "temperature") == [(2.0,)]
     assert "PartitionFilters: [isnotnull(day" in physical_plan(one_day)
+
+
+def test_deleting_a_station_leaves_the_other_days_files_alone(spark, warehouse):
+    retired = {"station_id": 2, "date_time": at("2024-10-02 09:00")}
+    fill(warehouse, {READINGS: [*(reading(f"2024-10-0{day} 12:00", float(day)) for day in (1, 2, 3)), retired]})
+    before = set(warehouse.read(READINGS).inputFiles())
+    with warehouse.transaction() as transaction:
+        cascade_delete(transaction, STATIONS, frame(spark, STATIONS, [retired]))
+    assert tuples(warehouse.read(READINGS), "station_id", "temperature") == [(1, 1.0), (1, 2.0), (1, 3.0)]
+    assert {uri.split("/")[-2] for uri in before ^ set(warehouse.read(READINGS).inputFiles())} == {"day=2024-10-02"}
+
+
+def test_a_merge_covers_imported_appended_and_revised_rows_of_its_days(spark, tmp_path):
+    imported = [reading("2024-10-01 01:00", 1.0), reading("2024-10-02 01:00", 2.0), reading("2024-10-02 02:00", 3.0)]
+    copy = Warehouse.copy_of(spark, write_data_folder(tmp_path, {READINGS: imported}))
+    with copy.transaction() as transaction:
+        transaction.append(READINGS, frame(spark, READINGS, [reading("2024-10-02 03:00", 4.0)]))
+        transaction.upsert(READINGS, frame(spark, READINGS, [reading(f"2024-10-0{day} 01:00", 10.0 + day) for day in (1, 2)]))
+        transaction.merge(READINGS, frame(spark, READINGS, [reading("2024-10-02 02:00", 30.0)]))
+    assert tuples(copy.read(READINGS), "temperature") == [(4.0,), (11.0,), (12.0,), (30.0,)]
+    assert tuples(copy.read(READINGS, ["2024-10-01"]), "temperature") == [(11.0,)]
