@@ -91,7 +91,8 @@ def _graphs(vectors: DataFrame, index: Index) -> DataFrame:
         return table.append_column("neighbours", binaries(by_node, offsets_of(np.bincount(owners)) * by_node.shape[1]))
 
     dealt = vectors.withColumn("draw", F.xxhash64("node", "embedding")).withColumn("shard", F.pmod("draw", "shards"))
-    return dealt.groupBy("space", "shard").applyInArrow(build, f"{dealt.schema.toNullable().toDDL()}, neighbours binary")
+    schema = f"{dealt.schema.toNullable().toDDL()}, neighbours binary"
+    return dealt.groupBy("space", "shard").applyInArrow(build, schema)
 
 
 def _search_all_shards(graphs: DataFrame, threshold: float, index: Index) -> DataFrame:
@@ -112,7 +113,9 @@ def _search_all_shards(graphs: DataFrame, threshold: float, index: Index) -> Dat
 
     shard, last = F.col("shard"), F.col("shards") - 1
     lower = graphs.withColumn("partner", F.explode(F.sequence(shard, last)))
-    higher = graphs.where(shard > 0).withColumn("partner", F.explode(F.sequence(F.lit(0), shard - 1))).toDF(*lower.columns)
+    higher = graphs.where(shard > 0).withColumn("partner", F.explode(F.sequence(F.lit(0), shard - 1)))
+    # Naming the columns anew keeps Spark from taking them for those of the other side.
+    higher = higher.toDF(*lower.columns)
     pairs = lower.groupBy("space", "shard", "partner").cogroup(higher.groupBy("space", "partner", "shard"))
     return pairs.applyInArrow(search, "node bigint, other bigint, links bigint")
 
@@ -165,7 +168,7 @@ def audited_width(graph: SmallWorld, queries: np.ndarray, threshold: float, inde
     aside /= np.linalg.norm(aside, axis=1, keepdims=True) + 1e-12
     cosine = min(threshold + _ROUNDING, 1.0)
     samples = [queries[-index.audit_queries :], cosine * members + (1 - cosine**2) ** 0.5 * aside]
-    truths = [np.array([np.count_nonzero(graph.vectors @ query >= threshold) for query in sample]) for sample in samples]
+    truths = [np.array([(graph.vectors @ query >= threshold).sum() for query in sample]) for sample in samples]
 
     def passes(sample: np.ndarray, truth: np.ndarray) -> bool:
         hits = graph.search(sample, width)[1] >= threshold - _ROUNDING
@@ -200,8 +203,11 @@ def _links(one: _Shard, other: _Shard) -> Iterator[tuple[np.ndarray, np.ndarray]
     yield from _all_links(one, np.flatnonzero(~one_crowded), other, np.flatnonzero(other_crowded))
 
 
-def _all_links(one: _Shard, rows: np.ndarray, other: _Shard, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _all_links(
+    one: _Shard, rows: np.ndarray, other: _Shard, others: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     columns = other.exact[others].T
     for block in np.array_split(rows, len(rows) * len(others) // _EXACT_BLOCK_CELLS + 1):
-        left, right = np.nonzero(one.exact[block] @ columns / np.outer(one.norms[block], other.norms[others]) >= one.threshold)
+        cosines = one.exact[block] @ columns / np.outer(one.norms[block], other.norms[others])
+        left, right = np.nonzero(cosines >= one.threshold)
         yield block[left], others[right]

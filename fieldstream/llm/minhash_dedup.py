@@ -107,7 +107,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
         classes = sets.select("digest", "node").join(smallest_reachable(links, stage), "node", "left")
         component_id = F.when(comparable, F.coalesce("component_id", "node")).otherwise(F.col("doc_id"))
-        found = sketches.join(classes, "digest", "left").select("doc_id", "n_shingles", component_id.alias("component_id"))
+        classified = sketches.join(classes, "digest", "left")
+        found = classified.select("doc_id", "n_shingles", component_id.alias("component_id"))
         return staged(found).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -44,8 +44,9 @@ def _predictions(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer: str = SENTENCE_PIECE_FILE) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
-    encoded = read_documents(spark, data_dir).select("doc_id", UnigramModel.read(tokenizer).encode_checked().alias("it"))
-    return encoded.select("doc_id", "it.ids", F.size("it.ids").cast("bigint").alias("n_pieces"), "it.round_trips")
+    pieces = UnigramModel.read(tokenizer).encode_checked()
+    encoded = read_documents(spark, data_dir).select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), "round_trips")
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:

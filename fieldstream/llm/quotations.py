@@ -66,7 +66,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def build_dialogues(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
-    """One row per dialogue of `link_replies`, with its `messages` in reply order. A long one continues in further parts."""
+    """One row per dialogue of `link_replies`, with its `messages` in reply order. A long one has several parts."""
     message = F.struct("position", "turn", "role", F.col("text").alias("content"), "message_no", "reply_to")
     parts = linked.groupBy("conv_id", "dialogue", F.floor(F.col("position") / messages_per_part).alias("part"))
     return parts.agg(

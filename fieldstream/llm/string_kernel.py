@@ -62,7 +62,7 @@ def fit_machine(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks
 
 
 def _newton(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Weights, then bias. Each step solves the least squares problem of the words inside the margin (Chapelle, 2007)."""
+    """Weights, then bias. Each step solves least squares for the words inside the margin (Chapelle, 2007)."""
     features = np.column_stack([features, np.ones(len(features), np.float32)])
     ridge = np.diag([*[1.0] * (features.shape[1] - 1), 1e-6])
     inside = np.ones(len(features), bool)

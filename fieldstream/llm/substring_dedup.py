@@ -225,7 +225,8 @@ class _Block:
         doc = owners_of(per_doc)
         cut_from = words.starts[first]
         cut_bytes = np.minimum(np.append(words.starts, len(words.data))[stop], words.offsets[doc + 1]) - cut_from
-        kept = strings(np.delete(words.data, ranges(cut_from, cut_bytes)), words.offsets - offsets_of(cut_bytes)[per_doc])
+        kept_offsets = words.offsets - offsets_of(cut_bytes)[per_doc]
+        kept = strings(np.delete(words.data, ranges(cut_from, cut_bytes)), kept_offsets)
         old = self.table["text"]
         texts = kept.take(pa.array(np.arange(len(kept)), mask=old.is_null().to_numpy())).cast(old.type)
         spans = pa.StructArray.from_arrays([first - words.first[doc], stop - first], ["start", "length"])

@@ -148,10 +148,11 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             in_toxic = toxic.to_numpy(zero_copy_only=False)[spoken.owners[firsts]]
             suspects = firsts[in_toxic]
             innocent, clean_texts = np.unique(codes[firsts[~in_toxic]], return_counts=True)
+            no_ids = pa.nulls(len(innocent), pa.int64())
             uses = pa.record_batch(
                 {
                     "word": words.take(np.concatenate([codes[suspects], innocent])),
-                    "doc_id": pa.concat_arrays([doc_ids.take(spoken.owners[suspects]), pa.nulls(len(innocent), "int64")]),
+                    "doc_id": pa.concat_arrays([doc_ids.take(spoken.owners[suspects]), no_ids]),
                     "sentence": np.pad(spoken.sentences()[suspects], (0, len(innocent))),
                     "clean_texts": np.pad(clean_texts, (len(suspects), 0)),
                 }
@@ -169,7 +170,8 @@ def _with_evidence(uses: DataFrame) -> DataFrame:
 
 def _witnesses(uses: DataFrame, vocabulary: DataFrame, training: Training) -> dict[str, int]:
     """The witnesses of the toxic sentences, the most frequent first, with the number of sentences of each."""
-    suspects = uses.where("doc_id IS NOT NULL").join(vocabulary.where("toxic_texts > 0").select("word", "evidence"), "word")
+    evidence = vocabulary.where("toxic_texts > 0").select("word", "evidence")
+    suspects = uses.where("doc_id IS NOT NULL").join(evidence, "word")
     sentences = suspects.groupBy("doc_id", "sentence").agg(F.max(F.struct("evidence", "word")).alias("witness"))
     worst_first = Window.partitionBy("doc_id").orderBy(F.desc("witness"))
     is_toxic = (F.row_number().over(worst_first) <= training.sentences_per_toxic_text) & (
@@ -179,7 +181,9 @@ def _witnesses(uses: DataFrame, vocabulary: DataFrame, training: Training) -> di
     return dict(counted.orderBy(F.desc("count"), "word").take(training.witnesses))
 
 
-def _refit(machine: WordMachine, witnesses: dict[str, int], negatives: dict[str, int], training: Training) -> WordMachine:
+def _refit(
+    machine: WordMachine, witnesses: dict[str, int], negatives: dict[str, int], training: Training
+) -> WordMachine:
     """A new machine, whose landmarks are the witnesses and the clean words that the old one rates highest."""
     # Every witness also counts with a foreign character in it, which teaches the machine to rely on gapped matches.
     disguised = {
@@ -192,7 +196,8 @@ def _refit(machine: WordMachine, witnesses: dict[str, int], negatives: dict[str,
     landmarks = pa.concat_arrays([pa.array(witnesses, pa.string()), hardest])[: training.landmarks]
     counts = np.array([*witnesses.values(), *disguised.values(), *negatives.values()])
     signs = np.where(np.arange(len(counts)) < len(counts) - len(negatives), 1, -1)
-    return fit_machine(pa.array([*witnesses, *disguised, *negatives]), signs, training.cost * np.sqrt(counts), landmarks)
+    words = pa.array([*witnesses, *disguised, *negatives])
+    return fit_machine(words, signs, training.cost * np.sqrt(counts), landmarks)
 
 
 def _margin_of_word(machine: WordMachine) -> Column:

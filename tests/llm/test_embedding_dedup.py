@@ -13,7 +13,8 @@ def unit(vectors):
 
 
 def by_brute_force(vectors, labels, threshold):
-    linked = (unit(vectors) @ unit(vectors).T >= threshold) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    comparable = (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    linked = comparable & (unit(vectors) @ unit(vectors).T >= threshold)
     smallest = smallest_connected(range(len(labels)), np.argwhere(linked).tolist())
     return [(row, links, smallest[row], smallest[row] == row) for row, links in enumerate(linked.sum(axis=1).tolist())]
 
@@ -29,7 +30,9 @@ def test_links_and_groups_equal_brute_force(spark, index):
     labels = (draw.random(len(vectors)) < 0.15).astype(int)
     rows = spark.createDataFrame(list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), SCHEMA)
 
-    assert sorted(map(tuple, embedding_duplicates(rows, 0.93, index).collect())) == by_brute_force(vectors, labels, 0.93)
+    found = embedding_duplicates(rows, 0.93, index).collect()
+
+    assert sorted(map(tuple, found)) == by_brute_force(vectors, labels, 0.93)
 
 
 def test_the_audit_widens_the_beam_of_a_poor_graph_until_recall_is_reached():
@@ -51,7 +54,8 @@ def test_odd_rows_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(useless * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (23, [1.0, 2.0], 2)]
     linked = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1)]
-    table = with_clashing(spark.createDataFrame([*rows, *linked, (None, [1.0, 2.0], 1)], SCHEMA), "node", "shard", "kept")
+    table = spark.createDataFrame([*rows, *linked, (None, [1.0, 2.0], 1)], SCHEMA)
+    table = with_clashing(table, "node", "shard", "kept")
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 3, 30, row[0] == 30) for row in linked]
     found = embedding_duplicates(table, 0.93).collect()
     assert sorted(map(tuple, found), key=repr) == sorted([*expected, (None, 0, None, True)], key=repr)

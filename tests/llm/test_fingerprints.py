@@ -42,7 +42,8 @@ def test_fingerprints_equal_brute_force_and_need_no_python(spark, texts):
 
 def test_likeness_ignores_order_case_and_noise_terms_and_falls_with_the_edit(spark, texts):
     words, others = words_of(texts[0]), words_of(texts[1])
-    versions = [words, [*map(str.upper, words[::-1]), "ke", "unheard"], words[:285] + others[:15], words[:200] + others[:100], others]
+    versions = [words, [*map(str.upper, words[::-1]), "ke", "unheard"]]
+    versions += [words[:285] + others[:15], words[:200] + others[:100], others]
     lexicon = build_lexicon(documents(spark, enumerate(texts)))
     prints = fingerprint_texts(documents(spark, enumerate(map(" ".join, versions))), lexicon).orderBy("doc_id")
     same, reordered, light, heavy, unrelated = (

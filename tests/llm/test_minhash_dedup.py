@@ -32,7 +32,7 @@ def awkward_corpus():
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É a", "é A", long_text, long_text[3000:], *[prose(draw, 30)] * 40]
     # A chain in which only neighbours are similar, and pairs just at and just below 85 percent.
     texts += [" ".join(numbered[start : start + 100]) for start in range(0, 200, 7)]
-    texts += [" ".join(f"{letter}{word}" for word in numbered[:size]) for letter, size in zip("aabb", [104, 89, 104, 88])]
+    texts += [" ".join(letter + word for word in numbered[:size]) for letter, size in zip("aabb", [104, 89, 104, 88])]
     # A crowd of near copies, many of them too far from all the others.
     for copy in range(150):
         edited = set(draw.sample(range(120), draw.randint(1, 3)))

@@ -23,7 +23,8 @@ def test_the_sample_loses_its_junk_insults_and_copies_and_keeps_the_rest(spark,
 def test_every_stage_takes_odd_rows_and_keeps_other_columns(spark, sample_dir):
     sample = read_documents(spark, sample_dir)
     texts = [*ODD_TEXTS, prose(random.Random(15), 50_000)]
-    odd = spark.createDataFrame([(-n or None, text, None, None, None) for n, text in enumerate(texts)], DOCUMENTS.schema)
+    rows = [(-number or None, text, None, None, None) for number, text in enumerate(texts)]
+    odd = spark.createDataFrame(rows, DOCUMENTS.schema)
     docs = with_clashing(sample.union(sample.where("doc_id < 50")).union(odd), "score", "kept", "n_removed", "block")
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     for _, stage in cleaning:
@@ -31,7 +32,8 @@ def test_every_stage_takes_odd_rows_and_keeps_other_columns(spark, sample_dir):
         assert docs.dtypes == before.dtypes
         assert docs.agg(F.sum(F.length("text"))).first() < before.agg(F.sum(F.length("text"))).first()
     assert docs.where("n_removed != 'mine' OR n_chars != length(text)").isEmpty()
-    assert pack(spark, docs, sample_dir).where("start = 0").count() == docs.count() == docs.select("doc_id").distinct().count()
+    first_pieces = pack(spark, docs, sample_dir).where("start = 0")
+    assert first_pieces.count() == docs.count() == docs.select("doc_id").distinct().count()
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

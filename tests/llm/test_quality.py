@@ -15,7 +15,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing, words_
 def spoilt(draw, text):
     """Deliberately corrupted text, made up for the test."""
     words = words_of(text)
-    return draw.choice([text.upper(), " # ".join(words), " ".join(words[:2] * 40), " ".join(map(str, range(len(words))))])
+    numbers = " ".join(map(str, range(len(words))))
+    return draw.choice([text.upper(), " # ".join(words), " ".join(words[:2] * 40), numbers])
 
 
 @pytest.mark.parametrize("good_share", [0.4, 0.85])
@@ -38,7 +39,7 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark):
     draw = random.Random(7)
     start = prose(draw, 20_000)
-    rows = [(number, prose(draw, 60)) for number in range(200)] + [(300 + n, prose(draw, 60).upper()) for n in range(40)]
+    rows = list(enumerate([prose(draw, 60) for _ in range(200)] + [prose(draw, 60).upper() for _ in range(40)]))
     odd = [(None, text) for text in [*ODD_TEXTS, start, start + start.upper() * 3]]
     docs = with_clashing(documents(spark, rows + rows[:5] + odd), "features", "margin", "score")
     model = fit_quality(docs, documents(spark, [*rows[:100], *rows[:5], (None, None), (999, None)]))

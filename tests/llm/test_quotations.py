@@ -17,7 +17,8 @@ THREAD = [
 
 
 def test_quote_levels_and_attributions_are_parsed():
-    own, levels, passages = parse_message("Ana wrote:\r\n> Am Montag schrieb Ben:\r\n> > One.\r\n> Two.\r\nI wrote:\r\n3 > 2")
+    body = "Ana wrote:\r\n> Am Montag schrieb Ben:\r\n> > One.\r\n> Two.\r\nI wrote:\r\n3 > 2"
+    own, levels, passages = parse_message(body)
     assert (own, levels) == ("I wrote:\r\n3 > 2", 2)
     assert [(level, size) for level, _, size in passages if level] == [(1, 3), (2, 3)]
     assert parse_message("  plain\n\n")[:2] == ("  plain\n\n", 0)
@@ -48,7 +49,7 @@ def test_a_long_conversation_comes_in_bounded_parts(spark):
 
 def test_odd_rows_have_a_place(spark):
     long_text = "Rain. " * 100_000
-    rows = [(1, None, None, None), (1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, "user", ""), (None, 0, "user", long_text)]
+    rows = [(1, None, None, None), *[(1, 5, "user", "b")] * 2, (1, 5, "user", ""), (None, 0, "user", long_text)]
     rows += [(None, 1, "user", ">" * 5000)]
     linked = link_replies(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "position")
     assert [row[:4] for row in linked.collect()] == [

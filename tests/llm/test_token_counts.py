@@ -21,7 +21,11 @@ TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(TRICKY_PARTS), max_size=12).map
 
 @pytest.mark.parametrize(
     ("name", "cutting"),
-    [("byte_bpe_50k.json", "before_blank"), ("word_bpe_49k.json", "before_blank"), ("piece_bpe_32k.model", "drop_space")],
+    [
+        ("byte_bpe_50k.json", "before_blank"),
+        ("word_bpe_49k.json", "before_blank"),
+        ("piece_bpe_32k.model", "drop_space"),
+    ],
 )
 def test_cutting_never_changes_a_count(name, cutting):
     path = str(vocabulary_path(name))

@@ -65,7 +65,8 @@ def test_with_all_words_as_landmarks_the_machine_is_the_exact_one():
 
 
 def test_disguised_insults_are_caught(spark, model):
-    disguised = ["NITWIT!", "nitxwit", "dunnderheaad", "blo*ckhead", "h.a.l.f.w.i.t", "n i t w i t", "dundrhead", "«nitwit»"]
+    disguised = ["NITWIT!", "«nitwit»", "nitxwit", "dunnderheaad", "dundrhead"]
+    disguised += ["blo*ckhead", "h.a.l.f.w.i.t", "n i t w i t"]
     found = scores(spark, model, [f"bake limo, {word} rase." for word in disguised])
     assert [word for word, score in zip(disguised, found) if score < 0.3] == []
 

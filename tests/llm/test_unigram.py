@@ -41,7 +41,8 @@ def test_no_split_scores_higher(model, library):
     def best_score(text):
         marked, best = f" {text}".replace(" ", "▁"), [0.0]
         for end in range(1, len(marked) + 1):
-            ways = [best[start] + model.scores[pieces[marked[start:end]]] for start in range(end) if marked[start:end] in pieces]
+            last_pieces = ((start, pieces.get(marked[start:end])) for start in range(end))
+            ways = [best[start] + model.scores[piece] for start, piece in last_pieces if piece]
             best.append(max([*ways, best[-1] + model.fallback_score]))
         return best[-1]
 
