@@ -179,7 +179,12 @@ def build_tiered_store(warehouse: Warehouse, hot: str, cold: str, catalogue: str
 
 
 def fetch_image(
-    warehouse: Warehouse, area_name: str, product_name: str, day: date, folder: str, partition_year: int = PARTITION_YEAR
+    warehouse: Warehouse,
+    area_name: str,
+    product_name: str,
+    day: date,
+    folder: str,
+    partition_year: int = PARTITION_YEAR,
 ) -> DataFrame:
     """Download one image into a new folder."""
     return tiered_store.download_images(
@@ -273,7 +278,8 @@ def monitor_photos(
     """Classify leaf photos as they land, and keep the daily counts of findings current."""
     model_and_classes = predictions.load_leaf_model(warehouse.spark, model) if model else ()
     uploads = stream_table(warehouse.spark, landing, PHOTOS)
-    leaf_uploads.start_leaf_monitor(uploads, warehouse, None if once else interval, *model_and_classes).awaitTermination()
+    monitor = leaf_uploads.start_leaf_monitor(uploads, warehouse, None if once else interval, *model_and_classes)
+    monitor.awaitTermination()
 
 
 def forecast_temperature(warehouse: Warehouse, cutoff: datetime) -> DataFrame:

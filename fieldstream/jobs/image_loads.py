@@ -103,7 +103,8 @@ def catch_up(
         offered = stage(vendor.offered_products(payloads))
         for day in run_dates:
             landed = F.col("landed_at") < as_utc(day + timedelta(days=1))
-            images = _load(warehouse, payloads, offered, day - timedelta(days=LOOK_BACK_DAYS), day, partition_year, landed)
+            start = day - timedelta(days=LOOK_BACK_DAYS)
+            images = _load(warehouse, payloads, offered, start, day, partition_year, landed)
             runs.append(images.withColumn("run_date", F.lit(day)))
     inserted = F.col("outcome") == "inserted"
     return (
@@ -146,7 +147,10 @@ def _load(
         _check_new_downloads(transaction, payloads.where(landed), wanted, stage)
         delivered = between(transaction.read(DELIVERED_IMAGES).where(landed), "image_date", start, end)
         copies = delivered.join(wanted, _PRODUCT).withColumns(
-            {"object_key": object_key("area_name", "product_name", "image_date"), "tier": tier_of("image_date", partition_year)}
+            {
+                "object_key": object_key("area_name", "product_name", "image_date"),
+                "tier": tier_of("image_date", partition_year),
+            }
         )
         days = [str(start + timedelta(days=offset)) for offset in range((end - start).days + 1)]
         images, _ = concurrently(
@@ -160,7 +164,7 @@ def _load(
 def _with_archives(chosen: DataFrame, payloads: DataFrame) -> DataFrame | None:
     """The staged rows with their payloads, or None if there are none. Payloads outside their ids aren't scanned."""
     first, last = chosen.agg(F.min("payload_id"), F.max("payload_id")).first()
-    return None if first is None else payloads.where(F.col("payload_id").between(first, last)).join(chosen, "payload_id")
+    return None if first is None else between(payloads, "payload_id", first, last).join(chosen, "payload_id")
 
 
 def _check_new_downloads(transaction: Transaction, payloads: DataFrame, wanted: DataFrame, stage: Stage) -> None:
@@ -169,7 +173,8 @@ def _check_new_downloads(transaction: Transaction, payloads: DataFrame, wanted:
     new = stage(vendor.linked_downloads(unchecked.join(wanted, _PRODUCT, "left_semi")).select("payload_id"))
     if (downloads := _with_archives(new, payloads)) is None:
         return
-    members = stage(vendor.archive_members(downloads.select("payload_id", "landed_at", *_PRODUCT, "zip_bytes").dropna(subset="zip_bytes")))
+    archives = downloads.select("payload_id", "landed_at", *_PRODUCT, "zip_bytes").dropna(subset="zip_bytes")
+    members = stage(vendor.archive_members(archives))
     images = members.where("outcome = 'ok'").select(DELIVERED_IMAGES.columns)
     rejected = as_rejected(members.where("outcome != 'ok'"), "download", "member_pos", "outcome", "member_name")
     concurrently(
@@ -186,7 +191,8 @@ def _upload(transaction: Transaction, copies: DataFrame, payloads: DataFrame, st
     winners = last_per_key(copies.select(*key, "content_md5", "landed_at", *COPY_ORDER), key, COPY_ORDER)
     stored = transaction.read(_SUMMED_OBJECTS).select(*key, F.struct("content_md5").alias("stored"))
     changed = winners.join(stored, key, "left").where("stored.content_md5 IS DISTINCT FROM content_md5")
-    member = F.struct("member_pos", *key, F.col("landed_at").alias("modified_at"), "content_md5", F.isnull("stored").alias("is_new"))
+    modified_at, is_new = F.col("landed_at").alias("modified_at"), F.isnull("stored").alias("is_new")
+    member = F.struct("member_pos", *key, modified_at, "content_md5", is_new)
     chosen = stage(changed.groupBy("payload_id").agg(F.collect_list(member).alias("wanted")))
     if (archives := _with_archives(chosen, payloads)) is not None:
         uploads = stage(extract_members(archives))

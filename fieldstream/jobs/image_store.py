@@ -108,8 +108,10 @@ def build_composites(warehouse: Warehouse, since: date | None = None) -> DataFra
     """
     with temporary_stages(warehouse.spark) as stage, warehouse.transaction() as transaction:
         images = between(stored_images(transaction.read(OBJECTS)), "image_date", since and since.replace(day=1), None)
-        rasters = stage(decode_rasters(spread(images, *OBJECTS.key)).withColumn("month", F.trunc("image_date", "month")))
-        transaction.insert_new(UNREADABLE_RASTERS, rasters.where("error IS NOT NULL").select(UNREADABLE_RASTERS.columns))
+        images = spread(images, *OBJECTS.key).withColumn("month", F.trunc("image_date", "month"))
+        rasters = stage(decode_rasters(images))
+        unreadable = rasters.where("error IS NOT NULL").select(UNREADABLE_RASTERS.columns)
+        transaction.insert_new(UNREADABLE_RASTERS, unreadable)
         merged = composites.monthly_composites(composites.newest_copies(rasters, stage))
         return transaction.replace(COMPOSITES, merged, since and sections_of(COMPOSITES, rasters)).drop("file_bytes")
 

@@ -94,7 +94,8 @@ def _write(place: Warehouse, table: Table, rows: DataFrame, content: str) -> Dat
         "content_bytes": F.octet_length(content),
         "checksum": F.conv(F.substring(F.md5(content), 1, 8), 16, 10).cast("bigint"),
     }
-    files = written.groupBy(section.alias("section"), "_metadata.file_path", F.col("_metadata.file_size").alias("stored_bytes"))
+    file_size = F.col("_metadata.file_size").alias("stored_bytes")
+    files = written.groupBy(section.alias("section"), "_metadata.file_path", file_size)
     per_file = files.agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
     totals = [F.sum(name).alias(name) for name in (*figures, "stored_bytes")]
     return per_file.groupBy(F.lit(table.name).alias("table_name"), "section").agg(*totals)

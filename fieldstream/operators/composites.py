@@ -31,17 +31,21 @@ def monthly_composites(rasters: DataFrame, band_pixels: int = 1 << 18) -> DataFr
     """
     last_band = F.floor((F.octet_length("pixels") - 1) / band_pixels).cast("int")
     bands = (
-        rasters.withColumns({"month": F.trunc("image_date", "month"), "band": F.explode(F.sequence(F.lit(0), last_band))})
+        rasters.withColumn("month", F.trunc("image_date", "month"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), last_band)))
         .withColumn("pixels", F.substring("pixels", F.col("band") * band_pixels + 1, band_pixels))
         .groupBy(*_COMPOSITE, "band")
-        .agg(F.min("image_date").alias("first_date"), F.count("*").alias("images"), F.collect_list("pixels").alias("days"))
+        .agg(F.min("image_date").alias("first_date"), F.collect_list("pixels").alias("days"))
+        .withColumn("images", F.size("days").cast("bigint"))
     )
+    in_order = F.sort_array(F.collect_list(F.struct("band", "pixels")))["pixels"]
     whole = (
         decode_files(bands, "days", _median, "pixels binary")
         .groupBy(*_COMPOSITE, "first_date", "images")
-        .agg(F.struct("grid", F.sort_array(F.collect_list(F.struct("band", "pixels")))["pixels"].alias("bands")).alias("raster"))
+        .agg(F.struct("grid", in_order.alias("bands")).alias("raster"))
     )
-    described = decode_files(whole, "raster", _encode, "clear_pixels bigint, mean_value double, pixels_md5 string, file_bytes binary")
+    schema = "clear_pixels bigint, mean_value double, pixels_md5 string, file_bytes binary"
+    described = decode_files(whole, "raster", _encode, schema)
     return described.select("*", "grid.width", "grid.height").select(COMPOSITES.columns)
 
 

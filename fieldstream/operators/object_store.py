@@ -51,7 +51,8 @@ def fetch_images(
     shuffling the store. The missing ones are found on keys alone.
     """
     key = list(OBJECTS.key)
-    wanted = stage(keyed_catalogue.select(*CATALOGUE.key, "object_key", tier_of(utc_day("date_time"), partition_year).alias("tier")))
+    tier = tier_of(utc_day("date_time"), partition_year).alias("tier")
+    wanted = stage(keyed_catalogue.select(*CATALOGUE.key, "object_key", tier))
     found = objects.select(*key, "file_bytes").join(wanted, key)
     return found.unionByName(wanted.join(found.select(key), key, "left_anti"), allowMissingColumns=True).select(
         *CATALOGUE.key,

@@ -148,7 +148,11 @@ def retier_image_store(spark: SparkSession, data_dir: str, partition_year: int =
 
 
 def build_tiered_image_store(
-    spark: SparkSession, data_dir: str, hot: str | None = None, cold: str | None = None, catalogue_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    hot: str | None = None,
+    cold: str | None = None,
+    catalogue_folder: str | None = None,
 ) -> DataFrame:
     """Write hot images, cold images and the catalogue to separate places, and measure each tier and day."""
     places = [place or scratch_folder(spark, "image-store") for place in (hot, cold, catalogue_folder)]

@@ -40,7 +40,8 @@ def check_archives(archives: DataFrame) -> DataFrame:
         except _DAMAGE:
             return [(0, None, None, None)]
 
-    return decode_files(archives, "zip_bytes", check, "member_pos int, member_name string, size_bytes bigint, content_md5 string")
+    schema = "member_pos int, member_name string, size_bytes bigint, content_md5 string"
+    return decode_files(archives, "zip_bytes", check, schema)
 
 
 def extract_members(archives: DataFrame) -> DataFrame:

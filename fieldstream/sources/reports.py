@@ -67,7 +67,8 @@ def read_report_csv(spark: SparkSession, folder: str, block_bytes: int = 16 << 2
     files = list_files(spark, folder).select("file_name", "size_bytes")
     blocks = map_records(files, split, "file string, header_size bigint, start bigint, size bigint, line bigint")
     dealt_out = blocks.repartition(task_count(spark), "file", "start")
-    return map_records(dealt_out, parse, f"file string, line bigint, file_name string, line_no string, {_CELLS}").select(
+    rows = map_records(dealt_out, parse, f"file string, line bigint, file_name string, line_no string, {_CELLS}")
+    return rows.select(
         F.coalesce("file_name", "file").alias("file_name"),
         F.coalesce(parse_integer("line_no"), "line").alias("line_no"),
         *TEXT_COLUMNS,
@@ -96,7 +97,8 @@ def _cells(record: str) -> list[str | None]:
 
 def _positions(titles: Iterable[tuple[int, str | None]], names: list[str]) -> list[int | None]:
     """The first column with each name for its title; nothing at all if no title is one of the names."""
-    columns = {title.strip().lower().replace(" ", "_"): column for column, title in sorted(titles, reverse=True) if title}
+    last_first = sorted(titles, reverse=True)
+    columns = {title.strip().lower().replace(" ", "_"): column for column, title in last_first if title}
     return list(map(columns.get, names)) if columns.keys() & names else []
 
 

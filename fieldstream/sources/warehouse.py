@@ -61,7 +61,8 @@ class Snapshot:
         """The table's rows; none if it was never written. With `sections`, no other folder is even listed."""
         rows = self._read_folders(table, self._listed(table, "folded", "appended"), sections).drop("write")
         if paths := self._listed(table, "imported"):
-            imported = _with_day(table, _in_sections(table, self.spark.read.schema(table.schema).parquet(*paths), sections))
+            imported = self.spark.read.schema(table.schema).parquet(*paths)
+            imported = _with_day(table, _in_sections(table, imported, sections))
             if rewritten := self._listed(table, "rewritten"):
                 imported = imported.where(~F.col(table.section).cast("string").isin(rewritten))
             rows = imported.select(rows.columns).unionByName(rows)
@@ -90,7 +91,8 @@ class Snapshot:
 
     def _without(self, table: Table, rows: DataFrame, revised_keys: DataFrame) -> DataFrame:
         few = self._entry(table).get("revised_rows", float("inf")) <= BROADCAST_REVISIONS
-        return rows.join(F.broadcast(revised_keys) if few else revised_keys, revised_keys.columns, "left_anti").select(rows.columns)
+        keys = F.broadcast(revised_keys) if few else revised_keys
+        return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
 
     def _read_folders(
         self, table: Table, folders: list[str], sections: Collection[str] | None, lineage: str = ""
@@ -124,7 +126,8 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
         """Add rows whose keys are known to be new. With `in_ranges`, here and below, they aren't shuffled."""
         if len(small_folders := self._listed(table, "appended")) >= FOLDERS_BEFORE_FOLDING:
-            with_lineage = self._load(self.spark.read.option("mergeSchema", True), table, self._paths(table, small_folders))
+            reader = self.spark.read.option("mergeSchema", True)
+            with_lineage = self._load(reader, table, self._paths(table, small_folders))
             self._forget(table, small_folders)
             self._write(table, with_lineage.drop("write"), "folded")
         return self._write(table, rows, "appended", in_ranges)
@@ -135,7 +138,8 @@ class Transaction(Snapshot):
         Only the sections that `rows` touch are searched, which takes one more pass over `rows`.
         """
         if self.has(table):
-            rows = rows.join(self.read(table, sections_of(table, rows)), list(table.key), "left_anti").select(rows.columns)
+            stored = self.read(table, sections_of(table, rows))
+            rows = rows.join(stored, list(table.key), "left_anti").select(rows.columns)
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
@@ -149,7 +153,7 @@ class Transaction(Snapshot):
         return written
 
     def merge(self, table: Table, rows: DataFrame) -> None:
-        """Like `upsert`, but it rewrites the sections that `rows` touch, so no revisions pile up. Reads `rows` twice."""
+        """Like `upsert`, but rewrites the sections that `rows` touch, so no revisions pile up. Reads `rows` thrice."""
         if sections := sections_of(table, rows):
             untouched = self.read(table, sections).join(rows, list(table.key), "left_anti")
             self.replace(table, untouched.select(table.columns).union(rows.select(table.columns)), sections)
@@ -177,7 +181,8 @@ class Transaction(Snapshot):
         entry = self._entry(table)
         for folder in folders:
             entry.get("sections", {}).pop(folder, None)
-            next(entry[role] for role in ("folded", "appended", "revised") if folder in entry.get(role, [])).remove(folder)
+            [role] = [role for role in ("folded", "appended", "revised") if folder in entry.get(role, [])]
+            entry[role].remove(folder)
 
     def _write(self, table: Table, rows: DataFrame, role: str, in_ranges: bool = False) -> DataFrame:
         _check_columns(table, rows)
@@ -287,7 +292,8 @@ def _in_sections(table: Table, rows: DataFrame, sections: Collection[str] | None
     in_order = [F.lit(section) for section in sorted(sections, key=lambda section: (len(section), section))]
     if table.day_of:
         return on_days(rows, [day.cast("date") for day in in_order], table.day_of)
-    return rows.where(F.col(table.section).isin([value.cast(rows.schema[table.section].dataType) for value in in_order]))
+    kind = rows.schema[table.section].dataType
+    return rows.where(F.col(table.section).isin([value.cast(kind) for value in in_order]))
 
 
 def _manifest_name(version: int) -> str:

@@ -46,6 +46,7 @@ class MessageQueue:
 
     def stream(self, bytes_per_batch: int = 1 << 30) -> DataFrame:
         """The messages as they come, with the station's JSON as `body`. A backlog is worked off in bounded batches."""
-        pacing = {"maxBytesPerTrigger": bytes_per_batch, "cleanSource": "archive", "sourceArchiveDir": self._folder.path("consumed")}
-        envelopes = self._spark.readStream.schema(ENVELOPE_SCHEMA).options(**_OPTIONS, **pacing).json(self._pending.uri)
+        archiving = {"cleanSource": "archive", "sourceArchiveDir": self._folder.path("consumed")}
+        reader = self._spark.readStream.schema(ENVELOPE_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
+        envelopes = reader.options(**_OPTIONS, **archiving).json(self._pending.uri)
         return envelopes.selectExpr("poll_id", "station_id", "polled_at", "message AS body")

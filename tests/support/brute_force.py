@@ -213,7 +213,8 @@ def monitor_leaf_uploads(data_dir: str) -> Iterator[tuple]:
     for (day, finding), rows in grouped(uploads, lambda row: (row["uploaded_at"].date(), row["finding"])).items():
         readable = finding != "unreadable"
         confirmed = sum(readable and row["diagnosis"] == finding for row in rows)
-        yield day, finding, len(rows), confirmed, statistics.fmean(row["confidence"] for row in rows) if readable else None
+        confidence = statistics.fmean(row["confidence"] for row in rows) if readable else None
+        yield day, finding, len(rows), confirmed, confidence
 
 
 def score_leaf_photos(data_dir: str) -> Iterator[tuple]:

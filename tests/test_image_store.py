@@ -41,10 +41,11 @@ def test_the_store_holds_everything_unchanged_however_often_it_is_built(spark, d
 
 
 def test_a_lookup_opens_only_the_tier_that_its_date_selects(spark, tmp_path):
-    stored = [("2024-12-31", "cold", b"old"), ("2025-01-01", "hot", b""), ("2025-01-02", "cold", b"misfiled"), ("x", "", b"")]
+    stored = [("2024-12-31", "cold", b"old"), ("2025-01-01", "hot", b""), ("2025-01-02", "cold", b"?"), ("x", "", b"")]
     rows = [{"object_key": f"sur/ndvi/{day}.tif", "tier": tier, "file_bytes": content} for day, tier, content in stored]
     store, days = store_in(spark, tmp_path), [date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 2)]
-    assert tuples(store.build(frame(spark, OBJECTS, rows), frame(spark, CATALOGUE, [])), "section") == [("",), ("cold",), ("hot",)]
+    sections = store.build(frame(spark, OBJECTS, rows), frame(spark, CATALOGUE, []))
+    assert tuples(sections, "section") == [("",), ("cold",), ("hot",)]
 
     [opened] = fetch_image(store.read_tier, "sur", "ndvi", days[1]).inputFiles()
     assert "/fast/" in opened
@@ -61,14 +62,16 @@ def test_a_composite_is_a_raster_on_its_grid_however_it_is_banded(spark):
     files = [geotiff(pixels, 10.0, 2.0, 0.5) for pixels in days]
     rows = [{"object_key": f"sur/ndvi/2025-01-0{day}.tif", "file_bytes": file} for day, file in enumerate(files, 1)]
     rasters = decode_rasters(stored_images(frame(spark, OBJECTS, rows)))
-    expected = np.nan_to_num(np.nanquantile(np.where((days > 0) | ~days.any(axis=0), days, np.nan), 0.5, 0, method="lower"))
+    visible = np.where((days > 0) | ~days.any(axis=0), days, np.nan)
+    expected = np.nanquantile(visible, 0.5, axis=0, method="lower")
     [(composite,)] = tuples(monthly_composites(rasters, band_pixels=5), "file_bytes")
     np.testing.assert_array_equal(read_raster(composite), (expected, *read_raster(files[0])[1:]))
 
 
 def test_recent_composites_are_rebuilt_alone_and_unreadable_rasters_listed(warehouse):
     def store(value):
-        files = dict.fromkeys(["2024-12-31", "2025-01-01"], geotiff(np.full((1, 1), value), 0, 0, 1)) | {"2025-01-02": b"cut"}
+        raster = geotiff(np.full((1, 1), value), 0, 0, 1)
+        files = {"2024-12-31": raster, "2025-01-01": raster, "2025-01-02": raster[:-1]}
         rows = [{"object_key": f"sur/ndvi/{day}.tif", "tier": "hot", "file_bytes": file} for day, file in files.items()]
         fill(warehouse, {OBJECTS: rows})
 
@@ -76,5 +79,6 @@ def test_recent_composites_are_rebuilt_alone_and_unreadable_rasters_listed(wareh
     image_store.build_composites(warehouse)
     store(2)
     image_store.build_composites(warehouse, since=date(2025, 1, 20))
-    assert tuples(warehouse.read(COMPOSITES), "month", "mean_value") == [(date(2024, 12, 1), 1.0), (date(2025, 1, 1), 2.0)]
+    stored = tuples(warehouse.read(COMPOSITES), "month", "mean_value")
+    assert stored == [(date(2024, 12, 1), 1.0), (date(2025, 1, 1), 2.0)]
     assert tuples(warehouse.read(UNREADABLE_RASTERS), "object_key") == [("sur/ndvi/2025-01-02.tif",)]

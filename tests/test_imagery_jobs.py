@@ -103,13 +103,14 @@ def test_a_range_of_over_twelve_days_is_refused(warehouse, payloads):
 def test_an_ambiguous_or_unknown_area_loads_nothing(warehouse, payloads, caplog, name, matches):
     assert image_loads.load_area(warehouse, payloads, name, NEW_YEARS_EVE, NEW_YEAR).isEmpty()
     assert warehouse.read(OBJECTS).isEmpty()
-    assert f"{matches} active areas are named '{name}'; the valid names are in the table valid_area_names" in caplog.text
+    assert f"{matches} active areas are named '{name}'" in caplog.text and "table valid_area_names" in caplog.text
     assert tuples(warehouse.read(tables.VALID_AREA_NAMES)) == [("norte", 1)]
 
 
 def test_all_valid_names_are_reported_however_many(spark, warehouse):
     listed = [{"id": number, "nombre": f"lote {number}", "activo": True} for number in range(150)]
-    answer = frame(spark, PAYLOADS, [{"payload_id": 1, "kind": "user", "status": 200, "body": json.dumps({"areas": listed})}])
+    body = json.dumps({"areas": listed})
+    answer = frame(spark, PAYLOADS, [{"payload_id": 1, "kind": "user", "status": 200, "body": body}])
     image_loads.load_area(warehouse, answer, "lote", NEW_YEARS_EVE, NEW_YEAR)
     assert warehouse.read(tables.VALID_AREA_NAMES).count() == 150
 
@@ -128,7 +129,8 @@ def test_a_bad_checksum_is_found_also_outside_the_period(warehouse, payloads):
 
 def test_a_load_opens_only_new_archives_and_writes_only_changed_images(warehouse, payloads):
     def images_on_disk():
-        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.root[5:], OBJECTS.name).rglob("*.parquet"))
+        files = Path(warehouse.root.removeprefix("file:"), OBJECTS.name).rglob("*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
 
     image_loads.load_date_range(warehouse, payloads, NEW_YEARS_EVE, NEW_YEAR)
     # From here on, opening one of the old archives would fail or be reported.
@@ -137,7 +139,8 @@ def test_a_load_opens_only_new_archives_and_writes_only_changed_images(warehouse
     assert (images_on_disk(), warehouse.read(REJECTED_PAYLOAD_PARTS).count()) == (2, 2)
 
     for payload_id, content in [(8, b"sharper"), (9, b"sharpest")]:
-        again = with_download(unopenable, payload_id, zip_bytes(("20241231.tif", b"reprocessed"), ("20250101.tif", content)))
+        archive = zip_bytes(("20241231.tif", b"reprocessed"), ("20250101.tif", content))
+        again = with_download(unopenable, payload_id, archive)
         image_loads.load_date_range(warehouse, again, NEW_YEARS_EVE, NEW_YEAR)
     assert images_on_disk() == 4
     assert tuples(warehouse.read(OBJECTS), "tier", "file_bytes") == [("cold", b"reprocessed"), ("hot", b"sharpest")]
@@ -210,7 +213,8 @@ def test_exported_archives_unpack_to_exactly_their_objects(spark, awkward_dir, t
 
 
 def test_names_from_the_data_stay_inside_their_folder_and_can_be_read_back(spark):
-    names = ["..", "", "%", "%-", "a/b", "a%2Fb", "a+ b", "%+/+", "_hidden", "." * 400, "ñ" * 300 + "1", "ñ" * 300 + "2"]
+    names = ["..", "", "%", "%-", "a/b", "a%2Fb", "a+ b", "%+/+", "_hidden"]
+    names += ["." * 400, "ñ" * 300 + "1.zip", "ñ" * 300 + "2.zip"]
     safe = [safe_name(name) for name in names]
     assert all(part[0] not in "._" and len(part.encode()) <= 255 for name in safe for part in name.split("/"))
     paths = spark.createDataFrame([(path,) for path in [*safe, "50% a%20b"]], "path string")

@@ -56,7 +56,7 @@ def test_every_file_of_a_photo_folder_is_scored_with_any_model(warehouse, inbox)
         (2, "2.ppm", False, None, None, "17 bytes of pixels for a picture of 2 x 3"),
         (3, "3.ppm", False, None, None, "the file is missing or empty"),
     ]
-    assert sorted(row[1:4] for row in stored[4:]) == [(name, True, "g") for name in ("7.a.ppm", "7.b.ppm", "_DSC0001.ppm")]
+    assert {row[1:4] for row in stored[4:]} == {(name, True, "g") for name in ("7.a.ppm", "7.b.ppm", "_DSC0001.ppm")}
 
 
 def test_the_model_gets_stacks_of_pictures_from_any_decoder(spark):

@@ -17,7 +17,6 @@ from fieldstream.plans.expected import expected_sql
 from fieldstream.sources.data_folder import stream_table
 from fieldstream.sources.shared_folder import SharedFolder
 from fieldstream.streaming import alerts, ingest, leaf_uploads, summaries
-from fieldstream.streaming.queue import ENVELOPE_SCHEMA
 from fieldstream.streaming.runner import start_stream
 from fieldstream.tables import POLLS, READINGS
 from tests.support import brute_force
@@ -174,7 +173,7 @@ def test_publisher_and_consumer_run_side_by_side(spark, warehouse, tmp_path):
 def test_a_backlog_is_paced_and_consumed_batches_leave_the_queue(spark, warehouse, tmp_path):
     queue, batches = ingest.station_queue(warehouse), []
     for number in range(40):
-        queue.publish(spark.sql(f"SELECT inline(array(from_json('{{\"poll_id\": {number}}}', '{ENVELOPE_SCHEMA}')))"), number)
+        queue.publish(spark.sql(f"SELECT {number} AS poll_id"), number)
 
     def note(_, batch):
         batches.append(tuples(batch, "poll_id"))
@@ -198,7 +197,8 @@ def test_old_periods_are_never_written_again(spark, warehouse, tmp_path, monkeyp
     monkeypatch.setattr("fieldstream.sources.warehouse.FOLDERS_BEFORE_FOLDING", 2)
     landing, files = Landing(spark, tmp_path, READINGS), set()
     for week in range(5):
-        landing.add([{"station_id": 1, "date_time": at("2024-10-01 08:00") + timedelta(weeks=week), "precipitation": 1.0}])
+        moment = at("2024-10-01 08:00") + timedelta(weeks=week)
+        landing.add([{"station_id": 1, "date_time": moment, "precipitation": 1.0}])
         start(landing.stream, warehouse).awaitTermination()
         before, files = files, set(warehouse.read(table).inputFiles())
         assert before <= files

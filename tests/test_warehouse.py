@@ -125,7 +125,8 @@ def test_a_merge_covers_imported_appended_and_revised_rows_of_its_days(spark, tm
     copy = Warehouse.copy_of(spark, write_data_folder(tmp_path, {READINGS: imported}))
     with copy.transaction() as transaction:
         transaction.append(READINGS, frame(spark, READINGS, [reading("2024-10-02 03:00", 4.0)]))
-        transaction.upsert(READINGS, frame(spark, READINGS, [reading(f"2024-10-0{day} 01:00", 10.0 + day) for day in (1, 2)]))
+        revised = [reading("2024-10-01 01:00", 11.0), reading("2024-10-02 01:00", 12.0)]
+        transaction.upsert(READINGS, frame(spark, READINGS, revised))
         transaction.merge(READINGS, frame(spark, READINGS, [reading("2024-10-02 02:00", 30.0)]))
     assert tuples(copy.read(READINGS), "temperature") == [(4.0,), (11.0,), (12.0,), (30.0,)]
     assert tuples(copy.read(READINGS, ["2024-10-01"]), "temperature") == [(11.0,)]
