@@ -19,15 +19,3 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document belongs to one of several folds, which depend on its id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
-
-
-def sample_documents(docs: DataFrame, limit: int, among: DataFrame | None = None) -> DataFrame:
-    """The `doc_id` and `text` of the `limit` ids with the lowest hashes, of all or of those that `among` has too.
-
-    The choice is made on ids alone, and no text is shuffled.
-    """
-    ids = docs.select("doc_id").dropna()
-    if among is not None:
-        ids = ids.join(among.select("doc_id"), "doc_id", "left_semi")
-    chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")

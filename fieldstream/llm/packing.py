@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldstream.llm.batches import binaries, byte_slices, flat_bytes, offsets_of, ranges, whole_text
-from fieldstream.llm.id_ranges import range_ends
+from fieldstream.llm.sampling import range_ends
 from fieldstream.llm.vocabulary import FRAGMENT_SLICE_BYTES, Encoder, Vocabulary
 from fieldstream.session import task_count
 

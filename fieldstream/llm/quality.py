@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.columns import ColumnOrName
 from fieldstream.llm.batches import binaries, flat_bytes, owners_of, run_offsets, sliced_function, whole_text
-from fieldstream.llm.corpus import sample_documents
+from fieldstream.llm.sampling import sample_documents
 from fieldstream.llm.words import Words, window_hashes
 from fieldstream.session import concurrently
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.columns import ColumnOrName
 from fieldstream.llm.batches import byte_slices, flat_bytes, offsets_of, owners_of, sliced_function, strings, whole_text
-from fieldstream.llm.corpus import sample_documents
+from fieldstream.llm.sampling import sample_documents
 from fieldstream.llm.string_kernel import WordMachine, fit_machine
 from fieldstream.llm.words import is_blank, marked_runs
 from fieldstream.scratch import temporary_stages
