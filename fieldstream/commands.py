@@ -17,11 +17,12 @@ from fieldstream.jobs import (
     predictions,
     readings,
     records,
+    render_orders,
     stations,
     tiered_store,
 )
 from fieldstream.operators.reports import REPORT_TIME_ZONE
-from fieldstream.sources.data_folder import read_table, stream_table
+from fieldstream.sources.data_folder import read_table, read_tables, stream_table
 from fieldstream.sources.files import read_object_buckets
 from fieldstream.sources.reports import read_report_csv, write_report_csv
 from fieldstream.sources.warehouse import Warehouse
@@ -31,6 +32,7 @@ from fieldstream.tables import (
     AREAS,
     CATALOGUE,
     FIELD_RECORDS,
+    LEGENDS,
     OBJECTS,
     PARCELS,
     PAYLOADS,
@@ -38,6 +40,7 @@ from fieldstream.tables import (
     POLLS,
     READINGS,
     REJECTED_REPORT_ROWS,
+    RENDER_REQUESTS,
     table_named,
 )
 
@@ -231,6 +234,12 @@ def render_images(
     return image_store.render_colour_images(*tables, folder, area_name, product_name, start, end, parcel_ids)
 
 
+def render_requests(warehouse: Warehouse, landing: str, folder: str) -> DataFrame:
+    """Fill the landed orders for colour pictures, in the landed legends."""
+    orders = read_tables(warehouse.spark, landing, RENDER_REQUESTS, LEGENDS)
+    return render_orders.render_orders(*orders, *map(warehouse.snapshot().read, (OBJECTS, AREAS, PARCELS)), folder)
+
+
 def add_parcels(warehouse: Warehouse, landing: str) -> DataFrame:
     """Add the uploaded batches of parcels."""
     return parcels.add_batches(warehouse, _payloads(warehouse, landing))

@@ -1,5 +1,6 @@
 """A product's legend: the labelled, coloured classes that its index values fall into."""
 
+import json
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,6 +26,10 @@ class Legend:
     def lower_edges(self) -> tuple[float, ...]:
         return (self.edges[0] - (self.edges[1] - self.edges[0]), *self.edges[:-1])
 
+    def to_json(self) -> str:
+        classes = zip(self.labels, self.lower_edges, self.edges, self.colours)
+        return json.dumps([dict(zip(("label", "lower_edge", "upper_edge", "colour"), values)) for values in classes])
+
 
 VEGETATION = Legend(
     edges=(0.25, 0.5, 0.75, 1.0),

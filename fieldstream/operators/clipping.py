@@ -5,8 +5,7 @@ theirs. Spans then meet raster rows in an ordinary join. An area with very many
 rows, and a raster is never copied once per parcel.
 """
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -154,34 +153,36 @@ def _summarise_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def with_parcel_mask(rasters: DataFrame, spans: DataFrame) -> DataFrame:
+def with_parcel_mask(rasters: DataFrame, spans: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The rasters that show any parcel, with a `mask` that has one bit for each pixel to keep.
 
-    A mask is drawn once per grid. All tasks first merge their spans into words of 64 pixels, so what is gathered
-    for a grid is smaller than one of its rasters, however many parcels lie there.
+    A mask is drawn once per grid and value of the `per` columns. All tasks first merge their spans into words of 64
+    pixels, so what is gathered for a mask is smaller than one of its rasters, however many parcels lie there.
     """
+    frame = [*per, *FRAME]
 
     def draw(frames: Iterator[tuple]) -> Iterator[tuple]:
-        for area_name, grid, places, bits in frames:
+        for *names, grid, places, bits in frames:
             words = np.zeros(grid["width"] * grid["height"] // 64 + 1, "<i8")
             words[places] = bits
-            yield area_name, grid, words.tobytes()
+            yield *names, grid, words.tobytes()
 
     per_frame = (
-        spans.selectExpr(*FRAME, "row * grid.width + first AS start", "length")
+        spans.selectExpr(*frame, "row * grid.width + first AS start", "length")
         .withColumn("place", F.expr("explode(sequence(start div 64, (start + length - 1) div 64))"))
         .withColumn("before", F.expr("int(greatest(start - 64 * place, 0))"))
         .withColumn("after", F.expr("int(greatest(64 * (place + 1) - start - length, 0))"))
-        .groupBy(*FRAME, "place")
+        .groupBy(*frame, "place")
         .agg(F.expr("bit_or(shiftleft(-1L, before) & shiftrightunsigned(-1L, after))").alias("bits"))
-        .groupBy(FRAME)
+        .groupBy(frame)
         .agg(F.collect_list(F.struct("place", "bits")).alias("words"))
-        .select(*FRAME, "words.place", "words.bits")
+        .select(*frame, "words.place", "words.bits")
     )
-    return rasters.join(staged(map_records(per_frame, draw, f"area_name string, grid {GRID_TYPE}, mask binary")), FRAME)
+    schema = f"{spans.select(frame).schema.toNullable().toDDL()}, mask binary"
+    return rasters.join(staged(map_records(per_frame, draw, schema)), frame)
 
 
-def _clip(pixels: bytes, mask: bytes) -> bytes:
+def clip(pixels: bytes, mask: bytes) -> bytes:
     inside = np.unpackbits(np.frombuffer(mask, np.uint8), count=len(pixels), bitorder="little")
     return (np.frombuffer(pixels, np.uint8) * inside).tobytes()
 
@@ -191,7 +192,7 @@ def clipped_geotiffs(masked: DataFrame) -> DataFrame:
 
     def encode(rasters: Iterator[tuple]) -> Iterator[tuple]:
         for key, tier, grid, pixels, mask in rasters:
-            yield key, tier, encode_geotiff(Grid(**grid), _clip(pixels, mask))
+            yield key, tier, encode_geotiff(Grid(**grid), clip(pixels, mask))
 
     columns = masked.select("object_key", "tier", "grid", "pixels", "mask")
     return map_records(columns, encode, "object_key string, tier string, file_bytes binary")
@@ -208,7 +209,7 @@ def colour_images(masked: DataFrame, legends: Mapping[str, Legend] = PRODUCT_LEG
 
     def render(rasters: Iterator[tuple]) -> Iterator[tuple]:
         for area_name, product_name, tier, day, grid, pixels, mask in rasters:
-            picture = encode_png(Grid(**grid), _clip(pixels, mask), palettes.get(product_name, default_palette))
+            picture = encode_png(Grid(**grid), clip(pixels, mask), palettes.get(product_name, default_palette))
             yield area_name, product_name, tier, f"{day}.png", picture
             yield area_name, product_name, tier, f"{day}.pgw", world_file(Grid(**grid))
 
@@ -217,8 +218,8 @@ def colour_images(masked: DataFrame, legends: Mapping[str, Legend] = PRODUCT_LEG
         render,
         "area_name string, product_name string, tier string, member_name string, file_bytes binary",
     )
-    own_legends = [F.when(F.col("product_name") == name, _legend_json(legend)) for name, legend in legends.items()]
-    legend_file = F.coalesce(*own_legends, F.lit(_legend_json(LOW_TO_HIGH))).cast("binary")
+    own_legends = [F.when(F.col("product_name") == name, legend.to_json()) for name, legend in legends.items()]
+    legend_file = F.coalesce(*own_legends, F.lit(LOW_TO_HIGH.to_json())).cast("binary")
     return pictures.union(masked.select(product).distinct().select("*", F.lit("legend.json"), legend_file))
 
 
@@ -229,8 +230,3 @@ def _palette(legend: Legend) -> bytes:
     values = np.linspace(legend.lower_edges[0], legend.edges[-1], 255)
     classes = np.searchsorted(legend.lower_edges, values, side="right") - 1
     return bytes(3) + b"".join(bytes.fromhex(legend.colours[index].removeprefix("#")) for index in classes)
-
-
-def _legend_json(legend: Legend) -> str:
-    classes = zip(legend.labels, legend.lower_edges, legend.edges, legend.colours)
-    return json.dumps([dict(zip(("label", "lower_edge", "upper_edge", "colour"), values)) for values in classes])

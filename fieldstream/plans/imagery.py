@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldstream.functions.object_keys import PARTITION_YEAR
 from fieldstream.functions.times import Moment
-from fieldstream.jobs import areas, image_loads, image_store, tiered_store
+from fieldstream.jobs import areas, image_loads, image_store, render_orders, tiered_store
 from fieldstream.operators import catalogue, object_store, vendor
 from fieldstream.plans.inputs import read_table, read_tables, read_tier
 from fieldstream.scratch import scratch_folder
 from fieldstream.sources.payloads import BODY_SCHEMAS, unusable_payloads
 from fieldstream.sources.warehouse import Warehouse
-from fieldstream.tables import AREAS, CATALOGUE, OBJECTS, PARCELS, PAYLOADS, PRODUCTS
+from fieldstream.tables import AREAS, CATALOGUE, LEGENDS, OBJECTS, PARCELS, PAYLOADS, PRODUCTS, RENDER_REQUESTS
 
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
@@ -188,3 +188,9 @@ def render_parcel_colour_images(
     folder = folder or scratch_folder(spark, "colour-images")
     tables = read_tables(spark, data_dir, OBJECTS, AREAS, PARCELS)
     return image_store.render_colour_images(*tables, folder, parcel_ids=parcel_ids)
+
+
+def render_requested_images(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fill each order for colour pictures of chosen parcels with a zip, and list how it went."""
+    tables = read_tables(spark, data_dir, RENDER_REQUESTS, LEGENDS, OBJECTS, AREAS, PARCELS)
+    return render_orders.render_orders(*tables, folder or scratch_folder(spark, "ordered-images"))

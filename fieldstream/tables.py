@@ -192,6 +192,17 @@ PAYLOADS = Table(
     key=("payload_id",),
     required=("kind", "landed_at"),
 )
+LEGENDS = Table(
+    "product_legends",
+    "legend_id bigint, product_name string, area_id bigint, upper_edges array<double>, labels array<string>, "
+    "colours array<string>",
+    key=("legend_id",),
+)
+RENDER_REQUESTS = Table(
+    "render_requests",
+    "request_id bigint, area_id bigint, product_name string, start_date date, end_date date, parcel_ids array<bigint>",
+    key=("request_id",),
+)
 PHOTOS = Table(
     "leaf_photos",
     "photo_id bigint, uploaded_at timestamp, file_name string, diagnosis string, file_bytes binary",

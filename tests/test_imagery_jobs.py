@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldstream import tables
 from fieldstream.functions.legends import Legend
-from fieldstream.jobs import areas, image_loads, image_store
+from fieldstream.jobs import areas, image_loads, image_store, render_orders
 from fieldstream.operators import catalogue, object_store
 from fieldstream.plans import imagery
 from fieldstream.sources import archives
@@ -331,6 +331,67 @@ def test_chosen_parcels_are_drawn_in_the_legends_colours(warehouse, tmp_path):
     assert [entry["label"] for entry in json.loads(archive.read("legend.json"))] == ["weak", "strong"]
 
 
+def test_each_order_gets_its_own_parcels_period_and_legend(spark, tmp_path):
+    raster = geotiff(np.array([[49, 50, 100], [0, 149, 150]]), west=10.0, north=2.0, pixel_size=1.0)
+    outlines = [polygon((10, 0), (12, 0), (12, 2), (10, 2)), polygon((12, 0), (13, 0), (13, 2), (12, 2))]
+    parcels = [{"parcel_id": n, "area_id": 1, "active": True, "outline": text} for n, text in enumerate(outlines)]
+    objects = [{"object_key": f"sur/ndvi/{NEW_YEAR}.tif", "tier": tier, "file_bytes": raster} for tier in "ab"]
+    red, green = "#ff0000", "#00ff00"
+    legends = [
+        (1, "ndvi", 1, [100.0, 150.0], None, [red, green.upper()]),
+        (2, "ndvi", 1, [100.0, float("nan")], None, [red, red]),
+        (3, "ndvi", 1, [100.0, 100.0], None, [red, red]),
+        (4, "ndvi", 1, [100.0, 200.0], None, [red, None]),
+        (5, "ndvi", None, [1.0, 256.0], ["a", "b"], [red, red]),
+    ]
+    requests = [
+        (1, 1, "ndvi", NEW_YEAR, NEW_YEARS_EVE, None),
+        (2, 1, "ndvi", NEW_YEAR, NEW_YEAR, [1, 1, None, 77]),
+        (3, 1, "ndvi", NEW_YEAR, NEW_YEAR, []),
+        (4, 1, "ndvi", NEW_YEARS_EVE, NEW_YEARS_EVE, None),
+        (5, 1, "NDVI", NEW_YEAR, NEW_YEAR, None),
+        (6, 1, "ndvi", None, NEW_YEAR, None),
+        (7, 2, "ndvi", NEW_YEAR, NEW_YEAR, None),
+    ]
+    outcomes = render_orders.render_orders(
+        spark.createDataFrame(requests, tables.RENDER_REQUESTS.schema),
+        spark.createDataFrame(legends, tables.LEGENDS.schema),
+        frame(spark, OBJECTS, objects),
+        frame(spark, AREAS, [{"area_id": 1, "area_name": "sur"}]),
+        frame(spark, PARCELS, parcels),
+        str(tmp_path / "out"),
+    )
+    assert tuples(outcomes) == [
+        (1, "rendered", 1, 1, "1.zip"),
+        (2, "rendered", 1, 1, "2.zip"),
+        (3, "nothing_to_show", 1, 0, None),
+        (4, "nothing_to_show", 1, 0, None),
+        (5, "no_legend", None, 0, None),
+        (6, "bad_period", 1, 0, None),
+        (7, "unknown_area", 5, 0, None),
+    ]
+    assert [png_colours(zipfile.ZipFile(tmp_path / f"out/{n}.zip").read(f"{NEW_YEAR}.png")) for n in (1, 2)] == [
+        [[None, red, green], [None, green, None]],
+        [[None, None, green], [None, None, None]],
+    ]
+
+
+def test_every_valid_order_of_the_sample_gets_all_its_dates(spark, sample_dir):
+    outcomes = {row["request_id"]: row for row in dicts(imagery.render_requested_images(spark, sample_dir))}
+    names = dict(tuples(read_table(spark, sample_dir, AREAS)))
+    owners = tuples(read_table(spark, sample_dir, PARCELS), "area_id", "parcel_id")
+    shown = grouped(parcel_masks(sample_dir), lambda found: (found[0]["area_name"], found[0]["product_name"]))
+    for order in dicts(read_table(spark, sample_dir, tables.RENDER_REQUESTS)):
+        if (result := outcomes.pop(order["request_id"]))["outcome"] in ("rendered", "nothing_to_show"):
+            first, last = sorted([order["start_date"], order["end_date"]])
+            own = {parcel_id for area_id, parcel_id in owners if area_id == order["area_id"]}
+            chosen = own if order["parcel_ids"] is None else own.intersection(order["parcel_ids"])
+            rasters = shown[names[order["area_id"]], order["product_name"]]
+            dates = {image["image_date"] for image, _, masks in rasters if masks.keys() & chosen}
+            assert result["images"] == sum(first <= day <= last for day in dates)
+    assert not outcomes
+
+
 def test_every_raster_that_shows_a_parcel_is_rendered(spark, data_dir):
     def product(row):
         return row["area_name"], row["product_name"], row["tier"]
