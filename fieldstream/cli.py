@@ -46,35 +46,42 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return settings | {"type": kind.fromisoformat if kind in (date, datetime) else kind}
 
 
+def add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable], place: str) -> None:
+    """Add a subcommand per function. `place` names the parameter for what it works on: `warehouse` or `data_dir`."""
+    choices = parser.add_subparsers(required=True, metavar="NAME")
+    for name, function in functions.items():
+        command = choices.add_parser(name.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        command.set_defaults(function=function)
+        command.add_argument(place)
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.name not in ("spark", place):
+                command.add_argument("--" + parameter.name.replace("_", "-"), **_option_settings(parameter))
+        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job and per plan."""
     parser = argparse.ArgumentParser(prog="fieldstream")
-    modes = parser.add_subparsers(dest="mode", required=True)
-    for mode, purpose, place, functions in (
-        ("job", "change or read a warehouse", "warehouse", COMMANDS),
-        ("plan", "report on a data folder, which stays unchanged", "data_dir", PLANS),
-    ):
-        choices = modes.add_parser(mode, help=purpose).add_subparsers(required=True, metavar="NAME")
-        for name, function in functions.items():
-            command = choices.add_parser(name.replace("_", "-"), help=function.__doc__, description=function.__doc__)
-            command.set_defaults(function=function)
-            command.add_argument(place)
-            for parameter in inspect.signature(function).parameters.values():
-                if parameter.name not in ("spark", place):
-                    command.add_argument("--" + parameter.name.replace("_", "-"), **_option_settings(parameter))
-            command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    modes = parser.add_subparsers(required=True)
+    add_commands(modes.add_parser("job", help="change or read a warehouse"), COMMANDS, "warehouse")
+    add_commands(modes.add_parser("plan", help="report on a data folder, which stays unchanged"), PLANS, "data_dir")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job or plan, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
-    mode, function, output = options.pop("mode"), options.pop("function"), options.pop("output")
+    """Run one job or plan."""
+    run_command(build_parser().parse_args(arguments))
+
+
+def run_command(parsed: argparse.Namespace) -> None:
+    """Call the chosen function, and show or write its result."""
+    options = dict(vars(parsed))
+    function, output = options.pop("function"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldstream").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session()
-    first = Warehouse(spark, options.pop("warehouse")) if mode == "job" else spark
+    first = Warehouse(spark, options.pop("warehouse")) if "warehouse" in options else spark
     result: DataFrame | None = function(first, **options)
     if result is None:
         return
