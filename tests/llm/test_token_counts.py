@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fieldstream.llm import queries
+from fieldstream.llm.__main__ import main
 from fieldstream.llm.batches import byte_slices
 from fieldstream.llm.corpus import read_documents
 from fieldstream.llm.token_counts import count_tokens
@@ -78,3 +79,10 @@ def test_the_sample_is_counted_like_the_library_without_a_shuffle(spark, sample_
         doc_id: (length, length > 512) for doc_id, length in lengths.items()
     }
     assert "Exchange" not in physical_plan(counted)
+
+
+def test_the_command_line_counts_with_a_sentencepiece_model(spark, sample_dir, tmp_path):
+    main(["token-counts", sample_dir, "--tokenizer", "piece_bpe_32k.model", "--output", str(tmp_path / "counts")])
+    library = SentencePieceProcessor(model_file=str(vocabulary_path("piece_bpe_32k.model")))
+    rows = spark.read.parquet(str(tmp_path / "counts")).join(read_documents(spark, sample_dir), "doc_id").collect()
+    assert rows and all(row.n_tokens == len(library.encode(row.text)) for row in rows)
