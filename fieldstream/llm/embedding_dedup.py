@@ -38,11 +38,12 @@ class Index:
 
 
 def embedding_duplicates(embeddings: DataFrame, threshold: float, index: Index = Index()) -> DataFrame:
-    """One row per row of `embeddings`: `vec_id`, `n_links`, `component_id` and `kept`.
+    """One row per row of `embeddings`: `vec_id`, `n_links`, `component_id`, `kept` and `audited_recall`.
 
     Two rows are linked if they have the same `label` and a cosine, in double precision, of at least `threshold`
-    between their `embedding`s. No link is false, and audits against brute force keep missed ones rare. Links are
-    mutual. `component_id` is the smallest id that a chain of them leads to, and only that vector is kept.
+    between their `embedding`s. Links are mutual and never false; `audited_recall` is the lowest share of them that
+    any shard's audit against brute force found. `component_id` is the smallest id that a chain of links leads to,
+    and only that vector is kept.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths aren't compared. Repeated rows are copies like any others.
@@ -55,7 +56,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float, index: Index =
         weight = F.sum(F.greatest(F.size("embedding"), F.lit(2 * index.degree)))
         spaces = stage(distinct.groupBy("space").agg(F.ceil(weight / index.shard_components).alias("shards")))
         graphs = stage(_graphs(distinct.drop("twin").join(spaces, "space"), index))
-        found = stage(_search_all_shards(graphs, threshold, index))
+        searched = stage(_search_all_shards(graphs, threshold, index))
+        found, [recall] = searched.where("links > 0"), searched.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()
 
         linked = (
             distinct.select("twin", "node", "copies")
@@ -67,7 +69,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float, index: Index =
             (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
             F.coalesce("component_id", "node", "vec_id").alias("component_id"),
         )
-        return staged(result).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+        kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
+        return staged(result).withColumns({"kept": kept, "audited_recall": F.lit(recall)})
 
 
 def _comparable(embeddings: DataFrame) -> DataFrame:
@@ -96,7 +99,10 @@ def _graphs(vectors: DataFrame, index: Index) -> DataFrame:
 
 
 def _search_all_shards(graphs: DataFrame, threshold: float, index: Index) -> DataFrame:
-    """Per pair of shards, each `node` with its number of `links` there and an `other` that it is connected to."""
+    """Per pair of shards, each `node` with its number of `links` there and an `other` that it is connected to.
+
+    Nodes without links are left out, but for the first, so that every pair reports the `recall` of its audits.
+    """
 
     def search(lower: pa.Table, higher: pa.Table) -> pa.Table:
         shards = [_Shard(table, threshold, index) for table in (lower, higher) if len(table)]
@@ -109,7 +115,9 @@ def _search_all_shards(graphs: DataFrame, threshold: float, index: Index) -> Dat
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             roots = merged(roots, left, right)
-        return pa.table({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
+        recall = np.full(len(nodes), min(shard.recall for shard in shards))
+        found = pa.table({"node": nodes, "other": nodes[roots], "links": links, "recall": recall})
+        return found.filter((links > 0) | (np.arange(len(nodes)) == 0))
 
     shard, last = F.col("shard"), F.col("shards") - 1
     lower = graphs.withColumn("partner", F.explode(F.sequence(shard, last)))
@@ -117,7 +125,7 @@ def _search_all_shards(graphs: DataFrame, threshold: float, index: Index) -> Dat
     # Naming the columns anew keeps Spark from taking them for those of the other side.
     higher = higher.toDF(*lower.columns)
     pairs = lower.groupBy("space", "shard", "partner").cogroup(higher.groupBy("space", "partner", "shard"))
-    return pairs.applyInArrow(search, "node bigint, other bigint, links bigint")
+    return pairs.applyInArrow(search, "node bigint, other bigint, links bigint, recall double")
 
 
 class _Vectors:
@@ -134,7 +142,7 @@ class _Shard(_Vectors):
         table = table.sort_by("draw")
         super().__init__(table)
         self.nodes, self.copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        self.threshold, self.index = threshold, index
+        self.threshold, self.index, self.recall = threshold, index, 1.0
         data, offsets = flat_bytes(table["neighbours"])
         by_node = data.view(np.int32).reshape(-1, 2 * index.degree)
         offsets = offsets // by_node[0].nbytes
@@ -144,7 +152,7 @@ class _Shard(_Vectors):
 
     def proposals(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a node that seem linked, and which queries have too many for the beam to hold."""
-        width = audited_width(self.graph, queries, self.threshold, self.index)
+        width, self.recall = audit(self.graph, queries, self.threshold, self.index)
         pairs, crowded = [], []
         for start in range(0, len(queries), LOCKSTEP):
             nodes, cosines = self.graph.search(queries[start : start + LOCKSTEP], width)
@@ -155,8 +163,8 @@ class _Shard(_Vectors):
         return np.vstack(pairs), np.concatenate(crowded)
 
 
-def audited_width(graph: SmallWorld, queries: np.ndarray, threshold: float, index: Index) -> int:
-    """The first of the doubling beam widths at which the search finds enough of the links that brute force finds.
+def audit(graph: SmallWorld, queries: np.ndarray, threshold: float, index: Index) -> tuple[int, float]:
+    """The first of the doubling beam widths that finds enough of the links that brute force finds, and that share.
 
     Most queries have no link at all, so a sample of them proves little. The audit therefore also searches probes:
     nodes of the graph that are turned in a random direction until they are only just linked to themselves.
@@ -170,15 +178,17 @@ def audited_width(graph: SmallWorld, queries: np.ndarray, threshold: float, inde
     samples = [queries[-index.audit_queries :], cosine * members + (1 - cosine**2) ** 0.5 * aside]
     truths = [np.array([(graph.vectors @ query >= threshold).sum() for query in sample]) for sample in samples]
 
-    def passes(sample: np.ndarray, truth: np.ndarray) -> bool:
+    def recall_of(sample: np.ndarray, truth: np.ndarray) -> float:
+        if not truth.any():
+            return 1.0
+        sample, truth = sample[truth > 0], truth[truth > 0]
         hits = graph.search(sample, width)[1] >= threshold - _ROUNDING
-        found = np.where(_is_crowded(hits), truth, np.minimum(hits.sum(axis=1), truth))
-        return not truth.any() or np.mean(found[truth > 0] / truth[truth > 0]) >= index.recall
+        return float(np.where(_is_crowded(hits), 1, np.minimum(hits.sum(axis=1) / truth, 1)).mean())
 
     width = index.first_width
-    while width < len(graph.vectors) and not all(map(passes, samples, truths)):
+    while (recall := min(map(recall_of, samples, truths))) < index.recall and width < len(graph.vectors):
         width *= 2
-    return width
+    return width, recall
 
 
 def _is_crowded(hits: np.ndarray) -> np.ndarray:

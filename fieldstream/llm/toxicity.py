@@ -37,9 +37,9 @@ class Training:
     sentences_per_toxic_text: int = 2
     witnesses: int = 300
     landmarks: int = 768
-    # Each round adds so many of the clean words that the machine so far finds most toxic.
-    rounds: int = 4
-    clean_words_per_round: int = 1000
+    # Each refit adds so many of the clean words that the machine so far finds most toxic.
+    refits: int = 4
+    clean_words_per_refit: int = 1000
     cost: float = 10.0
 
 
@@ -95,9 +95,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         witnesses = _witnesses(uses, vocabulary, training)
         clean_words = vocabulary.where("clean_texts > 0").select("word", "clean_texts")
         machine, negatives, urgency = WordMachine.constant(-1.0), {}, F.col("clean_texts")
-        for _ in range(training.rounds if witnesses else 0):
+        for _ in range(training.refits if witnesses else 0):
             ranked = clean_words.withColumn("urgency", urgency).orderBy(F.desc("urgency"), "word")
-            negatives |= {row.word: row.clean_texts for row in ranked.take(training.clean_words_per_round)}
+            negatives |= {row.word: row.clean_texts for row in ranked.take(training.clean_words_per_refit)}
             machine = _refit(machine, witnesses, negatives, training) if negatives else machine
             urgency = _margin_of_word(machine)
     model = ToxicityModel(machine)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from fieldstream.llm.embedding_dedup import Index, audited_width, embedding_duplicates
+from fieldstream.llm.embedding_dedup import Index, audit, embedding_duplicates
 from fieldstream.llm.small_world import SmallWorld
 from tests.llm.corpora import smallest_connected, with_clashing
 
@@ -32,7 +32,8 @@ def test_links_and_groups_equal_brute_force(spark, index):
 
     found = embedding_duplicates(rows, 0.93, index).collect()
 
-    assert sorted(map(tuple, found)) == by_brute_force(vectors, labels, 0.93)
+    assert sorted(row[:4] for row in found) == by_brute_force(vectors, labels, 0.93)
+    assert found[0].audited_recall >= index.recall
 
 
 def test_the_audit_widens_the_beam_of_a_poor_graph_until_recall_is_reached():
@@ -44,9 +45,9 @@ def test_the_audit_widens_the_beam_of_a_poor_graph_until_recall_is_reached():
     def recall(width):
         return (graph.search(queries, width)[0] == np.arange(1000)[:, None]).any(axis=1).mean()
 
-    width = audited_width(graph, queries, 0.93, Index(first_width=8))
+    width, audited = audit(graph, queries, 0.93, Index(first_width=8))
     assert len(graph.layers) > 2 and 8 < width < len(vectors)
-    assert recall(8) < 0.9 and recall(width) >= 0.98
+    assert recall(8) < 0.9 and recall(width) >= 0.98 and audited >= 0.99
 
 
 def test_odd_rows_link_with_nothing(spark):
@@ -58,7 +59,7 @@ def test_odd_rows_link_with_nothing(spark):
     table = with_clashing(table, "node", "shard", "kept")
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 3, 30, row[0] == 30) for row in linked]
     found = embedding_duplicates(table, 0.93).collect()
-    assert sorted(map(tuple, found), key=repr) == sorted([*expected, (None, 0, None, True)], key=repr)
+    assert sorted((row[:4] for row in found), key=repr) == sorted([*expected, (None, 0, None, True)], key=repr)
 
 
 def test_an_empty_table_gives_no_rows(spark):
