@@ -9,7 +9,7 @@ from fieldstream.functions.object_keys import PARTITION_YEAR, key_parts, object_
 from fieldstream.functions.times import utc_day
 from fieldstream.operators.catalogue import bare_etag
 from fieldstream.operators.periods import matching
-from fieldstream.scratch import Stage, staged
+from fieldstream.scratch import staged
 from fieldstream.tables import CATALOGUE, OBJECTS
 
 
@@ -42,9 +42,7 @@ def find_image(
     return objects.where((F.col("object_key") == key) & (F.col("tier") == tier_on(day, partition_year)))
 
 
-def fetch_images(
-    keyed_catalogue: DataFrame, objects: DataFrame, partition_year: int = PARTITION_YEAR, stage: Stage = staged
-) -> DataFrame:
+def fetch_images(keyed_catalogue: DataFrame, objects: DataFrame, partition_year: int = PARTITION_YEAR) -> DataFrame:
     """Each catalogue row with its object's bytes, if the tier that its date selects has the object.
 
     The wanted keys are staged, so that Spark knows their size and sends few of them to the bytes rather than
@@ -52,7 +50,7 @@ def fetch_images(
     """
     key = list(OBJECTS.key)
     tier = tier_of(utc_day("date_time"), partition_year).alias("tier")
-    wanted = stage(keyed_catalogue.select(*CATALOGUE.key, "object_key", tier))
+    wanted = staged(keyed_catalogue.select(*CATALOGUE.key, "object_key", tier))
     found = objects.select(*key, "file_bytes").join(wanted, key)
     return found.unionByName(wanted.join(found.select(key), key, "left_anti"), allowMissingColumns=True).select(
         *CATALOGUE.key,
