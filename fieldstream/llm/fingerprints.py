@@ -46,12 +46,12 @@ def fingerprint_texts(rows: DataFrame, lexicon: DataFrame, key: tuple[str, ...]
     named `fingerprint`.
     """
     rows, restore = set_aside(rows.drop("fingerprint"), *key, "text")
-    kept = rows.drop("text").columns
+    kept, carried = rows.drop("text").columns, rows.drop(*key, "text").columns
     text = F.coalesce("text", F.lit(""))
     hashed = rows.withColumn("text_hash", F.xxhash64(text))
     words = hashed.select("text_hash", *kept, F.posexplode_outer(_terms(text)).alias("place", "word"))
     # The caller's columns ride on a text's first term only, which stays whether or not the lexicon has it.
-    own = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct(*kept))
+    own = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("place", *carried))
     looked_up = words.join(lexicon, _term_hash("word") == F.col("term"), "left").withColumn("own", own)
     texts = (
         looked_up.where("term IS NOT NULL OR own IS NOT NULL")
@@ -61,7 +61,8 @@ def fingerprint_texts(rows: DataFrame, lexicon: DataFrame, key: tuple[str, ...]
 
     # A subset is a range of hashes, so its terms are one stretch of the sorted list.
     subsets, edges = F.col("subsets"), F.col("edges")
-    is_edge = F.filter(F.sequence(F.lit(0), F.size("terms")), lambda at: ~F.get(subsets, at).eqNullSafe(F.get(subsets, at - 1)))
+    places = F.sequence(F.lit(0), F.size("terms"))
+    is_edge = F.filter(places, lambda at: ~F.get(subsets, at).eqNullSafe(F.get(subsets, at - 1)))
     signatures = F.transform(
         F.slice(edges, 1, F.size(edges) - 1),
         lambda start, n: _signature(subsets[start], F.xxhash64(F.slice("terms", start + 1, edges[n + 1] - start))),
@@ -70,7 +71,7 @@ def fingerprint_texts(rows: DataFrame, lexicon: DataFrame, key: tuple[str, ...]
         _signature(F.lit(_WHOLE_TEXT_SUBSET), F.col("text_hash"))
     )
     stretches = texts.withColumn("subsets", F.transform("terms", _subset_of)).withColumn("edges", is_edge)
-    return restore(stretches.select("own.*", fingerprint.alias("fingerprint")))
+    return restore(stretches.select(*key, "own.*", fingerprint.alias("fingerprint")).select(*kept, "fingerprint"))
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
