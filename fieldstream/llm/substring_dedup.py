@@ -7,7 +7,7 @@ is left.
 Documents are dealt once into blocks of bounded size. At each level a block asks about its *distinct* candidates,
 packed by hash range, and gets one bit back for each. A passage that fills a third of the corpus thus costs one
 entry per block, and positions never travel. Short levels only filter, so they send 32 bits per window. The last
-level sends 64 bits on top of the hash range, which makes a false match in a range a one in ten million event.
+level sends 64 bits on top of the hash range, so fewer than one range in a million sees a false match.
 """
 
 import math
@@ -25,6 +25,8 @@ from fieldstream.llm.words import MIX_ONE, Words, marked_runs, window_hashes
 from fieldstream.scratch import staged
 
 BLOCK_BYTES = 4 << 20
+# A window takes a hash range far less memory than it takes a block, and fewer ranges mean fewer, fuller rows.
+_BLOCKS_PER_BUCKET = 4
 
 _QUESTIONS = "block bigint, bucket bigint, payload binary, first_docs binary"
 _ANSWERS = "block bigint, bucket bigint, payload binary, size bigint"
@@ -87,11 +89,12 @@ def longest_repeats(docs: DataFrame, first_length: int = 8, block_bytes: int = B
 
 
 def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The rows with a `block`, and the number of blocks, which is also the number of hash ranges."""
+    """The rows with a `block`, and the number of hash ranges that suits so many blocks."""
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    count = max(math.ceil(size / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count = max(math.ceil(size / block_bytes), cores)
     spreader = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    return rows.withColumn("block", F.pmod(F.xxhash64(spreader), F.lit(count))), count
+    return rows.withColumn("block", F.pmod(F.xxhash64(spreader), F.lit(count))), max(count // _BLOCKS_PER_BUCKET, cores)
 
 
 def _look_up(
