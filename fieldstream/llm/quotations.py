@@ -26,6 +26,7 @@ _SENTENCE_END = re.compile(r"[.!?。]\s|\n\s*\n")
 _NO_LETTERS = re.compile(r"[\W_]+")
 
 _PARSED = "text string, quote_levels int, passages array<struct<level: int, digest: bigint, size: int>>"
+_IDENTITY = ["conversation", "message"]
 _MESSAGE = ["conversation", "message_no"]
 
 
@@ -39,19 +40,22 @@ def link_replies(messages: DataFrame) -> DataFrame:
     at the next `position`; any other reply starts a new one, which is named by that reply's number.
 
     A null text is empty, and a long one is parsed whole. Repeated rows count once. Null turns come last, and equal
-    turns go by role and text. Rows without a `conv_id` form one conversation, and a null role stays null. An empty
+    turns go by role and a hash. Rows without a `conv_id` form one conversation, and a null role stays null. An empty
     table gives no rows, and other columns are ignored.
     """
     rows = messages.select(F.struct("conv_id").alias("conversation"), "turn", "role", whole_text().alias("body"))
-    in_order = [F.col("turn").asc_nulls_last(), "role", "body"]
-    numbered = number_rows(rows.distinct(), ["conversation"], in_order).withColumnRenamed("row_no", "message_no")
-    parsed = staged(decode_files(numbered.drop("group_size"), "body", lambda body: [parse_message(body)], _PARSED))
+    # Quotes are dropped before anything is shuffled, and the texts rest until their places are known.
+    identified = rows.withColumn("message", F.xxhash64(F.isnull("turn"), "turn", F.isnull("role"), "role", "body"))
+    parsed = staged(decode_files(identified, "body", lambda body: [parse_message(body)], _PARSED))
     with temporary_stages(messages.sparkSession) as stage:
+        distinct = parsed.select(*_IDENTITY, "turn", "role").distinct()
+        numbered = number_rows(distinct, ["conversation"], [F.col("turn").asc_nulls_last(), "role", "message"])
+        numbers = stage(numbered.select(*_IDENTITY, F.col("row_no").alias("message_no")))
+        answers = numbers.join(_quoted_messages(parsed.join(numbers, _IDENTITY), stage), _MESSAGE, "left")
         previous = F.when(F.col("message_no") > 1, F.col("message_no") - 1)
-        answers = parsed.select(_MESSAGE).join(_quoted_messages(parsed, stage), _MESSAGE, "left")
-        replies = stage(answers.select(*_MESSAGE, F.coalesce("quoted", previous).alias("reply_to"), "quoted"))
+        replies = stage(answers.withColumn("reply_to", F.coalesce("quoted", previous)))
         placed = staged(replies.join(_places(replies, stage), _MESSAGE))
-    return parsed.join(placed, _MESSAGE).select(
+    return parsed.join(placed, _IDENTITY).dropDuplicates(_IDENTITY).select(
         "conversation.conv_id",
         "turn",
         "role",
@@ -110,7 +114,7 @@ def _passages(block: str) -> Iterator[bytes]:
 
 def _quoted_messages(parsed: DataFrame, stage: Stage) -> DataFrame:
     """The message that each one has `quoted`. A passage has one author, so a common phrase makes no pairs."""
-    passages = parsed.select(*_MESSAGE, F.inline("passages"))
+    passages = stage(parsed.dropDuplicates(_IDENTITY).select(*_MESSAGE, F.inline("passages")))
     originals = passages.where("level = 0").groupBy("conversation", "digest").agg(F.min("message_no").alias("quoted"))
     found = passages.where("level > 0").join(stage(originals), ["conversation", "digest"]).where("quoted < message_no")
     shares = found.groupBy(*_MESSAGE, "level", "quoted").agg(F.sum("size").alias("size"))
