@@ -100,9 +100,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         # Every text counts for some bytes more, so that a block of short texts has a bounded number of pairs too.
         weight = F.col("n_bytes") + similarity.block_bytes // similarity.block_signatures
         clusters = components(survivors, stage).join(sets, "node")
-        members = stage(clusters.select(F.col("component").alias("group"), weight.alias("weight"), *signatures.columns))
-        texts = members.select(signatures.columns).join(docs.toDF("node", "text"), "node")
-        members = members.select("group", "node", "weight")
+        linked = stage(clusters.select(F.col("component").alias("group"), weight.alias("weight"), *signatures.columns))
+        texts = stage(linked.select(signatures.columns).join(docs.toDF("node", "text"), "node"))
+        members = linked.select("group", "node", "weight")
         links = spanning_links(members, texts, _confirming(similarity), similarity.block_bytes, stage)
 
         classes = sets.select("digest", "node").join(smallest_reachable(links, stage), "node", "left")

@@ -49,13 +49,13 @@ def test_a_long_conversation_comes_in_bounded_parts(spark):
 
 def test_odd_rows_have_a_place(spark):
     long_text = "Rain. " * 100_000
-    rows = [(1, None, None, None), *[(1, 5, "user", "b")] * 2, (1, 5, "user", ""), (None, 0, "user", long_text)]
+    rows = [(1, None, None, None), *[(1, 5, "user", "b")] * 2, (1, 5, "system", ""), (None, 0, "user", long_text)]
     rows += [(None, 1, "user", ">" * 5000)]
     linked = link_replies(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "position")
     assert [row[:4] for row in linked.collect()] == [
         (None, 0, "user", long_text),
         (None, 1, "user", ""),
-        (1, 5, "user", ""),
+        (1, 5, "system", ""),
         (1, 5, "user", "b"),
         (1, None, None, ""),
     ]
