@@ -156,7 +156,7 @@ def _load(
         images, _ = concurrently(
             warehouse.spark,
             lambda: _catalogue(transaction, copies, days),
-            lambda: _upload(transaction, copies, payloads, stage),
+            lambda: _upload(transaction, copies, days, payloads, stage),
         )
     return images
 
@@ -185,11 +185,12 @@ def _check_new_downloads(transaction: Transaction, payloads: DataFrame, wanted:
     )
 
 
-def _upload(transaction: Transaction, copies: DataFrame, payloads: DataFrame, stage: Stage) -> None:
+def _upload(transaction: Transaction, copies: DataFrame, days: list[str], payloads: DataFrame, stage: Stage) -> None:
     """Store each key's last copy, unless the store has it. Only true overwrites become revisions."""
     key = list(OBJECTS.key)
     winners = last_per_key(copies.select(*key, "content_md5", "landed_at", *COPY_ORDER), key, COPY_ORDER)
-    stored = transaction.read(_SUMMED_OBJECTS).select(*key, F.struct("content_md5").alias("stored"))
+    of_those_days = F.substring_index("object_key", "/", -1).isin([f"{day}.tif" for day in days])
+    stored = transaction.read(_SUMMED_OBJECTS).where(of_those_days).select(*key, F.struct("content_md5").alias("stored"))
     changed = winners.join(stored, key, "left").where("stored.content_md5 IS DISTINCT FROM content_md5")
     modified_at, is_new = F.col("landed_at").alias("modified_at"), F.isnull("stored").alias("is_new")
     member = F.struct("member_pos", *key, modified_at, "content_md5", is_new)
