@@ -6,7 +6,7 @@ import pytest
 
 from fieldstream import tables
 from fieldstream.operators import baselines, integrity, sensor_quality
-from fieldstream.plans import reports, weather
+from fieldstream.plans import reports, season, weather
 from fieldstream.plans.expected import expected_sql
 from fieldstream.sources.data_folder import read_table
 from fieldstream.tables import READINGS
@@ -18,18 +18,18 @@ from tests.support.comparison import differences, differences_from_rows, run_sql
 @pytest.mark.parametrize(
     ("plan", "columns", "newest_first"),
     [
-        (weather.station_registers_in_range, ["date_time"], False),
-        (weather.daily_temperature_and_rain, ["day"], True),
-        (weather.daily_extremes, ["day"], True),
-        (weather.hourly_temperature_last_day, ["bucket"], True),
-        (weather.weekly_precipitation, ["week_start"], True),
-        (weather.hourly_station_comparison, ["hour_start", "station_id"], False),
-        (weather.hourly_heat_index, ["hour_start"], False),
+        (season.station_registers_in_range, ["date_time"], False),
+        (season.daily_temperature_and_rain, ["day"], True),
+        (season.daily_extremes, ["day"], True),
+        (season.hourly_temperature_last_day, ["bucket"], True),
+        (season.weekly_precipitation, ["week_start"], True),
+        (season.hourly_station_comparison, ["hour_start", "station_id"], False),
+        (season.hourly_heat_index, ["hour_start"], False),
     ],
 )
 def test_rows_come_in_the_promised_order(spark, awkward_dir, plan, columns, newest_first):
     keys = [[row[name] for name in columns] for row in dicts(plan(spark, awkward_dir))]
-    assert keys == sorted(keys, reverse=newest_first)
+    assert keys and keys == sorted(keys, reverse=newest_first)
 
 
 def test_one_station_can_be_chosen(spark, awkward_dir):
