@@ -77,7 +77,7 @@ def read_uploaded_documents(spark: SparkSession, folder: str, kind: str) -> Data
         F.struct(number.isNull().alias("unnumbered"), number.alias("number"), "file_name").alias("file_order"),
         F.lit(kind).alias("kind"),
         F.lit(None).cast("int").alias("status"),
-        F.regexp_replace(F.col("file_bytes").cast("string"), "^\ufeff", "").alias("body"),
+        F.col("file_bytes").cast("string").alias("body"),
     )
 
 
