@@ -27,6 +27,7 @@ _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 # Longer words are scored like any other, but would make the kernel matrix of the training set unbounded.
 _LONGEST_TRAINING_WORD = 40
 _STEM_LETTERS = 5
+_DEFAULT_CALIBRATION = (4.0, 1.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,17 @@ class Training:
 class ToxicityModel:
     machine: WordMachine
     # The log-odds of a toxic text per unit of its highest and its second highest margin, and their intercept.
-    calibration: tuple[float, float, float] = (4.0, 1.0, 0.0)
+    calibration: tuple[float, float, float] = _DEFAULT_CALIBRATION
 
     def score(self, text: ColumnOrName = "text") -> Column:
-        """From 0 to 1, higher for a more toxic text. It depends on the whole text alone; null counts as empty."""
+        """From 0 to 1, higher for a more toxic text. It depends on the whole text alone; null counts as empty.
+
+        One word beyond the margin scores at least 0.5, even if every toxic text of the training set had several.
+        """
         margins = self.worst_margins(text)
         worst, second, intercept = self.calibration
-        return 1 / (1 + F.exp(-worst * margins["worst"] - second * margins["second"] - intercept))
+        log_odds = worst * margins["worst"] + second * margins["second"] + intercept
+        return 1 / (1 + F.exp(-F.greatest(log_odds, _DEFAULT_CALIBRATION[0] * (margins["worst"] - 1))))
 
     def worst_margins(self, text: ColumnOrName = "text") -> Column:
         """A struct of the `worst` and the `second` worst margin of a text's words, both between -1 and 1."""

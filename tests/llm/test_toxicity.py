@@ -10,9 +10,10 @@ import pytest
 from fieldstream.llm import queries
 from fieldstream.llm.corpus import LABELS
 from fieldstream.llm.string_kernel import GAP_DECAY, MOST_GAPS, fit_machine, kernel_matrix
-from fieldstream.llm.toxicity import fit_toxicity
+from fieldstream.llm.toxicity import ToxicityModel, fit_toxicity
 from fieldstream.sources.data_folder import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
+from tests.support.physical import physical_plan
 
 # Mild insults, in sentences that are made up for the tests.
 INSULTS = ["dunderhead", "nitwit", "blockhead", "halfwit"]
@@ -77,6 +78,12 @@ def test_clean_and_odd_texts_pass_and_one_insult_ends_a_long_text(spark, model):
     assert 0 <= min(clean) and max(clean) < 0.3 < toxic <= 1
 
 
+def test_one_clear_insult_is_enough_under_any_calibration_and_is_looked_for_once(spark, model):
+    lenient = ToxicityModel(model.machine, (1.0, 9.0, -5.0))
+    assert scores(spark, lenient, ["bake nitwit"])[0] >= 0.3 > scores(spark, lenient, ["bake"])[0]
+    assert physical_plan(documents(spark, [(1, "a")]).where(lenient.score() < 0.3)).count("in_slices(") == 1
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(1, 1)], "doc_id bigint, toxic int")
     for docs in (documents(spark, []), documents(spark, [(1, "nitwit")])):
