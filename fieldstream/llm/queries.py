@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstream.llm.corpus import EMBEDDINGS, LABELS, in_fold, read_documents
+from fieldstream.llm.corpus import CONVERSATIONS, EMBEDDINGS, LABELS, in_fold, read_documents
 from fieldstream.llm.embedding_dedup import embedding_duplicates
+from fieldstream.llm.fingerprints import build_lexicon, fingerprint_texts
 from fieldstream.llm.minhash_dedup import Similarity, near_duplicates
 from fieldstream.llm.packing import pack_documents
 from fieldstream.llm.quality import fit_quality
+from fieldstream.llm.quotations import build_dialogues, link_replies
 from fieldstream.llm.substring_dedup import remove_repeats
 from fieldstream.llm.token_counts import count_tokens
 from fieldstream.llm.toxicity import fit_toxicity
@@ -49,6 +51,12 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer: str = SENTENC
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), "round_trips")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint over the lexicon of the whole corpus."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return fingerprint_texts(docs, build_lexicon(docs))
+
+
 def embedding_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
     """Every vector's number of near duplicates within its label, its group, and whether it is the one to keep."""
     return embedding_duplicates(read_table(spark, data_dir, EMBEDDINGS), threshold)
@@ -76,3 +84,8 @@ def packing(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_PAIR_FILE)
     """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(read_documents(spark, data_dir), Vocabulary.read(tokenizer), END_OF_DOCUMENT_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages without their quotes, in dialogues where each answers the one before it."""
+    return build_dialogues(link_replies(read_table(spark, data_dir, CONVERSATIONS)))

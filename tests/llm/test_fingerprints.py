@@ -7,6 +7,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from fieldstream.llm import queries
+from fieldstream.llm.corpus import read_documents
 from fieldstream.llm.fingerprints import SUBSETS, build_lexicon, fingerprint_texts, likeness
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing, words_of
 from tests.support.physical import physical_plan
@@ -59,3 +61,10 @@ def test_null_keys_repeated_rows_other_columns_and_no_rows(spark):
     assert prints.columns == ["doc_id", "term", "terms", "own", "word", "a.b", "fingerprint"]
     assert sorted(Counter((row.term, row.fingerprint) for row in prints.collect()).values()) == [1, 2, 2]
     assert fingerprint_texts(documents(spark, []), build_lexicon(documents(spark, []))).collect() == []
+
+
+def test_copies_in_the_sample_share_a_fingerprint_and_few_others_do(spark, sample_dir):
+    rows = queries.fingerprints(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id").collect()
+    distinct = {row.text for row in rows}
+    assert len({(row.text, row.fingerprint) for row in rows}) == len(distinct) < len(rows)
+    assert len({row.fingerprint for row in rows}) > 0.95 * len(distinct)

@@ -1,6 +1,9 @@
 """All messages here are made up for the tests."""
 
+from fieldstream.llm import queries
+from fieldstream.llm.corpus import CONVERSATIONS
 from fieldstream.llm.quotations import build_dialogues, link_replies, parse_message
+from fieldstream.sources.data_folder import read_table
 from tests.llm.corpora import with_clashing
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -60,3 +63,9 @@ def test_odd_rows_have_a_place(spark):
         (1, None, None, ""),
     ]
     assert build_dialogues(link_replies(spark.createDataFrame([], SCHEMA))).collect() == []
+
+
+def test_conversations_without_quotes_stay_whole_and_in_turn(spark, sample_dir):
+    messages = queries.dialogues(spark, sample_dir).selectExpr("conv_id", "inline(messages)")
+    found = messages.select("conv_id", "position", "role", "content").collect()
+    assert sorted(found) == sorted(read_table(spark, sample_dir, CONVERSATIONS).collect())
