@@ -190,7 +190,8 @@ def _upload(transaction: Transaction, copies: DataFrame, days: list[str], payloa
     key = list(OBJECTS.key)
     winners = last_per_key(copies.select(*key, "content_md5", "landed_at", *COPY_ORDER), key, COPY_ORDER)
     of_those_days = F.substring_index("object_key", "/", -1).isin([f"{day}.tif" for day in days])
-    stored = transaction.read(_SUMMED_OBJECTS).where(of_those_days).select(*key, F.struct("content_md5").alias("stored"))
+    objects = transaction.read(_SUMMED_OBJECTS).where(of_those_days)
+    stored = objects.select(*key, F.struct("content_md5").alias("stored"))
     changed = winners.join(stored, key, "left").where("stored.content_md5 IS DISTINCT FROM content_md5")
     modified_at, is_new = F.col("landed_at").alias("modified_at"), F.isnull("stored").alias("is_new")
     member = F.struct("member_pos", *key, modified_at, "content_md5", is_new)
