@@ -6,16 +6,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstream.functions.columns import ColumnOrName
 
 SLICE_BYTES = 2 << 20
+ARROW_BATCH_BYTES = 5 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless the user has chosen a size.
+
+    At Spark's own 64 MB, the copies of a batch on both sides take more memory than the work on it. The setting has
+    to outlast this call, because results are lazy.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def whole_text(column: ColumnOrName = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -91,4 +103,5 @@ def sliced_function(
             for rows in byte_slices(values, slice_bytes):
                 yield kernel(values[rows])
 
+    bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(in_slices, returns)

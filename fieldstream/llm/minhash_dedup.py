@@ -20,7 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldstream.llm.batches import binaries, byte_slices, flat_bytes, offsets_of, owners_of, ranges, run_offsets
+from fieldstream.llm.batches import (
+    binaries,
+    bound_arrow_batches,
+    byte_slices,
+    flat_bytes,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+)
 from fieldstream.llm.columns import set_aside
 from fieldstream.llm.linking import Judge, PairTest, components, smallest_reachable, spanning_links
 from fieldstream.llm.words import GOLDEN, Words, mixed, window_hashes
@@ -170,6 +179,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             for rows in byte_slices(batch["text"], _SKETCH_SLICE_BYTES):
                 yield sketch(*batch[rows].columns)
 
+    bound_arrow_batches(docs.sparkSession)
     return docs.mapInArrow(sketch_all, _SKETCHES)
 
 

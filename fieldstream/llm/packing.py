@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldstream.llm.batches import binaries, byte_slices, flat_bytes, offsets_of, ranges, whole_text
+from fieldstream.llm.batches import (
+    binaries,
+    bound_arrow_batches,
+    byte_slices,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    whole_text,
+)
 from fieldstream.llm.sampling import range_ends
 from fieldstream.llm.vocabulary import FRAGMENT_SLICE_BYTES, Encoder, Vocabulary
 from fieldstream.session import task_count
@@ -72,6 +80,7 @@ def pack_documents(
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
+    bound_arrow_batches(docs.sparkSession)
     in_shards = docs.mapInArrow(tokenise, _TOKENISED).repartitionById(len(ends) + 1, "shard")
     return in_shards.sortWithinPartitions("doc_id", "ids").mapInArrow(pack, _PIECES)
 
