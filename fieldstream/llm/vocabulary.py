@@ -66,8 +66,7 @@ class Encoder(ABC):
 
     def __init__(self, cutting: Cutting, size: int):
         self.cutting, self.size = cutting, size
-        self.lengths = _Remembering(self._lengths, pa.int64())
-        self.ids = _Remembering(self._ids, pa.list_(pa.int32()))
+        self._known_lengths, self._known_ids = _Memory(pa.int64()), _Memory(pa.list_(pa.int32()))
 
     def fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut at every safe boundary, and the offsets of each text's fragments.
@@ -81,10 +80,14 @@ class Encoder(ABC):
             data, offsets, cuts = np.delete(data, cuts), offsets - first, cuts - np.arange(len(cuts))
         return strings(data, np.insert(cuts, first, offsets)).dictionary_encode(), first + np.arange(len(first))
 
+    def ids(self, fragments: pa.DictionaryArray) -> pa.ListArray:
+        """The token ids of each fragment."""
+        return self._known_ids.recall(fragments, self._ids)
+
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         fragments, first = self.fragments(texts)
-        return np.diff(offsets_of(self.lengths(fragments).to_numpy())[first])
+        return np.diff(offsets_of(self._known_lengths.recall(fragments, self._lengths).to_numpy())[first])
 
     def cuts_safely(self) -> bool:
         probe = _AWKWARD_TEXT + self._all_entries()
@@ -100,19 +103,21 @@ class Encoder(ABC):
     def _all_entries(self) -> str: ...
 
 
-class _Remembering:
-    """Gives a value for every fragment, encoding only those that it hasn't met lately, in batches balanced by bytes."""
+class _Memory:
+    """What the fragments that a task has met lately encode to."""
 
-    def __init__(self, encode: Callable[[list[str]], list], value_type: pa.DataType):
-        self._encode = encode
+    def __init__(self, value_type: pa.DataType):
         self._known, self._values = pa.array([], pa.string()), pa.array([], value_type)
 
-    def __call__(self, fragments: pa.DictionaryArray) -> pa.Array:
+    def recall(self, fragments: pa.DictionaryArray, encode: Callable[[list[str]], list]) -> pa.Array:
+        """A value for every fragment. Only the new ones are encoded, in batches that are balanced by bytes."""
         kept = len(self._known) if self._known.nbytes <= REMEMBERED_BYTES else 0
         together = pa.concat_arrays([self._known[:kept], fragments.dictionary]).dictionary_encode()
+        # Arrow would hold on to the hash table's memory all through the encoding.
+        pa.default_memory_pool().release_unused()
         new = together.dictionary[kept:]
         batches = (new[rows].to_numpy(zero_copy_only=False).tolist() for rows in byte_slices(new, ENCODE_BATCH_BYTES))
-        values = [pa.array(self._encode(batch), self._values.type) for batch in batches]
+        values = [pa.array(encode(batch), self._values.type) for batch in batches]
         self._known, self._values = together.dictionary, pa.concat_arrays([self._values[:kept], *values])
         return self._values.take(together.indices[kept:]).take(fragments.indices)
 
