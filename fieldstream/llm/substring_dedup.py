@@ -19,8 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldstream.llm.batches import binaries, flat_bytes, offsets_of, owners_of, ranges, run_offsets, strings
+from fieldstream.llm.batches import offsets_of, owners_of, ranges, run_offsets, strings
 from fieldstream.llm.columns import set_aside
+from fieldstream.llm.window_lookup import (
+    MOST_ROWS_PER_SENDER,
+    QUESTIONS,
+    Route,
+    answer_questions,
+    read_answers,
+    with_note,
+)
 from fieldstream.llm.words import MIX_ONE, Words, marked_runs, window_hashes
 from fieldstream.scratch import staged
 
@@ -28,8 +36,6 @@ BLOCK_BYTES = 4 << 20
 # A window takes a hash range far less memory than it takes a block, and fewer ranges mean fewer, fuller rows.
 _BLOCKS_PER_BUCKET = 4
 
-_QUESTIONS = "block bigint, bucket bigint, payload binary, first_docs binary"
-_ANSWERS = "block bigint, bucket bigint, payload binary, size bigint"
 _REMOVAL = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, length: bigint>>"
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -39,14 +45,27 @@ class _Level:
     length: int
     # Whether a window counts only if a document with a smaller id has it, rather than any other document.
     earlier_only: bool = False
+    tag_type: type = np.uint64
 
+    @classmethod
+    def towards(cls, window: int, length: int) -> "_Level":
+        """A level that only filters, or from the window's length on, the one that decides."""
+        return cls(length, tag_type=np.uint32) if length < window else cls(window, earlier_only=True)
 
-def remove_repeats(docs: DataFrame, window: int, first_length: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+
+def remove_repeats(
+    docs: DataFrame,
+    window: int,
+    first_length: int = 4,
+    block_bytes: int = BLOCK_BYTES,
+    rows_per_block: int = MOST_ROWS_PER_SENDER,
+) -> DataFrame:
     """Cut from each `text` the words covered by a run of `window` words that a smaller `doc_id` has too.
 
     Words are runs of anything but ASCII white space, compared unchanged, and always on the input. A word goes with
     the white space after it; everything else stays as it was. Adds `n_words` (before), `n_removed` and the
-    `removed` spans, counted in words from 0.
+    `removed` spans, counted in words from 0. `block_bytes` bounds a task's memory and `rows_per_block` the rows that
+    a block's questions are packed into; neither changes the result.
 
     Null, empty and too short texts stay as they are, and long ones are processed whole. Repeats within a document
     don't count, nor do rows that share an id against each other, so repeated rows get equal results. A null id
@@ -54,12 +73,12 @@ def remove_repeats(docs: DataFrame, window: int, first_length: int = 4, block_by
     """
     added = StructType.fromDDL(_REMOVAL)
     rows, restore = set_aside(docs.drop(*added.names), "doc_id", "text")
-    blocks, buckets = _in_blocks(rows, block_bytes)
-    level = _Level(min(first_length, window), first_length >= window)
-    answers = _look_up(blocks, buckets, level)
+    blocks, route = _in_blocks(rows, block_bytes, rows_per_block)
+    level = _Level.towards(window, first_length)
+    answers = _look_up(blocks, route, level)
     while level.length < window:
-        shorter, level = level, _Level(min(2 * level.length, window), 2 * level.length >= window)
-        answers = _look_up(blocks, buckets, level, shorter, answers)
+        shorter, level = level, _Level.towards(window, 2 * level.length)
+        answers = _look_up(blocks, route, level, shorter, answers)
 
     def cut(table: pa.Table, answered: pa.Table) -> pa.Table:
         block = _Block(table)
@@ -76,78 +95,49 @@ def longest_repeats(docs: DataFrame, first_length: int = 8, block_bytes: int = B
     Lengths double from `first_length` until no candidate survives, so the longest shared passage has at least
     `length` words and fewer than twice as many. Odd rows are treated as by `remove_repeats`.
     """
-    blocks, buckets = _in_blocks(docs.select("doc_id", "text"), block_bytes)
+    blocks, route = _in_blocks(docs.select("doc_id", "text"), block_bytes, MOST_ROWS_PER_SENDER)
     level, found = _Level(first_length), None
-    answers = staged(_look_up(blocks, buckets, level, wide=True))
+    answers = staged(_look_up(blocks, route, level))
     while True:
         sharing = staged(_documents_with_repeats(blocks, level, answers))
         found = sharing if found is None else found.unionByName(sharing)
         if sharing.isEmpty():
             return found.groupBy("doc_id").agg(F.max("length").alias("length"))
         shorter, level = level, _Level(2 * level.length)
-        answers = staged(_look_up(blocks, buckets, level, shorter, answers, wide=True))
+        answers = staged(_look_up(blocks, route, level, shorter, answers))
 
 
-def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The rows with a `block`, and the number of hash ranges that suits so many blocks."""
+def _in_blocks(rows: DataFrame, block_bytes: int, rows_per_block: int) -> tuple[DataFrame, Route]:
+    """The rows with a `block`, and the route to as many hash ranges as suit so many blocks."""
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
     count = max(math.ceil(size / block_bytes), cores)
     spreader = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    return rows.withColumn("block", F.pmod(F.xxhash64(spreader), F.lit(count))), max(count // _BLOCKS_PER_BUCKET, cores)
+    route = Route.to(max(count // _BLOCKS_PER_BUCKET, cores), rows_per_block)
+    return rows.withColumn("block", F.pmod(F.xxhash64(spreader), F.lit(count))), route
 
 
 def _look_up(
-    blocks: DataFrame,
-    buckets: int,
-    level: _Level,
-    shorter: _Level | None = None,
-    answers: DataFrame | None = None,
-    wide: bool = False,
+    blocks: DataFrame, route: Route, level: _Level, shorter: _Level | None = None, answers: DataFrame | None = None
 ) -> DataFrame:
     """The answers about one level's candidates: all windows, or those whose halves the `shorter` level found."""
 
     def ask_all(table: pa.Table) -> pa.Table:
         block = _Block(table)
-        return block.questions(level, block.room >= level.length, buckets, wide)
+        return block.questions(level, block.room >= level.length, route)
 
     def ask_survivors(table: pa.Table, answered: pa.Table) -> pa.Table:
         block = _Block(table)
         halves = block.repeated(shorter, answered)
         candidates = halves & np.roll(halves, shorter.length - level.length) & (block.room >= level.length)
-        return block.questions(level, candidates, buckets, wide)
-
-    def answer(asked: pa.Table) -> pa.Table:
-        return _answer(asked, level, wide)
+        return block.questions(level, candidates, route)
 
     by_block = blocks.groupBy("block")
     if shorter is None:
-        questions = by_block.applyInArrow(ask_all, _QUESTIONS)
+        questions = by_block.applyInArrow(ask_all, QUESTIONS)
     else:
-        questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask_survivors, _QUESTIONS)
-    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
-
-
-def _answer(asked: pa.Table, level: _Level, wide: bool) -> pa.Table:
-    """One bit for each window that the blocks asked one hash range about. A block's note passes through."""
-    payload, sizes = asked["payload"].cast(pa.binary()), np.zeros(len(asked), np.int64)
-    if asked["bucket"][0].as_py() >= 0:
-        data, offsets = flat_bytes(payload)
-        tags = data.view(np.uint64 if wide or level.earlier_only else np.uint32)
-        order = np.argsort(tags)
-        equal = run_offsets(tags[order])
-        found = np.empty(len(tags), bool)
-        if level.earlier_only:
-            docs = flat_bytes(asked["first_docs"])[0].view(np.int64)[order]
-            found[order] = docs > np.repeat(np.minimum.reduceat(docs, equal[:-1]), np.diff(equal))
-        else:
-            found[order] = np.repeat(np.diff(equal) > 1, np.diff(equal))
-        sizes = np.diff(offsets) // tags.itemsize
-        byte_offsets = offsets_of((sizes + 7) // 8)
-        bits = np.zeros(8 * byte_offsets[-1], bool)
-        bits[ranges(8 * byte_offsets[:-1], sizes)] = found
-        payload = binaries(np.packbits(bits), byte_offsets)
-    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "payload": payload, "size": sizes})
+        questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask_survivors, QUESTIONS)
+    return answer_questions(questions, route, level.tag_type)
 
 
 def _documents_with_repeats(blocks: DataFrame, level: _Level, answers: DataFrame) -> DataFrame:
@@ -181,34 +171,20 @@ class _Block:
         equal = run_offsets(hashes)
         return positions[order], equal, hashes[equal[:-1]]
 
-    def questions(self, level: _Level, candidates: np.ndarray, buckets: int, wide: bool) -> pa.Table:
-        """One row per hash range, and under a negative bucket a note to itself of where the candidates are."""
+    def questions(self, level: _Level, candidates: np.ndarray, route: Route) -> pa.Table:
+        """The questions about the distinct candidates, and a note to itself of where the candidates are."""
         positions, equal, hashes = self._grouped(level.length, candidates)
-        bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-        offsets = run_offsets(bucket)
-        if wide or level.earlier_only:
+        if level.tag_type is np.uint64:
             tags = window_hashes(self.hashes, level.length, MIX_ONE)[positions[equal[:-1]]]
         else:
-            tags = hashes.astype(np.uint32)
-        first_docs = pa.nulls(len(offsets) - 1, pa.binary())
-        if level.earlier_only:
-            first_docs = binaries(np.minimum.reduceat(self.doc_ids[positions], equal[:-1]), offsets)
-        return pa.table(
-            {
-                "block": np.full(len(offsets), self.number),
-                "bucket": np.append(bucket[offsets[:-1]], -1 - self.number),
-                "payload": pa.concat_arrays([binaries(tags, offsets), pa.array([np.packbits(candidates).tobytes()])]),
-                "first_docs": pa.concat_arrays([first_docs, pa.nulls(1, pa.binary())]),
-            }
-        )
+            tags = hashes.astype(level.tag_type)
+        first_docs = np.minimum.reduceat(self.doc_ids[positions], equal[:-1]) if level.earlier_only else None
+        return with_note(route.questions(self.number, route.targets(hashes), tags, first_docs), self.number, candidates)
 
     def repeated(self, level: _Level, answered: pa.Table) -> np.ndarray:
         """Which words start a window that this block's own documents or the answers show to be repeated."""
-        answered = answered.sort_by("bucket")
-        data, offsets = flat_bytes(answered["payload"])
-        bits = np.unpackbits(data).view(bool)
-        positions, equal, _ = self._grouped(level.length, bits[: len(self.hashes)])
-        elsewhere = bits[ranges(8 * offsets[:-1], answered["size"].to_numpy())]
+        candidates, elsewhere = read_answers(answered, len(self.hashes))
+        positions, equal, _ = self._grouped(level.length, candidates)
         docs, counts = self.doc_ids[positions], np.diff(equal)
         first_docs = np.minimum.reduceat(docs, equal[:-1])
         found = np.zeros(len(self.hashes), bool)

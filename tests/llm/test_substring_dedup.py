@@ -1,11 +1,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from fieldstream.llm import queries
 from fieldstream.llm.expected import WORDS_LEFT_BY_EARLIER_WINDOWS
 from fieldstream.llm.substring_dedup import longest_repeats, remove_repeats
+from fieldstream.llm.window_lookup import MOST_ROWS_PER_SENDER, Route
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_on_documents, with_clashing, words_of
 from tests.support.comparison import differences
 from tests.support.physical import physical_plan
@@ -27,8 +29,10 @@ def by_brute_force(rows, length):
         yield doc_id, len(words), len(covered), [word for place, word in enumerate(words) if place not in covered]
 
 
-@pytest.mark.parametrize(("window", "first_length"), [(13, 4), (6, 1), (3, 4)])
-def test_removal_equals_brute_force(spark, window, first_length):
+@pytest.mark.parametrize(
+    ("window", "first_length", "rows_per_block"), [(13, 4, 4096), (6, 1, 4096), (3, 4, 4096), (13, 4, 4), (7, 4, 2)]
+)
+def test_removal_equals_brute_force(spark, window, first_length, rows_per_block):
     draw = random.Random(window)
     passage, long_text = words_of(prose(draw, 60)), prose(draw, 40_000)
     parts = (" ".join(passage[draw.randint(0, 30) : draw.randint(30, 60)]) for _ in range(60))
@@ -39,12 +43,20 @@ def test_removal_equals_brute_force(spark, window, first_length):
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     rows += [(None, " ".join(passage)), (None, None), *[(-900, prose(draw, 30))] * 2]
 
-    cut = remove_repeats(documents(spark, rows), window, first_length, block_bytes=20_000).collect()
+    cut = remove_repeats(documents(spark, rows), window, first_length, 20_000, rows_per_block).collect()
 
     found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut]
     assert sorted(found, key=repr) == sorted(by_brute_force(rows, window), key=repr)
 
 
+@pytest.mark.parametrize(("gigabytes", "hops"), [(1, 1), (64, 1), (1_000, 2), (100_000, 2)])
+def test_rows_of_questions_stay_full_at_any_size(gigabytes, hops):
+    hashes = np.sort(np.random.default_rng(17).integers(2**64, size=600_000, dtype=np.uint64))
+    route = Route.to(64 * gigabytes)
+    questions = route.questions(0, route.targets(hashes), hashes.astype(np.uint32), None)
+    assert route.hops == hops and len(questions) <= route.fan_out <= MOST_ROWS_PER_SENDER
+
+
 def test_layout_spans_and_other_columns_survive(spark):
     rows = [(1, "a b c\n\nd"), (2, " x\n a  b c\ty a b c"), (3, None), (4, "a b c")]
     docs = with_clashing(documents(spark, rows), "block", "bucket", "n_removed", "carried_0")
@@ -60,6 +72,7 @@ def test_layout_spans_and_other_columns_survive(spark):
 
 def test_tables_without_words(spark):
     assert remove_repeats(documents(spark, []), 13).collect() == []
+    assert remove_repeats(documents(spark, [(1, None)]), 3, rows_per_block=3).collect() == [(1, None, 0, 0, [])]
     assert longest_repeats(documents(spark, [(1, None), (2, "")])).collect() == []
 
 
