@@ -17,20 +17,24 @@ from pyspark.sql import functions as F
 from fieldstream.llm.batches import whole_text
 from fieldstream.operators.numbering import number_rows
 from fieldstream.scratch import Stage, staged, temporary_stages
-from fieldstream.sources.tasks import decode_files
+from fieldstream.sources.tasks import decode_files, map_records
+
+MESSAGES_PER_STRETCH = 4096
 
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r".{0,200}\b(?:wrote|schrieb(?: .{1,100})?|a écrit|escribió)\s?:\s*")
 _SENTENCE_END = re.compile(r"[.!?。]\s|\n\s*\n")
 _NO_LETTERS = re.compile(r"[\W_]+")
+_ASCII_NO_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-_PARSED = "text string, quote_levels int, passages array<struct<level: int, digest: bigint, size: int>>"
+_PARSED = "text string, depth int, said array<bigint>, quotes array<struct<level: int, digest: bigint, size: int>>"
+_PLACES = "conversation bigint, message_no bigint, dialogue bigint, position bigint, settled boolean"
 _IDENTITY = ["conversation", "message"]
 _MESSAGE = ["conversation", "message_no"]
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, messages_per_stretch: int = MESSAGES_PER_STRETCH) -> DataFrame:
     """The messages (`conv_id`, `turn`, `role`, `text`) without their quotes, each placed in a dialogue.
 
     `message_no` counts a conversation's messages from 1 by turn, and `reply_to` is the number of the one that a
@@ -41,9 +45,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     A null text is empty, and a long one is parsed whole. Repeated rows count once. Null turns come last, and equal
     turns go by role and a hash. Rows without a `conv_id` form one conversation, and a null role stays null. An empty
-    table gives no rows, and other columns are ignored.
+    table gives no rows, and other columns are ignored. `messages_per_stretch` only bounds a task's memory.
     """
-    rows = messages.select(F.struct("conv_id").alias("conversation"), "turn", "role", whole_text().alias("body"))
+    # The hash of an integer is one-to-one, and gives the null id a key that joins.
+    conversation = F.xxhash64("conv_id").alias("conversation")
+    rows = messages.select("conv_id", conversation, "turn", "role", whole_text().alias("body"))
     # Quotes are dropped before anything is shuffled, and the texts rest until their places are known.
     identified = rows.withColumn("message", F.xxhash64(F.isnull("turn"), "turn", F.isnull("role"), "role", "body"))
     parsed = staged(decode_files(identified, "body", lambda body: [parse_message(body)], _PARSED))
@@ -54,18 +60,18 @@ def link_replies(messages: DataFrame) -> DataFrame:
         answers = numbers.join(_quoted_messages(parsed.join(numbers, _IDENTITY), stage), _MESSAGE, "left")
         previous = F.when(F.col("message_no") > 1, F.col("message_no") - 1)
         replies = stage(answers.withColumn("reply_to", F.coalesce("quoted", previous)))
-        placed = staged(replies.join(_places(replies, stage), _MESSAGE))
+        placed = staged(replies.join(_places(replies, messages_per_stretch, stage), _MESSAGE, "left"))
     return parsed.join(placed, _IDENTITY).dropDuplicates(_IDENTITY).select(
-        "conversation.conv_id",
+        "conv_id",
         "turn",
         "role",
         "text",
         "message_no",
         "reply_to",
         F.isnotnull("quoted").alias("by_quote"),
-        "quote_levels",
-        "dialogue",
-        "position",
+        F.col("depth").alias("quote_levels"),
+        F.coalesce("dialogue", "message_no").alias("dialogue"),
+        F.coalesce("position", F.lit(0)).alias("position"),
     )
 
 
@@ -80,8 +86,8 @@ def build_dialogues(linked: DataFrame, messages_per_part: int = 256) -> DataFram
     )
 
 
-def parse_message(body: str) -> tuple[str, int, list[tuple[int, int, int]]]:
-    """A message's own text, its deepest quote level, and the level, hash and size of each distinct passage."""
+def parse_message(body: str) -> tuple[str, int, list[int], list[tuple[int, int, int]]]:
+    """A message's own text, deepest quote level and own passages' hashes, and each quote's level, hash and size."""
     lines = _levelled_lines(body)
     passages = {
         (level, xxhash.xxh3_64_intdigest(passage) >> 1, len(passage))
@@ -91,7 +97,8 @@ def parse_message(body: str) -> tuple[str, int, list[tuple[int, int, int]]]:
     }
     deepest = max(level for level, _ in lines)
     own = "\n".join(text for level, text in lines if level == 0).strip() if deepest else body
-    return own, deepest, sorted(passages)
+    said = sorted(digest for level, digest, _ in passages if level == 0)
+    return own, deepest, said, sorted(passage for passage in passages if passage[0] > 0)
 
 
 def _levelled_lines(body: str) -> list[tuple[int, str]]:
@@ -109,33 +116,66 @@ def _levelled_lines(body: str) -> list[tuple[int, str]]:
 def _passages(block: str) -> Iterator[bytes]:
     """The letters and digits of each sentence, which survive re-wrapping, and of each line, for quotes of a line."""
     folded = unicodedata.normalize("NFKC", block).casefold()
-    return (_NO_LETTERS.sub("", passage).encode() for passage in {*_SENTENCE_END.split(folded), *folded.split("\n")})
+    return map(_letters, {*_SENTENCE_END.split(folded), *folded.split("\n")})
+
+
+def _letters(passage: str) -> bytes:
+    """Nearly all that has to go is ASCII, which a byte table removes several times faster than the pattern."""
+    rest = passage.encode().translate(None, _ASCII_NO_LETTERS)
+    return rest if rest.isascii() or rest.decode().isalnum() else _NO_LETTERS.sub("", rest.decode()).encode()
 
 
 def _quoted_messages(parsed: DataFrame, stage: Stage) -> DataFrame:
-    """The message that each one has `quoted`. A passage has one author, so a common phrase makes no pairs."""
-    passages = stage(parsed.dropDuplicates(_IDENTITY).select(*_MESSAGE, F.inline("passages")))
-    originals = passages.where("level = 0").groupBy("conversation", "digest").agg(F.min("message_no").alias("quoted"))
-    found = passages.where("level > 0").join(stage(originals), ["conversation", "digest"]).where("quoted < message_no")
-    shares = found.groupBy(*_MESSAGE, "level", "quoted").agg(F.sum("size").alias("size"))
+    """The message that each one has `quoted`. A passage has one author, so a common phrase makes no pairs.
+
+    Repeated rows multiply all of a message's shares alike, so they needn't be removed first.
+    """
+    said = parsed.select(*_MESSAGE, F.explode("said").alias("digest"))
+    originals = stage(said.groupBy("conversation", "digest").agg(F.min("message_no").alias("quoted")))
+    found = parsed.select(*_MESSAGE, F.inline("quotes")).join(originals, ["conversation", "digest"])
+    shares = found.where("quoted < message_no").groupBy(*_MESSAGE, "level", "quoted").agg(F.sum("size").alias("size"))
     return shares.groupBy(_MESSAGE).agg(F.max_by("quoted", F.struct(-F.col("level"), "size", "quoted")).alias("quoted"))
 
 
-def _places(replies: DataFrame, stage: Stage) -> DataFrame:
-    """Each message's `dialogue` and `position` from 0. Every step doubles how far back the messages have looked."""
-    firsts = stage(replies.groupBy("conversation", "reply_to").agg(F.min("message_no").alias("first_reply")))
-    continues = F.col("message_no").eqNullSafe(F.col("first_reply"))
-    places = stage(
-        replies.join(firsts, ["conversation", "reply_to"], "left").select(
-            *_MESSAGE,
-            F.when(continues, F.col("reply_to")).otherwise(F.col("message_no")).alias("dialogue"),
-            continues.cast("bigint").alias("position"),
-            (~continues).alias("settled"),
-        )
+def _places(replies: DataFrame, messages_per_stretch: int, stage: Stage) -> DataFrame:
+    """The `dialogue` and `position` of every message that continues one.
+
+    Tasks follow the chains of first replies within stretches of a conversation. A chain that began before its
+    stretch is followed as far as its anchor, the last message outside, and only the anchors are traced further.
+    """
+
+    def follow(links: Iterator[tuple]) -> Iterator[tuple]:
+        for (conversation, stretch), chains in groupby(links, lambda link: link[:2]):
+            ends = {}
+            for *_, message_no, reply_to in chains:
+                start, position = ends.pop(reply_to, (reply_to, 0))
+                ends[message_no] = start, position + 1
+                yield conversation, message_no, start, position + 1, start // messages_per_stretch == stretch
+
+    answered = replies.dropna(subset="reply_to").groupBy("conversation", "reply_to")
+    firsts = answered.agg(F.min("message_no").alias("message_no"))
+    stretch_no = F.floor(F.col("message_no") / messages_per_stretch).alias("stretch")
+    links = firsts.select("conversation", stretch_no, "message_no", "reply_to")
+    in_order = links.repartition("conversation", "stretch").sortWithinPartitions(_MESSAGE)
+    within = stage(map_records(in_order, follow, _PLACES))
+    if (crossing := within.where("NOT settled")).isEmpty():
+        return within.drop("settled")
+
+    anchors = crossing.select("conversation", F.col("dialogue").alias("message_no")).distinct()
+    anchors = stage(
+        anchors.join(within, _MESSAGE, "left")
+        .withColumn("dialogue", F.coalesce("dialogue", "message_no"))
+        .fillna({"position": 0, "settled": True})
     )
-    while not (looking := places.where("NOT settled")).isEmpty():
-        earlier = places.toDF("conversation", "dialogue", "further", "distance", "found")
-        advanced = looking.join(earlier, ["conversation", "dialogue"])
-        onwards = advanced.select(*_MESSAGE, "further", F.col("position") + F.col("distance"), "found")
-        places = stage(places.where("settled").union(onwards))
-    return places.drop("settled")
+    # Every step doubles the number of stretches that the anchors have looked back over.
+    while not anchors.where("NOT settled").isEmpty():
+        anchors = stage(_traced_back(anchors, anchors))
+    return _traced_back(within, anchors).drop("settled")
+
+
+def _traced_back(places: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The places, of which the unsettled ones now count from where their anchor does."""
+    earlier = anchors.toDF("conversation", "dialogue", "further", "distance", "found")
+    advanced = places.where("NOT settled").join(earlier, ["conversation", "dialogue"])
+    onwards = advanced.select(*_MESSAGE, "further", F.col("position") + F.col("distance"), "found")
+    return places.where("settled").union(onwards)

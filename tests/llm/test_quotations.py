@@ -1,5 +1,9 @@
 """All messages here are made up for the tests."""
 
+import random
+
+import pytest
+
 from fieldstream.llm import queries
 from fieldstream.llm.corpus import CONVERSATIONS
 from fieldstream.llm.quotations import build_dialogues, link_replies, parse_message
@@ -21,12 +25,33 @@ THREAD = [
 
 def test_quote_levels_and_attributions_are_parsed():
     body = "Ana wrote:\r\n> Am Montag schrieb Ben:\r\n> > One.\r\n> Two.\r\nI wrote:\r\n3 > 2"
-    own, levels, passages = parse_message(body)
+    own, levels, said, quotes = parse_message(body)
     assert (own, levels) == ("I wrote:\r\n3 > 2", 2)
-    assert [(level, size) for level, _, size in passages if level] == [(1, 3), (2, 3)]
+    assert [(level, size) for level, _, size in quotes] == [(1, 3), (2, 3)]
+    assert said == parse_message(own)[2]
     assert parse_message("  plain\n\n")[:2] == ("  plain\n\n", 0)
 
 
+def test_a_quote_matches_whatever_its_case_symbols_and_unicode_form():
+    [said] = parse_message("Größe_2 — «Ana’s» caña")[2]
+    assert parse_message("> GRÖSSE ２, anas can\u0303a 🙂")[3] == [(1, said, len("grösse2anascaña".encode()))]
+
+
+@pytest.mark.parametrize("messages_per_stretch", [1, 16])
+def test_places_equal_brute_force_however_a_conversation_is_split(spark, messages_per_stretch):
+    draw, rows, expected = random.Random(16), [], []
+    for conv_id, size in [(1, 200), (2, 20)]:
+        places, answered = {}, {None}
+        for number in range(1, size + 1):
+            parent = draw.randint(max(1, number - draw.choice([1, 1, 1, 4, 60])), number - 1) if number > 1 else None
+            places[number] = (number, 0) if parent in answered else (places[parent][0], places[parent][1] + 1)
+            answered.add(parent)
+            rows += [(conv_id, number, "user", f"> Point {parent}.\nPoint {number}.")] * draw.choice([1, 1, 3])
+            expected.append((conv_id, number, parent, *places[number]))
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA), messages_per_stretch)
+    assert sorted(linked.select("conv_id", "message_no", "reply_to", "dialogue", "position").collect()) == expected
+
+
 def test_interleaved_replies_are_untangled_and_lose_their_quotes(spark):
     rows = [(1, 10 * number, "user", text) for number, text in enumerate(THREAD)]
     rows += [(2, 0, "user", "Hello."), (2, 1, "assistant", "> After the rain stops.\nOther thread.")]
