@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fieldstream.llm.batches import binaries, flat_bytes, offsets_of, ranges, run_offsets
 
-# With blocks of 4 MB, one layer of relays is needed from 64 GB of text, and is enough up to 256 TB.
-MOST_ROWS_PER_SENDER = 4096
+# Relays send every window a second time, which only pays once a row would hold few of them. With blocks of 4 MB
+# they set in at 512 GB of text, or about twenty windows a row, and one layer is enough for petabytes.
+MOST_ROWS_PER_SENDER = 32_768
 
 # `block` names the sender. A row with a negative bucket is its note to itself, which comes back unchanged.
 QUESTIONS = "block bigint, bucket bigint, payload binary, first_docs binary, targets binary"
