@@ -14,25 +14,43 @@ from pyspark.sql import functions as F
 
 from fieldstream.functions.columns import ColumnOrName
 from fieldstream.llm.columns import set_aside
-from fieldstream.scratch import staged
+from fieldstream.scratch import staged, temporary_stages
 
 SUBSETS = 96
 # Each subset is smaller than the one before, by a factor of e over so many of them.
 _SUBSETS_PER_E_FOLD = 12
-_MOST_BROADCAST_TERMS = 2_000_000
+_MOST_BROADCAST_ROWS = 2_000_000
+# Texts are of one family if they agree in so many of their lowest term hashes, as most near copies do.
+_FAMILY_TERMS = 8
 _WHOLE_TEXT_SUBSET = 0xFF
 
 
-def build_lexicon(docs: DataFrame, least_idf: float = math.log(10), most_idf: float = math.log(10_000)) -> DataFrame:
+def build_lexicon(docs: DataFrame, least_idf: float = math.log(2), most_idf: float = math.log(10_000)) -> DataFrame:
     """The hash of every `term` whose ln(documents / documents with the term) lies in the band, over all `docs`.
 
+    Equal texts count as one document. For `least_idf`, the texts of a family of near copies also share the weight of
+    one. A large group would otherwise make its own terms look common, and keep only those in which its members differ.
+
     The lexicon doesn't grow with the corpus: it has at most exp(`most_idf`) times as many terms as the average
     document. It is marked for broadcast only if its count shows it to be small.
     """
-    holders = docs.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy(_term_hash("word").alias("term"))
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    lexicon = staged(holders.count().where(idf.between(least_idf, most_idf)).select("term"))
-    return F.broadcast(lexicon) if lexicon.count() <= _MOST_BROADCAST_TERMS else lexicon
+    text = F.coalesce("text", F.lit(""))
+    hashed = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    family = F.xxhash64(F.slice(F.sort_array(F.transform(_terms(text), _term_hash)), 1, _FAMILY_TERMS))
+    with temporary_stages(docs.sparkSession) as stage:
+        texts = stage(hashed.groupBy("text_hash", family.alias("family")).agg(F.count("*").alias("copies")))
+        families = stage(texts.groupBy("family").agg(F.count("*").alias("members")))
+        related = stage(texts.join(families, "family").where("copies > 1 OR members > 1").drop("family"))
+        weighted = hashed.join(_broadcast_if_small(related), "text_hash", "left").fillna(1, ["copies", "members"])
+        words = weighted.select("copies", "members", F.explode(_terms(text)).alias("word"))
+        # Rounding keeps the order of the additions from deciding about a term on an edge of the band.
+        holders = words.groupBy(_term_hash("word").alias("term")).agg(
+            F.round(F.sum(1 / F.col("copies"))).alias("texts"),
+            F.round(F.sum(1 / F.col("copies") / F.col("members")), 6).alias("families"),
+        )
+        is_rare = F.log(F.lit(texts.count()) / F.col("texts")) > most_idf
+        is_common = F.col("families") > round(families.count() / math.exp(least_idf), 6)
+        return _broadcast_if_small(staged(holders.where(~is_rare & ~is_common).select("term")))
 
 
 def fingerprint_texts(rows: DataFrame, lexicon: DataFrame, key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -81,6 +99,10 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     return F.size(F.array_intersect(ones, others)) / F.size(subsets)
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 

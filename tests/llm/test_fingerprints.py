@@ -18,9 +18,17 @@ SPARK_HASH_SEED = 42
 
 def by_brute_force(texts, least_idf, most_idf):
     terms = [set(re.findall(r"[^\W_]+", (text or "").lower())) for text in texts]
-    holders = Counter(term for own in terms for term in own)
+    distinct, families, shares = {text or "": own for text, own in zip(texts, terms)}, defaultdict(list), Counter()
+    holders = Counter(term for own in distinct.values() for term in own)
+    for own in distinct.values():
+        hashes = sorted(xxhash.xxh64_intdigest(term.encode(), SPARK_HASH_SEED) for term in own)
+        families[tuple(hashes[:8])].append(own)
+    for members in families.values():
+        for own in members:
+            shares.update(dict.fromkeys(own, 1 / len(members) / len(families)))
     for text, own in zip(texts, terms):
-        in_band = (term for term in own if least_idf <= math.log(len(texts) / holders[term]) <= most_idf)
+        not_rare = (term for term in own if math.log(len(distinct) / holders[term]) <= most_idf)
+        in_band = (term for term in not_rare if least_idf <= -math.log(shares[term]))
         digests = defaultdict(lambda: SPARK_HASH_SEED)
         for term in sorted(xxhash.xxh64_intdigest(term.encode(), SPARK_HASH_SEED) >> 1 for term in in_band):
             subset = min(int(-12 * math.log((term + 1) / 2**63)), SUBSETS - 1)
@@ -54,6 +62,23 @@ def test_likeness_ignores_order_case_and_noise_terms_and_falls_with_the_edit(spa
     assert 1 == same == reordered > light > heavy > 0.1 > unrelated >= 0
 
 
+@pytest.mark.parametrize("near, exact", [(14, 0), (50, 0), (105, 105), (400, 0)])
+def test_a_large_group_of_near_copies_stays_alike(spark, texts, near, exact):
+    # Copies with one word changed each, made up for the test.
+    words = words_of(prose(random.Random(11), 300))
+    copies = [" ".join([*words[: n % 300], f"changed{n}", *words[n % 300 + 1 :]]) for n in range(near)]
+    docs = documents(spark, enumerate([*copies, *texts[:100], *[texts[0]] * exact]))
+    prints = fingerprint_texts(docs, build_lexicon(docs))
+    to_first = likeness("fingerprint", F.lit(prints.where("doc_id = 0").first().fingerprint))
+    of_copies = dict(prints.where("doc_id > 0").groupBy(F.col("doc_id") < near).agg(F.avg(to_first)).collect())
+    assert of_copies[True] > 0.85 and of_copies[False] < 0.05
+
+
+def test_exact_copies_do_not_change_the_lexicon(spark, texts):
+    once, repeated = (documents(spark, enumerate(texts + texts[:1] * copies)) for copies in (0, 200))
+    assert sorted(build_lexicon(once, 1.0, 4.2).collect()) == sorted(build_lexicon(repeated, 1.0, 4.2).collect())
+
+
 def test_null_keys_repeated_rows_other_columns_and_no_rows(spark):
     rows = [(None, "a b"), (None, "c"), (1, "a b"), (1, "a b"), (2, None), (3, "")]
     docs = with_clashing(documents(spark, rows), "term", "terms", "own", "word", "fingerprint")
