@@ -5,7 +5,7 @@ on the bad ones can be estimated without a single bad label: it is its loss on t
 trusted positives account for. That difference is kept from turning negative, which would only reward overfitting.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,6 +18,7 @@ from fieldstream.functions.columns import ColumnOrName
 from fieldstream.llm.batches import binaries, flat_bytes, owners_of, run_offsets, sliced_function, whole_text
 from fieldstream.llm.sampling import sample_documents
 from fieldstream.llm.words import Words, window_hashes
+from fieldstream.scratch import temporary_stages
 from fieldstream.session import concurrently
 
 # Kinds of bytes. All other ASCII symbols and controls form kind 0.
@@ -39,8 +40,14 @@ _WORD_LENGTH_EDGES = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 48])
 _REPEAT_LENGTHS = (1, 4)
 _FEATURES = _KINDS**2 + len(_WORD_LENGTH_EDGES) + 1 + len(_REPEAT_LENGTHS)
 
-# The slopes of a risk with respect to the margins of the positives and of the unlabelled texts.
-_Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+_RIDGE = np.append(np.full(_FEATURES, 1e-3), 0.0)
+# A fit ends when a step promises less than this.
+_LEAST_GAIN = 1e-6
+
+# A loss at some margins, with its first and second derivative.
+_Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# The expansions, at some weights, of the loss on the positives and of that on the negatives.
+_Risk = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -62,27 +69,30 @@ class QualityModel:
         return 1 / (1 + F.exp(-self.margin(text)))
 
 
-def fit_quality(
-    docs: DataFrame, trusted: DataFrame, max_positives: int = 8_000, max_unlabelled: int = 16_000
-) -> QualityModel:
+def fit_quality(docs: DataFrame, trusted: DataFrame, max_positives: int = 8_000) -> QualityModel:
     """Learn what sets the documents whose `doc_id` is in `trusted` apart from the rest of `docs`.
 
-    The weights are fitted on at most `max_positives` trusted and `max_unlabelled` arbitrary documents. The class
-    prior is estimated from all of `docs`.
+    At most `max_positives` trusted documents are the positives. All of `docs` are the mixture: their statistics are
+    staged once, and Spark sums their moments, the class prior and every step's risk over them.
 
     Null texts count as empty, long ones whole, and texts with equal statistics as often as they occur. Rows with
-    a null id aren't sampled. With fewer than two trusted documents, as in an empty table, every text scores 0.5.
+    a null id are never trusted. With fewer than two trusted documents, as in an empty table, every text scores 0.5.
     Other columns are ignored.
     """
-    positives, unlabelled = concurrently(
-        docs.sparkSession,
-        lambda: _collect_features(sample_documents(docs, max_positives, trusted), max_positives),
-        lambda: _collect_features(sample_documents(docs, max_unlabelled), max_unlabelled),
-    )
-    if len(positives) < 2:
-        return QualityModel(np.zeros(_FEATURES), 0.0, 1.0)
-    prior = _estimate_prior(docs, positives, unlabelled)
-    return QualityModel(*_minimise(_non_negative_risk(prior), positives, unlabelled), prior)
+    with temporary_stages(docs.sparkSession) as stage:
+        positives, features = concurrently(
+            docs.sparkSession,
+            lambda: _collect_features(sample_documents(docs, max_positives, trusted), max_positives),
+            lambda: stage(docs.select(_packed_features())),
+        )
+        if len(positives) < 2:
+            return QualityModel(np.zeros(_FEATURES), 0.0, 1.0)
+        mixture = _Mixture(features)
+        positives = mixture.standardised(positives)
+        prior = _estimate_prior(positives, mixture)
+        weights = _minimise(_non_negative_risk(prior, positives, mixture))
+    unscaled = weights[:-1] / mixture.scale
+    return QualityModel(unscaled, float(weights[-1] - unscaled @ mixture.centre), prior)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -116,16 +126,48 @@ def _repeats(hashes: np.ndarray, owners: np.ndarray, length: int, texts: int) ->
     return np.bincount((keys[equal[:-1]] >> 40).view(np.int64), np.diff(equal) - 1, texts)
 
 
-def _collect_features(sample: DataFrame, limit: int) -> np.ndarray:
+def _packed_features() -> Column:
     def packed(texts: pa.Array) -> pa.Array:
         return binaries(text_features(texts).astype(np.float32), np.arange(len(texts) + 1) * _FEATURES)
 
-    rows = sample.select("doc_id", sliced_function(lambda: packed, "binary")(whole_text()).alias("features"))
-    in_order = rows.orderBy(F.xxhash64("doc_id"), "features").limit(limit).toArrow()
-    return flat_bytes(in_order["features"])[0].view(np.float32).reshape(-1, _FEATURES)
+    return sliced_function(lambda: packed, "binary")(whole_text()).alias("features")
+
+
+def _unpacked(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return flat_bytes(features)[0].view(np.float32).reshape(-1, _FEATURES).astype(np.float64)
+
+
+def _collect_features(sample: DataFrame, limit: int) -> np.ndarray:
+    rows = sample.select("doc_id", _packed_features())
+    return _unpacked(rows.orderBy(F.xxhash64("doc_id"), "features").limit(limit).toArrow()["features"])
+
+
+class _Mixture:
+    """The staged features of all documents. Only sums over them leave the executors."""
+
+    def __init__(self, features: DataFrame):
+        self._features = features.coalesce(features.sparkSession.sparkContext.defaultParallelism)
+        centre, squares = self._mean(lambda rows: np.hstack([rows, rows**2]).sum(axis=0)).reshape(2, -1)
+        scale = np.sqrt(np.maximum(squares - centre**2, 0)) + 0.02
+        self.centre, self.scale = centre, scale
+        self.standardised = lambda rows: np.column_stack([(rows - centre) / scale, np.ones(len(rows))])
+
+    def mean(self, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The mean per document of the vector that `summed` adds up over some standardised rows."""
+        standardised = self.standardised
+        return self._mean(lambda rows: summed(standardised(rows)))
 
+    def _mean(self, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum(np.append(summed(_unpacked(batch["features"])), len(batch)) for batch in batches)
+            if np.ndim(sums):
+                yield pa.record_batch({"sums": [sums.tobytes()]})
 
-def _estimate_prior(docs: DataFrame, positives: np.ndarray, unlabelled: np.ndarray) -> float:
+        sums = sum(np.frombuffer(row.sums) for row in self._features.mapInArrow(of_task, "sums binary").collect())
+        return sums[:-1] / sums[-1]
+
+
+def _estimate_prior(positives: np.ndarray, mixture: _Mixture) -> float:
     """The share of good documents, by best-bin estimation (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
 
     Half of the positives train a classifier to tell them from the mixture. Above a margin that hardly any bad
@@ -133,11 +175,10 @@ def _estimate_prior(docs: DataFrame, positives: np.ndarray, unlabelled: np.ndarr
     with the lowest upper bound is chosen, and its lower bound returned: too high a prior lets bad documents pass,
     while one that is a little low does no harm.
     """
-    separator = QualityModel(*_minimise(_logistic_risk, positives[::2], unlabelled), prior=1.0)
-    held_out = np.sort(positives[1::2] @ separator.weights + separator.bias)
+    separator = _minimise(_logistic_risk(positives[::2], mixture))
+    held_out = np.sort(positives[1::2] @ separator)
     margins = np.unique(np.quantile(held_out, [0, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5], method="lower")) - 1e-4
-    scored = docs.select(separator.margin().alias("margin"))
-    of_all = np.array(scored.agg(*(F.avg((F.col("margin") > at).cast("int")) for at in margins.tolist())).first())
+    of_all = mixture.mean(lambda rows: (rows @ separator > margins[:, None]).sum(axis=1))
     of_positives = 1 - np.searchsorted(held_out, margins) / len(held_out)
     error = 2 * np.sqrt((1 - of_positives) / of_positives / len(held_out)) + 1 / len(held_out)
     best = np.argmin(of_all / of_positives * (1 + error))
@@ -148,35 +189,70 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _logistic_risk(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return -_sigmoid(-positive) / len(positive), _sigmoid(unlabelled) / len(unlabelled)
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    accepted = _sigmoid(margins)
+    return np.logaddexp(0, margins), accepted, accepted * (1 - accepted)
+
 
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    accepted = _sigmoid(margins)
+    return accepted, accepted * (1 - accepted), accepted * (1 - accepted) * (1 - 2 * accepted)
 
-def _non_negative_risk(prior: float) -> _Slopes:
-    """The sigmoid loss on the positives, plus the estimated loss on the negatives while that is above zero."""
 
-    def slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        accepted_positive, accepted_unlabelled = _sigmoid(positive), _sigmoid(unlabelled)
-        of_positive = prior * accepted_positive * (1 - accepted_positive) / len(positive)
-        of_unlabelled = accepted_unlabelled * (1 - accepted_unlabelled) / len(unlabelled)
-        if accepted_unlabelled.mean() < prior * accepted_positive.mean():
-            return -of_positive, np.zeros_like(unlabelled)
-        return -2 * of_positive, of_unlabelled
+def _expansion(loss: _Loss, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The summed loss of accepting the rows, its gradient and its Hessian, end to end."""
+    values, slopes, bends = loss(rows @ weights)
+    return np.concatenate([[values.sum()], slopes @ rows, (rows.T * bends @ rows).ravel()])
+
+
+def _logistic_risk(positives: np.ndarray, mixture: _Mixture) -> _Risk:
+    return lambda weights: (
+        _expansion(_logistic_loss, -positives, weights) / len(positives),
+        mixture.mean(lambda rows: _expansion(_logistic_loss, rows, weights)),
+    )
 
-    return slopes
 
+def _non_negative_risk(prior: float, positives: np.ndarray, mixture: _Mixture) -> _Risk:
+    """The sigmoid loss on the positives, and the estimated loss on the negatives, which counts while above zero."""
+    share = prior / len(positives)
+    return lambda weights: (
+        share * _expansion(_sigmoid_loss, -positives, weights),
+        mixture.mean(lambda rows: _expansion(_sigmoid_loss, rows, weights))
+        - share * _expansion(_sigmoid_loss, positives, weights),
+    )
+
+
+def _minimise(risk: _Risk) -> np.ndarray:
+    """The weights, then the bias, at which the risk stops falling.
+
+    Every look at the risk is a pass over all documents, so it takes few, damped Newton steps.
+    """
 
-def _minimise(
-    slopes: _Slopes, positives: np.ndarray, unlabelled: np.ndarray, steps: int = 200, ridge: float = 1e-3
-) -> tuple[np.ndarray, float]:
-    """The weights and bias after gradient descent with momentum on standardised features."""
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.02
-    samples = [np.column_stack([(rows - centre) / scale, np.ones_like(rows[:, 0])]) for rows in (positives, unlabelled)]
-    weights, velocity = np.zeros((2, _FEATURES + 1), np.float32)
-    for _ in range(steps):
-        gradient = sum(slope @ rows for slope, rows in zip(slopes(*(rows @ weights for rows in samples)), samples))
-        gradient[:-1] += ridge * weights[:-1]
-        velocity = 0.9 * velocity - 0.2 * gradient
-        weights = weights + velocity
-    unscaled = (weights[:-1] / scale).astype(np.float64)
-    return unscaled, float(weights[-1] - unscaled @ centre)
+    def total(weights: np.ndarray, parts: tuple[np.ndarray, np.ndarray]) -> float:
+        return parts[0][0] + max(parts[1][0], 0) + _RIDGE @ weights**2 / 2
+
+    size = _FEATURES + 1
+    weights, damping, pull = np.zeros(size), 0.1, 1.0
+    positive, negative = parts = risk(weights)
+    while True:
+        hessian = (positive + pull * negative)[size + 1 :].reshape(size, size) + np.diag(_RIDGE)
+        values, vectors = np.linalg.eigh(hessian)
+        inverse = vectors / (np.abs(values) + damping) @ vectors.T
+        slope, negative_slope = positive[1 : size + 1] + _RIDGE * weights, negative[1 : size + 1]
+        # The loss on the negatives pulls just hard enough to reach zero, and at most with its whole gradient.
+        reach = max(negative_slope @ inverse @ negative_slope, 1e-30)
+        pull = np.clip((negative[0] - negative_slope @ inverse @ slope) / reach, 0, 1)
+        gradient = slope + pull * negative_slope
+        step = -inverse @ gradient
+        promised = max(negative[0], 0) - pull * negative[0] - gradient @ step / 2
+        if not promised > _LEAST_GAIN:
+            return weights
+        trial = risk(weights + step)
+        gained = total(weights, parts) - total(weights + step, trial)
+        if gained > 0:
+            weights, parts = weights + step, trial
+            positive, negative = parts
+        if gained > promised / 2:
+            damping /= 5
+        elif gained < promised / 10:
+            damping = max(4 * damping, 1e-3)

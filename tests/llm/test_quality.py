@@ -25,12 +25,26 @@ def test_the_prior_and_the_bad_documents_are_found_without_a_bad_label(spark, go
     texts = [prose(draw, draw.randint(40, 200)) for _ in range(1500)]
     docs = documents(spark, enumerate(texts[:good] + [spoilt(draw, text) for text in texts[good:]]))
 
-    model = fit_quality(docs, docs.where("doc_id < 300"), max_positives=250, max_unlabelled=1000)
+    model = fit_quality(docs, docs.where("doc_id < 300"), max_positives=250)
 
     assert model.prior == pytest.approx(good_share, abs=0.07)
     assert docs.where((model.score() >= 0.3) != (F.col("doc_id") < good)).count() <= 15
 
 
+def test_junk_counts_wherever_it_lies_in_a_large_corpus(spark):
+    draw = random.Random(8)
+    good = [prose(draw, 40) for _ in range(1000)]
+    # Deliberately corrupted text, made up for the test, under the ids that a sample would take last.
+    texts = good * 16 + [text.upper() for text in good[:400]]
+    ids = [row.id for row in spark.range(len(texts)).orderBy(F.xxhash64("id")).collect()]
+    rows = list(zip(ids, texts))
+
+    model = fit_quality(documents(spark, rows), documents(spark, rows[:2000]))
+
+    assert documents(spark, rows[-400:]).where(model.score() >= 0.3).count() == 0
+    assert documents(spark, rows[:1000]).where(model.score() < 0.3).count() == 0
+
+
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     together = text_features(pa.array(ODD_TEXTS))
     assert np.array_equal(together, np.vstack([text_features(pa.array([text], pa.string())) for text in ODD_TEXTS]))
