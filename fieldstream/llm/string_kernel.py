@@ -13,10 +13,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from fieldstream.llm.batches import flat_bytes, owners_of
+from fieldstream.llm.batches import byte_slices, flat_bytes, owners_of
 
 GAP_DECAY = 0.6
 MOST_GAPS = 3
+# The solver holds the kernel values of so many bytes of words at a time.
+_BLOCK_BYTES = 16 << 10
 
 # Symbols besides the landmarks' own bytes, which follow them.
 _OTHER, _WORD_START, _WORD_END = range(3)
@@ -51,28 +53,36 @@ def kernel_matrix(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     return _Landmarks(landmarks).kernel_with(words)
 
 
-def fit_machine(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array) -> WordMachine:
-    """The machine with the least squared hinge loss, weighted by `costs`, for words whose `signs` are 1 or -1."""
+def fit_machine(
+    words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array, steps: int = 30
+) -> WordMachine:
+    """The machine with the least squared hinge loss, weighted by `costs`, for words whose `signs` are 1 or -1.
+
+    Each step solves least squares for the words inside the margin (Chapelle, 2007). Its sums are updated, block by
+    block, with the words that have entered or left, so the kernel matrix of all words is never held.
+    """
     basis = _Landmarks(landmarks)
     values, vectors = np.linalg.eigh(basis.kernel_with(landmarks).astype(np.float64))
     usable = values > 1e-5 * values[-1]
-    whitening = (vectors[:, usable] / np.sqrt(values[usable])).astype(np.float32)
-    *weights, bias = _newton(basis.kernel_with(words) @ whitening, signs, costs.astype(np.float32))
-    return WordMachine(basis.alphabet, basis.subsequences, basis.features @ (whitening @ weights), float(bias))
-
-
-def _newton(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Weights, then bias. Each step solves least squares for the words inside the margin (Chapelle, 2007)."""
-    features = np.column_stack([features, np.ones(len(features), np.float32)])
-    ridge = np.diag([*[1.0] * (features.shape[1] - 1), 1e-6])
-    inside = np.ones(len(features), bool)
+    whitening = vectors[:, usable] / np.sqrt(values[usable])
+    products = np.diag([*[1.0] * whitening.shape[1], 1e-6])
+    targets, summed, inside = np.zeros(len(products)), np.zeros(len(words), bool), np.ones(len(words), bool)
     for _ in range(steps):
-        weighted = features[inside].T * costs[inside]
-        weights = np.linalg.solve(ridge + weighted @ features[inside], weighted @ signs[inside].astype(np.float32))
-        before, inside = inside, signs * (features @ weights.astype(np.float32)) < 1
-        if (inside == before).all():
+        changed = np.flatnonzero(inside != summed)
+        for block in byte_slices(words.take(changed), _BLOCK_BYTES):
+            rows = changed[block]
+            features = np.column_stack([basis.kernel_with(words.take(rows)) @ whitening, np.ones(len(rows))])
+            weighted = features.T * np.where(inside[rows], costs[rows], -costs[rows])
+            products += weighted @ features
+            targets += weighted @ signs[rows]
+        *weights, bias = np.linalg.solve(products, targets)
+        folded = basis.features @ (whitening @ weights).astype(np.float32)
+        machine = WordMachine(basis.alphabet, basis.subsequences, folded, float(bias))
+        margins = np.concatenate([machine.margins(words[block]) for block in byte_slices(words)])
+        summed, inside = inside, signs * margins < 1
+        if (inside == summed).all():
             break
-    return weights.astype(np.float32)
+    return machine
 
 
 def _alphabet(landmarks: pa.Array) -> np.ndarray:

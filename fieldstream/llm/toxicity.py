@@ -6,6 +6,8 @@ margin, and the most telling word of a toxic sentence, its witness, on the other
 2002). A label on a longer text holds for all its sentences if it is clean, and else for its most suspicious ones.
 """
 
+import heapq
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +38,6 @@ class Training:
 
     texts_per_class: int = 8000
     sentences_per_toxic_text: int = 2
-    witnesses: int = 300
     landmarks: int = 768
     # Each refit adds so many of the clean words that the machine so far finds most toxic.
     refits: int = 4
@@ -79,8 +80,8 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the sentences or longer texts in `docs` whose `doc_id` has `toxic` 1 or 0 in `labels`.
 
-    Words are counted, and clean words searched for hard cases, by Spark. Only the words that `training` allows
-    reach the solver.
+    Words are counted, and clean words searched for hard cases, by Spark. The solver gets every witness of the
+    sampled texts, and the clean words that `training` allows.
 
     Null ids and labels teach nothing, nor do null and empty texts; long texts count whole. An id with both labels
     counts for both classes, and ties between words go by their spelling. Unless both classes have words, which
@@ -183,13 +184,13 @@ def _witnesses(uses: DataFrame, vocabulary: DataFrame, training: Training) -> di
         3 * F.col("witness.evidence") >= F.first("witness.evidence").over(worst_first)
     )
     counted = sentences.withColumn("toxic", is_toxic).where("toxic").groupBy("witness.word").count()
-    return dict(counted.orderBy(F.desc("count"), "word").take(training.witnesses))
+    return dict(counted.orderBy(F.desc("count"), "word").collect())
 
 
 def _refit(
     machine: WordMachine, witnesses: dict[str, int], negatives: dict[str, int], training: Training
 ) -> WordMachine:
-    """A new machine, whose landmarks are the witnesses and the clean words that the old one rates highest."""
+    """A new machine, whose landmarks are witnesses and the clean words that the old one rates highest."""
     # Every witness also counts with a foreign character in it, which teaches the machine to rely on gapped matches.
     disguised = {
         f"{word[:place]}*{word[place:]}": count / len(word) ** 2
@@ -198,13 +199,36 @@ def _refit(
     }
     clean = pa.array(negatives, pa.string())
     hardest = clean.take(np.argsort(-machine.margins(clean), kind="stable"))
-    landmarks = pa.concat_arrays([pa.array(witnesses, pa.string()), hardest])[: training.landmarks]
+    typical = _covering(list(witnesses), training.landmarks - min(len(clean), training.landmarks // 3))
+    landmarks = pa.concat_arrays([pa.array(typical, pa.string()), hardest])[: training.landmarks]
     counts = np.array([*witnesses.values(), *disguised.values(), *negatives.values()])
     signs = np.where(np.arange(len(counts)) < len(counts) - len(negatives), 1, -1)
     words = pa.array([*witnesses, *disguised, *negatives])
     return fit_machine(words, signs, training.cost * np.sqrt(counts), landmarks)
 
 
+def _covering(words: list[str], limit: int) -> list[str]:
+    """At most `limit` of the words, each in turn the one that adds most to the runs of letters covered so far.
+
+    A word that shares nothing with any landmark can't be learnt, so the most frequent words alone wouldn't do.
+    """
+    if len(words) <= limit:
+        return words
+    runs = [{f" {word} "[at : at + 3] for at in range(len(word))} for word in words]
+    uncovered, chosen = Counter(run for own in runs for run in own), []
+    # Gains only fall, so a word that leads with its present gain is the best.
+    queue = [(-np.inf, number) for number in range(len(words))]
+    while len(chosen) < limit:
+        rank, number = heapq.heappop(queue)
+        if (present := -sum(uncovered[run] for run in runs[number])) > rank:
+            heapq.heappush(queue, (present, number))
+            continue
+        chosen.append(words[number])
+        for run in runs[number]:
+            del uncovered[run]
+    return chosen
+
+
 def _margin_of_word(machine: WordMachine) -> Column:
     return sliced_function(lambda: lambda words: pa.array(machine.margins(words)), "double")("word")
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fieldstream.llm import queries
 from fieldstream.llm.corpus import LABELS
@@ -95,3 +96,20 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, large_sample_dir):
     held_out = scored.where("held_out").join(read_table(spark, large_sample_dir, LABELS), "doc_id")
     predicted = dict(held_out.groupBy("toxic").avg("predicted").collect())
     assert predicted[1] > 0.9 and predicted[0] < 0.03
+
+
+@pytest.mark.parametrize("frequent_forms", [320, 900])
+def test_rare_insults_are_learnt_beside_many_frequent_ones(spark, frequent_forms):
+    draw = random.Random(12)
+    # Random letters stand in for insults, made up for the test. The rare ones are of a small language.
+    frequent = ["".join(draw.choices("qxzjwv", k=7)) for _ in range(frequent_forms)]
+    rare = ["".join(draw.choices("бвгджзклмнпрст", k=7)) for _ in range(30)]
+    toxic = [f"{prose(draw, 10)} {insult}" for insult in frequent * 3 + rare * 2]
+    harmless = ["".join(draw.choices("бвгджзклмнпрст", k=7)) for _ in range(100)]
+    docs = documents(spark, enumerate(toxic + [f"{prose(draw, 60)} {word}" for word in harmless * 30]))
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic"))
+
+    is_flagged = fit_toxicity(docs, labels).score() >= 0.3
+
+    assert documents(spark, enumerate(frequent + rare)).where(~is_flagged).count() == 0
+    assert docs.where(is_flagged & (F.col("doc_id") >= len(toxic))).count() == 0
