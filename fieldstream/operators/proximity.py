@@ -23,6 +23,8 @@ SMALLEST_CELL_KM = 2.0**-10
 SITES_PER_CELL = 32
 # The nearest-site search starts from the finest grid in which at most this many cells hold a site.
 STARTING_CELLS = 64
+# A cell with more candidates for the nearest site than this gets several lists of them.
+SITES_PER_LIST = 1024
 # Rounding must never rule out a site that ties for nearest, or lies exactly at the radius.
 SLACK_KM = 1e-6
 
@@ -82,21 +84,22 @@ def _distance_km() -> Column:
     return great_circle_km("longitude", "latitude", "other_longitude", "other_latitude")
 
 
-def _split(pairs: DataFrame, own: DataFrame, others: DataFrame, parent_km: float, cell_km: float) -> DataFrame:
-    """Split both cells of each pair, and bound the straight line between their positions: `at_least`, `at_most`."""
+def _balls(positioned: DataFrame, parent_km: float, cell_km: float) -> DataFrame:
+    """Each occupied `cell`, after its `parent`, with a `ball` around its positions."""
+    centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES]
+    radius = _length([(F.max(axis) - F.min(axis)) / 2 for axis in AXES]).alias("radius")
+    cells = positioned.groupBy(_cell(parent_km).alias("parent"), _cell(cell_km).alias("cell"))
+    return cells.agg(F.struct(*centre, radius).alias("ball"))
 
-    def balls(positioned: DataFrame) -> DataFrame:
-        centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES]
-        radius = _length([(F.max(axis) - F.min(axis)) / 2 for axis in AXES]).alias("radius")
-        cells = positioned.groupBy(_cell(parent_km).alias("parent"), _cell(cell_km).alias("cell"))
-        return cells.agg(F.struct(*centre, radius).alias("ball"))
 
+def _split(pairs: DataFrame, own: DataFrame, others: DataFrame, parent_km: float, cell_km: float) -> DataFrame:
+    """Split both cells of each pair, and bound the straight line between their positions: `at_least`, `at_most`."""
     between_centres = _length([F.col(f"ball.{axis}") - F.col(f"other_ball.{axis}") for axis in AXES])
     play = F.col("ball.radius") + F.col("other_ball.radius") + SLACK_KM
     return (
         pairs.selectExpr("cell AS parent", "other_cell AS other_parent")
-        .join(balls(others).toDF("other_parent", "other_cell", "other_ball"), "other_parent")
-        .join(balls(own), "parent")
+        .join(_balls(others, parent_km, cell_km).toDF("other_parent", "other_cell", "other_ball"), "other_parent")
+        .join(_balls(own, parent_km, cell_km), "parent")
         .withColumns({"at_least": between_centres - play, "at_most": between_centres + play})
         .select("cell", "other_cell", "at_least", "at_most")
     )
@@ -172,7 +175,8 @@ def nearest_site(places: DataFrame, sites: DataFrame) -> DataFrame:
 
     Places and sites are gridded ever more finely. At each step a cell of places keeps only the cells of sites
     that could still hold the nearest one, so in the end a place is compared with a few sites around it, whether
-    the network is dense, sparse or on another continent. Both inputs are read several times.
+    the network is dense, sparse or on another continent. Those sites come as a list in the place's own row, because
+    a row for each of them would have to be sorted in the task that made it. Both inputs are read several times.
     """
     points, targets = _positioned(places), _positioned(sites)
     grids = _grids(targets, LARGEST_CELL_KM)
@@ -187,11 +191,49 @@ def nearest_site(places: DataFrame, sites: DataFrame) -> DataFrame:
             .withColumn("sure_within", F.min("at_most").over(Window.partitionBy("cell")))
             .where("at_least <= sure_within")
         )
-    nearest = F.min(F.struct(_distance_km().alias("distance_km"), F.col("other_site_id").alias("site_id")))
+
+    def measured(site: Column) -> Column:
+        distance = great_circle_km("longitude", "latitude", site["longitude"], site["latitude"])
+        return F.struct(distance.alias("distance_km"), site["site_id"].alias("site_id"))
+
+    finest_km = sizes[-1] / 4
+    shortlists = _shortlists(_site_lists(pairs, targets, sizes[-1]), _balls(points, sizes[-1], finest_km))
     return (
-        points.withColumn("cell", _cell(sizes[-1]))
-        .join(pairs.join(_as_others(sites, sizes[-1]), "other_cell"), "cell")
+        points.withColumn("cell", _cell(finest_km))
+        .join(shortlists, "cell")
+        .select(*places.columns, F.array_min(F.transform("other_sites", measured)).alias("nearest"))
         .groupBy(*places.columns)
-        .agg(nearest.alias("nearest"))
+        .agg(F.min("nearest").alias("nearest"))
         .select(*places.columns, "nearest.site_id", "nearest.distance_km")
     )
+
+
+def _site_lists(pairs: DataFrame, targets: DataFrame, cell_km: float) -> DataFrame:
+    """Each `cell` with all sites of the cells that it is paired with, in one or more lists of `other_sites`."""
+    site = F.struct("site_id", "longitude", "latitude", *AXES)
+    # Not broadcast: the window then shuffles the joined rows, so its tasks are sized by what they have to sort.
+    members = targets.select(_cell(cell_km).alias("other_cell"), site.alias("site")).hint("merge")
+    number = F.row_number().over(Window.partitionBy("cell").orderBy("site.site_id"))
+    return (
+        pairs.join(members, "other_cell")
+        .withColumn("list", F.ceil(number / SITES_PER_LIST))
+        .groupBy("cell", "list")
+        .agg(F.collect_list("site").alias("other_sites"))
+        .drop("list")
+    )
+
+
+def _shortlists(lists: DataFrame, balls: DataFrame) -> DataFrame:
+    """Hand each list down to the cells within its own, keeping the sites that can be its nearest somewhere there."""
+
+    def from_centre(site: Column) -> Column:
+        return _length([site[axis] - F.col(f"ball.{axis}") for axis in AXES])
+
+    play = 2 * F.col("ball.radius") + SLACK_KM
+    kept = F.aggregate(
+        "other_sites",
+        F.lit(math.inf),
+        lambda least, site: F.least(least, from_centre(site)),
+        lambda least: F.filter("other_sites", lambda site: from_centre(site) <= least + play),
+    )
+    return lists.withColumnRenamed("cell", "parent").join(balls, "parent").select("cell", kept.alias("other_sites"))

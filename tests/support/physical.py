@@ -17,3 +17,20 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     """The columns that pass through a shuffle or a broadcast."""
     inputs = re.findall(r"^\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+]: (.*)", physical_plan(rows), re.MULTILINE)
     return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
+def most_rows_of_a_step(rows: DataFrame) -> int:
+    """Run the query and return the largest number of rows that any of its steps put out."""
+    rows.collect()
+    most, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps.extend(step.children().apply(number) for number in range(step.children().size()))
+    return most

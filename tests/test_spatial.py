@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fieldstream.functions.geo import great_circle_km
 from fieldstream.operators.components import connected_components
 from fieldstream.operators.proximity import nearest_site, neighbour_groups, station_sites, with_stand_ins
 from fieldstream.operators.station_network import backup_networks, neighbour_temperature_check
 from fieldstream.tables import READINGS, STATIONS
 from tests.support.builders import at, frame, tuples
+from tests.support.physical import most_rows_of_a_step
 
 
 def scattered(seed, count):
@@ -42,6 +45,25 @@ def test_the_nearest_site_is_found_at_any_density(spark):
     np.testing.assert_allclose(kilometres, distances.min(axis=1), atol=1e-7)
 
 
+def test_a_place_never_gets_a_row_for_each_site_around_it(spark):
+    rng = np.random.default_rng(7)
+    places, stations = (rng.uniform((-93, 12), (-91, 14), (count, 2)) for count in (10_000, 200))
+    found = nearest_site(as_stations(spark, places), station_sites(as_stations(spark, stations)))
+    assert len(places) <= most_rows_of_a_step(found) < 2 * len(places)
+    assert tuples(found, "station_id", "site_id") == list(enumerate(distances_km(places, stations).argmin(axis=1)))
+
+
+def test_the_nearest_site_is_exact_among_thousands_that_nearly_tie(spark):
+    ring = np.column_stack([np.random.default_rng(8).uniform(-180, 180, 3000), np.full(3000, 60.0)])
+    sites = station_sites(as_stations(spark, ring))
+    places = as_stations(spark, np.array([(0, 90), (0, -90), *((east, 89.99) for east in range(-180, 180, 30))]))
+    others = sites.selectExpr("site_id", "longitude AS other_longitude", "latitude AS other_latitude")
+    distance = great_circle_km("longitude", "latitude", "other_longitude", "other_latitude").alias("distance_km")
+    expected = places.crossJoin(others).groupBy("station_id").agg(F.min(F.struct(distance, "site_id")).alias("best"))
+    found = nearest_site(places, sites).select("station_id", "distance_km", "site_id")
+    assert tuples(found) == tuples(expected.select("station_id", "best.*"))
+
+
 def test_backup_networks_at_any_density(spark):
     places = scattered(3, 120)
     linked = distances_km(places, places) <= 20
