fingerprint_likeness: stop sorting a row per lexicon term

Symptom: Fingerprinting spilled about twice its input to disk.
Evidence: All 1,062 MB of spill on 0.51 GB came from the stage that gathers each text's lexicon terms; that aggregate sorts one wide row per term.
Fix: Keep a text's term hashes in one list, gather only the few terms that are outside the lexicon, and take those out of the list. Fingerprints are unchanged.
Effect: at 0.6 GB of input CPU 890 -> 870 s, shuffle 0.82 -> 0.82 GB, spill 2.41 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 251 -> 251 MB; at 6 GB of input CPU 6801 -> 6096 s, shuffle 7.86 -> 7.86 GB, spill 20.62 -> 0.00 GB, read 18.28 -> 18.28 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 0.6 GB of input CPU 549 -> 484 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -66,15 +66,19 @@ def fingerprint_texts(rows: DataFrame, lexicon: DataFrame, key: tuple[str, ...]
     rows, restore = set_aside(rows.drop("fingerprint"), *key, "text")
     kept, carried = rows.drop("text").columns, rows.drop(*key, "text").columns
     text = F.coalesce("text", F.lit(""))
-    hashed = rows.withColumn("text_hash", F.xxhash64(text))
-    words = hashed.select("text_hash", *kept, F.posexplode_outer(_terms(text)).alias("place", "word"))
-    # The caller's columns ride on a text's first term only, which stays whether or not the lexicon has it.
-    own = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("place", *carried))
-    looked_up = words.join(lexicon, _term_hash("word") == F.col("term"), "left").withColumn("own", own)
+    hashed = rows.withColumns({"text_hash": F.xxhash64(text), "all_terms": F.transform(_terms(text), _term_hash)})
+    words = hashed.select("text_hash", *kept, "all_terms", F.posexplode_outer("all_terms").alias("place", "word"))
+    # The list of terms and the caller's columns ride on a text's first term only, which stays in any case.
+    own = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("all_terms", *carried)).alias("own")
+    looked_up = words.select("text_hash", *key, "word", own).join(lexicon, F.col("word") == F.col("term"), "left")
+    # A task sorts one row for each term that it gathers. The band holds most of a text's terms, so only the few
+    # outside it are gathered, and then taken out of the list.
+    outside = F.collect_set(F.when(F.col("term").isNull(), F.col("word")))
+    first = F.first("own", ignorenulls=True)
     texts = (
-        looked_up.where("term IS NOT NULL OR own IS NOT NULL")
+        looked_up.where("term IS NULL OR own IS NOT NULL")
         .groupBy("text_hash", *key)
-        .agg(F.first("own", ignorenulls=True).alias("own"), F.sort_array(F.collect_set("term")).alias("terms"))
+        .agg(first.alias("own"), F.sort_array(F.array_except(first["all_terms"], outside)).alias("terms"))
     )
 
     # A subset is a range of hashes, so its terms are one stretch of the sorted list.

@@ -7,11 +7,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fieldstream.llm import queries
+from fieldstream.llm import fingerprints, queries
 from fieldstream.llm.corpus import read_documents
 from fieldstream.llm.fingerprints import SUBSETS, build_lexicon, fingerprint_texts, likeness
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing, words_of
-from tests.support.physical import physical_plan
+from tests.support.physical import most_rows_of_a_step, physical_plan
 
 SPARK_HASH_SEED = 42
 
@@ -88,6 +88,27 @@ def test_null_keys_repeated_rows_other_columns_and_no_rows(spark):
     assert fingerprint_texts(documents(spark, []), build_lexicon(documents(spark, []))).collect() == []
 
 
+def test_terms_of_the_lexicon_do_not_stay_a_row_each(spark):
+    draw = random.Random(12)
+    texts = [" ".join(["the", *(f"w{n}" for n in draw.sample(range(500), 100)), f"rare{own}"]) for own in range(200)]
+    docs = documents(spark, enumerate(texts))
+    prints = fingerprint_texts(docs, build_lexicon(docs, 1.0, 4.2))
+    assert 0 < most_rows_of_a_step(prints, "Filter") <= 3 * len(texts)
+    assert [row.fingerprint for row in sorted(prints.collect())] == list(by_brute_force(texts, 1.0, 4.2))
+
+
+@pytest.mark.parametrize("join", ["broadcast", "merge"])
+def test_texts_with_all_some_or_none_of_their_terms_in_the_lexicon(spark, monkeypatch, join):
+    monkeypatch.setattr(fingerprints, "_MOST_BROADCAST_ROWS", -1)
+    texts = ["oat rye", "the oat rye", "rye the spelt", "the", "the millet", "the the barley", "?!", "", None]
+    rows = [*enumerate(texts), (None, "rye the spelt"), (None, None), (0, "the millet")]
+    docs = documents(spark, rows + rows)
+    prints = fingerprint_texts(docs, build_lexicon(docs, 0.7, 1.5).hint(join))
+    expected = dict(zip(texts, by_brute_force(texts, 0.7, 1.5)))
+    assert expected["oat rye"] == expected["the oat rye"] != expected["rye the spelt"]
+    assert Counter(map(tuple, prints.collect())) == Counter((doc_id, expected[text]) for doc_id, text in rows)
+
+
 def test_copies_in_the_sample_share_a_fingerprint_and_few_others_do(spark, sample_dir):
     rows = queries.fingerprints(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id").collect()
     distinct = {row.text for row in rows}

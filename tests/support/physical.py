@@ -19,13 +19,13 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", "".join(inputs)))
 
 
-def most_rows_of_a_step(rows: DataFrame) -> int:
-    """Run the query and return the largest number of rows that any of its steps put out."""
+def most_rows_of_a_step(rows: DataFrame, kind: str | None = None) -> int:
+    """Run the query and return the largest number of rows that any of its steps, or any of one `kind`, put out."""
     rows.collect()
     most, steps = 0, [rows._jdf.queryExecution().executedPlan()]
     while steps:
         step = steps.pop()
-        if step.metrics().contains("numOutputRows"):
+        if step.metrics().contains("numOutputRows") and kind in (None, step.nodeName()):
             most = max(most, step.metrics().apply("numOutputRows").value())
         if step.nodeName() == "AdaptiveSparkPlan":
             steps.append(step.executedPlan())
