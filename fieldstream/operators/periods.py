@@ -1,6 +1,10 @@
 """Filters that reach the scan. Each time filter also prunes day folders where the rows have a `day` column."""
 
 from datetime import date, datetime
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +12,9 @@ from pyspark.sql import functions as F
 from fieldstream.functions.columns import ColumnOrName
 from fieldstream.functions.times import Moment, as_utc, utc_day, utc_midnight
 
+# A time filter has at most so many ranges, since every row that is read is tested against them.
+_MOST_SPANS = 16
+
 
 def between(rows: DataFrame, name: str, start: date | None, end: date | None) -> DataFrame:
     """Rows whose column lies from `start` to `end`, both included; None leaves that side open."""
@@ -30,13 +37,12 @@ def in_days(rows: DataFrame, first_day: date, last_day: date, time: str = "date_
     return in_period(rows, first_day, datetime.combine(last_day, datetime.max.time()), time)
 
 
-def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[Column]:
-    """The dates that occur, ascending, as constants. The calendar bounds their number, however many rows there are.
+def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[int]:
+    """The dates that occur, ascending. The calendar bounds their number, however many rows there are.
 
-    They travel as day numbers, because a mistyped year can lie outside what a Python date can pass back to Spark.
+    They are days since the epoch, because a mistyped year can lie outside what a Python date can hold.
     """
-    numbers = sorted(number for [number] in rows.select(F.unix_date(day)).distinct().collect() if number is not None)
-    return [F.date_from_unix_date(F.lit(number)) for number in numbers]
+    return sorted(number for [number] in rows.select(F.unix_date(day)).distinct().collect() if number is not None)
 
 
 def on_days_of(stored: DataFrame, incoming: DataFrame, time: str = "date_time") -> DataFrame:
@@ -44,13 +50,31 @@ def on_days_of(stored: DataFrame, incoming: DataFrame, time: str = "date_time")
     return on_days(stored, distinct_dates(incoming, utc_day(time)), time)
 
 
-def on_days(stored: DataFrame, days: list[Column], time: str = "date_time") -> DataFrame:
-    """The stored rows on some UTC days, which are given in ascending order."""
+def on_days(stored: DataFrame, days: list[int], time: str = "date_time") -> DataFrame:
+    """The stored rows on some UTC days, which are given in ascending order as days since the epoch.
+
+    Each run of days is a time range of its own, so one stray date doesn't make the scan read all history in between.
+    """
     if not days:
         return stored.limit(0)
     day = F.col("day") if "day" in stored.columns else utc_day(time)
-    in_span = (F.col(time) >= utc_midnight(days[0])) & (F.col(time) < utc_midnight(F.date_add(days[-1], 1)))
-    return stored.where(in_span & day.isin(days))
+    in_spans = (
+        (F.col(time) >= utc_midnight(_as_date(first))) & (F.col(time) < utc_midnight(_as_date(last + 1)))
+        for first, last in _spans(days)
+    )
+    return stored.where(reduce(or_, in_spans) & day.isin([_as_date(number) for number in days]))
+
+
+def _spans(days: list[int]) -> list[tuple[int, int]]:
+    """The first and last day of each run of ascending days. Of too many runs, the closest are joined."""
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = nlargest(_MOST_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted([days[0], *chain.from_iterable(widest), days[-1]])
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _as_date(day: int) -> Column:
+    return F.date_from_unix_date(F.lit(day))
 
 
 def matching(rows: DataFrame, **values: object) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -288,12 +289,12 @@ def _section(folder_name: str) -> str:
 def _in_sections(table: Table, rows: DataFrame, sections: Collection[str] | None) -> DataFrame:
     if sections is None:
         return rows
-    # A year beyond 9999 is longer than the others, and later.
-    in_order = [F.lit(section) for section in sorted(sections, key=lambda section: (len(section), section))]
     if table.day_of:
-        return on_days(rows, [day.cast("date") for day in in_order], table.day_of)
+        # Unlike Python's dates, NumPy's also hold a mistyped year beyond 9999.
+        days = np.array(list(sections), "datetime64[D]").astype("int64").tolist()
+        return on_days(rows, sorted(days), table.day_of)
     kind = rows.schema[table.section].dataType
-    return rows.where(F.col(table.section).isin([value.cast(kind) for value in in_order]))
+    return rows.where(F.col(table.section).isin([F.lit(section).cast(kind) for section in sorted(sections)]))
 
 
 def _manifest_name(version: int) -> str:

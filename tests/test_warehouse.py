@@ -1,5 +1,7 @@
+from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fieldstream.jobs.maintenance import cascade_delete, compact
@@ -7,8 +9,8 @@ from fieldstream.operators.periods import in_period
 from fieldstream.sources import warehouse as warehouse_module
 from fieldstream.sources.warehouse import ConcurrentWriteError, Warehouse
 from fieldstream.tables import AREAS, PRODUCTS, READINGS, STATIONS
-from tests.support.builders import at, fill, frame, tuples, write_data_folder
-from tests.support.physical import physical_plan
+from tests.support.builders import arrow_table, at, fill, frame, tuples, write_data_folder
+from tests.support.physical import most_rows_of_a_step, physical_plan
 
 
 def areas(spark, **ids_by_name):
@@ -48,6 +50,33 @@ def test_insert_new_leaves_stored_keys_alone(spark, warehouse):
     assert tuples(warehouse.read(READINGS), "temperature") == [(1.0,), (2.0,), (9.0,)]
 
 
+def test_days_far_apart_are_read_without_the_history_between_them(spark, tmp_path):
+    history = [reading(f"2024-10-{day:02d} {hour:02d}:00", 1.0) for day in range(1, 31) for hour in range(24)]
+    pq.write_table(arrow_table(READINGS, history), tmp_path / f"{READINGS.name}.parquet", row_group_size=24)
+    selected = Warehouse.copy_of(spark, str(tmp_path)).read(READINGS, {"2024-10-30", "2024-10-02", "2024-10-29"})
+    assert most_rows_of_a_step(selected) == selected.count() == 3 * 24
+
+
+def test_many_scattered_days_are_all_read_and_no_others(spark, tmp_path):
+    days = [str(date(2022, 1, 1) + timedelta(number)) for number in range(600)]
+    history = [reading(f"{day} 00:00", float(number)) for number, day in enumerate(days)]
+    copy = Warehouse.copy_of(spark, write_data_folder(tmp_path, {READINGS: history}))
+    chosen = [number for number in range(600) if number % 7 == 0 or number % 11 == 0]
+    selected = copy.read(READINGS, [days[number] for number in chosen])
+    assert sorted(row.temperature for row in selected.collect()) == chosen
+    assert copy.read(READINGS, []).isEmpty()
+
+
+def test_imported_keys_are_found_in_mistyped_years_and_null_keys_never(spark, tmp_path):
+    microseconds_a_year = 31_556_952 * 10**6
+    times = [(year - 1970) * microseconds_a_year for year in (-5, 24, 1969, 2024, 20240)]
+    rows = [*({"station_id": 1, "date_time": time} for time in [*times, None]), {"date_time": times[3]}]
+    copy = Warehouse.copy_of(spark, write_data_folder(tmp_path, {READINGS: rows + rows}))
+    with copy.transaction() as transaction:
+        added = transaction.insert_new(READINGS, transaction.read(READINGS).distinct())
+    assert tuples(added.selectExpr("station_id IS NULL", "date_time IS NULL")) == [(False, True), (True, False)]
+
+
 @pytest.mark.parametrize("broadcast_revisions", [0, 100])
 def test_the_latest_upsert_wins_also_after_folding(spark, warehouse, monkeypatch, broadcast_revisions):
     monkeypatch.setattr(warehouse_module, "BROADCAST_REVISIONS", broadcast_revisions)
