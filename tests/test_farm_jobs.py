@@ -13,7 +13,7 @@ from fieldstream.sources.data_folder import read_table
 from fieldstream.sources.exports import read_csv, write_feature_collections
 from fieldstream.tables import FIELD_RECORDS, PARCELS, PAYLOADS, RECORDS_BY_KIND, REJECTED_PAYLOAD_PARTS
 from tests.support.brute_force import grouped, is_finite, query, ring_of
-from tests.support.builders import dicts, fill, frame, tuples
+from tests.support.builders import dicts, fill, frame, tuples, write_data_folder
 from tests.support.comparison import differences, run_sql
 
 
@@ -115,6 +115,31 @@ def test_csv_exports_read_back_exactly(spark, awkward_dir, tmp_path, export):
     assert differences(read_back.toArrow(), run_sql(expected_sql()[export.__name__], awkward_dir)) == ""
 
 
+def test_the_subfolders_of_a_record_export_hold_only_its_csv_files(spark, tmp_path):
+    stored = [{"parcel_id": 1, "area_id": 7, "code": "A"}, {"parcel_id": 2, "area_id": 8, "code": ""}]
+    records = [
+        {"record_id": 2, "parcel_id": 1, "kind": "lab", "note": ' a,"b"'},
+        *[{"record_id": 1, "parcel_id": 1, "kind": "lab", "note": ""}] * 2,
+        {"record_id": 3, "parcel_id": 2, "kind": ""},
+        {"record_id": 4, "parcel_id": None, "kind": "lab"},
+    ]
+    data_dir, out = write_data_folder(tmp_path / "data", {PARCELS: stored, FIELD_RECORDS: records}), tmp_path / "csv"
+    assert farms.export_field_records(spark, data_dir, str(out)).count() == 3
+    files = sorted(out.glob("*/*/*"))
+    assert {path.suffix for path in files} == {".csv"}
+    lines = {path: path.read_text().splitlines() for path in files}
+    assert {header for header, *_ in lines.values()} == {"record_id,parcel_id,code,season,record_date,amount,note"}
+    assert [(*path.parts[-3:-1], line) for path in files for line in lines[path][1:]] == [
+        ("area_id=7", "kind=lab", "1,1,A,,,,"),
+        ("area_id=7", "kind=lab", '2,1,A,,,," a,""b"""'),
+        ("area_id=8", "kind=__HIVE_DEFAULT_PARTITION__", "3,2,,,,,"),
+    ]
+    assert (out / "_SUCCESS").exists()
+
+    spark.range(1).write.parquet(str(tmp_path / "later"))
+    assert list((tmp_path / "later").glob(".*.crc"))
+
+
 def expected_feature(parcel):
     ring, hectares = ring_of(parcel["outline"]), parcel["hectares"]
     return {
