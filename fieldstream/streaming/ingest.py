@@ -62,9 +62,11 @@ def start_consumer(messages: DataFrame, warehouse: Warehouse, interval_seconds:
         with cached(check_messages(spread(batch, "poll_id"), transaction.read(STATIONS))) as checked:
             accepted = checked.where("reason IS NULL").select(*READINGS.columns, *ARRIVAL_ORDER)
             firsts = first_per_key(accepted, READINGS.key, ARRIVAL_ORDER).drop("polled_at")
+            # This fills the cache. Two jobs that found it empty would each parse the batch, on different executors.
+            added = transaction.insert_new(READINGS, firsts)
             concurrently(
                 transaction.spark,
-                lambda: keep_summary_current(transaction, transaction.insert_new(READINGS, firsts)),
+                lambda: keep_summary_current(transaction, added),
                 lambda: _keep_dead_letters(transaction, checked),
             )
 

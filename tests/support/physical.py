@@ -19,6 +19,12 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", "".join(inputs)))
 
 
+def is_cache_filled(rows: DataFrame) -> bool:
+    """Whether every partition of persisted rows has been computed."""
+    entry = rows.sparkSession._jsparkSession.sharedState().cacheManager().lookupCachedData(rows._jdf)
+    return entry.get().cachedRepresentation().cacheBuilder().isCachedColumnBuffersLoaded()
+
+
 def most_rows_of_a_step(rows: DataFrame, kind: str | None = None) -> int:
     """Run the query and return the largest number of rows that any of its steps, or any of one `kind`, put out."""
     rows.collect()

@@ -22,6 +22,7 @@ from fieldstream.tables import POLLS, READINGS
 from tests.support import brute_force
 from tests.support.builders import arrow_table, at, fill, frame, stored_rows, tuples
 from tests.support.comparison import differences, differences_from_rows, run_sql
+from tests.support.physical import is_cache_filled
 
 
 class Landing:
@@ -93,6 +94,25 @@ def test_redelivery_changes_neither_readings_nor_dead_letters(spark, awkward_dir
     assert_matches(copy.read(tables.DEAD_LETTERS), "stream_dead_letters", awkward_dir)
 
 
+def test_readings_and_dead_letters_share_one_parsed_batch(spark, warehouse, tmp_path, monkeypatch):
+    def keep_dead_letters(transaction, checked, keep=ingest._keep_dead_letters):
+        found_parsed.append(is_cache_filled(checked))
+        keep(transaction, checked)
+
+    found_parsed, landing = [], Landing(spark, tmp_path, POLLS)
+    monkeypatch.setattr(ingest, "_keep_dead_letters", keep_dead_letters)
+    fill(warehouse, {tables.STATIONS: [{"station_id": 1}]})
+    # A message that comes twice and two that lost their body, made up for the test.
+    sound = poll(1, "2025-01-01 00:05", "31-12 23:45")
+    without_body, empty = sound | {"poll_id": 2, "body": None}, sound | {"poll_id": 3, "body": ""}
+    for delivered in ([sound, sound, without_body], [empty]):
+        landing.add(delivered)
+        ingest.start_consumer(as_messages(landing.stream), warehouse).awaitTermination()
+    assert tuples(ingest.ingested_readings(warehouse), "poll_id", "temperature") == [(1, 20.5)]
+    assert tuples(warehouse.read(tables.DEAD_LETTERS), "poll_id", "reason") == [(2, "bad_json"), (3, "bad_json")]
+    assert found_parsed == [True, True]
+
+
 def test_dead_letters_resume_without_repeats(spark, awkward_dir, copy, polls_in_order, tmp_path):
     landing = Landing(spark, tmp_path, POLLS)
     for delivered in (polls_in_order[:300], polls_in_order[200:]):
